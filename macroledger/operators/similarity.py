@@ -1,0 +1,207 @@
+"""Similarity search among unit vectors, without ever listing the pairs that are compared.
+
+Vectors are routed to buckets in which their partners can be found. A bucket of any size is cut into
+tiles of bounded size, and a task compares a tile with one matrix product and emits a few rows per vector.
+Equal vectors are searched once. Inputs have a text `id` and a `vector`, and should be written tables.
+"""
+
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+
+from macroledger.operators.components import connected_components, lowest_connected
+from macroledger.operators.latest import top_rows
+from macroledger.sources.files import materialize
+
+# Executors receive this module's code with each task and need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TILE_ROWS = 2048
+
+# Pivots travel with each task, so their number is capped. Larger cells just make more tiles.
+MAX_PIVOTS = 1024
+
+# Similarities are rounded to this many places, so that a pair's result does not depend on its tile.
+PLACES = 12
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.asarray(pc.list_flatten(rows["vector"])).reshape(rows.num_rows, -1)
+
+
+def _tiles(members: DataFrame, tile_rows: int) -> GroupedData:
+    """Groups in which each member of a `bucket`, as a `probe`, meets each of its `resident` members once."""
+
+    def blocks(rows: Column) -> Column:
+        return F.greatest(F.ceil(rows / tile_rows), F.lit(1))
+
+    def own(blocks_column: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(blocks_column))
+
+    def each(blocks_column: str) -> Column:
+        return F.sequence(F.lit(0), F.col(blocks_column) - 1)
+
+    def seat(row: Column, column: Column, probe: bool) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), F.lit(probe).alias("probe"))
+
+    grid = members.groupBy("bucket").agg(blocks(F.count("*")).alias("rows"), blocks(F.count_if("resident")).alias("columns"))
+    as_probe = F.transform(each("columns"), lambda column: seat(own("rows"), column, True))
+    as_target = F.transform(each("rows"), lambda row: seat(row, own("columns"), False))
+    seats = F.when(F.col("resident"), F.concat(as_probe, as_target)).otherwise(as_probe)
+    return members.join(grid, "bucket").select(*members.columns, F.inline(seats)).groupBy("bucket", "row", "column")
+
+
+def _compare(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """A tile's probes, its targets in order of id, and the similarity of each probe to each target."""
+    probes, targets = tile.filter(tile["probe"]), tile.filter(pc.invert(tile["probe"])).sort_by("id")
+    if not (probes.num_rows and targets.num_rows):
+        return probes, targets, np.zeros((probes.num_rows, targets.num_rows))
+    return probes, targets, np.round(_matrix(probes) @ _matrix(targets).T, PLACES)
+
+
+def _pivot_cells(vectors: DataFrame, count: int, radius: float) -> DataFrame:
+    """Put each vector into the cell of its nearest pivot, and send it to visit cells whose border is close.
+
+    If two vectors of different cells lie within `radius`, one of them lies within half of it from the plane
+    between their pivots, so every such pair meets. `visits` has one bit for each cell that a vector goes to.
+    """
+    if count <= 1:
+        return vectors.withColumns({"home": F.lit(0), "bucket": F.lit(0), "visits": F.lit(b"\x80")})
+    sample = vectors.orderBy(F.xxhash64("id"), "id").select("vector").take(count)
+    pivots = np.array([row.vector for row in sample])
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reach = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0)) * radius / 2 + 1e-7
+        for batch in batches:
+            closeness = _matrix(batch) @ pivots.T
+            home = closeness.argmax(axis=1)
+            visits = closeness.max(axis=1, keepdims=True) - closeness <= reach[home]
+            yield (
+                batch.append_column("home", pa.array(home, pa.int32()))
+                .append_column("bucket", pa.array(map(np.flatnonzero, visits), pa.list_(pa.int32())))
+                .append_column("visits", pa.array(map(bytes, np.packbits(visits, axis=1)), pa.binary()))
+            )
+
+    assigned = vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, home int, bucket array<int>, visits binary")
+    return assigned.withColumn("bucket", F.explode("bucket"))
+
+
+def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """For each vector with links in the tile, their weight and the first vector that they connect it to."""
+    probes, targets, similarity = _compare(tile)
+    linked = similarity >= threshold
+    cell, homes = tile["bucket"][0].as_py(), probes["home"].to_numpy()
+    if linked.any():
+        # Vectors that visit each other's cells meet twice, and count in the lower cell only.
+        packed = np.frombuffer(b"".join(targets["visits"].to_pylist()), np.uint8).reshape(targets.num_rows, -1)
+        linked &= ~(np.unpackbits(packed, axis=1).astype(bool).T[homes] & (homes < cell)[:, None])
+
+    ids = pa.chunked_array([*probes["id"].chunks, *targets["id"].chunks]).combine_chunks().dictionary_encode()
+    probe_codes, target_codes = np.split(ids.indices.to_numpy(), [probes.num_rows])
+    linked &= probe_codes[:, None] != target_codes
+    rows, columns = np.nonzero(linked)
+    left, right, nodes = probe_codes[rows], target_codes[columns], len(ids.dictionary)
+
+    # A resident takes its own turn as a probe, while a visitor's links must be credited to both ends here.
+    visitor_weights = np.where(homes != cell, probes["weight"].to_numpy(), 0)
+    links = np.bincount(left, targets["weight"].to_numpy()[columns], nodes) + np.bincount(right, visitor_weights[rows], nodes)
+    labels = lowest_connected(left, right, nodes)
+    found = pa.table({"node": ids.dictionary, "other": ids.dictionary.take(labels), "links": links.astype(np.int64)})
+    return found.filter((links > 0) | (labels != np.arange(nodes)))
+
+
+def linked_groups(vectors: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Link all vectors whose similarity reaches `threshold`, and give each `id` its `n_links` and `component`.
+
+    The search is exact. It skips cells that are too far apart, so its cost depends on how well the
+    vectors separate, and is quadratic, though evenly spread, where they do not.
+    """
+    distinct = materialize(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
+    pivots = min(MAX_PIVOTS, math.ceil(distinct.count() / tile_rows))
+    members = _pivot_cells(distinct, pivots, radius=math.sqrt(2 - 2 * threshold))
+    tiles = _tiles(members.withColumn("resident", F.col("bucket") == F.col("home")), tile_rows)
+    found = materialize(
+        tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "node string, other string, links bigint")
+    )
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+    nodes = connected_components(distinct.select(F.col("id").alias("node")), found).join(degrees, "node", "left")
+    return (
+        vectors.join(distinct.withColumnRenamed("id", "node").join(nodes, "node"), "vector")
+        .select("id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), "component")
+    )
+
+
+def _hash_buckets(vectors: DataFrame, bits: int, similarity: float, recall: float) -> DataFrame:
+    """Put each vector into one bucket per hash table, by its side of `bits` random planes (Charikar, 2002).
+
+    There are enough tables for a pair of that `similarity` to share a bucket with probability `recall`.
+    """
+    if bits <= 0:
+        return vectors.withColumn("bucket", F.lit(0))
+    collision = (1 - math.acos(similarity) / math.pi) ** bits
+    tables = math.ceil(math.log(1 - recall) / math.log(1 - collision))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = _matrix(batch)
+            planes = np.random.default_rng(0).standard_normal((tables, matrix.shape[1], bits))
+            codes = [(matrix @ own > 0) @ (1 << np.arange(bits)) + (table << bits) for table, own in enumerate(planes)]
+            yield batch.append_column("bucket", pa.array(list(np.column_stack(codes)), pa.list_(pa.int64())))
+
+    assigned = vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, bucket array<bigint>")
+    return assigned.withColumn("bucket", F.explode("bucket"))
+
+
+def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
+    """Each probe's most similar targets, ties by id. A probe may find itself."""
+    probes, targets, similarity = _compare(tile)
+    count, everyone = min(count, targets.num_rows), np.arange(probes.num_rows)
+    best, scores = np.zeros((count, probes.num_rows), dtype=int), np.zeros((count, probes.num_rows))
+    for place in range(count):
+        best[place] = similarity.argmax(axis=1)
+        scores[place] = similarity[everyone, best[place]]
+        similarity[everyone, best[place]] = -np.inf
+    return pa.table(
+        {
+            "first": probes["id"].take(np.tile(everyone, count)),
+            "match": targets["id"].take(best.ravel()),
+            "similarity": scores.ravel(),
+        }
+    )
+
+
+def nearest_neighbours(
+    vectors: DataFrame, count: int, min_similarity: float, recall: float, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Up to `count` rows per `id`: a `neighbour`, its `ranking` from 1, and the pair's true `similarity`.
+
+    The search is approximate. A true neighbour is found with at least probability `recall` if its
+    similarity reaches `min_similarity`; weaker ones may be replaced by others.
+    """
+    # An id's neighbours can include no more than the first few of any set of equal vectors.
+    leading = top_rows(vectors, Window.partitionBy("vector").orderBy("id"), count + 1)
+    distinct = materialize(leading.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")))
+    bits = math.ceil(math.log2(max(distinct.count() / tile_rows, 1)))
+    members = _hash_buckets(distinct.drop("ids"), bits, min_similarity, recall).withColumn("resident", F.lit(True))
+    matches = (
+        _tiles(members, tile_rows)
+        .applyInArrow(lambda tile: _best_in_tile(tile, count + 1), "first string, match string, similarity double")
+        .groupBy("first", "match")
+        .agg(F.max("similarity").alias("similarity"))
+        .transform(top_rows, Window.partitionBy("first").orderBy(F.desc("similarity"), "match"), count + 1)
+        .join(distinct.select(F.col("id").alias("match"), F.explode("ids").alias("neighbour")), "match")
+    )
+    return (
+        vectors.join(distinct.select("vector", F.col("id").alias("first")), "vector")
+        .join(matches, "first")
+        .where(F.col("id") != F.col("neighbour"))
+        .transform(top_rows, Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour"), count, "ranking")
+        .select("id", "neighbour", "ranking", "similarity")
+    )
