@@ -19,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Weights within a block grow to at most ten to this power.
 _BLOCK_MAGNITUDE = 50
 
+_REFINEMENTS = 3
+
 
 def exponential_mean(rows: DataFrame, keys: Sequence[str], value: Column, decay: float, name: str) -> DataFrame:
     """Add the mean that starts at the first value and then takes `decay` of itself plus the rest of each new one.
@@ -49,17 +51,12 @@ def exponential_mean(rows: DataFrame, keys: Sequence[str], value: Column, decay:
     )
 
 
-def _solve_penalized(values: np.ndarray, weights: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Minimise weighted squared errors plus penalised squared second differences, for each column at once.
-
-    `penalty[t]` applies to the difference that starts at row t. The normal equations have five bands,
-    so elimination takes linear time. The last two rows are padding.
-    """
+def _solve_bands(weights: np.ndarray, penalty: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve the five-banded normal equations of each column by elimination, in linear time."""
     earlier = np.roll(penalty, 1, axis=0)
     diagonal = weights + penalty + 4 * earlier + np.roll(penalty, 2, axis=0)
-    first, second = -2 * (penalty + earlier), penalty
-    right = weights * values
-    steps = range(len(values) - 2)
+    first, second, right = -2 * (penalty + earlier), penalty, right.copy()
+    steps = range(len(right) - 2)
     for t in steps:
         near, far = first[t] / diagonal[t], second[t] / diagonal[t]
         diagonal[t + 1] -= near * first[t]
@@ -67,12 +64,26 @@ def _solve_penalized(values: np.ndarray, weights: np.ndarray, penalty: np.ndarra
         diagonal[t + 2] -= far * second[t]
         right[t + 1] -= near * right[t]
         right[t + 2] -= far * right[t]
-    solution = np.zeros_like(values)
+    solution = np.zeros_like(right)
     for t in reversed(steps):
         solution[t] = (right[t] - first[t] * solution[t + 1] - second[t] * solution[t + 2]) / diagonal[t]
     return solution
 
 
+def _solve_penalized(values: np.ndarray, weights: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Minimise weighted squared errors plus penalised squared second differences, for each column at once.
+
+    `penalty[t]` applies to the difference that starts at row t. The last two rows are padding. Long gaps
+    make the equations ill-conditioned, so the solution is refined against what it leaves unexplained.
+    """
+    trend = np.zeros_like(values)
+    for _ in range(_REFINEMENTS):
+        bend = penalty[:-2] * np.diff(trend, 2, axis=0)
+        unexplained = weights * (values - trend) - np.diff(np.pad(bend, [(2, 2), (0, 0)]), 2, axis=0)
+        trend += _solve_bands(weights, penalty, unexplained)
+    return trend
+
+
 def _trends(series: list[np.ndarray], smoothness: float) -> list[np.ndarray]:
     shape = (max(map(len, series)) + 2, len(series))
     values, weights, penalty = np.zeros(shape), np.ones(shape), np.zeros(shape)

@@ -8,7 +8,7 @@ with exactly the same results; the other groups take a plain window.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -46,6 +46,10 @@ class Windows:
         whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns({name: aggregate.over(whole) for name, aggregate in aggregates.items()})
 
+    def numbered_by(self, position: str) -> "Windows":
+        """Windows for rows whose column `position` already numbers each group in order, without holes."""
+        return self
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
@@ -56,6 +60,7 @@ class SplitWindows(Windows):
 
     task_rows: int
     tasks: int
+    position: str | None = None
 
     def nearby(
         self,
@@ -65,35 +70,27 @@ class SplitWindows(Windows):
         after: int = 0,
     ) -> DataFrame:
         """Cut the numbered rows into blocks, and lend each block the rows just outside its edges."""
-
-        def block(offset: int) -> Column:
-            return F.floor((F.col("_position") + offset) / self.task_rows)
-
-        window = Window.partitionBy(*self.keys, "_block").orderBy("_position")
+        if not self.position:
+            numbered = self.running_total(rows, "_position", F.lit(1))
+            return self.numbered_by("_position").nearby(numbered, columns, before, after).drop("_position")
+        window = Window.partitionBy(*self.keys, "_block").orderBy(self.position)
         return (
-            self.running_total(rows, "_position", F.lit(1))
-            .withColumn("_block", F.explode(F.sequence(block(-after), block(before))))
+            rows.withColumn("_block", F.explode(F.sequence(self._block(-after), self._block(before))))
             .withColumns(dict(columns(window)))
-            .where(F.col("_block") == block(0))
-            .drop("_position", "_block")
+            .where(F.col("_block") == self._block())
+            .drop("_block")
         )
 
     def running_total(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
         """Sum within ranges of the sort order, then add the totals of the group's earlier ranges."""
-        # Row ids split runs of equal rows. Ids and ranges would differ on a retry, so both are written down.
-        order = [*self.order, "_row"]
-        identified = materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), name: amount}))
-        ranged = identified.repartitionByRange(self.tasks, *self.keys, *order)
-        ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
-        ranged = ranged.withColumn("_group", F.struct(*self.keys))
-
+        ranged = self._in_ranges(rows.withColumn(name, amount)).withColumn("_group", F.struct(*self.keys))
         earlier_ranges = so_far(Window.partitionBy("_group").orderBy("_range"), until=-1)
         carried = (
             ranged.groupBy("_group", "_range")
             .agg(F.sum(name).alias("_carried"))
             .withColumn("_carried", F.coalesce(F.sum("_carried").over(earlier_ranges), F.lit(0)))
         )
-        within_range = so_far(Window.partitionBy("_group", "_range").orderBy(*order))
+        within_range = so_far(Window.partitionBy("_group", "_range").orderBy(*self.order, "_row"))
         return (
             ranged.join(carried, ["_group", "_range"])
             .withColumn(name, F.col("_carried") + F.sum(name).over(within_range))
@@ -106,6 +103,22 @@ class SplitWindows(Windows):
         totals = grouped.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))
         return grouped.join(materialize(totals), "_group").drop("_group")
 
+    def numbered_by(self, position: str) -> "Windows":
+        """Known positions spare the sampling and sorting that would find them."""
+        return replace(self, position=position)
+
+    def _block(self, offset: int = 0) -> Column:
+        return F.floor((F.col(self.position) + offset) / self.task_rows)
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Add a `_range` that rises with the sort order, and a `_row` that orders equal rows."""
+        if self.position:
+            return materialize(rows.withColumns({"_row": F.col(self.position), "_range": self._block()}))
+        # Ids and sampled ranges could come out differently on a retry, so each is written down before use.
+        identified = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        ranged = identified.repartitionByRange(self.tasks, *self.keys, *self.order, "_row")
+        return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
 
 def so_far(window: WindowSpec, until: int = 0) -> WindowSpec:
     """The frame from the group's first row to the row at offset `until`."""

@@ -25,15 +25,16 @@ def value_versions(observations: DataFrame) -> DataFrame:
         return {"known_until": F.lead("descargado_en").over(window), "n_sightings": next_start - F.col("sighting")}
 
     def versions(points: DataFrame, windows: Windows) -> DataFrame:
+        by_sighting, by_version = windows.numbered_by("sighting"), windows.numbered_by("version_no")
         return (
             points.groupBy(*POINT, "descargado_en")
             .agg(F.max("valor").alias("valor"))
-            .transform(windows.overall, {"sightings": F.count("*")})
             .transform(windows.running_total, "sighting", F.lit(1))
-            .transform(windows.nearby, changed, before=1)
+            .transform(windows.overall, {"sightings": F.count("*")})
+            .transform(by_sighting.nearby, changed, before=1)
+            .transform(by_sighting.running_total, "version_no", F.col("changed").cast("int"))
             .where("changed")
-            .transform(windows.running_total, "version_no", F.lit(1))
-            .transform(windows.nearby, until_next, after=1)
+            .transform(by_version.nearby, until_next, after=1)
         )
 
     history = over_groups(drop_invalid(observations), POINT, ("descargado_en",), versions)

@@ -1,6 +1,7 @@
 """Runs streams into file sinks, and hands their micro-batches to ordinary batch code."""
 
 import re
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,6 +20,7 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @contextmanager
@@ -36,7 +38,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def _running(stream: DataFrame, folder: Folder, *partition_by: str) -> Iterator[StreamingQuery]:
     writer = stream.writeStream.format("parquet").option("checkpointLocation", (folder / "checkpoint").path)
-    with _state_defaults(stream.sparkSession):
+    with _starting, _state_defaults(stream.sparkSession):
         query = writer.partitionBy(*partition_by).trigger(availableNow=True).start((folder / "rows").path)
     try:
         yield query

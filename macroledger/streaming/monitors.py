@@ -1,5 +1,6 @@
 """Streams that watch the source: hourly response counts, and requests that time out."""
 
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ HEALTH_KEYS = ["hour_start", "serie_id"]
 HEALTH_COUNTS = [*(f"n_{status}" for status in STATUSES), "n_obs"]
 HEALTH_SCHEMA = ", ".join(["hour_start timestamp", "serie_id string", *(f"{n} bigint" for n in [*HEALTH_COUNTS, "batch"])])
 
+REPORT_COLUMNS = ("request_id", "entity", "serie_id", "requested_at")
 TIMEOUT = timedelta(seconds=REQUEST_TIMEOUT_SECONDS)
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -42,43 +44,49 @@ def track_health(payloads: DataFrame, folder: Folder) -> DataFrame:
     return table.read().drop("batch")
 
 
-def track_timeouts(
-    requests: DataFrame,
-    payloads: DataFrame,
-    folder: Folder,
-    complete_until: datetime | None = None,
-    lateness: timedelta = timedelta(minutes=10),
-) -> DataFrame:
-    """Report once each request that got no response within the timeout, and return all reports so far.
+@dataclass(frozen=True)
+class TimeoutMonitor:
+    """Reports once each request that gets no response within the timeout.
 
     Each stream must arrive in order of time, give or take `lateness`. A request is reported when both
-    streams have moved past its deadline, which a silent source would put off for ever. With
-    `complete_until`, the caller vouches that everything up to that instant has landed; it enters both
-    streams as a heartbeat.
+    streams have moved past its deadline, which a silent source would put off for ever. Heartbeats move
+    them on in that case.
     """
-    beats = folder / "heartbeats"
-    beats.create()
-    if complete_until:
-        micros = str((complete_until + lateness - _EPOCH) // timedelta(microseconds=1))
+
+    folder: Folder
+    lateness: timedelta = timedelta(minutes=10)
+
+    def declare_complete(self, until: datetime) -> None:
+        """Vouch that the next batch brings whatever is still missing up to that instant."""
+        beats = self.folder / "heartbeats"
+        micros = str((until + self.lateness - _EPOCH) // timedelta(microseconds=1))
         if micros not in beats.names():
             beats.write_text(micros, micros)
 
-    def with_heartbeats(rows: DataFrame, instant: str) -> DataFrame:
-        # Heartbeats differ in `kind` from real rows and from those of the other stream, so they match nothing.
-        heartbeats = folder.spark.readStream.text(beats.path).select(
-            F.lit(0).alias("request_id"), F.timestamp_micros(F.col("value").cast("bigint")).alias(instant), F.lit(instant).alias("kind")
+    def run(self, requests: DataFrame, payloads: DataFrame) -> DataFrame:
+        """Process what has landed, and return all reports so far."""
+        asked = self._with_heartbeats(requests.select(*REPORT_COLUMNS), "requested_at")
+        answers = self._with_heartbeats(thin_copies(payloads.select("request_id", "descargado_en")), "descargado_en")
+        answers = answers.withColumnsRenamed({"request_id": "answered_id", "heartbeat": "answers_heartbeat"})
+        # A heartbeat enters both streams and answers itself, so it is never reported.
+        matches = [
+            F.col("request_id") == F.col("answered_id"),
+            F.col("heartbeat") == F.col("answers_heartbeat"),
+            F.col("descargado_en").between(F.col("requested_at"), F.col("requested_at") + F.lit(TIMEOUT)),
+        ]
+        unanswered = asked.join(answers, matches, "left").where(F.col("answered_id").isNull())
+        return drain(unanswered.select(*REPORT_COLUMNS), self.folder)
+
+    def _with_heartbeats(self, rows: DataFrame, instant: str) -> DataFrame:
+        beats = self.folder / "heartbeats"
+        beats.create()
+        heartbeats = beats.spark.readStream.text(beats.path).select(
+            F.lit(0).alias("request_id"),
+            F.timestamp_micros(F.col("value").try_cast("bigint")).alias(instant),
+            F.lit(True).alias("heartbeat"),
         )
-        both = rows.withColumn("kind", F.lit("row")).unionByName(heartbeats, allowMissingColumns=True)
-        return both.withWatermark(instant, f"{lateness.total_seconds()} seconds")
-
-    asked = with_heartbeats(requests.select("request_id", "entity", "serie_id", "requested_at"), "requested_at")
-    answers = with_heartbeats(thin_copies(payloads.select("request_id", "descargado_en")), "descargado_en")
-    answers = answers.withColumnsRenamed({"request_id": "answered_id", "kind": "answer_kind"})
-    in_time = F.col("descargado_en").between(F.col("requested_at"), F.col("requested_at") + F.lit(TIMEOUT))
-    matches = (F.col("request_id") == F.col("answered_id")) & (F.col("kind") == F.col("answer_kind")) & in_time
-    unanswered = asked.join(answers, matches, "left").where(F.col("answered_id").isNull()).select(*asked.columns)
-    # Heartbeats are dropped on reading. Within the stream, the filter would be moved ahead of the watermark.
-    return drain(unanswered, folder).where(F.col("kind") == "row").drop("kind")
+        both = rows.withColumn("heartbeat", F.lit(False)).unionByName(heartbeats, allowMissingColumns=True)
+        return both.withWatermark(instant, f"{self.lateness.total_seconds()} seconds")
 
 
 def stream_fetch_health(
@@ -100,11 +108,12 @@ def stream_unanswered_requests(
 
     `complete` says that the responses to all landed requests have landed too, so the last ones are judged as well.
     """
-    last_request = read_input(spark, data_dir, "fetch_requests").agg(F.max(F.unix_seconds("requested_at")))
-    second = last_request.first()[0] if complete else None
-    return track_timeouts(
-        stream_input(spark, data_dir, "fetch_requests", files_per_batch),
-        stream_input(spark, data_dir, "payloads", files_per_batch),
-        work_folder(spark, output_dir) / "unanswered_requests",
-        complete_until=None if second is None else _EPOCH + timedelta(seconds=second + 2) + TIMEOUT,
-    )
+    monitor = TimeoutMonitor(work_folder(spark, output_dir) / "unanswered_requests")
+    streams = [stream_input(spark, data_dir, name, files_per_batch) for name in ("fetch_requests", "payloads")]
+    if complete:
+        last_second = read_input(spark, data_dir, "fetch_requests").agg(F.max(F.unix_seconds("requested_at"))).first()[0]
+        if files_per_batch:
+            # The heartbeat must not overtake files that are still waiting for their batch.
+            monitor.run(*streams)
+        monitor.declare_complete(_EPOCH + timedelta(seconds=(last_second or 0) + 2) + TIMEOUT)
+    return monitor.run(*streams)

@@ -11,6 +11,7 @@ from itertools import count
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,12 @@ def query(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def monthly_table(data_dir: str, indicator: str) -> pd.DataFrame:
+    """An indicator's monthly values, worked out by DuckDB: one row per entity and one column per month."""
+    values = query(data_dir, f"FROM ({statement('monthly_values')}) WHERE indicador = '{indicator}'").to_pandas()
+    return values.pivot(index="entity", columns="fecha", values="valor").reindex(columns=months(2015, 121))
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first. Timestamps are in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
