@@ -84,6 +84,10 @@ class Catalog:
         """The indicators that name both a profile, known or not, and a table."""
         return [e.name for e in self.indicators if None not in (e.profile_name, e.table_name)]
 
+    def code_of_indicator(self) -> Column:
+        """The source's code for a row's `indicador`; null for an unlisted one."""
+        return lookup({entry.name: entry.serie_id for entry in self.indicators})
+
     def indicators_of_code(self) -> Column:
         """The indicators that a row's `serie_id` feeds, matched exactly; null for an unlisted code."""
         return lookup(self.codes, "serie_id", "array<string>")

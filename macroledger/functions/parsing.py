@@ -19,7 +19,7 @@ STRICT_JSON = {
 
 def parse_dates(text: Column) -> Column:
     """A day-month-year date with hyphens, padded or not."""
-    return F.when(text.rlike(DAY_MONTH_YEAR), F.try_to_date(text, "d-M-yyyy"))
+    return F.when(text.rlike(DAY_MONTH_YEAR), F.concat_ws("-", F.reverse(F.split(text, "-"))).try_cast("date"))
 
 
 def parse_iso_dates(text: Column) -> Column:
@@ -42,7 +42,7 @@ def _sealed(text: Column) -> Column:
     return F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), F.crc32(text).cast("string"), F.lit("}"))
 
 
-def _bind(value: Column, use) -> Column:
+def bind(value: Column, use) -> Column:
     """Evaluate `value` once, however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]
 
@@ -55,7 +55,7 @@ def parse_document(text: Column, schema: str) -> Column:
         intact = envelope["damaged"].isNull() & (envelope["seal"] == F.crc32(text))
         return F.when(intact & (F.array_size(envelope["values"]) == 1), F.get(envelope["values"], 0))
 
-    return _bind(F.from_json(_sealed(text), envelope_schema, STRICT_JSON), content)
+    return bind(F.from_json(_sealed(text), envelope_schema, STRICT_JSON), content)
 
 
 def parse_array_at(text: Column, path: str, element: str) -> Column:
@@ -72,7 +72,7 @@ def parse_array_at(text: Column, path: str, element: str) -> Column:
         array = F.when(F.is_variant_null(found), F.array()).otherwise(F.try_variant_get(found, "$", schema))
         return F.when(sealed & alone, array)
 
-    return _bind(F.try_parse_json(_sealed(text)), content)
+    return bind(F.try_parse_json(_sealed(text)), content)
 
 
 def parsed_once(parsed: Column) -> Column:

@@ -1,13 +1,14 @@
 """Adds the measures of all profiles in one window pass."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from macroledger.operators.measures import Measure
-from macroledger.operators.windows import Windows
+from macroledger.operators.windows import Windows, over_groups
 from macroledger.profiles import STANDARD_MEASURES, Profile
+from macroledger.settings import ROW_ORDER
 
 
 def enrich(rows: DataFrame, windows: Windows, profiles: Mapping[str, Profile]) -> DataFrame:
@@ -34,6 +35,17 @@ def enrich(rows: DataFrame, windows: Windows, profiles: Mapping[str, Profile]) -
     return windows.nearby(rows, columns, before, after)
 
 
+def enrich_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    profiles: Mapping[str, Profile],
+    sizes: DataFrame | None = None,
+    order: Sequence[str] = ROW_ORDER,
+) -> DataFrame:
+    """Enrich each group of rows on its own, however large it is. `sizes` is as for `over_groups`."""
+    return over_groups(rows, keys, order, lambda groups, windows: enrich(groups, windows, profiles), sizes)
+
+
 def with_standard_measures(rows: DataFrame) -> DataFrame:
     """Add a null column for each standard measure that the rows lack."""
     missing = {name: measure for name, measure in STANDARD_MEASURES.items() if name not in rows.columns}

@@ -14,37 +14,36 @@ def high_water_marks(stored: DataFrame) -> DataFrame:
     return stored.groupBy(*SERIES).agg(F.max("fecha").alias("mark"), F.count("*").alias("stored_rows"))
 
 
-def _after_mark(day: str) -> Column:
+def is_after_mark(day: str = "fecha") -> Column:
+    """Whether a date lies strictly after the row's `mark`. Without a mark, every date does."""
     return F.col("mark").isNull() | (F.col(day) > F.col("mark"))
 
 
 def newer_than_mark(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch rows dated strictly after their series' mark, or all rows of a series without one."""
     marked = batch.join(high_water_marks(stored), list(SERIES), "left")
-    return marked.where(_after_mark("fecha")).select(*batch.columns)
+    return marked.where(is_after_mark()).select(*batch.columns)
 
 
-def newer_than_running_mark(downloads: DataFrame, stored: DataFrame, load_order: Sequence[str]) -> DataFrame:
-    """The rows that each download would append if a series' downloads were loaded one by one.
+def appending_downloads(downloads: DataFrame, stored: DataFrame, load_order: Sequence[str]) -> DataFrame:
+    """The downloads that would append something if loaded one by one, each with the `mark` that it would meet.
 
-    A load raises the mark to its own last date, so the mark that a download meets is a running maximum
-    and no loop over loads is needed. Of the downloads that end on the same date only the first can
-    append, which leaves at most one candidate per date however often a series is polled.
-    `load_order` names the columns that identify and order the downloads of a series.
+    `downloads` has one row per download: its series, the `load_order` columns, `n_rows` and `last_date`.
+    A load raises the mark to its own last date, so the mark is a running maximum and no loop over loads
+    is needed. Of the downloads that end on the same date only the first can append, which leaves at most
+    one candidate per date however often a series is polled.
     """
     candidates = (
-        downloads.groupBy(*SERIES, *load_order)
-        .agg(F.max("fecha").alias("last_date"))
+        downloads.where(F.col("last_date").isNotNull())
         .groupBy(*SERIES, "last_date")
-        .agg(F.min(F.struct(*load_order)).alias("download"))
+        .agg(F.min(F.struct(*load_order, "n_rows")).alias("download"))
     )
     # The stored rows take part as a download without a place in the order, which sorts first.
     loaded = high_water_marks(stored).select(*SERIES, F.col("mark").alias("last_date"))
     earlier = so_far(Window.partitionBy(*SERIES).orderBy("download"), until=-1)
-    appending = (
+    return (
         candidates.unionByName(loaded, allowMissingColumns=True)
         .withColumn("mark", F.max("last_date").over(earlier))
-        .where(F.col("download").isNotNull() & _after_mark("last_date"))
+        .where(F.col("download").isNotNull() & is_after_mark("last_date"))
         .select(*SERIES, "download.*", "mark")
     )
-    return downloads.join(appending, [*SERIES, *load_order]).where(_after_mark("fecha")).drop("mark")

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroledger.functions.dates import utc_day
-from macroledger.operators.latest import is_usable
-from macroledger.operators.windows import Windows
+from macroledger.operators.latest import drop_invalid, is_usable
 from macroledger.settings import DOWNLOAD
 
 
@@ -25,6 +24,7 @@ def check_downloads(observations: DataFrame) -> DataFrame:
             F.count_if(_is_future()).alias("future_dates"),
             F.min("fecha").alias("first_date"),
             F.max("fecha").alias("last_date"),
+            F.max(F.when(is_usable(), F.col("fecha"))).alias("last_usable_date"),
         )
         .withColumn("passed", (F.col("null_dates") == 0) & (F.col("future_dates") == 0))
     )
@@ -32,25 +32,12 @@ def check_downloads(observations: DataFrame) -> DataFrame:
 
 def absent_series(observations: DataFrame, expected: Iterable[str]) -> DataFrame:
     """A failed check for each expected indicator of which an entity has no rows."""
-    names = F.lit(list(expected)).cast("array<string>")
-    present = F.collect_set(F.when(F.array_contains(names, F.col("indicador")), F.col("indicador")))
-    missing = F.array_except(names, present).alias("missing")
-    return (
-        observations.select("entity", "indicador")
-        .distinct()
-        .groupBy("entity")
-        .agg(missing)
-        .select(
-            "entity",
-            F.explode("missing").alias("indicador"),
-            *(F.lit(0).cast("bigint").alias(name) for name in ("n_rows", "null_dates", "future_dates")),
-            F.lit(False).alias("passed"),
-        )
-    )
+    missing = [F.when(~F.bool_or(F.col("indicador") == name), name) for name in expected]
+    entities = observations.groupBy("entity").agg(F.array_compact(F.array(*missing).cast("array<string>")).alias("missing"))
+    counts = [F.lit(0).cast("bigint").alias(name) for name in ("n_rows", "null_dates", "future_dates")]
+    return entities.select("entity", F.explode("missing").alias("indicador"), *counts, F.lit(False).alias("passed"))
 
 
-def quality_gate(observations: DataFrame, downloads: Windows) -> DataFrame:
-    """The rows with a finite value of the downloads that pass. One bad date rejects its whole download."""
-    bad_date = F.col("fecha").isNull() | _is_future()
-    checked = downloads.overall(observations, {"_rejected": F.max(bad_date)})
-    return checked.where(~F.col("_rejected") & is_usable()).drop("_rejected")
+def quality_gate(observations: DataFrame, checks: DataFrame) -> DataFrame:
+    """The rows with a finite value of the downloads that passed. One bad date rejects its whole download."""
+    return drop_invalid(observations).join(checks.where(~F.col("passed")), list(DOWNLOAD), "left_anti")

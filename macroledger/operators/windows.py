@@ -19,6 +19,10 @@ from macroledger.sources.files import materialize
 # Group sizes are estimated from a sample in which a group at the limit has about this many rows.
 _SAMPLED_ROWS_AT_LIMIT = 500
 
+# Blocks are hashed to tasks, so it takes many per task to even out the load.
+_BLOCKS_PER_TASK = 32
+_MIN_BLOCK_ROWS = 1_000
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -56,9 +60,12 @@ class Windows:
 
 @dataclass(frozen=True)
 class SplitWindows(Windows):
-    """The same calculations, with about `task_rows` rows of a group in each task."""
+    """The same calculations, with each group cut into blocks of `block_rows` that are shared among `tasks`.
+
+    Copies of a row are counted rather than moved, and are only restored within their block.
+    """
 
-    task_rows: int
+    block_rows: int
     tasks: int
     position: str | None = None
 
@@ -69,33 +76,20 @@ class SplitWindows(Windows):
         before: int = 0,
         after: int = 0,
     ) -> DataFrame:
-        """Cut the numbered rows into blocks, and lend each block the rows just outside its edges."""
-        if not self.position:
-            numbered = self.running_total(rows, "_position", F.lit(1))
-            return self.numbered_by("_position").nearby(numbered, columns, before, after).drop("_position")
-        window = Window.partitionBy(*self.keys, "_block").orderBy(self.position)
-        return (
-            rows.withColumn("_block", F.explode(F.sequence(self._block(-after), self._block(before))))
-            .withColumns(dict(columns(window)))
-            .where(F.col("_block") == self._block())
-            .drop("_block")
-        )
+        """Evaluate the columns block by block, lending each block the rows just outside its edges."""
+        if self.position:
+            runs = rows.withColumns({"_first": F.col(self.position), "_last": F.col(self.position)})
+        else:
+            runs = self._runs(rows, F.lit(0))
+        added = dict(columns(Window.partitionBy("_block", *self.keys).orderBy("_position")))
+        blocks = self._blocks(runs, before, after).withColumns(added)
+        own_rows = blocks.where(F.col("_block") == F.floor(F.col("_position") / self.block_rows))
+        return own_rows.select(*dict.fromkeys([*rows.columns, *added]))
 
     def running_total(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
-        """Sum within ranges of the sort order, then add the totals of the group's earlier ranges."""
-        ranged = self._in_ranges(rows.withColumn(name, amount)).withColumn("_group", F.struct(*self.keys))
-        earlier_ranges = so_far(Window.partitionBy("_group").orderBy("_range"), until=-1)
-        carried = (
-            ranged.groupBy("_group", "_range")
-            .agg(F.sum(name).alias("_carried"))
-            .withColumn("_carried", F.coalesce(F.sum("_carried").over(earlier_ranges), F.lit(0)))
-        )
-        within_range = so_far(Window.partitionBy("_group", "_range").orderBy(*self.order, "_row"))
-        return (
-            ranged.join(carried, ["_group", "_range"])
-            .withColumn(name, F.col("_carried") + F.sum(name).over(within_range))
-            .drop("_group", "_range", "_row", "_carried")
-        )
+        """Take the total through each run of copies, less the share of the copies still to come."""
+        total = F.col("_total") - amount * (F.col("_last") - F.col("_position"))
+        return self._blocks(self._runs(rows, amount)).select(*rows.columns, total.alias(name))
 
     def overall(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Aggregate to one row per group, and join that back."""
@@ -104,20 +98,44 @@ class SplitWindows(Windows):
         return grouped.join(materialize(totals), "_group").drop("_group")
 
     def numbered_by(self, position: str) -> "Windows":
-        """Known positions spare the sampling and sorting that would find them."""
+        """Known positions spare the sorting that would find them."""
         return replace(self, position=position)
 
-    def _block(self, offset: int = 0) -> Column:
-        return F.floor((F.col(self.position) + offset) / self.task_rows)
+    def _runs(self, rows: DataFrame, amount: Column) -> DataFrame:
+        """The distinct rows, with the `_first` and `_last` position of their copies and the `_total` through them.
 
-    def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        """Add a `_range` that rises with the sort order, and a `_row` that orders equal rows."""
-        if self.position:
-            return materialize(rows.withColumns({"_row": F.col(self.position), "_range": self._block()}))
-        # Ids and sampled ranges could come out differently on a retry, so each is written down before use.
-        identified = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        ranged = identified.repartitionByRange(self.tasks, *self.keys, *self.order, "_row")
-        return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+        The sums are taken within ranges of the sort order, and then raised by those of the group's earlier ranges.
+        """
+        order = [*self.order, "_tie"]
+        copies = F.count("*")
+        distinct = rows.groupBy(*rows.columns).agg(
+            copies.alias("_copies"), (copies * amount).alias("_amount"), F.xxhash64(*rows.columns).alias("_tie")
+        )
+        # Ranges are drawn from a sample and could differ between two readings, so they are written down.
+        ranged = distinct.repartitionByRange(self.tasks, *self.keys, *order).withColumn("_range", F.spark_partition_id())
+        ranged = materialize(ranged).withColumn("_group", F.struct(*self.keys))
+
+        sums = {"_last": "_copies", "_total": "_amount"}
+        earlier_ranges = so_far(Window.partitionBy("_group").orderBy("_range"), until=-1)
+        within_range = so_far(Window.partitionBy("_range", "_group").orderBy(*order))
+        carried = (
+            ranged.groupBy("_range", "_group")
+            .agg(*(F.sum(part).alias(name) for name, part in sums.items()))
+            .withColumns({name: F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)) for name in sums})
+        )
+        return (
+            ranged.join(carried, ["_range", "_group"])
+            .withColumns({name: F.col(name) + F.sum(part).over(within_range) for name, part in sums.items()})
+            .withColumn("_first", F.col("_last") - F.col("_copies") + 1)
+        )
+
+    def _blocks(self, runs: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+        """Send each run to every `_block` that needs some of it, and there restore one row per `_position`."""
+        first, last, start = F.col("_first"), F.col("_last"), F.col("_block") * self.block_rows
+        blocks = F.sequence(F.floor((first - after) / self.block_rows), F.floor((last + before) / self.block_rows))
+        positions = F.sequence(F.greatest(first, start - before), F.least(last, start + self.block_rows - 1 + after))
+        sent = runs.withColumn("_block", F.explode(blocks)).repartition(self.tasks, "_block", *self.keys)
+        return sent.withColumn("_position", F.explode(positions))
 
 
 def so_far(window: WindowSpec, until: int = 0) -> WindowSpec:
@@ -130,22 +148,28 @@ def over_groups(
     keys: Sequence[str],
     order: Sequence[str],
     work: Callable[[DataFrame, Windows], DataFrame],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Apply `work` to all groups, handing it the kind of windows that suits their size.
 
-    `work` must treat each group on its own. Finding the large groups takes one pass over the key columns,
-    so costly steps belong inside `work`. The estimate only chooses a group's route, never its result.
+    `work` must treat each group on its own. `sizes` holds the keys and `n_rows` of the groups, where
+    these are at hand. Otherwise they are estimated in one pass over the key columns, so costly steps
+    belong inside `work`. A group's size only chooses its route, never its result.
     """
-    limit = max_task_rows(rows.sparkSession)
-    share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    tagged = rows.withColumn("_key", F.xxhash64(*keys))
-    large = tagged.select("_key").sample(share, seed=1).groupBy("_key").count()
-    large = large.where(F.col("count") > limit * share)
+    spark = rows.sparkSession
+    limit = max_task_rows(spark)
+    key = F.xxhash64(*keys).alias("_key")
+    if sizes is None:
+        share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+        sizes = rows.sample(share, seed=1).groupBy(*keys).agg((F.count("*") / share).alias("n_rows"))
+    large = sizes.where(F.col("n_rows") > limit).select(key, "n_rows")
     if large.isEmpty():
         return work(rows, Windows(keys, order))
 
-    large = materialize(large)
-    tasks = max(1, math.ceil((large.agg(F.sum("count")).first()[0] or 0) / share / limit))
+    large, tagged = materialize(large), rows.select("*", key)
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    even_share = math.ceil((large.agg(F.sum("n_rows")).first()[0] or 1) / (tasks * _BLOCKS_PER_TASK))
+    block_rows = min(max(even_share, _MIN_BLOCK_ROWS), limit)
     plain = work(tagged.join(large, "_key", "left_anti").drop("_key"), Windows(keys, order))
-    split = work(tagged.join(large, "_key", "left_semi").drop("_key"), SplitWindows(keys, order, limit, tasks))
+    split = work(tagged.join(large, "_key", "left_semi").drop("_key"), SplitWindows(keys, order, block_rows, tasks))
     return plain.unionByName(split)

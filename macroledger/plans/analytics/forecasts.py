@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroledger.functions.numbers import array_sum
+from macroledger.functions.numbers import sorted_median
 from macroledger.operators.latest import by_date, monthly_values
 from macroledger.operators.vectors import complete_years, dot, gram_matrix
 from macroledger.operators.windows import so_far
@@ -99,30 +99,38 @@ def forecast_inflation(rates: DataFrame, test_year: int) -> DataFrame:
 def forecast_activity(index: DataFrame, test_year: int) -> DataFrame:
     """Predict all months of the test year for each entity with positive values throughout the three years before.
 
-    In logarithms, a forecast is the last December, plus the mean seasonal distance from December to the
-    month, plus the mean monthly growth, damped.
+    In logarithms, a forecast is the month's usual place above the trend line, plus the latest months' distance
+    from theirs, plus damped growth. Every estimate is a median, so that a wrong value does not carry over.
     """
-    years = range(test_year - SEASONAL_YEARS, test_year)
-    logs, month, growth = F.col("logs"), F.col("month"), F.col("growth")
-    actuals = F.map_from_entries(
-        F.collect_list(F.when(F.year("fecha") == test_year, F.struct(F.month("fecha"), "valor")))
-    )
-    first_year, last_year = array_sum(F.slice(logs, 1, 12)), array_sum(F.slice(logs, -12, 12))
-    below_december = sum(F.get(logs, month + 12 * year - 1) - logs[12 * year + 11] for year in range(SEASONAL_YEARS))
-    season = below_december / SEASONAL_YEARS + growth * (12 - month)
-    months_of_growth = GROWTH_DAMPING * (1 - F.pow(GROWTH_DAMPING, month)) / (1 - GROWTH_DAMPING)
-    naive = F.element_at("vector", -1)
+    months = 12 * SEASONAL_YEARS
+    logs, growth, level, usual, month = (F.col(name) for name in ("logs", "growth", "level", "usual", "month"))
+
+    def median(values: Column) -> Column:
+        return sorted_median(F.sort_array(values))
+
+    def differences(later: Column, earlier: Column) -> Column:
+        return F.zip_with(later, earlier, lambda a, b: a - b)
+
+    def across_years(offset: Column) -> Column:
+        return median(F.array(*(F.get(level, offset + start) for start in range(0, months, 12))))
+
+    tested = F.when(F.year("fecha") == test_year, F.struct(F.month("fecha"), "valor"))
+    actuals = F.map_from_entries(F.collect_list(tested)).alias("actuals")
+    months_of_growth = months - 1 + GROWTH_DAMPING * (1 - F.pow(GROWTH_DAMPING, month)) / (1 - GROWTH_DAMPING)
     return (
-        complete_years(index.where(F.col("valor") > 0), years, actuals.alias("actuals"))
+        complete_years(index.where(F.col("valor") > 0), range(test_year - SEASONAL_YEARS, test_year), actuals)
         .withColumn("logs", F.transform("vector", lambda value: F.log(value)))
-        .withColumn("growth", (last_year - first_year) / (12 * 12 * (SEASONAL_YEARS - 1)))
+        .withColumn("growth", median(differences(F.slice(logs, 13, months), F.slice(logs, 1, months - 12))) / 12)
+        .withColumn("level", F.transform(logs, lambda value, position: value - growth * position))
+        .withColumn("usual", F.transform(F.sequence(F.lit(0), F.lit(11)), across_years))
+        .withColumn("shift", median(differences(F.slice(level, -3, 3), F.slice(usual, -3, 3))))
         .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .select(
             "entity",
             F.make_date(F.lit(test_year), month, F.lit(1)).alias("fecha"),
             F.try_element_at("actuals", month).alias("actual"),
-            naive.alias("naive"),
-            (naive * F.exp(season + growth * months_of_growth)).alias("predicted"),
+            F.element_at("vector", -1).alias("naive"),
+            F.exp(F.element_at(usual, month) + F.col("shift") + growth * months_of_growth).alias("predicted"),
         )
     )
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from macroledger.catalog import Catalog, expected_series, lookup
 from macroledger.operators.latest import by_date, current_values, drop_invalid, top_rows
 from macroledger.operators.marks import high_water_marks
-from macroledger.operators.windows import Windows
+from macroledger.operators.windows import Windows, so_far
 from macroledger.settings import HISTORY_START, POINT, REPORTING_DATE, SERIES
-from macroledger.sources.inputs import read_observations, read_stored_values
+from macroledger.sources.inputs import read_earlier_loads, read_observations, read_stored_values
 
 
 def unloadable_series(observations: DataFrame, catalog: Catalog) -> DataFrame:
@@ -58,7 +58,7 @@ def shortest_requests(stored: DataFrame, catalog: Catalog, as_of: date) -> DataF
         .where(F.col("last_date").isNull() | (F.col("last_date") < as_of))
         .select(
             *SERIES,
-            lookup({entry.name: entry.serie_id for entry in catalog.indicators}).alias("serie_id"),
+            catalog.code_of_indicator().alias("serie_id"),
             F.coalesce("date_start", F.lit(HISTORY_START)).alias("date_start"),
             F.lit(as_of).alias("date_end"),
         )
@@ -81,6 +81,29 @@ def missing_periods(stored: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def backfill_requests(stored: DataFrame, catalog: Catalog, join_within_days: int) -> DataFrame:
+    """The date ranges to request so that all `missing_periods` are covered.
+
+    Gaps that lie at most `join_within_days` apart share a request, since each request costs more than a few rows.
+    """
+    in_order = Window.partitionBy(*SERIES).orderBy("last_before")
+    apart = F.datediff("last_before", F.lag("first_after").over(in_order)) > join_within_days
+    return (
+        missing_periods(stored, catalog)
+        .withColumn("apart", apart)
+        .withColumn("request", F.count_if("apart").over(so_far(in_order)))
+        .groupBy(*SERIES, "request")
+        .agg(
+            catalog.code_of_indicator().alias("serie_id"),
+            F.date_add(F.min("last_before"), 1).alias("date_start"),
+            F.date_sub(F.max("first_after"), 1).alias("date_end"),
+            F.count("*").alias("n_gaps"),
+            F.sum("n_missing").alias("n_missing"),
+        )
+        .drop("request")
+    )
+
+
 def first_values(observations: DataFrame, count: int) -> DataFrame:
     """The earliest current values of each series, numbered from 0, beside the series' length."""
     sized = Windows(SERIES, ("fecha",)).overall(current_values(observations), {"total_rows": F.count("*")})
@@ -95,7 +118,7 @@ def skipped_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_water_mark(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Show the latest stored date of every expected series, and how far it lags behind."""
-    return series_lag(read_stored_values(spark, data_dir), Catalog.read(spark, data_dir), as_of)
+    return series_lag(read_earlier_loads(spark, data_dir), Catalog.read(spark, data_dir), as_of)
 
 
 def plan_next_requests(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -108,6 +131,11 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_periods(read_stored_values(spark, data_dir), Catalog.read(spark, data_dir))
 
 
+def plan_backfill_requests(spark: SparkSession, data_dir: str, join_within_days: int = 31) -> DataFrame:
+    """Plan few, short requests that together cover every gap in the stored series."""
+    return backfill_requests(read_stored_values(spark, data_dir), Catalog.read(spark, data_dir), join_within_days)
+
+
 def series_preview(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Show the first three observations and the length of every series."""
     return first_values(read_observations(spark, data_dir), count)

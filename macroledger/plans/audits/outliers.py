@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from macroledger.functions.numbers import sorted_median
 from macroledger.operators.latest import by_date, current_values, drop_invalid
+from macroledger.operators.windows import Windows, so_far
 from macroledger.settings import DAILY_INDICATORS, POINT, SERIES
 from macroledger.sources.inputs import read_observations
 
@@ -41,6 +42,31 @@ def spikes(values: DataFrame, reach: int = 5, tolerance: float = 0.5) -> DataFra
     )
 
 
+def standstills(values: DataFrame, min_rows: int) -> DataFrame:
+    """The maximal runs of at least `min_rows` consecutive rows with one value, given one row per series and date.
+
+    `share_of_series` is the part of the series that the run covers, which tells a peg from a stuck feed.
+    """
+    in_order = by_date(*SERIES)
+    return (
+        Windows(SERIES, ("fecha",))
+        .overall(values, {"series_rows": F.count("*"), "series_end": F.max("fecha")})
+        .withColumn("moved", F.col("valor") != F.lag("valor").over(in_order))
+        .withColumn("run", F.count_if("moved").over(so_far(in_order)))
+        .groupBy(*SERIES, "run")
+        .agg(
+            F.min("fecha").alias("first_date"),
+            F.max("fecha").alias("last_date"),
+            F.max("valor").alias("valor"),
+            F.count("*").alias("n_rows"),
+            (F.count("*") / F.max("series_rows")).alias("share_of_series"),
+            (F.max("fecha") == F.max("series_end")).alias("ongoing"),
+        )
+        .where(F.col("n_rows") >= min_rows)
+        .drop("run")
+    )
+
+
 def normal_behaviour(values: DataFrame) -> DataFrame:
     """Per series and date, the level just `before` and `after` it, and the `usual` deviation from that level.
 
@@ -120,6 +146,11 @@ def value_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes(current_values(read_observations(spark, data_dir, *DAILY_INDICATORS)))
 
 
+def frozen_values(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
+    """Find stretches in which a daily series repeats one value, as a source does when it stops updating."""
+    return standstills(current_values(read_observations(spark, data_dir, *DAILY_INDICATORS)), min_rows)
+
+
 def value_anomaly_scores(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
     """Score every newly seen value by how likely it is a source error rather than a real shock."""
     return score_values(read_observations(spark, data_dir), since)

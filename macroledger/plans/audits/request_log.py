@@ -1,15 +1,18 @@
-"""What the log of requests says about each series: runs of failures, and the periods covered."""
+"""What the log of requests says about the source: runs of failures, the periods covered and response times."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macroledger.functions.dates import utc_day
 from macroledger.operators.windows import Windows, over_groups, so_far
+from macroledger.settings import REQUEST_TIMEOUT_SECONDS
 from macroledger.sources.fetching import with_default_range
 from macroledger.sources.inputs import read_input
 from macroledger.sources.responses import FAILED_STATUSES, classify
 
 REQUESTED_SERIES = ("entity", "serie_id")
 REQUEST_ORDER = ("requested_at", "request_id")
+WAIT_LIMITS_SECONDS = (1, 5, REQUEST_TIMEOUT_SECONDS)
 
 
 def _answered(payloads: DataFrame) -> DataFrame:
@@ -66,6 +69,31 @@ def covered_ranges(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
+def response_times(requests: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Per code and UTC day of the request, how many were answered within each limit, and the mean and longest wait.
+
+    Counts against fixed limits are exact and add up across days, which percentiles would not.
+    """
+    landed = payloads.select("request_id", "descargado_en").distinct()
+    waited = (F.unix_micros("descargado_en") - F.unix_micros("requested_at")) / 1e6
+    return (
+        requests.join(landed, "request_id", "left")
+        .groupBy("serie_id", utc_day("requested_at").alias("request_day"))
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count("descargado_en").alias("n_answered"),
+            *(F.count_if(waited <= limit).alias(f"n_within_{limit}s") for limit in WAIT_LIMITS_SECONDS),
+            F.avg(waited).alias("mean_seconds"),
+            F.max(waited).alias("max_seconds"),
+        )
+    )
+
+
+def fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show day by day how fast the source answers, to see slowdowns and to judge the timeout."""
+    return response_times(read_input(spark, data_dir, "fetch_requests"), read_input(spark, data_dir, "payloads"))
+
+
 def fetch_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find series whose downloads failed several times in a row, which skipping failed series would hide."""
     return failure_streaks(read_input(spark, data_dir, "fetch_requests"), read_input(spark, data_dir, "payloads"))

@@ -17,7 +17,10 @@ from macroledger.sources.inputs import read_observations, read_stored_values
 def value_versions(observations: DataFrame) -> DataFrame:
     """One row per maximal run of downloads that showed the same value for a date."""
 
-    def changed(window: WindowSpec) -> dict[str, Column]:
+    def sighted(window: WindowSpec) -> dict[str, Column]:
+        return {"is_sighting": ~F.col("descargado_en").eqNullSafe(F.lead("descargado_en").over(window))}
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {"changed": ~F.col("valor").eqNullSafe(F.lag("valor").over(window))}
 
     def until_next(window: WindowSpec) -> dict[str, Column]:
@@ -27,17 +30,17 @@ def value_versions(observations: DataFrame) -> DataFrame:
     def versions(points: DataFrame, windows: Windows) -> DataFrame:
         by_sighting, by_version = windows.numbered_by("sighting"), windows.numbered_by("version_no")
         return (
-            points.groupBy(*POINT, "descargado_en")
-            .agg(F.max("valor").alias("valor"))
+            windows.nearby(points, sighted, after=1)
+            .where("is_sighting")
             .transform(windows.running_total, "sighting", F.lit(1))
             .transform(windows.overall, {"sightings": F.count("*")})
-            .transform(by_sighting.nearby, changed, before=1)
-            .transform(by_sighting.running_total, "version_no", F.col("changed").cast("int"))
+            .transform(by_sighting.nearby, neighbours, before=1)
             .where("changed")
+            .transform(by_sighting.running_total, "version_no", F.lit(1))
             .transform(by_version.nearby, until_next, after=1)
         )
 
-    history = over_groups(drop_invalid(observations), POINT, ("descargado_en",), versions)
+    history = over_groups(drop_invalid(observations).drop("serie_id"), POINT, ("descargado_en", "valor"), versions)
     known_from = F.col("descargado_en").alias("known_from")
     return history.select(*POINT, "version_no", "valor", known_from, "known_until", "n_sightings")
 

@@ -1,21 +1,25 @@
-"""The load stage: snapshots enriched downloads, then appends their new dates to the curated tables."""
+"""The load stage: snapshots valid downloads, then appends their new dates to the curated tables."""
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
+from macroledger.operators.enrichment import enrich_groups
 from macroledger.operators.latest import current_values
-from macroledger.operators.marks import newer_than_mark, newer_than_running_mark
+from macroledger.operators.marks import appending_downloads, is_after_mark, newer_than_mark
 from macroledger.plans.etl.transform import TransformStage
 from macroledger.profiles import STANDARD_MEASURES
-from macroledger.settings import POINT
-from macroledger.sources.files import materialize, work_folder
-from macroledger.sources.inputs import SCHEMAS, read_observations, read_stored_values
+from macroledger.session import SideBySide
+from macroledger.settings import POINT, SERIES
+from macroledger.sources.files import Folder, materialize, work_folder
+from macroledger.sources.inputs import SCHEMAS, read_earlier_loads, read_observations
 from macroledger.sources.snapshots import run_stamp, write_snapshot
 from macroledger.sources.tables import Table
-from macroledger.sources.warehouse import Loads, Warehouse
+from macroledger.sources.warehouse import CuratedTable, Loads, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,52 +35,80 @@ def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Warehouse(work_folder(spark, output_dir), Catalog.read(spark, data_dir))
 
 
+class LoadPlan:
+    """Which downloads will append to the warehouse as it is now, and after which dates.
+
+    `downloads` has one row per valid download: its series, the `load_order` columns, `n_rows` and `last_date`.
+    """
+
+    def __init__(self, downloads: DataFrame, warehouse: Warehouse, load_order: Sequence[str]):
+        self.warehouse = warehouse
+        self.keys = [*SERIES, *load_order]
+        self.state = warehouse.loads()
+        routed = downloads.where(F.col("indicador").isin(*warehouse.catalog.loadable))
+        self.appending = materialize(appending_downloads(routed, warehouse.read(self.state), load_order))
+
+    def downloads_of(self, table: CuratedTable) -> DataFrame:
+        """The downloads that append to a table."""
+        return self.appending.where(F.col("indicador").isin(table.indicators))
+
+    def rows_of(self, table: CuratedTable, rows: DataFrame) -> DataFrame:
+        """All rows of those downloads, new or not, with their `mark`."""
+        marks = self.downloads_of(table).select(*self.keys, "mark")
+        return rows.where(F.col("indicador").isin(table.indicators)).join(marks, self.keys)
+
+    def execute(self, new_rows: Callable[[CuratedTable], DataFrame], before_table: TableHook | None = None) -> Loads:
+        """Append to each table that has something new, and return the loads that were added.
+
+        The tables are prepared side by side but take effect in order, so the first failure stops the rest.
+        """
+        with_news = {row.indicador for row in self.appending.select("indicador").distinct().collect()}
+
+        def load(table: CuratedTable, previous: Future | None) -> list[Folder]:
+            added = self.warehouse.append(table, new_rows(table), self.state[table.name], after=previous)
+            log.info("Appended %s", added.path)
+            return [added]
+
+        loading, previous = {}, None
+        with SideBySide(self.warehouse.spark) as pool:
+            for name, table in self.warehouse.tables.items():
+                if before_table:
+                    before_table(name)
+                if with_news.intersection(table.indicators):
+                    loading[name] = previous = pool.submit(load, table, previous)
+        return {name: outcome.result() for name, outcome in loading.items()}
+
+
 def load_downloads(
-    enriched: DataFrame,
+    rows: DataFrame,
+    downloads: DataFrame,
     warehouse: Warehouse,
     stamp: str | None,
     load_order: Sequence[str] = ("descargado_en",),
     before_table: TableHook | None = None,
 ) -> Loads:
-    """Load each series' downloads in order, and return the loads that were added.
+    """Enrich and load each series' valid downloads in order, and return the loads that were added.
 
-    All downloads with a table are first kept in the raw layer under `stamp`, unless that is None.
-    `enriched` is read more than once, so it should come from a written table.
+    `downloads` sums up `rows`, as for `LoadPlan`. Before any table is written, all downloads that have a
+    table are kept in the raw layer under `stamp`, unless that is None.
     """
     catalog = warehouse.catalog
     for indicator in sorted(catalog.profiles.keys() - catalog.tables.keys()):
         log.warning("Skipping %s, which has no table", indicator)
-    routed = enriched.where(enriched["indicador"].isin(*catalog.loadable))
 
     warehouse.create()
-    if stamp:
-        log.info("Snapshot kept in %s", write_snapshot(routed, warehouse.raw, stamp).path)
-    state = warehouse.loads()
-    new_rows = newer_than_running_mark(routed, warehouse.read(state), load_order)
-    return append_to_tables(new_rows, warehouse, state, before_table)
+    with SideBySide(warehouse.spark) as pool:
+        planning = pool.submit(LoadPlan, downloads, warehouse, load_order)
+        if stamp:
+            kept = write_snapshot(rows.where(F.col("indicador").isin(*catalog.loadable)), warehouse.raw, stamp)
+            log.info("Snapshot kept in %s", kept.path)
+    plan = planning.result()
 
+    def new_rows(table: CuratedTable) -> DataFrame:
+        enriched = enrich_groups(plan.rows_of(table, rows), plan.keys, table.profiles, plan.downloads_of(table))
+        return enriched.where(is_after_mark())
 
-def append_to_tables(
-    new_rows: DataFrame, warehouse: Warehouse, state: Loads, before_table: TableHook | None = None
-) -> Loads:
-    """Append rows that were worked out from `state`, table by table. The first failure stops the rest.
-
-    A table without new rows is not written to.
-    """
-    added: Loads = {}
-    new_rows.persist()
-    try:
-        counts = dict(new_rows.groupBy("indicador").count().collect())
-        for name, table in warehouse.tables.items():
-            if before_table:
-                before_table(name)
-            count = sum(counts.get(indicator, 0) for indicator in table.indicators)
-            if count:
-                added[name] = [warehouse.append(table, new_rows, based_on=state[name])]
-            log.info("%d new rows in %s", count, name)
-    finally:
-        new_rows.unpersist()
-    return added
+    return plan.execute(new_rows, before_table)
 
 
 def append_new_dates(batch: DataFrame, target: Table) -> None:
@@ -92,8 +124,9 @@ def append_new_dates(batch: DataFrame, target: Table) -> None:
 
 def load_observations(observations: DataFrame, warehouse: Warehouse, stamp: str | None) -> Loads:
     """Take downloaded rows through the transform stage and the load stage."""
-    enriched = TransformStage(observations, warehouse.catalog.loadable).rows()
-    return load_downloads(materialize(enriched), warehouse, stamp)
+    stage = TransformStage(observations, warehouse.catalog.profiles)
+    downloads = stage.accepted().withColumn("last_date", F.col("last_usable_date"))
+    return load_downloads(stage.valid_rows, downloads, warehouse, stamp)
 
 
 def load_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,7 +143,7 @@ def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None
     """Extend the stored series by the current values after each one's latest date, and return them all."""
     target = Table(work_folder(spark, output_dir) / "series_values", SCHEMAS["stored_values"])
     if not target.loads():
-        target.append(read_stored_values(spark, data_dir), based_on=[])
+        target.append(read_earlier_loads(spark, data_dir), based_on=[])
     observations = read_observations(spark, data_dir)
     routed = observations.where(observations["indicador"].isin(*Catalog.read(spark, data_dir).tables))
     append_new_dates(current_values(routed).select(*POINT, "valor"), target)

@@ -1,49 +1,67 @@
 """Jobs on the raw layer: keeping a batch, reprocessing archived snapshots and comparing them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
 from macroledger.functions.numbers import is_finite
-from macroledger.functions.parsing import parsed_once
+from macroledger.functions.parsing import bind, parsed_once
 from macroledger.operators.enrichment import enrich, with_standard_measures
 from macroledger.operators.latest import drop_invalid
 from macroledger.operators.windows import Windows, over_groups
+from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, load_downloads, open_warehouse
 from macroledger.profiles import STANDARD_MEASURES, Profile
 from macroledger.session import use_all_cores
-from macroledger.settings import DOWNLOAD, REPORTING_DATE, ROW_ORDER, SERIES
-from macroledger.sources.files import work_folder
+from macroledger.settings import REPORTING_DATE, ROW_ORDER, SERIES
+from macroledger.sources.files import materialize, work_folder
 from macroledger.sources.inputs import read_input, read_observations
 from macroledger.sources.snapshots import name_archives, parse_archives, read_snapshots, run_stamp, write_snapshot
+from macroledger.sources.warehouse import Loads, Warehouse
 
 END_OF_REPORTING_DATE = datetime.combine(REPORTING_DATE, time(23, 59, 59), UTC)
+ARCHIVE_ORDER = ("run_stamp", "blob_name")
 CHANGES = ("added", "dropped", "changed", "same")
 
 
+def valid_archives(files: DataFrame, indicators: Iterable[str], as_of: date, stamp: str | None = None) -> DataFrame:
+    """The parsed snapshots of the indicators that pass as downloads made on `as_of`, or only those of one run."""
+    named = name_archives(files).where(F.col("indicador").isin(*indicators))
+    if stamp:
+        named = named.where(F.col("run_stamp") == stamp)
+    parsed = parse_archives(use_all_cores(named, "blob_name"))
+    return parsed.where(F.forall("points", lambda point: point["fecha"] <= as_of))
+
+
 def replay_archives(
     files: DataFrame, profiles: Mapping[str, Profile], as_of: date, stamp: str | None = None
 ) -> DataFrame:
-    """Validate and enrich each archived snapshot as one download made on `as_of`, or only those of one run."""
-    named = name_archives(files).where(F.col("indicador").isin(*profiles))
-    if stamp:
-        named = named.where(F.col("run_stamp") == stamp)
-    valid = parse_archives(named).where(F.forall("points", lambda point: point["fecha"] <= as_of))
+    """Enrich each of the `valid_archives` on its own."""
+    valid = valid_archives(files, profiles, as_of, stamp)
     rows = drop_invalid(valid.select("blob_name", *SERIES, "run_stamp", F.inline("points")))
     # The rows of a file came out of a single row, so they always fit one task.
     return enrich(rows, Windows(("blob_name",), ROW_ORDER), profiles).drop("blob_name")
 
 
-def _value_by_date(points: str) -> Column:
-    """A map of the usable points, with the largest value of a repeated date."""
+def restore(files: DataFrame, warehouse: Warehouse, as_of: date) -> Loads:
+    """Load the `valid_archives` in the order of their runs, and return the loads that were added."""
+    valid = valid_archives(files, warehouse.catalog.loadable, as_of)
+    archives = materialize(valid.withColumn("points", F.filter("points", lambda point: is_finite(point["valor"]))))
+    rows = archives.select(*SERIES, *ARCHIVE_ORDER, F.inline("points"))
+    extents = archives.withColumns({"n_rows": F.array_size("points"), "last_date": F.array_max("points.fecha")})
+    return load_downloads(rows, extents, warehouse, stamp=None, load_order=ARCHIVE_ORDER)
+
+
+def _one_per_date(points: str) -> Column:
+    """The usable points, with the largest value of a repeated date."""
     usable = F.filter(points, lambda point: point["fecha"].isNotNull() & is_finite(point["valor"]))
 
     def last_of_each_date(ascending: Column) -> Column:
         return F.filter(ascending, lambda point, i: ~point["fecha"].eqNullSafe(F.get(ascending, i + 1)["fecha"]))
 
-    return F.map_from_entries(F.transform(F.array(F.sort_array(usable)), last_of_each_date)[0])
+    return bind(F.sort_array(usable), last_of_each_date)
 
 
 def _change(_: Column, now: Column, before: Column) -> Column:
@@ -53,24 +71,24 @@ def _change(_: Column, now: Column, before: Column) -> Column:
 def compare_archives(files: DataFrame) -> DataFrame:
     """Count the dates that each archived snapshot added, dropped, changed or kept against the one before.
 
-    A file stays one row throughout, so the only shuffle moves one compact map per file.
+    A file stays one row throughout, so the only shuffle moves one compact array per file.
     """
 
-    def predecessor(window) -> dict[str, Column]:
+    def predecessor(window: WindowSpec) -> dict[str, Column]:
         return {"previous_stamp": F.lag("run_stamp").over(window), "previous": F.lag("values").over(window)}
 
     def count(kind: str) -> Column:
         return (F.array_size("changes") - F.array_size(F.array_remove("changes", kind))).cast("bigint")
 
     def compare(named: DataFrame, windows: Windows) -> DataFrame:
-        snapshots = parse_archives(named).withColumn("values", _value_by_date("points")).drop("points")
+        snapshots = parse_archives(named).withColumn("values", _one_per_date("points")).drop("points")
         pairs = windows.nearby(snapshots, predecessor, before=1).dropna(subset="previous_stamp")
-        changes = F.map_values(F.map_zip_with("values", "previous", _change))
+        changes = F.map_values(F.map_zip_with(F.map_from_entries("values"), F.map_from_entries("previous"), _change))
         return pairs.withColumn("changes", parsed_once(changes)).select(
             "blob_name", *SERIES, "run_stamp", "previous_stamp", *(count(kind).alias(f"n_{kind}") for kind in CHANGES)
         )
 
-    return over_groups(name_archives(files), SERIES, ("run_stamp", "blob_name"), compare)
+    return over_groups(name_archives(files), SERIES, ARCHIVE_ORDER, compare)
 
 
 def json_snapshot(
@@ -78,7 +96,7 @@ def json_snapshot(
 ) -> DataFrame:
     """Keep all downloaded rows as JSON in the raw layer, and return them as read back from there."""
     raw, stamp = work_folder(spark, output_dir) / "raw", run_stamp(run_at)
-    write_snapshot(use_all_cores(read_observations(spark, data_dir), *DOWNLOAD), raw, stamp)
+    write_snapshot(read_observations(spark, data_dir), raw, stamp)
     return read_snapshots(raw, stamp)
 
 
@@ -86,11 +104,20 @@ def snapshot_replay(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, stamp: str | None = None
 ) -> DataFrame:
     """Enrich and validate the archived snapshots again, without calling the source."""
-    files = use_all_cores(read_input(spark, data_dir, "snapshot_files"), "blob_name")
+    files = read_input(spark, data_dir, "snapshot_files")
     rows = replay_archives(files, Catalog.read(spark, data_dir).profiles, as_of, stamp)
     return with_standard_measures(rows).select(*SERIES, "run_stamp", *ROW_ORDER, *STANDARD_MEASURES)
 
 
+def restore_from_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Rebuild lost curated tables from the archived snapshots alone, as their runs would have loaded them."""
+    warehouse = open_warehouse(spark, data_dir, output_dir)
+    restore(read_input(spark, data_dir, "snapshot_files"), warehouse, as_of)
+    return warehouse.read().select(*TABLE_ROW_COLUMNS)
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each archived snapshot added, dropped or changed."""
     return compare_archives(read_input(spark, data_dir, "snapshot_files"))

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
 from macroledger.functions.dates import utc_day
-from macroledger.operators.enrichment import enrich
-from macroledger.operators.windows import Windows
 from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, TableHook, load_downloads, open_warehouse
-from macroledger.settings import HISTORY_START, INITIAL_LOAD_START, REPORTING_DATE, ROW_ORDER, SERIES, today
+from macroledger.session import use_all_cores
+from macroledger.settings import HISTORY_START, INITIAL_LOAD_START, REPORTING_DATE, SERIES, today
 from macroledger.sources.files import materialize
-from macroledger.sources.inputs import read_input, read_stored_values
+from macroledger.sources.inputs import read_earlier_loads, read_input
 from macroledger.sources.responses import (
     FAILED_STATUSES,
     classify,
@@ -29,9 +28,6 @@ log = logging.getLogger(__name__)
 
 RESPONSE_ORDER = ("descargado_en", "request_id")
 
-# The rows of a response came out of a single row, so they always fit one task.
-PER_RESPONSE = Windows((*SERIES, *RESPONSE_ORDER), ROW_ORDER)
-
 
 @dataclass(frozen=True)
 class RunResult:
@@ -61,7 +57,8 @@ class RunResult:
 def newest_payloads(payloads: DataFrame) -> DataFrame:
     """The latest response of each series, even if it failed."""
     newest = F.max_by(F.struct(*RESPONSE_ORDER, "http_status", "body"), F.struct(*RESPONSE_ORDER))
-    return payloads.groupBy("entity", "serie_id").agg(newest.alias("newest")).select("entity", "serie_id", "newest.*")
+    chosen = payloads.groupBy("entity", "serie_id").agg(newest.alias("newest"))
+    return use_all_cores(chosen.select("entity", "serie_id", "newest.*"), "request_id")
 
 
 def assess_responses(payloads: DataFrame, catalog: Catalog, date_start: date, date_end: date | None) -> DataFrame:
@@ -88,9 +85,10 @@ def assess_responses(payloads: DataFrame, catalog: Catalog, date_start: date, da
     return responses.withColumns(extent).withColumn("status", status)
 
 
-def accepted_observations(assessed: DataFrame) -> DataFrame:
-    """The points of the responses that may be loaded, one per row."""
-    return explode_observations(assessed.where(F.col("status") == "ok"), "indicador")
+def accepted_responses(assessed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The points of the responses that may be loaded, one per row, and those responses themselves."""
+    accepted = assessed.where(F.col("status") == "ok")
+    return explode_observations(accepted, "indicador"), accepted
 
 
 def run_pipeline(
@@ -114,8 +112,7 @@ def run_pipeline(
     try:
         chosen = distinct_payloads(payloads) if every_response else newest_payloads(payloads)
         assessed = materialize(assess_responses(chosen, catalog, date_start, date_end))
-        enriched = enrich(accepted_observations(assessed), PER_RESPONSE, catalog.loadable)
-        added = load_downloads(enriched, warehouse, stamp, RESPONSE_ORDER, before_table)
+        added = load_downloads(*accepted_responses(assessed), warehouse, stamp, RESPONSE_ORDER, before_table)
     except Exception as failure:
         log.error("Run %s stopped: %s", stamp, failure)
         return RunResult("error", str(failure), failure=failure)
@@ -126,7 +123,7 @@ def run_pipeline(
 def warehouse_with_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Warehouse:
     """A warehouse whose tables start with the data folder's stored values."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    warehouse.start_from(read_stored_values(spark, data_dir))
+    warehouse.start_from(read_earlier_loads(spark, data_dir))
     return warehouse
 
 

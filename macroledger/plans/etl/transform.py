@@ -1,17 +1,15 @@
 """The transform stage: validates each download and enriches it by its indicator's profile."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
-from macroledger.operators.enrichment import enrich, with_standard_measures
+from macroledger.operators.enrichment import enrich_groups, with_standard_measures
 from macroledger.operators.latest import drop_invalid
 from macroledger.operators.measures import difference
 from macroledger.operators.quality import absent_series, check_downloads, quality_gate
-from macroledger.operators.windows import Windows, over_groups
 from macroledger.profiles import (
     DAILY_PRICE,
     DAILY_UNIT,
@@ -21,7 +19,7 @@ from macroledger.profiles import (
     Profile,
 )
 from macroledger.settings import DOLAR, DOWNLOAD, IMACEC, IPC, ROW_ORDER, UF, UNEMPLOYMENT
-from macroledger.sources.files import work_folder
+from macroledger.sources.files import Folder, materialize, work_folder
 from macroledger.sources.inputs import read_observations
 
 QUARTERLY_UNEMPLOYMENT = Profile(
@@ -31,32 +29,37 @@ QUARTERLY_UNEMPLOYMENT = Profile(
 )
 
 
-@dataclass(frozen=True)
 class TransformStage:
-    """The stage applied to some observations. `profiles` maps each indicator to its transform."""
+    """The stage applied to some observations. `profiles` maps each indicator to its transform.
 
-    observations: DataFrame
-    profiles: Mapping[str, Profile]
+    All downloads are checked at once, and the checks are kept as a table in `report`. Its `status`
+    is 'ok', 'rejected' or 'no_transform'.
+    """
 
-    def rows(self) -> DataFrame:
-        """The rows with a value of all downloads that have a profile and pass, with their measures."""
+    def __init__(self, observations: DataFrame, profiles: Mapping[str, Profile], report: Folder | None = None):
+        known = F.col("indicador").isin(*profiles)
+        status = F.when(~known, "no_transform").when(~F.col("passed"), "rejected").otherwise("ok")
+        self.profiles = profiles
+        self.checks = materialize(check_downloads(observations).withColumn("status", status), report)
+        self.valid_rows = quality_gate(observations.where(known), self.checks)
 
-        def validate_and_enrich(downloads: DataFrame, windows: Windows) -> DataFrame:
-            return enrich(quality_gate(downloads, windows), windows, self.profiles)
+    def accepted(self) -> DataFrame:
+        """The checks of the downloads that are kept."""
+        return self.checks.where(F.col("status") == "ok")
 
-        known = self.observations.where(F.col("indicador").isin(*self.profiles))
-        return over_groups(known, DOWNLOAD, ROW_ORDER, validate_and_enrich)
+    def left_out(self) -> DataFrame:
+        """The checks of the downloads that are skipped or rejected."""
+        return self.checks.where(F.col("status") != "ok")
+
+    def rows(self) -> DataFrame:
+        """The valid rows with their measures."""
+        return enrich_groups(self.valid_rows, DOWNLOAD, self.profiles, sizes=self.accepted())
 
     def by_indicator(self) -> dict[str, DataFrame]:
         """The same rows as one result per indicator, in its profile's own columns."""
         rows = self.rows()
         return {name: _own_columns(rows, name, profile) for name, profile in self.profiles.items()}
 
-    def left_out(self) -> DataFrame:
-        """The checks of each download that is left out, with the `reason`: 'no_transform' or 'rejected'."""
-        reason = F.when(~F.col("indicador").isin(*self.profiles), "no_transform").when(~F.col("passed"), "rejected")
-        return check_downloads(self.observations).withColumn("reason", reason).dropna(subset="reason")
-
 
 def _own_columns(enriched: DataFrame, indicator: str, profile: Profile) -> DataFrame:
     return enriched.where(F.col("indicador") == indicator).select("entity", "descargado_en", *profile.columns())
@@ -65,10 +68,7 @@ def _own_columns(enriched: DataFrame, indicator: str, profile: Profile) -> DataF
 def enrich_indicator(observations: DataFrame, indicator: str, profile: Profile) -> DataFrame:
     """Enrich each download of one indicator on its own, without validating it."""
     rows = drop_invalid(observations.where(F.col("indicador") == indicator))
-    enriched = over_groups(
-        rows, ("entity", "descargado_en"), ROW_ORDER, lambda part, windows: enrich(part, windows, {indicator: profile})
-    )
-    return _own_columns(enriched, indicator, profile)
+    return _own_columns(enrich_groups(rows, ("descargado_en", "entity"), {indicator: profile}), indicator, profile)
 
 
 def transform_ipc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,16 +94,16 @@ def transform_imacec(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich every valid download by its indicator's profile.
 
-    The table `left_out` in the output folder lists the downloads that were skipped or rejected.
+    The table `download_checks` in the output folder tells which downloads were skipped or rejected.
     """
-    stage = TransformStage(read_observations(spark, data_dir), Catalog.read(spark, data_dir).profiles)
-    stage.left_out().write.parquet((work_folder(spark, output_dir) / "left_out").path)
+    report = work_folder(spark, output_dir) / "download_checks"
+    stage = TransformStage(read_observations(spark, data_dir), Catalog.read(spark, data_dir).profiles, report)
     return with_standard_measures(stage.rows()).select(*DOWNLOAD, *ROW_ORDER, *STANDARD_MEASURES)
 
 
 def add_unemployment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich quarterly unemployment through a profile handed to the stage, under the usual validation."""
-    stage = TransformStage(read_observations(spark, data_dir), {UNEMPLOYMENT: QUARTERLY_UNEMPLOYMENT})
+    stage = TransformStage(read_observations(spark, data_dir, UNEMPLOYMENT), {UNEMPLOYMENT: QUARTERLY_UNEMPLOYMENT})
     return stage.by_indicator()[UNEMPLOYMENT]
 
 
@@ -111,4 +111,4 @@ def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the checks of every download, and a failure for each expected series that has no rows."""
     observations = read_observations(spark, data_dir)
     absent = absent_series(observations, Catalog.read(spark, data_dir).complete)
-    return check_downloads(observations).unionByName(absent, allowMissingColumns=True)
+    return check_downloads(observations).drop("last_usable_date").unionByName(absent, allowMissingColumns=True)

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
-from macroledger.operators.enrichment import enrich
+from macroledger.operators.enrichment import enrich_groups
 from macroledger.operators.latest import drop_invalid, is_usable
-from macroledger.operators.windows import over_groups
 from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, load_observations, open_warehouse
 from macroledger.session import concurrently
-from macroledger.settings import POINT, ROW_ORDER
+from macroledger.settings import POINT
 from macroledger.sources.files import work_folder
 from macroledger.sources.inputs import SCHEMAS, read_observations, read_stored_values
 from macroledger.sources.tables import Table
@@ -68,14 +67,11 @@ def repair(warehouse: Warehouse) -> None:
 
     Rows without a date or a finite value are kept, without measures.
     """
-    state, profiles = warehouse.loads(), warehouse.catalog.profiles
+    state = warehouse.loads()
 
     def repair_table(table: CuratedTable) -> None:
-        own = {name: profiles[name] for name in table.indicators if name in profiles}
         stored = table.as_series(table.read_loads(state[table.name])).select(*POINT, "valor")
-        repaired = over_groups(
-            drop_invalid(stored), table.keys, ROW_ORDER, lambda series, windows: enrich(series, windows, own)
-        )
+        repaired = enrich_groups(drop_invalid(stored), table.keys, table.profiles)
         rows = repaired.unionByName(stored.where(~is_usable()), allowMissingColumns=True)
         warehouse.replace(table, rows, based_on=state[table.name])
 

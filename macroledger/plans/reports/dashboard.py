@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.functions.dates import month_start
-from macroledger.functions.numbers import exact_sum, percent_change
+from macroledger.functions.numbers import exact, percent_change
 from macroledger.operators.latest import by_month, months_ago, one_per_date, with_month_number
 from macroledger.plans.reports.definitions import report
 from macroledger.settings import DAILY_INDICATORS, REPORTING_DATE, SERIES, today
@@ -27,19 +27,30 @@ def trailing_months(stored: DataFrame, as_of: date | None = None) -> DataFrame:
 def period_stats(stored: DataFrame) -> DataFrame:
     """The first, last, lowest, highest and mean value of each series per month, quarter and year."""
     periods = [
-        F.struct(F.lit(grain).alias("grain"), F.trunc("fecha", grain).alias("period_start")) for grain in GRAINS
+        F.struct(F.lit(grain).alias("grain"), F.trunc("month", grain).alias("period_start")) for grain in GRAINS
     ]
+    # Months are summed up first, so only they, and not all days, are repeated for each grain.
+    months = one_per_date(stored).groupBy(*SERIES, month_start().alias("month")).agg(
+        F.count("*").alias("n_obs"),
+        F.min_by("valor", "fecha").alias("opening"),
+        F.max_by("valor", "fecha").alias("closing"),
+        F.min("valor").alias("minimum"),
+        F.max("valor").alias("maximum"),
+        F.sum(exact(F.col("valor"))).alias("exact_total"),
+        F.sum("valor").alias("floating_total"),
+    )
+    all_fit = exact(F.min("minimum")).isNotNull() & exact(F.max("maximum")).isNotNull()
+    total = F.when(all_fit, F.sum("exact_total").cast("double")).otherwise(F.sum("floating_total"))
     return (
-        one_per_date(stored)
-        .select("*", F.inline(F.array(*periods)))
+        months.select("*", F.inline(F.array(*periods)))
         .groupBy(*SERIES, "grain", "period_start")
         .agg(
-            F.count("*").alias("n_obs"),
-            F.min_by("valor", "fecha").alias("opening"),
-            F.max_by("valor", "fecha").alias("closing"),
-            F.min("valor").alias("minimum"),
-            F.max("valor").alias("maximum"),
-            (exact_sum(F.col("valor")) / F.count("*")).alias("mean"),
+            F.sum("n_obs").alias("n_obs"),
+            F.min_by("opening", "month").alias("opening"),
+            F.max_by("closing", "month").alias("closing"),
+            F.min("minimum").alias("minimum"),
+            F.max("maximum").alias("maximum"),
+            (total / F.sum("n_obs")).alias("mean"),
         )
     )
 

@@ -1,17 +1,17 @@
 """Session set-up, and helpers that fit work to the cluster it runs on."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
-
 MAX_TASK_ROWS = "spark.macroledger.maxTaskRows"
 DEFAULT_MAX_TASK_ROWS = 500_000
 
+_WORTH_A_TASK_BYTES = 256 * 1024
+_SPLIT_BYTES = 1024 * 1024
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit decides where it runs."""
@@ -20,6 +20,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Series compress so well that even a small shuffle partition is worth a task of its own.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.files.openCostInBytes": "1m",
     }
     builder = SparkSession.builder.appName("macroledger").config(map=recommended | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -30,18 +33,29 @@ def max_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_TASK_ROWS, str(DEFAULT_MAX_TASK_ROWS)))
 
 
-def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
-    """Spread a scan that has too few file splits to occupy the cluster, ahead of costly per-row work.
+def use_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Spread rows that come from too few file splits to occupy the cluster, ahead of costly per-row work.
 
-    A large input has plenty of splits and is returned as it is, without a shuffle.
+    The optimizer's size estimate decides. A large input is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *columns) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores, *columns) if _WORTH_A_TASK_BYTES < size < cores * _SPLIT_BYTES else rows
+
+
+class SideBySide(ThreadPoolExecutor):
+    """Runs Spark actions in threads that keep the caller's job group, pool and tags."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(max_workers=8)
+        self._inheriting = inheritable_thread_target(spark)
+
+    def submit(self, action: Callable, /, *args, **options) -> Future:
+        """Start one action."""
+        return super().submit(self._inheriting(action), *args, **options)
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], object], items: Iterable[Item]) -> None:
-    """Submit independent Spark actions side by side, wait for all, and raise the first failure."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for outcome in pending:
-        outcome.result()
+def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Apply an action to all items side by side, wait for all, and raise the first failure."""
+    with SideBySide(spark) as pool:
+        return list(pool.map(action, items))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.sources.files import Folder
+from macroledger.sources.tables import no_rows
 
 SCHEMAS = {
     "series_catalog": "indicador string, serie_id string, profile string, table_name string",
@@ -43,6 +44,13 @@ def read_stored_values(spark: SparkSession, data_dir: str, *indicators: str) ->
     return _of_indicators(read_input(spark, data_dir, "stored_values"), indicators)
 
 
+def read_earlier_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows, or none if the table does not exist yet. Any other failure to read it is raised."""
+    if "stored_values.parquet" in Folder(spark, str(data_dir)).names():
+        return read_stored_values(spark, data_dir)
+    return no_rows(spark, SCHEMAS["stored_values"])
+
+
 def _of_indicators(rows: DataFrame, indicators: tuple[str, ...]) -> DataFrame:
     return rows.where(F.col("indicador").isin(*indicators)) if indicators else rows
 

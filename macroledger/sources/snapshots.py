@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from macroledger.functions.numbers import is_finite
 from macroledger.functions.parsing import parse_document, parse_iso_dates, parsed_once
+from macroledger.session import use_all_cores
 from macroledger.sources.files import Folder
 from macroledger.sources.inputs import SCHEMAS
 
@@ -43,7 +44,7 @@ def write_snapshot(observations: DataFrame, raw: Folder, stamp: str) -> Folder:
     if (raw / name).exists():
         log.warning("Run %s already has a snapshot, which is kept", stamp)
         return raw / name
-    records = observations.select(*RECORD_COLUMNS).withColumns(
+    records = use_all_cores(observations.select(*RECORD_COLUMNS), "entity", "descargado_en").withColumns(
         {"valor": F.when(is_finite("valor"), F.col("valor")), "indicator": F.url_encode("indicador")}
     )
     writer = records.write.partitionBy("indicator").options(**JSON_OPTIONS)

@@ -4,6 +4,8 @@ A table is a folder of the form ``v000001/load-000001/part-*.parquet``. An appen
 load, and a rewrite publishes the next version. Nothing is ever deleted or changed in place.
 """
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,11 +72,12 @@ class Table:
             return no_rows(self.spark, self.ddl)
         return self.spark.read.schema(self.schema).parquet(*(load.path for load in loads))
 
-    def append(self, rows: DataFrame, based_on: list[Folder] | None = None) -> Folder:
+    def append(self, rows: DataFrame, based_on: list[Folder] | None = None, after: Future | None = None) -> Folder:
         """Add rows as one load, creating the table if need be, and return the load's folder.
 
         `based_on` names the loads from which the rows were worked out. The append is refused if another
-        job has written since, so that overlapping runs cannot store the same dates twice.
+        job has written since, so that overlapping runs cannot store the same dates twice. With `after`,
+        the rows take effect only once that other work has succeeded.
         """
         rows = self.conform(rows)
         self.create()
@@ -82,6 +85,8 @@ class Table:
 
         def write(draft: Folder) -> None:
             rows.write.parquet(draft.path)
+            if after:
+                after.result()
             self._check_unchanged(expected)
 
         return self.location().publish(_load_name(len(expected) + 1), write)

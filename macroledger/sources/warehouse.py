@@ -1,6 +1,7 @@
 """The warehouse: one curated table per target in the catalog, and the raw layer beside them."""
 
 import re
+from concurrent.futures import Future
 from dataclasses import replace
 from functools import reduce
 
@@ -47,7 +48,8 @@ class CuratedTable(Table):
     """
 
     def __init__(self, folder: Folder, name: str, profiles: dict[str, Profile | None]):
-        known = [profile for profile in profiles.values() if profile] or [Profile("valor")]
+        self.profiles = {indicator: profile for indicator, profile in profiles.items() if profile}
+        known = list(self.profiles.values()) or [Profile("valor")]
         measures = {column: measure for profile in known for column, measure in profile.measures.items()}
         self.name = name
         self.indicators = list(profiles)
@@ -130,9 +132,11 @@ class Warehouse:
         nothing = no_rows(self.spark, COMMON_SCHEMA)
         return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts, nothing)
 
-    def append(self, table: CuratedTable, rows: DataFrame, based_on: list[Folder] | None = None) -> Folder:
+    def append(
+        self, table: CuratedTable, rows: DataFrame, based_on: list[Folder] | None = None, after: Future | None = None
+    ) -> Folder:
         """Append those of the rows that belong to the table."""
-        load = table.append(table.own_rows(rows), based_on)
+        load = table.append(table.own_rows(rows), based_on, after)
         if self.database:
             self.spark.catalog.refreshTable(self.sql_name(table))
         return load

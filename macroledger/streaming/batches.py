@@ -1,6 +1,5 @@
 """Runs streams into file sinks, and hands their micro-batches to ordinary batch code."""
 
-import re
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -25,9 +24,13 @@ _starting = threading.Lock()
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition commits its own state, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -71,8 +74,11 @@ def for_each_batch(stream: DataFrame, folder: Folder, apply: Callable[[DataFrame
         drained = False
         while not drained:
             drained = query.awaitTermination(POLL_SECONDS)
-            journal = _committed(stamped, folder)
-            batches = {re.search(r"/batch=(\d+)/[^/]+$", path)[1] for path in journal.inputFiles()}
-            for batch in sorted(batches.difference(applied.names()), key=int):
-                apply(journal.where(F.col("batch") == int(batch)).drop("batch"), int(batch))
-                applied.write_text(batch, "")
+            begun = {name.removeprefix("batch=") for name in (folder / "rows").names("batch=")}
+            for batch in sorted(map(int, begun.difference(applied.names()))):
+                rows = _committed(stamped, folder).where(F.col("batch") == batch).drop("batch")
+                # A batch shows no rows until Spark has committed it.
+                if rows.isEmpty():
+                    break
+                apply(rows, batch)
+                applied.write_text(str(batch), "")

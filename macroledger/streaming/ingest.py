@@ -8,25 +8,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
-from macroledger.operators.enrichment import enrich
+from macroledger.operators.enrichment import enrich, enrich_groups
 from macroledger.operators.latest import drop_invalid, top_rows
-from macroledger.operators.marks import newer_than_running_mark
+from macroledger.operators.marks import is_after_mark
 from macroledger.operators.measures import Measure
-from macroledger.operators.windows import Windows, over_groups
-from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, append_to_tables
-from macroledger.plans.etl.runs import (
-    PER_RESPONSE,
-    RESPONSE_ORDER,
-    accepted_observations,
-    assess_responses,
-    warehouse_with_history,
-)
+from macroledger.operators.windows import Windows
+from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, LoadPlan
+from macroledger.plans.etl.runs import RESPONSE_ORDER, accepted_responses, assess_responses, warehouse_with_history
 from macroledger.profiles import Profile
 from macroledger.settings import HISTORY_START, POINT, REPORTING_DATE, ROW_ORDER, SERIES
 from macroledger.sources.files import Folder, materialize, work_folder
 from macroledger.sources.inputs import stream_input
 from macroledger.sources.responses import FAILED_STATUSES, OBSERVATION_COLUMNS, classify, with_points
-from macroledger.sources.warehouse import Warehouse
+from macroledger.sources.warehouse import CuratedTable, Warehouse
 from macroledger.streaming.batches import drain, for_each_batch
 from macroledger.streaming.stateful import first_deliveries
 
@@ -58,24 +52,26 @@ def _with_measures(profiles: Mapping[str, Profile], wanted: Callable[[Measure],
     }
 
 
-def continue_series(observations: DataFrame, stored: DataFrame, profiles: Mapping[str, Profile]) -> DataFrame:
-    """The rows that responses add to the stored series, with measures that draw on the stored history.
+def continue_series(plan: LoadPlan, rows: DataFrame, table: CuratedTable) -> DataFrame:
+    """The rows that responses add to a table, with measures that draw on its stored history.
 
     A measure that looks ahead sees only its own response, so the result is the same for any batching.
     """
-    new_rows = newer_than_running_mark(observations, stored, RESPONSE_ORDER)
-    new_rows = materialize(enrich(new_rows, PER_RESPONSE, _with_measures(profiles, lambda m: m.after > 0)))
-    trailing = _with_measures(profiles, lambda m: m.after == 0)
-    history_rows = max((profile.history_rows for profile in profiles.values()), default=0)
+    leading = _with_measures(table.profiles, lambda measure: measure.after > 0)
+    trailing = _with_measures(table.profiles, lambda measure: measure.after == 0)
+    new_rows, order = plan.rows_of(table, rows).where(is_after_mark()), ROW_ORDER
+    if any(profile.measures for profile in leading.values()):
+        # A response came out of a single row, so it fits one task. `place` keeps copies in one order in both passes.
+        new_rows, order = Windows(plan.keys, order).running_total(new_rows, "place", F.lit(1)), (*order, "place")
+        new_rows = enrich(new_rows, Windows(plan.keys, order), leading)
+
+    sizes = plan.downloads_of(table).groupBy(*SERIES).agg(F.sum("n_rows").alias("n_rows"))
+    stored = drop_invalid(table.as_series(table.read_loads(plan.state[table.name]))).select(*POINT, "valor")
     newest_first = Window.partitionBy(*SERIES).orderBy(*(F.desc(name) for name in ROW_ORDER))
+    history = top_rows(stored, newest_first, max(profile.history_rows for profile in trailing.values()), "age")
 
-    def extend(additions: DataFrame, windows: Windows) -> DataFrame:
-        tails = top_rows(drop_invalid(stored).select(*POINT, "valor"), newest_first, history_rows)
-        history = tails.join(additions.select(*SERIES).distinct(), list(SERIES), "left_semi")
-        series = additions.unionByName(history, allowMissingColumns=True)
-        return enrich(series, windows, trailing).where(F.col("rank").isNull()).drop("rank")
-
-    return over_groups(new_rows, SERIES, ROW_ORDER, extend)
+    series = new_rows.unionByName(history, allowMissingColumns=True)
+    return enrich_groups(series, SERIES, trailing, sizes, order).where(F.col("age").isNull())
 
 
 def incremental_refresh(
@@ -87,9 +83,9 @@ def incremental_refresh(
     """
 
     def load(assessed: DataFrame, _: int) -> None:
-        state = warehouse.loads()
-        accepted = accepted_observations(assessed.dropDuplicates(["request_id", "indicador"]))
-        append_to_tables(continue_series(accepted, warehouse.read(state), warehouse.catalog.loadable), warehouse, state)
+        rows, responses = accepted_responses(assessed.dropDuplicates(["request_id", "indicador", "status"]))
+        plan = LoadPlan(responses, warehouse, RESPONSE_ORDER)
+        plan.execute(lambda table: continue_series(plan, rows, table))
 
     warehouse.create()
     for_each_batch(assess_responses(payloads, warehouse.catalog, date_start, date_end), warehouse.root / "refresh", load)

@@ -38,6 +38,11 @@ class KeyedTable:
             self.table.append(self.merge(rows), based_on=loads)
 
 
+def with_batch(rows: DataFrame, batch: int) -> DataFrame:
+    """Note on each row the batch that produced it."""
+    return rows.withColumn("batch", F.lit(batch).cast("bigint"))
+
+
 def latest_batch_wins(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A merge that keeps each key's row with the highest `batch`."""
 

@@ -1,25 +1,32 @@
 """Tables that follow the stream of downloads. Order and batching do not matter, and nothing is too late."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macroledger.functions.numbers import percent_change
-from macroledger.operators.latest import current_values, drop_invalid
+from macroledger.operators.latest import current_values, top_rows
 from macroledger.settings import DAILY_INDICATORS, POINT, SERIES
-from macroledger.sources.files import Folder, work_folder
+from macroledger.sources.files import work_folder
 from macroledger.sources.inputs import SCHEMAS, stream_input
 from macroledger.streaming.batches import for_each_batch
-from macroledger.streaming.keyed_table import KeyedTable, latest_batch_wins
-from macroledger.streaming.stateful import last_two_values, month_statistics
+from macroledger.streaming.keyed_table import KeyedTable, latest_batch_wins, with_batch
+from macroledger.streaming.stateful import month_statistics, thin_revisions
 
+POINTS_SCHEMA = f"{SCHEMAS['stored_values']}, descargado_en timestamp"
 
-def _keep_updated(updates: DataFrame, keys: Sequence[str], folder: Folder) -> DataFrame:
-    """Upsert each batch of a stateful operator's output into a table, and return the table."""
-    table = KeyedTable(folder / "table", f"{updates.schema.toDDL()}, batch bigint", latest_batch_wins(keys))
-    for_each_batch(updates, folder, lambda rows, batch: table.upsert(rows.withColumn("batch", F.lit(batch).cast("bigint"))))
-    return table.read().drop("batch")
+
+def _newest_first() -> WindowSpec:
+    return Window.partitionBy(*SERIES).orderBy(F.desc("fecha"))
+
+
+def _last_two_values(points: DataFrame) -> DataFrame:
+    return top_rows(current_values(points), _newest_first(), 2).drop("rank")
+
+
+def _as_cards(last_two: DataFrame) -> DataFrame:
+    previous = {"previous_date": F.lead("fecha").over(_newest_first()), "previous_valor": F.lead("valor").over(_newest_first())}
+    change = percent_change(F.col("valor"), F.col("previous_valor")).alias("change_pct")
+    return top_rows(last_two.withColumns(previous), _newest_first(), 1).select(*POINT, "valor", *previous, change)
 
 
 def stream_current_values(
@@ -27,19 +34,24 @@ def stream_current_values(
 ) -> DataFrame:
     """Keep a table of the newest known value of every observation. The table itself is the only state."""
     folder = work_folder(spark, output_dir) / "current_values"
-    table = KeyedTable(folder / "table", f"{SCHEMAS['stored_values']}, descargado_en timestamp", current_values)
-    observations = drop_invalid(stream_input(spark, data_dir, "observations", files_per_batch))
-    for_each_batch(observations.select(*POINT, "valor", "descargado_en"), folder, lambda rows, _: table.upsert(rows))
+    table = KeyedTable(folder / "table", POINTS_SCHEMA, current_values)
+    points = thin_revisions(stream_input(spark, data_dir, "observations", files_per_batch))
+    for_each_batch(points, folder, lambda rows, _: table.upsert(rows))
     return table.read()
 
 
 def stream_latest_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the dashboard's cards current: each series' latest value and its change from the date before."""
-    updates = last_two_values(stream_input(spark, data_dir, "observations", files_per_batch))
-    cards = updates.withColumn("change_pct", percent_change(F.col("valor"), F.col("previous_valor")))
-    return _keep_updated(cards, SERIES, work_folder(spark, output_dir) / "latest_kpis")
+    """Keep the dashboard's cards current: each series' latest value and its change from the date before.
+
+    A date that has dropped out of the latest two can never return, so two points per series are all the state.
+    """
+    folder = work_folder(spark, output_dir) / "latest_kpis"
+    table = KeyedTable(folder / "table", POINTS_SCHEMA, _last_two_values)
+    points = thin_revisions(stream_input(spark, data_dir, "observations", files_per_batch), last_dates=2)
+    for_each_batch(points, folder, lambda rows, _: table.upsert(rows))
+    return _as_cards(table.read())
 
 
 def stream_monthly_stats(
@@ -47,5 +59,8 @@ def stream_monthly_stats(
 ) -> DataFrame:
     """Keep the daily series' monthly mean and extremes current. A replaced value leaves no trace."""
     observations = stream_input(spark, data_dir, "observations", files_per_batch)
-    updates = month_statistics(observations.where(F.col("indicador").isin(*DAILY_INDICATORS)))
-    return _keep_updated(updates, (*SERIES, "anio", "mes"), work_folder(spark, output_dir) / "monthly_stats")
+    months = month_statistics(observations.where(F.col("indicador").isin(*DAILY_INDICATORS)))
+    folder = work_folder(spark, output_dir) / "monthly_stats"
+    table = KeyedTable(folder / "table", f"{months.schema.toDDL()}, batch bigint", latest_batch_wins([*SERIES, "anio", "mes"]))
+    for_each_batch(months, folder, lambda rows, batch: table.upsert(with_batch(rows, batch)))
+    return table.read().drop("batch")

@@ -12,7 +12,7 @@ from macroledger.sources.files import Folder, work_folder
 from macroledger.sources.inputs import read_input, stream_input
 from macroledger.sources.responses import STATUSES, classify
 from macroledger.streaming.batches import drain, for_each_batch
-from macroledger.streaming.keyed_table import KeyedTable, latest_batch_wins
+from macroledger.streaming.keyed_table import KeyedTable, latest_batch_wins, with_batch
 from macroledger.streaming.stateful import first_deliveries, thin_copies
 
 HEALTH_KEYS = ["hour_start", "serie_id"]
@@ -37,7 +37,7 @@ def track_health(payloads: DataFrame, folder: Folder) -> DataFrame:
         totals = [(F.col(name) + F.coalesce(f"earlier.{name}", F.lit(0))).alias(name) for name in HEALTH_COUNTS]
         # A row that bears this batch's id was counted just before a stop.
         uncounted = counts.join(earlier, HEALTH_KEYS, "left").where(~F.col("earlier.batch").eqNullSafe(batch))
-        table.upsert(uncounted.select(*HEALTH_KEYS, *totals, F.lit(batch).cast("bigint").alias("batch")))
+        table.upsert(with_batch(uncounted.select(*HEALTH_KEYS, *totals), batch))
 
     responses = classify(payloads).select("request_id", utc_hour("descargado_en").alias("hour_start"), "serie_id", "status", "n_obs")
     for_each_batch(first_deliveries(responses), folder, add)

@@ -1,4 +1,4 @@
-"""Stateful stream operators.
+"""Stateful stream operators, and the thinning that goes before them.
 
 Spark shuffles every row of a key to the task that holds its state. Each operator here therefore first
 thins the rows within the task that read them, so that a hot key arrives already reduced.
@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from macroledger.functions.dates import calendar_parts, month_from_number
 from macroledger.operators.latest import drop_invalid
-from macroledger.settings import SERIES
+from macroledger.settings import POINT, SERIES
 
 # Executors receive this module's code with each task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Dates and times cross into Python as integers, which convert faster and know no time zones.
+# A point in packed form: days and microseconds since 1970, and the value.
 POINT_TYPE = np.dtype([("day", "<i4"), ("downloaded", "<i8"), ("valor", "<f8")])
 
 # How many Arrow batches a task thins at a time.
@@ -47,92 +48,92 @@ def first_deliveries(payloads: DataFrame) -> DataFrame:
     return thin_copies(payloads).dropDuplicates(["request_id"])
 
 
-def _thinned_points(observations: DataFrame, last_days: int | None = None) -> DataFrame:
-    """Usable rows, less those that a newer download in the same task replaces or that precede the `last_days`."""
+def _last_of_runs(*sorted_keys: np.ndarray, count: int = 1) -> np.ndarray:
+    """Which rows are among the last `count` with their keys."""
+    keep = np.ones(len(sorted_keys[0]), dtype=bool)
+    keep[:-count] = np.any([key[count:] != key[:-count] for key in sorted_keys], axis=0)
+    return keep
 
-    def thin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in batched(frames, BATCHES_IN_MEMORY):
-            points = pd.concat(chunk, ignore_index=True).sort_values(["downloaded", "valor"])
-            points = points.drop_duplicates([*SERIES, "day"], keep="last")
-            yield points.sort_values("day").groupby(list(SERIES)).tail(last_days) if last_days else points
 
-    points = drop_invalid(observations).select(
-        *SERIES, F.unix_date("fecha").alias("day"), F.unix_micros("descargado_en").alias("downloaded"), "valor"
-    )
-    return points.mapInPandas(thin, points.schema)
+def _points(observations: DataFrame) -> DataFrame:
+    return drop_invalid(observations).select(*POINT, "valor", "descargado_en")
 
 
-def _absorb(state: GroupState, frames: Iterable[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
-    """The state's current points in date order once the frames are merged in, and the days that they touched."""
-    points = np.frombuffer(state.get[0] if state.exists else b"", POINT_TYPE)
-    touched = points["day"][:0]
-    for frame in frames:
-        arrived = np.rec.fromarrays([frame[name] for name in POINT_TYPE.names], dtype=POINT_TYPE)
-        points = np.concatenate([points, arrived])
-        points = points[np.lexsort([points[name] for name in reversed(POINT_TYPE.names)])]
-        points = points[np.append(np.diff(points["day"]) > 0, True)]
-        touched = np.union1d(touched, arrived["day"])
-    return points, touched
+def _current_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Chunk by chunk, the newest row of each series and date in that order, and a number for each row's series."""
+    for chunk in batched(batches, BATCHES_IN_MEMORY):
+        rows = pa.Table.from_batches(chunk).combine_chunks()
+        entity, indicator = (rows[name].chunk(0).dictionary_encode().indices.to_numpy() for name in SERIES)
+        series, day = entity.astype(np.int64) << 32 | indicator, rows["fecha"].cast(pa.int32()).to_numpy()
+        order = np.lexsort((rows["valor"], rows["descargado_en"].cast(pa.int64()), day, series))
+        order = order[_last_of_runs(series[order], day[order])]
+        yield rows.take(order), series[order]
 
 
-def _update_last_two(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    points = _absorb(state, frames)[0][-2:]
-    state.update((points.tobytes(),))
-    yield pd.DataFrame([(*key, points["day"].tolist(), points["valor"].tolist())], columns=[*SERIES, "days", "values"])
+def thin_revisions(observations: DataFrame, last_dates: int | None = None) -> DataFrame:
+    """The usable rows, less those that a newer download in the same task replaces.
 
+    With `last_dates`, only that many of each series' latest dates in the task remain.
+    """
 
-def last_two_values(observations: DataFrame) -> DataFrame:
-    """For each series that a batch touches, its two latest dates and their current values.
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, series in _current_in_task(batches):
+            yield from (rows.filter(_last_of_runs(series, count=last_dates)) if last_dates else rows).to_batches()
 
-    A date that has dropped out of the latest two can never return, so two points per series are all the state.
-    """
-    updates = (
-        _thinned_points(observations, last_days=2)
-        .groupBy(*SERIES)
-        .applyInPandasWithState(
-            _update_last_two,
-            "entity string, indicador string, days array<int>, values array<double>",
-            "points binary",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    columns = []
-    for day, value, position in (("fecha", "valor", -1), ("previous_date", "previous_valor", -2)):
-        columns.append(F.date_from_unix_date(F.try_element_at("days", F.lit(position))).alias(day))
-        columns.append(F.try_element_at("values", F.lit(position)).alias(value))
-    return updates.select(*SERIES, *columns)
+    points = _points(observations)
+    return points.mapInArrow(thin, points.schema)
 
 
-def _update_months(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    def month_of(days: np.ndarray) -> np.ndarray:
-        return days.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12 + 1
+def _pack_decades(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin the rows, and pack what is left of each series and decade into one value for the shuffle."""
+    for rows, series in _current_in_task(batches):
+        fields = [rows["fecha"].cast(pa.int32()), rows["descargado_en"].cast(pa.int64()), rows["valor"]]
+        points = np.rec.fromarrays(fields, dtype=POINT_TYPE)
+        decades = _month_numbers(points["day"]) // 120
+        ends = np.flatnonzero(_last_of_runs(series, decades))
+        packed = pa.array([part.tobytes() for part in np.split(points, ends[:-1] + 1)])
+        keys = rows.select(list(SERIES)).take(ends).append_column("decade", pa.array(decades[ends]))
+        yield from keys.append_column("points", packed).to_batches()
 
-    points, touched = _absorb(state, frames)
+
+def _month_numbers(days: np.ndarray) -> np.ndarray:
+    return days.astype("datetime64[D]").astype("datetime64[M]").astype(np.int32)
+
+
+def _update_months(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    points, touched = np.frombuffer(state.get[0] if state.exists else b"", POINT_TYPE), []
+    for frame in frames:
+        arrived = np.frombuffer(b"".join(frame["points"]), POINT_TYPE)
+        touched = np.union1d(touched, _month_numbers(arrived["day"]))
+        points = np.concatenate([points, arrived])
+        points = points[np.lexsort((points["valor"], points["downloaded"], points["day"]))]
+        points = points[_last_of_runs(points["day"])]
     state.update((points.tobytes(),))
-    months = month_of(points["day"])
-    affected = {month: points["valor"][months == month] for month in np.unique(month_of(touched))}
-    yield pd.DataFrame(
-        [(*key, month, len(values), values.mean(), values.min(), values.max()) for month, values in affected.items()],
-        columns=[*SERIES, "anio", "mes", "n_days", "promedio", "minimo", "maximo"],
-    )
+
+    months, starts, days = np.unique(_month_numbers(points["day"]), return_index=True, return_counts=True)
+    values, affected = points["valor"], np.isin(months, touched)
+    statistics = {
+        "month": months,
+        "n_days": days,
+        "promedio": np.add.reduceat(values, starts) / days,
+        "minimo": np.minimum.reduceat(values, starts),
+        "maximo": np.maximum.reduceat(values, starts),
+    }
+    yield pd.DataFrame(dict(zip(SERIES, key)) | {name: column[affected] for name, column in statistics.items()})
 
 
 def month_statistics(observations: DataFrame) -> DataFrame:
     """For each series and month that a batch touches, the count, mean and extremes of its current values.
 
-    A revision may replace an extreme, so the state holds the values themselves: at most 366 per series and year.
+    A revision may replace an extreme, so the state holds the values themselves, one entry per series and decade.
     """
-    return (
-        _thinned_points(observations)
-        .withColumn("anio", F.year(F.date_from_unix_date("day")).cast("bigint"))
-        .groupBy(*SERIES, "anio")
-        .applyInPandasWithState(
-            _update_months,
-            "entity string, indicador string, anio bigint, mes bigint, "
-            "n_days bigint, promedio double, minimo double, maximo double",
-            "points binary",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+    packed = _points(observations).mapInArrow(_pack_decades, "entity string, indicador string, decade int, points binary")
+    updates = packed.groupBy(*SERIES, "decade").applyInPandasWithState(
+        _update_months,
+        "entity string, indicador string, month int, n_days bigint, promedio double, minimo double, maximo double",
+        "points binary",
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
+    month = calendar_parts(day=month_from_number(F.col("month")))
+    return updates.select(*SERIES, *month, "n_days", "promedio", "minimo", "maximo")

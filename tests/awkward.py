@@ -70,7 +70,8 @@ def _truth(rng: random.Random, indicator: str) -> list[tuple[date, float]]:
         dates = months(2018, 85)[:: 3 if "desempleo" in indicator else 1]
         dates = sorted(dates + [first + timedelta(days=27) for first in rng.sample(dates[:-1], 2)])
     low, high = (-0.5, 1.5) if indicator == "ipc_variacion_mensual" else (90, 110)
-    return [(when, round(rng.uniform(low, high), 3)) for when in dates if rng.random() > 0.015]
+    frozen = days("2024-12-07", 26) if rng.random() < 0.6 else []
+    return [(when, 1.0 * high if when in frozen else round(rng.uniform(low, high), 3)) for when in dates if rng.random() > 0.015]
 
 
 def _stretch(rng: random.Random, truth: list, until: date) -> list:

@@ -138,6 +138,13 @@ def test_forecasts_beat_the_naive_ones_on_the_held_out_year(spark, medium_dir):
     assert (index.predicted / index.actual - 1).abs().mean() <= 0.6 * (index.naive / index.actual - 1).abs().mean()
 
 
+def test_slipped_decimals_do_not_carry_into_the_activity_forecast(spark, tmp_path):
+    values = 100 + 10 * np.sin(np.arange(48) * np.pi / 6)
+    values[[14, 35]] *= [0.1, 100]
+    result = imacec_forecast(spark, deliver(tmp_path, observations=monthly_series(IMACEC, A=values))).toPandas()
+    np.testing.assert_allclose(result.predicted, result.actual)
+
+
 @pytest.mark.parametrize(("forecast", "altered_from"), [(inflation_forecast, "2024-06-01"), (imacec_forecast, "2024-01-01")])
 def test_forecasts_do_not_see_later_values(spark, small_dir, tmp_path, forecast, altered_from):
     altered = f"SELECT * REPLACE (IF(fecha >= '{altered_from}', valor * 3, valor) AS valor) FROM observations"

@@ -73,7 +73,7 @@ def stage(spark):
 
 def test_one_bad_date_rejects_its_download_and_no_other(stage):
     assert rows_of(stage.rows(), "entity", "valor") == [("same day", 1.0)]
-    assert rows_of(stage.left_out(), "entity", "reason") == [
+    assert rows_of(stage.left_out(), "entity", "status") == [
         ("future", "rejected"),
         ("undated", "rejected"),
         ("unknown", "no_transform"),

@@ -1,5 +1,7 @@
 """Large groups are spread over tasks without any change in their results."""
 
+from functools import reduce
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,8 +25,13 @@ def all_calculations(rows, windows):
         return {"sum": F.sum("x").over(window.rowsBetween(-130, 0)), "next": F.lead("x", 2).over(window)}
 
     counted = windows.running_total(rows, "position", F.lit(1))
-    by_position = windows.overall(counted, {"size": F.count("*")})
-    return by_position.unionByName(windows.nearby(rows, neighbours, before=130, after=2), allowMissingColumns=True)
+    results = [
+        windows.numbered_by("position").nearby(counted, neighbours, before=130, after=2),
+        windows.nearby(rows, neighbours, before=130, after=2),
+        windows.running_total(rows, "total", F.col("x")),
+        windows.overall(rows, {"size": F.count("*")}),
+    ]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), results)
 
 
 def test_split_groups_give_the_same_results_even_when_frames_span_blocks(spark, rows):
@@ -45,5 +52,5 @@ def test_no_window_holds_more_than_a_block_and_its_margins(rows):
     def size(window):
         return {"size": F.count("*").over(window.rowsBetween(-1000, 1000))}
 
-    sized = SplitWindows(KEYS, ORDER, task_rows=50, tasks=8).nearby(rows, size, before=3, after=1)
+    sized = SplitWindows(KEYS, ORDER, block_rows=50, tasks=8).nearby(rows, size, before=3, after=1)
     assert sized.agg(F.max("size")).first()[0] == 54
