@@ -79,6 +79,11 @@ class Catalog:
         tables = self.tables
         return {name: profile for name, profile in self.profiles.items() if name in tables}
 
+    @property
+    def unroutable(self) -> list[str]:
+        """The indicators that have a known profile but no table."""
+        return sorted(self.profiles.keys() - self.tables.keys())
+
     @property
     def complete(self) -> list[str]:
         """The indicators that name both a profile, known or not, and a table."""

@@ -25,7 +25,7 @@ def exact_sum(value: Column) -> Column:
 def round_half_even(value: Column, places: int) -> Column:
     """Scale, round half to even and scale back, as NumPy does.
 
-    `bround` rounds the decimal rendering instead, and differs on values such as 0.545.
+    `bround` works on the decimal rendering instead, and differs on values such as 0.545.
     Adding zero turns a negative zero into a plain one.
     """
     scale = float(10**places)

@@ -1,19 +1,20 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-import sys
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroledger.session import max_task_rows
 from macroledger.sources.files import materialize
 
-# Executors receive this module's code with each task and need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ENDS = ("node", "other")
+
+
+def number_nodes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct names in two columns, and both columns as positions among those names."""
+    encoded = pa.chunked_array([*left.chunks, *right.chunks]).combine_chunks().dictionary_encode()
+    return encoded.dictionary, *np.split(encoded.indices.to_numpy(), [len(left)])
 
 
 def lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
@@ -27,11 +28,16 @@ def lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndar
     return labels
 
 
-def _label_remainder(edges: pa.Table) -> pa.Table:
-    ends = pa.concat_arrays([*edges["node"].chunks, *edges["other"].chunks]).dictionary_encode()
-    left, right = np.split(ends.indices.to_numpy(), 2)
-    labels = lowest_connected(left, right, len(ends.dictionary))
-    return pa.table({"old": ends.dictionary, "new": ends.dictionary.take(labels)})
+def _name_components(edges: pa.Table) -> pa.Table:
+    names, left, right = number_nodes(edges["node"], edges["other"])
+    return pa.table({"old": names, "new": names.take(lowest_connected(left, right, len(names)))})
+
+
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node (`old`), which of it and its neighbours a hash ranks first (`new`)."""
+    ranked = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("name")) for end in ENDS]
+    ends = edges.select(F.explode(F.array(*ENDS)).alias("old"), F.least(*ranked).alias("first"))
+    return ends.groupBy("old").agg(F.min("first")["name"].alias("new"))
 
 
 def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
@@ -39,28 +45,27 @@ def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new", column)).drop("new")
 
 
+def _without_loops(edges: DataFrame) -> DataFrame:
+    proper = edges.where(F.col("node") != F.col("other"))
+    return proper.select(F.least(*ENDS).alias("node"), F.greatest(*ENDS).alias("other"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to the rows of `nodes` a `component` that is equal exactly where their `node` is connected.
 
     `edges` pairs `node` with `other` and should come from a written table. Each step merges every node
-    into the neighbour that a fresh hash ranks first, which shrinks any graph by a constant share, long
-    chains included. Hubs are safe because the choice is an aggregate. The steps end once the remaining
-    edges have been counted to fit one task.
+    into a neighbour chosen by a fresh hash, which shrinks any graph by a constant share, long chains
+    included. Hubs are safe because the choice is an aggregate. The steps end once a count shows that the
+    remaining edges fit one task.
     """
-    limit = max_task_rows(edges.sparkSession)
     labelled = nodes.withColumn("component", F.col("node"))
-    edges = edges.select("node", "other").where(F.col("node") != F.col("other"))
-    for step in count():
-        if edges.count() <= limit:
-            break
-        ranked = [F.struct(F.xxhash64(end, F.lit(step)).alias("rank"), F.col(end).alias("name")) for end in edges.columns]
-        ends = edges.select(F.explode(F.array("node", "other")).alias("old"), F.least(*ranked).alias("first"))
-        names = materialize(ends.groupBy("old").agg(F.min("first")["name"].alias("new")))
-        merged = _rename(_rename(edges, "node", names), "other", names).where(F.col("node") != F.col("other"))
-        ordered = merged.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        edges = materialize(ordered.distinct())
+    edges, step = _without_loops(edges), 0
+    while edges.count() > max_task_rows(edges.sparkSession):
+        names = materialize(_first_neighbours(edges, seed=step))
+        edges = materialize(_without_loops(_rename(_rename(edges, "node", names), "other", names)).distinct())
         labelled = materialize(_rename(labelled, "component", names))
+        step += 1
 
     node_type = edges.schema["node"].dataType.simpleString()
-    names = edges.groupBy().applyInArrow(_label_remainder, f"old {node_type}, new {node_type}")
+    names = edges.groupBy().applyInArrow(_name_components, f"old {node_type}, new {node_type}")
     return _rename(labelled, "component", names)

@@ -58,12 +58,6 @@ def one_per_date(stored: DataFrame) -> DataFrame:
     return drop_invalid(stored).groupBy(*POINT).agg(F.max("valor").alias("valor"))
 
 
-def latest_per_month(stored: DataFrame) -> DataFrame:
-    """Each series' stored row with the latest date of each month, then the largest value."""
-    dated = stored.withColumn("month", month_start())
-    return _greatest(dated, (*SERIES, "month"), "fecha", "valor").drop("month")
-
-
 def top_rows(rows: DataFrame, window: WindowSpec, count: int, rank: str = "rank") -> DataFrame:
     """The first `count` rows of each group, numbered from 1. Spark trims each task's share before shuffling."""
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
@@ -74,6 +68,11 @@ def by_date(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("fecha")
 
 
+def newest_first(*keys: str) -> WindowSpec:
+    """As `by_date`, in reverse order."""
+    return Window.partitionBy(*keys).orderBy(F.desc("fecha"))
+
+
 def by_month(*keys: str) -> WindowSpec:
     """A window whose range frames count calendar months, for rows that have been reduced to one per month."""
     return Window.partitionBy(*keys).orderBy("month_number")

@@ -1,21 +1,16 @@
 """Smoothers for series that have been reduced to one row per date."""
 
 import math
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroledger.operators.latest import by_date
 from macroledger.operators.windows import so_far
 
-# Executors receive this module's code with each task and need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Weights within a block grow to at most ten to this power.
 _BLOCK_MAGNITUDE = 50
 

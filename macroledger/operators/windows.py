@@ -112,8 +112,9 @@ class SplitWindows(Windows):
             copies.alias("_copies"), (copies * amount).alias("_amount"), F.xxhash64(*rows.columns).alias("_tie")
         )
         # Ranges are drawn from a sample and could differ between two readings, so they are written down.
-        ranged = distinct.repartitionByRange(self.tasks, *self.keys, *order).withColumn("_range", F.spark_partition_id())
-        ranged = materialize(ranged).withColumn("_group", F.struct(*self.keys))
+        ranged = distinct.repartitionByRange(self.tasks, *self.keys, *order)
+        ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+        ranged = ranged.withColumn("_group", F.struct(*self.keys))
 
         sums = {"_last": "_copies", "_total": "_amount"}
         earlier_ranges = so_far(Window.partitionBy("_group").orderBy("_range"), until=-1)

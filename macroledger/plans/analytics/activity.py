@@ -83,10 +83,11 @@ def long_run_trend(index: DataFrame, smoothness: float = MONTHLY_SMOOTHNESS, min
         gap = F.coalesce(point["month_number"] - F.get("points", i - 1)["month_number"] - 1, F.lit(0))
         return F.array_append(F.array_repeat(F.lit(None).cast("double"), gap), point["valor"])
 
+    points = F.sort_array(F.collect_list(F.struct("month_number", "valor")))
     return (
         with_month_number(index.where(F.col("valor") > 0))
         .groupBy("entity")
-        .agg(F.min("fecha").alias("start"), F.sort_array(F.collect_list(F.struct("month_number", "valor"))).alias("points"))
+        .agg(F.min("fecha").alias("start"), points.alias("points"))
         .where(F.array_size("points") >= min_months)
         .select("entity", "start", F.flatten(F.transform("points", after_its_gap)).alias("indice_imacec"))
         .withColumn("trend", hodrick_prescott("indice_imacec", smoothness))

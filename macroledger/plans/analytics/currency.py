@@ -87,7 +87,10 @@ def pass_through(observations: DataFrame) -> DataFrame:
     """
     months = by_month("entity")
     samples = inflation_and_currency(observations).select(
-        "entity", F.col("ipc").alias("y"), months_ago("move", 1, months).alias("x1"), months_ago("ipc", 1, months).alias("x2")
+        "entity",
+        F.col("ipc").alias("y"),
+        months_ago("move", 1, months).alias("x1"),
+        months_ago("ipc", 1, months).alias("x2"),
     )
     var1, var2, shared = F.var_pop("x1"), F.var_pop("x2"), F.covar_pop("x1", "x2")
     with1, with2 = F.covar_pop("x1", "y"), F.covar_pop("x2", "y")

@@ -45,7 +45,9 @@ def convert(values: DataFrame, indicator: str, rate_indicator: str) -> DataFrame
 def dolar_calendar_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving average of the exchange rate over 30 calendar days rather than 30 rows."""
     means = calendar_mean(current_values(read_observations(spark, data_dir, DOLAR)), days=30)
-    return means.select("entity", "fecha", F.col("valor").alias("valor_dolar"), "n_obs", F.col("mean").alias("promedio_30d"))
+    return means.select(
+        "entity", "fecha", F.col("valor").alias("valor_dolar"), "n_obs", F.col("mean").alias("promedio_30d")
+    )
 
 
 def daily_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:

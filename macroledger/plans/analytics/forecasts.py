@@ -87,8 +87,8 @@ def forecast_inflation(rates: DataFrame, test_year: int) -> DataFrame:
     """
     samples = materialize(_inflation_samples(rates))
     surprise = _limited((F.col("actual") - F.col("level")) / F.col("step"))
-    training = samples.where(F.col("fecha") < date(test_year, 1, 1)).select(F.array_append("features", surprise).alias("sample"))
-    gram, _ = gram_matrix(training, "sample", FEATURES + 1)
+    training = samples.where(F.col("fecha") < date(test_year, 1, 1))
+    gram, _ = gram_matrix(training.select(F.array_append("features", surprise).alias("sample")), "sample", FEATURES + 1)
     weights = np.linalg.solve(gram[:-1, :-1] + RIDGE_PENALTY * np.eye(FEATURES), gram[:-1, -1])
     # Rounding removes the last bits, which depend on the order in which tasks finish.
     predicted = F.col("level") + F.col("step") * dot("features", F.lit(weights.round(6).tolist()))

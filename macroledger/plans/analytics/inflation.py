@@ -88,9 +88,10 @@ def rank_within_month(sums: DataFrame) -> DataFrame:
         )
         return months.join(ladder, ["fecha", "inflacion_12m"])
 
-    median = (F.col("lower") + F.col("upper")) / 2
+    ranking = (total - through + 1).alias("ranking")
+    median = ((F.col("lower") + F.col("upper")) / 2).alias("median_12m")
     ranked = over_groups(sums, ("fecha",), ("inflacion_12m",), rank)
-    return ranked.select("fecha", "entity", value, (total - through + 1).alias("ranking"), total, median.alias("median_12m"))
+    return ranked.select("fecha", "entity", value, ranking, total, median)
 
 
 def by_quarter(observations: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.operators.latest import monthly_values
-from macroledger.operators.similarity import linked_groups, nearest_neighbours
+from macroledger.operators.links import linked_groups
+from macroledger.operators.neighbours import nearest_neighbours
 from macroledger.operators.vectors import complete_years, gram_matrix, standardize
 from macroledger.settings import IPC, REPORTING_DATE
 from macroledger.sources.files import materialize
@@ -36,7 +37,7 @@ def peer_groups(paths: DataFrame, min_correlation: float = 0.9) -> DataFrame:
 
 
 def most_similar(paths: DataFrame, count: int = 3) -> DataFrame:
-    """Each entity's most correlated others. Of those that correlate by 0.8 or more, about 97 percent or more are found."""
+    """Each entity's most correlated others. Nearly all that correlate by 0.8 or more are found."""
     neighbours = nearest_neighbours(materialize(paths), count, min_similarity=0.8, recall=0.97)
     return neighbours.withColumnsRenamed({"id": "entity", "similarity": "correlation"})
 
@@ -47,7 +48,8 @@ def common_factor(paths: DataFrame, years: range = COMPARISON_YEARS) -> DataFram
     strengths, directions = np.linalg.eigh(gram)
     factor = directions[:, -1]
     factor = factor * np.sign(factor[np.abs(factor).argmax()])
-    months = paths.sparkSession.range(min(entities, 1)).select(F.posexplode(F.lit(factor.tolist())).alias("month", "factor"))
+    entries = F.posexplode(F.lit(factor.tolist())).alias("month", "factor")
+    months = paths.sparkSession.range(1 if entities else 0).select(entries)
     return months.select(
         F.add_months(F.lit(date(years[0], 1, 1)), "month").alias("fecha"),
         "factor",

@@ -1,18 +1,24 @@
 """Which series exist, how far they reach, where they have holes, and what to fetch next."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog, expected_series, lookup
-from macroledger.operators.latest import by_date, current_values, drop_invalid, top_rows
+from macroledger.operators.latest import by_date, current_values, drop_invalid, newest_first, top_rows
 from macroledger.operators.marks import high_water_marks
 from macroledger.operators.windows import Windows, so_far
 from macroledger.settings import HISTORY_START, POINT, REPORTING_DATE, SERIES
 from macroledger.sources.inputs import read_earlier_loads, read_observations, read_stored_values
 
 
+def _stored_dates(stored: DataFrame, indicators: Iterable[str]) -> DataFrame:
+    """The distinct dates on which the indicators' series have a finite value."""
+    return drop_invalid(stored).where(F.col("indicador").isin(*indicators)).select(*POINT).distinct()
+
+
 def unloadable_series(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """The downloaded series that lack a catalog entry, a transform or a table, with their sizes."""
     return (
@@ -38,14 +44,8 @@ def shortest_requests(stored: DataFrame, catalog: Catalog, as_of: date) -> DataF
     """Per series that is behind, the shortest range that gives its new rows their full window history."""
     # A profile without history still starts at its last stored date rather than at the beginning.
     needed = {name: max(profile.history_rows, 1) for name, profile in catalog.loadable.items()}
-    recency = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("fecha")))
     starts = (
-        drop_invalid(stored)
-        .where(F.col("indicador").isin(*needed))
-        .select(*POINT)
-        .distinct()
-        .withColumn("recency", recency)
-        .where(F.col("recency") <= max(needed.values(), default=1))
+        top_rows(_stored_dates(stored, needed), newest_first(*SERIES), max(needed.values(), default=1), "recency")
         .groupBy(*SERIES)
         .agg(
             F.max("fecha").alias("last_date"),
@@ -71,11 +71,9 @@ def missing_periods(stored: DataFrame, catalog: Catalog) -> DataFrame:
     before, after = F.col("last_before"), F.col("first_after")
     counts = [F.when(F.col("indicador") == name, between(before, after)) for name, between in counters.items()]
     return (
-        drop_invalid(stored)
-        .where(F.col("indicador").isin(*counters))
-        .select(*POINT)
-        .distinct()
-        .select(*SERIES, F.lag("fecha").over(by_date(*SERIES)).alias("last_before"), F.col("fecha").alias("first_after"))
+        _stored_dates(stored, counters)
+        .withColumn("last_before", F.lag("fecha").over(by_date(*SERIES)))
+        .select(*SERIES, "last_before", F.col("fecha").alias("first_after"))
         .withColumn("n_missing", F.coalesce(*counts, F.lit(0)).cast("bigint"))
         .where(F.col("n_missing") > 0)
     )

@@ -1,7 +1,8 @@
 WITH starts AS (
     SELECT entity, indicador, last_before
     FROM {{series_gaps}}
-    QUALIFY coalesce(last_before - lag(first_after) OVER (PARTITION BY entity, indicador ORDER BY last_before) > 31, true)
+    WINDOW w AS (PARTITION BY entity, indicador ORDER BY last_before)
+    QUALIFY coalesce(last_before - lag(first_after) OVER w > 31, true)
 )
 SELECT
     g.entity,

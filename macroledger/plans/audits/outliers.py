@@ -93,7 +93,8 @@ def normal_behaviour(values: DataFrame) -> DataFrame:
                 "absolute": F.percentile(miss, 0.9).over(series) / _NORMAL_P90,
             }
         )
-        .select(*POINT, "before", "after", usual.alias("usual"), is_level.alias("is_level"), F.col("valor").alias("current"))
+        .withColumns({"usual": usual, "is_level": is_level, "current": F.col("valor")})
+        .select(*POINT, "current", "before", "after", "usual", "is_level")
     )
 
 
@@ -129,7 +130,8 @@ def score_values(observations: DataFrame, since: datetime | None = None) -> Data
         .when(one_sided, "unconfirmed")
         .otherwise("shock")
     )
-    return scored.join(normal_behaviour(current_values(values)), list(POINT)).select(
+    # Both sides have a row per date, and are far larger than their compressed input suggests.
+    return scored.join(normal_behaviour(current_values(values)).hint("merge"), list(POINT)).select(
         *POINT,
         "valor",
         "first_seen",

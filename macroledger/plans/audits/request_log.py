@@ -8,7 +8,7 @@ from macroledger.operators.windows import Windows, over_groups, so_far
 from macroledger.settings import REQUEST_TIMEOUT_SECONDS
 from macroledger.sources.fetching import with_default_range
 from macroledger.sources.inputs import read_input
-from macroledger.sources.responses import FAILED_STATUSES, classify
+from macroledger.sources.responses import FAILED_STATUSES, response_statuses
 
 REQUESTED_SERIES = ("entity", "serie_id")
 REQUEST_ORDER = ("requested_at", "request_id")
@@ -17,7 +17,7 @@ WAIT_LIMITS_SECONDS = (1, 5, REQUEST_TIMEOUT_SECONDS)
 
 def _answered(payloads: DataFrame) -> DataFrame:
     """The requests that got a well-formed response, however slow or empty."""
-    return classify(payloads).where(~F.col("status").isin(*FAILED_STATUSES)).select("request_id").distinct()
+    return response_statuses(payloads).where(~F.col("status").isin(*FAILED_STATUSES)).select("request_id")
 
 
 def failure_streaks(requests: DataFrame, payloads: DataFrame, min_length: int = 2) -> DataFrame:

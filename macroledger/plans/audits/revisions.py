@@ -15,7 +15,10 @@ from macroledger.sources.inputs import read_observations, read_stored_values
 
 
 def value_versions(observations: DataFrame) -> DataFrame:
-    """One row per maximal run of downloads that showed the same value for a date."""
+    """One row per maximal run of downloads that showed the same value for a date.
+
+    A download that repeats a date is one sighting, with its largest value.
+    """
 
     def sighted(window: WindowSpec) -> dict[str, Column]:
         return {"is_sighting": ~F.col("descargado_en").eqNullSafe(F.lead("descargado_en").over(window))}
@@ -79,7 +82,8 @@ def latest_as_known(observations: DataFrame, days: Sequence[date]) -> DataFrame:
 def release_statistics(observations: DataFrame) -> DataFrame:
     """Per series, how its new dates were later revised and how late they came. The first download is left out."""
     # Negating the value makes the minimum pick the earliest download's largest value.
-    first, last = F.min(F.struct("descargado_en", (-F.col("valor")).alias("negated"))), F.max(F.struct("descargado_en", "valor"))
+    first = F.min(F.struct("descargado_en", (-F.col("valor")).alias("negated")))
+    last = F.max(F.struct("descargado_en", "valor"))
     points = drop_invalid(observations).groupBy(*POINT).agg(
         first["descargado_en"].alias("released_at"), F.abs(last["valor"] + first["negated"]).alias("revision")
     )

@@ -93,7 +93,7 @@ def load_downloads(
     table are kept in the raw layer under `stamp`, unless that is None.
     """
     catalog = warehouse.catalog
-    for indicator in sorted(catalog.profiles.keys() - catalog.tables.keys()):
+    for indicator in catalog.unroutable:
         log.warning("Skipping %s, which has no table", indicator)
 
     warehouse.create()
@@ -123,8 +123,9 @@ def append_new_dates(batch: DataFrame, target: Table) -> None:
 
 
 def load_observations(observations: DataFrame, warehouse: Warehouse, stamp: str | None) -> Loads:
-    """Take downloaded rows through the transform stage and the load stage."""
-    stage = TransformStage(observations, warehouse.catalog.profiles)
+    """Take downloaded rows through both stages. The warehouse keeps a report with every download's status."""
+    catalog = warehouse.catalog
+    stage = TransformStage(observations, catalog.profiles, warehouse.new_report(), catalog.unroutable)
     downloads = stage.accepted().withColumn("last_date", F.col("last_usable_date"))
     return load_downloads(stage.valid_rows, downloads, warehouse, stamp)
 

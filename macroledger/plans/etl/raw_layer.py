@@ -65,7 +65,12 @@ def _one_per_date(points: str) -> Column:
 
 
 def _change(_: Column, now: Column, before: Column) -> Column:
-    return F.when(before.isNull(), "added").when(now.isNull(), "dropped").when(now != before, "changed").otherwise("same")
+    return (
+        F.when(before.isNull(), "added")
+        .when(now.isNull(), "dropped")
+        .when(now != before, "changed")
+        .otherwise("same")
+    )
 
 
 def compare_archives(files: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The transform stage: validates each download and enriches it by its indicator's profile."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +33,24 @@ QUARTERLY_UNEMPLOYMENT = Profile(
 class TransformStage:
     """The stage applied to some observations. `profiles` maps each indicator to its transform.
 
-    All downloads are checked at once, and the checks are kept as a table in `report`. Its `status`
-    is 'ok', 'rejected' or 'no_transform'.
+    All downloads are checked at once, and the checks are kept as a table in `report`. Its `status` is 'ok',
+    'no_transform', 'rejected', or 'no_table' for the indicators that the caller names as `unroutable`.
     """
 
-    def __init__(self, observations: DataFrame, profiles: Mapping[str, Profile], report: Folder | None = None):
-        known = F.col("indicador").isin(*profiles)
-        status = F.when(~known, "no_transform").when(~F.col("passed"), "rejected").otherwise("ok")
+    def __init__(
+        self,
+        observations: DataFrame,
+        profiles: Mapping[str, Profile],
+        report: Folder | None = None,
+        unroutable: Collection[str] = (),
+    ):
+        known, no_table = F.col("indicador").isin(*profiles), F.col("indicador").isin(*unroutable)
+        status = (
+            F.when(~known, "no_transform").when(~F.col("passed"), "rejected").when(no_table, "no_table").otherwise("ok")
+        )
         self.profiles = profiles
         self.checks = materialize(check_downloads(observations).withColumn("status", status), report)
-        self.valid_rows = quality_gate(observations.where(known), self.checks)
+        self.valid_rows = quality_gate(observations.where(known & ~no_table), self.checks)
 
     def accepted(self) -> DataFrame:
         """The checks of the downloads that are kept."""
@@ -60,6 +69,11 @@ class TransformStage:
         rows = self.rows()
         return {name: _own_columns(rows, name, profile) for name, profile in self.profiles.items()}
 
+    def deliver(self, folder: Folder) -> None:
+        """Write each indicator's result as a table of its own."""
+        for name, rows in self.by_indicator().items():
+            rows.write.parquet((folder / f"indicador={quote(name, safe='')}").path)
+
 
 def _own_columns(enriched: DataFrame, indicator: str, profile: Profile) -> DataFrame:
     return enriched.where(F.col("indicador") == indicator).select("entity", "descargado_en", *profile.columns())
@@ -94,10 +108,13 @@ def transform_imacec(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich every valid download by its indicator's profile.
 
-    The table `download_checks` in the output folder tells which downloads were skipped or rejected.
+    The table `download_checks` in the job's folder tells which downloads were skipped or rejected. With an
+    `output_dir`, each indicator's rows are also delivered there in its profile's own columns.
     """
-    report = work_folder(spark, output_dir) / "download_checks"
-    stage = TransformStage(read_observations(spark, data_dir), Catalog.read(spark, data_dir).profiles, report)
+    folder, profiles = work_folder(spark, output_dir), Catalog.read(spark, data_dir).profiles
+    stage = TransformStage(read_observations(spark, data_dir), profiles, folder / "download_checks")
+    if output_dir:
+        stage.deliver(folder / "enriched")
     return with_standard_measures(stage.rows()).select(*DOWNLOAD, *ROW_ORDER, *STANDARD_MEASURES)
 
 

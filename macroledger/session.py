@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_TASK_ROWS = "spark.macroledger.maxTaskRows"
 DEFAULT_MAX_TASK_ROWS = 500_000
 
-_WORTH_A_TASK_BYTES = 256 * 1024
-_SPLIT_BYTES = 1024 * 1024
+_WORTH_SPREADING_BYTES = 256 * 1024
+_BYTES_PER_CORE = 1024 * 1024
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -23,6 +23,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         # Series compress so well that even a small shuffle partition is worth a task of its own.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.files.openCostInBytes": "1m",
+        # Noting the Python call site of every column expression slows the building of wide plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName("macroledger").config(map=recommended | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -33,14 +36,16 @@ def max_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_TASK_ROWS, str(DEFAULT_MAX_TASK_ROWS)))
 
 
-def use_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, *columns: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Spread rows that come from too few file splits to occupy the cluster, ahead of costly per-row work.
 
-    The optimizer's size estimate decides. A large input is returned as it is, without a shuffle.
+    The optimizer's size estimate decides, so a large input is returned as it is, without a shuffle.
+    A stream has no estimate, and needs the table that it is `sized_like`.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, *columns) if _WORTH_A_TASK_BYTES < size < cores * _SPLIT_BYTES else rows
+    measured = rows if sized_like is None else sized_like
+    size = int(measured._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores, *columns) if _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE else rows
 
 
 class SideBySide(ThreadPoolExecutor):

@@ -1,12 +1,10 @@
 """Turns a table of requests into a landed table of responses, through access that the caller supplies."""
 
-import sys
 from collections.abc import Callable, Iterator
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +13,6 @@ from macroledger.settings import HISTORY_START, REQUEST_TIMEOUT_SECONDS
 from macroledger.sources.responses import FIRST_ERROR_STATUS, distinct_payloads
 from macroledger.sources.tables import Table
 
-# Executors receive this module's code with each task and need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 REQUEST_COLUMNS = ("request_id", "entity", "serie_id", "date_start", "date_end")
 _REQUEST_SCHEMA = "request_id bigint, entity string, serie_id string, date_start date, date_end date"
 ANSWER_SCHEMA = f"{_REQUEST_SCHEMA}, timed_out boolean, http_status int, body string, descargado_en timestamp"

@@ -52,7 +52,11 @@ def read_earlier_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _of_indicators(rows: DataFrame, indicators: tuple[str, ...]) -> DataFrame:
-    return rows.where(F.col("indicador").isin(*indicators)) if indicators else rows
+    if not indicators:
+        return rows
+    wanted = rows.where(F.col("indicador").isin(*indicators))
+    # As a constant, a single name drops out of all later sorts and shuffles.
+    return wanted.withColumn("indicador", F.lit(indicators[0])) if len(indicators) == 1 else wanted
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from macroledger.functions.parsing import (
     parse_values,
     parsed_once,
 )
+from macroledger.session import use_all_cores
 
 ELEMENT_SCHEMA = "struct<indexDateString: string, value: string>"
 BODY_SCHEMA = f"struct<Series: struct<Obs: array<{ELEMENT_SCHEMA}>>>"
@@ -56,8 +57,8 @@ def classify(payloads: DataFrame) -> DataFrame:
 
 
 def response_statuses(payloads: DataFrame) -> DataFrame:
-    """One row per response with its status. Copies are dropped after parsing, so no body is shuffled."""
-    return distinct_payloads(classify(payloads).drop("elements"))
+    """One row per response with its status. Copies are dropped after parsing, when the rows are small."""
+    return classify(use_all_cores(payloads, "request_id")).drop("elements").distinct()
 
 
 def with_points(responses: DataFrame, date_start: date | None = None, date_end: date | None = None) -> DataFrame:

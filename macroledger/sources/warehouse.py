@@ -1,6 +1,7 @@
 """The warehouse: one curated table per target in the catalog, and the raw layer beside them."""
 
 import re
+import uuid
 from concurrent.futures import Future
 from dataclasses import replace
 from functools import reduce
@@ -12,6 +13,7 @@ from macroledger.catalog import Catalog
 from macroledger.profiles import STANDARD_MEASURES, Profile
 from macroledger.session import concurrently
 from macroledger.sources.files import Folder
+from macroledger.sources.snapshots import run_stamp
 from macroledger.sources.tables import Table, no_rows
 
 # Tables are loaded in this order, and any others after them.
@@ -106,6 +108,10 @@ class Warehouse:
                 f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(table.location().uri)}"
             )
 
+    def new_report(self) -> Folder:
+        """A place for the report of one load, named so that reports sort by time."""
+        return self.root / "reports" / f"{run_stamp()}-{uuid.uuid4().hex[:8]}"
+
     def sql_name(self, table: CuratedTable) -> str:
         """The name under which SQL finds a table."""
         return f"{self.database}.{table.name}"

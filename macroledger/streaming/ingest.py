@@ -16,9 +16,10 @@ from macroledger.operators.windows import Windows
 from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, LoadPlan
 from macroledger.plans.etl.runs import RESPONSE_ORDER, accepted_responses, assess_responses, warehouse_with_history
 from macroledger.profiles import Profile
+from macroledger.session import use_all_cores
 from macroledger.settings import HISTORY_START, POINT, REPORTING_DATE, ROW_ORDER, SERIES
-from macroledger.sources.files import Folder, materialize, work_folder
-from macroledger.sources.inputs import stream_input
+from macroledger.sources.files import Folder, work_folder
+from macroledger.sources.inputs import read_input, stream_input
 from macroledger.sources.responses import FAILED_STATUSES, OBSERVATION_COLUMNS, classify, with_points
 from macroledger.sources.warehouse import CuratedTable, Warehouse
 from macroledger.streaming.batches import drain, for_each_batch
@@ -26,7 +27,11 @@ from macroledger.streaming.stateful import first_deliveries
 
 
 def extract_stream(
-    payloads: DataFrame, catalog: Catalog, folder: Folder, date_start: date = HISTORY_START, date_end: date | None = None
+    payloads: DataFrame,
+    catalog: Catalog,
+    folder: Folder,
+    date_start: date = HISTORY_START,
+    date_end: date | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Extract each new response once, and return the table of observations and that of failed responses.
 
@@ -82,13 +87,14 @@ def incremental_refresh(
     Each batch is measured against the marks in the tables, so a repeated batch appends nothing twice.
     """
 
-    def load(assessed: DataFrame, _: int) -> None:
-        rows, responses = accepted_responses(assessed.dropDuplicates(["request_id", "indicador", "status"]))
+    def load(batch: DataFrame, _: int) -> None:
+        rows, responses = accepted_responses(batch.dropDuplicates(["request_id", "indicador", "status"]))
         plan = LoadPlan(responses, warehouse, RESPONSE_ORDER)
         plan.execute(lambda table: continue_series(plan, rows, table))
 
     warehouse.create()
-    for_each_batch(assess_responses(payloads, warehouse.catalog, date_start, date_end), warehouse.root / "refresh", load)
+    assessed = assess_responses(payloads, warehouse.catalog, date_start, date_end)
+    for_each_batch(assessed, warehouse.root / "refresh", load)
 
 
 def stream_extract(
@@ -114,6 +120,8 @@ def stream_incremental_refresh(
 ) -> DataFrame:
     """Process newly landed responses into the curated tables, and return all rows added to the stored values."""
     warehouse = warehouse_with_history(spark, data_dir, output_dir)
-    incremental_refresh(stream_input(spark, data_dir, "payloads", files_per_batch), warehouse, date_end=date_end)
+    payloads = stream_input(spark, data_dir, "payloads", files_per_batch)
+    payloads = use_all_cores(payloads, "request_id", sized_like=read_input(spark, data_dir, "payloads"))
+    incremental_refresh(payloads, warehouse, date_end=date_end)
     # The first load of each table holds the stored values.
     return warehouse.read({name: loads[1:] for name, loads in warehouse.loads().items()}).select(*TABLE_ROW_COLUMNS)

@@ -1,11 +1,11 @@
 """Tables that follow the stream of downloads. Order and batching do not matter, and nothing is too late."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.functions.numbers import percent_change
-from macroledger.operators.latest import current_values, top_rows
-from macroledger.settings import DAILY_INDICATORS, POINT, SERIES
+from macroledger.operators.latest import current_values, newest_first, top_rows
+from macroledger.settings import DAILY_INDICATORS, SERIES
 from macroledger.sources.files import work_folder
 from macroledger.sources.inputs import SCHEMAS, stream_input
 from macroledger.streaming.batches import for_each_batch
@@ -15,18 +15,19 @@ from macroledger.streaming.stateful import month_statistics, thin_revisions
 POINTS_SCHEMA = f"{SCHEMAS['stored_values']}, descargado_en timestamp"
 
 
-def _newest_first() -> WindowSpec:
-    return Window.partitionBy(*SERIES).orderBy(F.desc("fecha"))
-
-
 def _last_two_values(points: DataFrame) -> DataFrame:
-    return top_rows(current_values(points), _newest_first(), 2).drop("rank")
+    return top_rows(current_values(points), newest_first(*SERIES), 2).drop("rank")
 
 
 def _as_cards(last_two: DataFrame) -> DataFrame:
-    previous = {"previous_date": F.lead("fecha").over(_newest_first()), "previous_valor": F.lead("valor").over(_newest_first())}
-    change = percent_change(F.col("valor"), F.col("previous_valor")).alias("change_pct")
-    return top_rows(last_two.withColumns(previous), _newest_first(), 1).select(*POINT, "valor", *previous, change)
+    has_previous = F.count("*") == 2
+    cards = last_two.groupBy(*SERIES).agg(
+        F.max("fecha").alias("fecha"),
+        F.max_by("valor", "fecha").alias("valor"),
+        F.when(has_previous, F.min("fecha")).alias("previous_date"),
+        F.when(has_previous, F.min_by("valor", "fecha")).alias("previous_valor"),
+    )
+    return cards.withColumn("change_pct", percent_change(F.col("valor"), F.col("previous_valor")))
 
 
 def stream_current_values(
@@ -61,6 +62,7 @@ def stream_monthly_stats(
     observations = stream_input(spark, data_dir, "observations", files_per_batch)
     months = month_statistics(observations.where(F.col("indicador").isin(*DAILY_INDICATORS)))
     folder = work_folder(spark, output_dir) / "monthly_stats"
-    table = KeyedTable(folder / "table", f"{months.schema.toDDL()}, batch bigint", latest_batch_wins([*SERIES, "anio", "mes"]))
+    schema = f"{months.schema.toDDL()}, batch bigint"
+    table = KeyedTable(folder / "table", schema, latest_batch_wins([*SERIES, "anio", "mes"]))
     for_each_batch(months, folder, lambda rows, batch: table.upsert(with_batch(rows, batch)))
     return table.read().drop("batch")

@@ -17,7 +17,10 @@ from macroledger.streaming.stateful import first_deliveries, thin_copies
 
 HEALTH_KEYS = ["hour_start", "serie_id"]
 HEALTH_COUNTS = [*(f"n_{status}" for status in STATUSES), "n_obs"]
-HEALTH_SCHEMA = ", ".join(["hour_start timestamp", "serie_id string", *(f"{n} bigint" for n in [*HEALTH_COUNTS, "batch"])])
+HEALTH_SCHEMA = (
+    "hour_start timestamp, serie_id string, n_ok bigint, n_no_data bigint, n_bad_body bigint, "
+    "n_http_error bigint, n_obs bigint, batch bigint"
+)
 
 REPORT_COLUMNS = ("request_id", "entity", "serie_id", "requested_at")
 TIMEOUT = timedelta(seconds=REQUEST_TIMEOUT_SECONDS)
@@ -39,8 +42,8 @@ def track_health(payloads: DataFrame, folder: Folder) -> DataFrame:
         uncounted = counts.join(earlier, HEALTH_KEYS, "left").where(~F.col("earlier.batch").eqNullSafe(batch))
         table.upsert(with_batch(uncounted.select(*HEALTH_KEYS, *totals), batch))
 
-    responses = classify(payloads).select("request_id", utc_hour("descargado_en").alias("hour_start"), "serie_id", "status", "n_obs")
-    for_each_batch(first_deliveries(responses), folder, add)
+    responses = classify(payloads).withColumn("hour_start", utc_hour("descargado_en"))
+    for_each_batch(first_deliveries(responses.select("request_id", *HEALTH_KEYS, "status", "n_obs")), folder, add)
     return table.read().drop("batch")
 
 
@@ -111,9 +114,11 @@ def stream_unanswered_requests(
     monitor = TimeoutMonitor(work_folder(spark, output_dir) / "unanswered_requests")
     streams = [stream_input(spark, data_dir, name, files_per_batch) for name in ("fetch_requests", "payloads")]
     if complete:
-        last_second = read_input(spark, data_dir, "fetch_requests").agg(F.max(F.unix_seconds("requested_at"))).first()[0]
+        requests = read_input(spark, data_dir, "fetch_requests")
+        last_second = requests.agg(F.max(F.unix_seconds("requested_at"))).first()[0]
         if files_per_batch:
             # The heartbeat must not overtake files that are still waiting for their batch.
             monitor.run(*streams)
-        monitor.declare_complete(_EPOCH + timedelta(seconds=(last_second or 0) + 2) + TIMEOUT)
+        just_after_last = _EPOCH + timedelta(seconds=(last_second or 0) + 2)
+        monitor.declare_complete(just_after_last + TIMEOUT)
     return monitor.run(*streams)

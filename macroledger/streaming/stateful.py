@@ -4,14 +4,12 @@ Spark shuffles every row of a key to the task that holds its state. Each operato
 thins the rows within the task that read them, so that a hot key arrives already reduced.
 """
 
-import sys
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,9 +18,6 @@ from macroledger.functions.dates import calendar_parts, month_from_number
 from macroledger.operators.latest import drop_invalid
 from macroledger.settings import POINT, SERIES
 
-# Executors receive this module's code with each task and need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A point in packed form: days and microseconds since 1970, and the value.
 POINT_TYPE = np.dtype([("day", "<i4"), ("downloaded", "<i8"), ("valor", "<f8")])
 
@@ -127,7 +122,9 @@ def month_statistics(observations: DataFrame) -> DataFrame:
 
     A revision may replace an extreme, so the state holds the values themselves, one entry per series and decade.
     """
-    packed = _points(observations).mapInArrow(_pack_decades, "entity string, indicador string, decade int, points binary")
+    packed = _points(observations).mapInArrow(
+        _pack_decades, "entity string, indicador string, decade int, points binary"
+    )
     updates = packed.groupBy(*SERIES, "decade").applyInPandasWithState(
         _update_months,
         "entity string, indicador string, month int, n_days bigint, promedio double, minimo double, maximo double",

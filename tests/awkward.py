@@ -6,7 +6,9 @@ Everything here is made up for the tests, including the deliberately corrupted b
 import json
 import math
 import random
+from collections import defaultdict
 from datetime import date, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 from tests.support import CATALOG, at, day, days, deliver, months
@@ -21,8 +23,14 @@ EXTRA_INDICATORS = [
 ]
 UNLISTED = [("uf_diario ", "uf"), ("dólar/observado", "USD "), ("", "")]
 
-BAD_DATES = ["31-02-2024", "2024-01-05", "05-01-24", " 05-01-2024", "05-01-2024\n", "٠٥-٠١-٢٠٢٤", "01-01-0000", "", None, 5]
-ODD_VALUES = ["1,234", ",5", "5,", " -2,5E2 ", "+.5e-1", 12.5, 7, "1.234,56", "NaN", "1d", "0x1p3", "1e999", "\t1", "", None, True]
+ODD_DATES = [
+    *("31-12-2014", "1-1-2999"),
+    *("31-02-2024", "2024-01-05", "05-01-24", " 05-01-2024", "05-01-2024\n", "٠٥-٠١-٢٠٢٤", "01-01-0000", "", None, 5),
+]
+ODD_VALUES = [
+    *("1,234", ",5", "5,", " -2,5E2 ", "+.5e-1", 12.5, 7),
+    *("1.234,56", "NaN", "1d", "0x1p3", "1e999", "\t1", "", None, True),
+]
 ODD_BODIES = [
     None,
     "",
@@ -71,7 +79,8 @@ def _truth(rng: random.Random, indicator: str) -> list[tuple[date, float]]:
         dates = sorted(dates + [first + timedelta(days=27) for first in rng.sample(dates[:-1], 2)])
     low, high = (-0.5, 1.5) if indicator == "ipc_variacion_mensual" else (90, 110)
     frozen = days("2024-12-07", 26) if rng.random() < 0.6 else []
-    return [(when, 1.0 * high if when in frozen else round(rng.uniform(low, high), 3)) for when in dates if rng.random() > 0.015]
+    published = [when for when in dates if rng.random() > 0.015]
+    return [(when, float(high) if when in frozen else round(rng.uniform(low, high), 3)) for when in published]
 
 
 def _stretch(rng: random.Random, truth: list, until: date) -> list:
@@ -99,22 +108,37 @@ def _response(rng: random.Random, points: list) -> str:
     ]
     for element in rng.sample(elements, min(len(elements), 2)):
         element["value"] = rng.choice(ODD_VALUES)
-    elements.append({"indexDateString": rng.choice([*BAD_DATES, "31-12-2014", "1-1-2999"]), "value": rng.choice(ODD_VALUES)})
+    elements.append({"indexDateString": rng.choice(ODD_DATES), "value": rng.choice(ODD_VALUES)})
     return json.dumps({"note": {"Obs": 1}, "Series": {"Obs": elements, "title": "]}"}})
 
 
 def _download_times(rng: random.Random) -> list[datetime]:
     dates = ["2024-01-05", "2024-06-05", "2024-11-05", "2024-11-06", "2024-11-30", "2024-12-05", "2024-12-31"]
-    return [at(f"{rng.choice(dates)} {rng.choice(['00:00:00', '12:30:00.000001', '23:59:59.999999'])}") for _ in range(5)]
+    times = ["00:00:00", "12:30:00.000001", "23:59:59.999999"]
+    return [at(f"{rng.choice(dates)} {rng.choice(times)}") for _ in range(5)]
+
+
+def _request(rng: random.Random, answered_at: datetime) -> tuple[date | None, date | None, datetime]:
+    """A range that may be open or reversed, and a time of sending that may sit right on the timeout."""
+    start, end = rng.choice([None, *days("2024-03-01", 12)]), rng.choice([None, day("2024-03-06")])
+    if start:
+        end = start + timedelta(days=rng.randint(-1, 2))
+    return start, end, answered_at - timedelta(seconds=rng.choice([0, 1, 1, 30, 30.000001, 400, -1]))
+
+
+def _archive(points: list) -> str:
+    return json.dumps([{"fecha": when and f"{when}T00:00:00.000", "valor": _finite(value)} for when, value in points])
+
+
+def _series(rng: random.Random) -> list[tuple[str, str, str]]:
+    chances = {entry[:2]: 0.9 for entry in CATALOG} | {entry[:2]: 0.4 for entry in EXTRA_INDICATORS + UNLISTED}
+    return [(entity, *names) for entity in ENTITIES for names, chance in chances.items() if rng.random() < chance]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
-    rng = random.Random(seed)
-    tables = {name: [] for name in ("observations", "stored_values", "fetch_requests", "payloads", "snapshot_files")}
-    codes = [entry[:2] for entry in CATALOG + EXTRA_INDICATORS] + UNLISTED
-    series = [(entity, *code) for entity in ENTITIES for code in codes if rng.random() < (0.9 if code in codes[:6] else 0.4)]
-    request_id, odd_bodies, odd_archives = 0, ODD_BODIES * 9, ODD_ARCHIVES * 9
-    for entity, indicator, code in series:
+    rng, tables = random.Random(seed), defaultdict(list)
+    request_id, odd_bodies, odd_archives = 0, cycle(ODD_BODIES), cycle(ODD_ARCHIVES)
+    for entity, indicator, code in _series(rng):
         truth = _truth(rng, indicator)
         loaded_until = day(rng.choice(["2010-01-01", "2024-01-03", "2024-11-03", "2024-11-03", "2024-12-31"]))
         tables["stored_values"] += [(entity, indicator, *point) for point in _stretch(rng, truth, loaded_until)]
@@ -123,18 +147,16 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             tables["observations"] += [(entity, *point, code, downloaded, indicator) for point in points]
 
             request_id += rng.randint(1, 3)
-            waited = timedelta(seconds=rng.choice([0, 1, 1, 30, 30.000001, 400, -1]))
-            start = rng.choice([None, *days("2024-03-01", 12)])
-            end = rng.choice([None, *days("2024-03-01", 12)]) if start is None else start + timedelta(rng.randint(-1, 2))
             if rng.random() < 0.95:
-                tables["fetch_requests"].append((request_id, entity, code, start, end, downloaded - waited))
-            status = rng.choice([200] * 9 + [399, 400, None])
-            text = odd_bodies.pop() if rng.random() < 0.25 else _response(rng, points)
-            tables["payloads"] += [(request_id, entity, code, downloaded, status, text)] * rng.choice([0, 1, 1, 1, 1, 3])
-
-            records = [{"fecha": when and f"{when}T00:00:00.000", "valor": _finite(value)} for when, value in points]
-            name = f"{request_id}/{entity}/raw/{indicator}/{downloaded:%Y%m%d_%H%M%S}.json{rng.choice([''] * 9 + ['.tmp'])}"
-            tables["snapshot_files"].append((name, entity, odd_archives.pop() if rng.random() < 0.2 else json.dumps(records)))
+                tables["fetch_requests"].append((request_id, entity, code, *_request(rng, downloaded)))
+            status, copies = rng.choice([200] * 9 + [399, 400, None]), rng.choice([0, 1, 1, 1, 1, 3])
+            text = next(odd_bodies) if rng.random() < 0.25 else _response(rng, points)
+            tables["payloads"] += [(request_id, entity, code, downloaded, status, text)] * copies
+
+            suffix = rng.choice([".json"] * 9 + [".json.tmp"])
+            name = f"{request_id}/{entity}/raw/{indicator}/{downloaded:%Y%m%d_%H%M%S}{suffix}"
+            text = next(odd_archives) if rng.random() < 0.2 else _archive(points)
+            tables["snapshot_files"].append((name, entity, text))
 
     for name, rows in tables.items():
         rng.shuffle(rows)

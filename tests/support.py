@@ -67,6 +67,12 @@ def download(entity: str, indicator: str, when: str, points: Iterable[tuple]) ->
     return [(entity, fecha, valor, "CODE", at(when), indicator) for fecha, valor in points]
 
 
+def monthly_downloads(indicator: str, values_by_entity: dict[str, Iterable[float]]) -> list[tuple]:
+    """One download per entity, with monthly values from January 2021."""
+    series = {entity: zip(months(2021, 48), values) for entity, values in values_by_entity.items()}
+    return [row for entity, points in series.items() for row in download(entity, indicator, "2025-01-01", points)]
+
+
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
     fields = [field.split() for field in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, ARROW_TYPES[dtype]) for column, dtype in fields])

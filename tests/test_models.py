@@ -16,7 +16,7 @@ from macroledger.plans.analytics.peers import cluster_economies
 from macroledger.plans.audits.outliers import value_anomaly_scores
 from macroledger.plans.audits.volumes import approx_change_quantiles, approx_refetch_overlap
 from macroledger.settings import DOLAR, IMACEC, IPC
-from tests.support import at, days, deliver, download, monthly_table, months, query, rows_of
+from tests.support import at, days, deliver, download, monthly_downloads, monthly_table, months, query, rows_of
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -24,10 +24,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def monthly_series(indicator, **values):
-    return [row for name, own in values.items() for row in download(name, indicator, "2025-01-01", zip(months(2021, 48), own))]
-
-
 @pytest.mark.parametrize("decay", [0.94, 0.1])
 def test_exponential_mean_follows_its_recurrence_through_long_flat_stretches(spark, decay):
     values = np.random.default_rng(1).exponential(size=13_000)
@@ -58,7 +54,7 @@ def test_a_straight_line_is_its_own_trend_across_a_gap_of_centuries(spark, tmp_p
     calendar = months(1800, 2700)
     points = [(calendar[i], 100 + i / 4) for i in [0, *range(2680, 2700)]]
     result = imacec_trend(spark, deliver(tmp_path, observations=download("A", IMACEC, "2025-01-01", points)))
-    np.testing.assert_allclose([trend for _, trend in rows_of(result, "fecha", "trend")], 100 + np.arange(2700) / 4, rtol=1e-9)
+    np.testing.assert_allclose(result.toPandas().sort_values("fecha").trend, 100 + np.arange(2700) / 4, rtol=1e-9)
 
 
 def test_pass_through_is_the_least_squares_fit(spark, data_dir):
@@ -67,10 +63,12 @@ def test_pass_through_is_the_least_squares_fit(spark, data_dir):
     moves = (dolar / dolar.shift(axis=1) - 1) * 100
     expected = {}
     for entity, rates in ipc.iterrows():
-        samples = pd.DataFrame({"one": 1.0, "move": moves.loc[entity].shift(), "last": rates.shift(), "y": rates}).dropna()
+        samples = pd.DataFrame({"one": 1.0, "move": moves.loc[entity].shift(), "last": rates.shift(), "y": rates})
+        samples = samples.dropna()
         if len(samples) >= 12:
             fit, _, rank, _ = np.linalg.lstsq(samples.iloc[:, :3], samples.y)
-            expected[entity] = [len(samples), *(pytest.approx(x, rel=1e-9, abs=1e-9) if rank == 3 else None for x in fit)]
+            coefficients = [pytest.approx(x, rel=1e-9, abs=1e-9) if rank == 3 else None for x in fit]
+            expected[entity] = [len(samples), *coefficients]
     assert expected
     assert {entity: rest for entity, *rest in rows_of(exchange_pass_through(spark, data_dir))} == expected
 
@@ -78,8 +76,8 @@ def test_pass_through_is_the_least_squares_fit(spark, data_dir):
 def test_pass_through_is_null_where_the_fit_is_not_unique(spark, tmp_path):
     rates = np.arange(24) % 5 / 10
     rows = [
-        *monthly_series(IPC, pegged=rates, collinear=rates, flat=[0.3] * 24),
-        *monthly_series(DOLAR, pegged=[7.0] * 24, collinear=np.cumprod(1 + rates / 50), flat=rates + 1),
+        *monthly_downloads(IPC, {"pegged": rates, "collinear": rates, "flat": [0.3] * 24}),
+        *monthly_downloads(DOLAR, {"pegged": [7.0] * 24, "collinear": np.cumprod(1 + rates / 50), "flat": rates + 1}),
     ]
     result = exchange_pass_through(spark, deliver(tmp_path, observations=rows))
     assert rows_of(result.drop("entity")) == [(22, None, None, None)] * 3
@@ -106,7 +104,7 @@ def test_regimes_are_a_converged_k_means(spark, data_dir):
 
 def test_four_distinct_points_fill_four_clusters_among_many_copies(spark, tmp_path):
     levels = {**{f"copy{i}": 0.0 for i in range(40)}, "near": 0.001, "far": 1.0, "remote": 1000.0}
-    rows = monthly_series(IPC, **{name: [level] * 24 for name, level in levels.items()})
+    rows = monthly_downloads(IPC, {name: [level] * 24 for name, level in levels.items()})
     assert_converged_clusters(cluster_economies(spark, deliver(tmp_path, observations=rows)).toPandas())
 
 
@@ -141,11 +139,14 @@ def test_forecasts_beat_the_naive_ones_on_the_held_out_year(spark, medium_dir):
 def test_slipped_decimals_do_not_carry_into_the_activity_forecast(spark, tmp_path):
     values = 100 + 10 * np.sin(np.arange(48) * np.pi / 6)
     values[[14, 35]] *= [0.1, 100]
-    result = imacec_forecast(spark, deliver(tmp_path, observations=monthly_series(IMACEC, A=values))).toPandas()
+    data_dir = deliver(tmp_path, observations=monthly_downloads(IMACEC, {"A": values}))
+    result = imacec_forecast(spark, data_dir).toPandas()
     np.testing.assert_allclose(result.predicted, result.actual)
 
 
-@pytest.mark.parametrize(("forecast", "altered_from"), [(inflation_forecast, "2024-06-01"), (imacec_forecast, "2024-01-01")])
+@pytest.mark.parametrize(
+    ("forecast", "altered_from"), [(inflation_forecast, "2024-06-01"), (imacec_forecast, "2024-01-01")]
+)
 def test_forecasts_do_not_see_later_values(spark, small_dir, tmp_path, forecast, altered_from):
     altered = f"SELECT * REPLACE (IF(fecha >= '{altered_from}', valor * 3, valor) AS valor) FROM observations"
     first, second = (
@@ -158,8 +159,8 @@ def test_forecasts_do_not_see_later_values(spark, small_dir, tmp_path, forecast,
 def test_quantiles_lie_within_a_thousandth_of_their_rank(spark, data_dir):
     changes = f"""
         SELECT indicador, year(fecha), list(change ORDER BY change) FROM (
-            SELECT *, (valor / nullif(lag(valor) OVER (PARTITION BY entity, indicador ORDER BY fecha), 0) - 1) * 100 AS change
-            FROM ({statement("current_values")})
+            SELECT *, (valor / nullif(lag(valor) OVER w, 0) - 1) * 100 AS change
+            FROM ({statement("current_values")}) WINDOW w AS (PARTITION BY entity, indicador ORDER BY fecha)
         ) WHERE indicador IN ('uf_diario', 'dolar_observado') AND change IS NOT NULL GROUP BY ALL"""
     pairs = zip(rows_of(approx_change_quantiles(spark, data_dir)), rows_of(query(data_dir, changes)), strict=True)
     for estimated, (*key, ascending) in pairs:
@@ -175,7 +176,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
             count(DISTINCT (entity, fecha)) OVER this AS points, count(DISTINCT (entity, fecha)) OVER so_far AS total
         FROM observations WHERE fecha IS NOT NULL
         WINDOW this AS (PARTITION BY indicador, downloaded), so_far AS (PARTITION BY indicador ORDER BY downloaded)"""
-    for estimated, true in zip(rows_of(approx_refetch_overlap(spark, data_dir)), rows_of(query(data_dir, exact)), strict=True):
+    estimates = rows_of(approx_refetch_overlap(spark, data_dir))
+    for estimated, true in zip(estimates, rows_of(query(data_dir, exact)), strict=True):
         assert estimated[:3] == true[:3]
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
 
@@ -189,14 +191,16 @@ def test_planted_errors_are_told_from_shocks(spark, tmp_path):
         values[100:] *= 1.5
         values[[20, 50, 130, 160, 199]] *= [10, 0.01, 0, 1.4, 1.4]
         rows += download(entity, DOLAR, "2024-08-01", zip(calendar, values))
-        verdicts = {20: "error", 50: "error", 130: "error", 160: "error", 100: "shock", 101: "shock", 199: "unconfirmed"}
+        verdicts = dict.fromkeys([20, 50, 130, 160], "error") | {100: "shock", 101: "shock", 199: "unconfirmed"}
         planted |= {(entity, calendar[i]): verdict for i, verdict in verdicts.items()}
     rates = rng.normal(0.2, 0.3, size=48).round(1)
     rates[30] = 12
-    rows += monthly_series(IPC, rates=rates, lonely=[1.0]) + download("calm", DOLAR, "2024-08-01", [(None, 1.0)])
+    rows += monthly_downloads(IPC, {"rates": rates, "lonely": [1.0]})
+    rows += download("calm", DOLAR, "2024-08-01", [(None, 1.0)])
     planted["rates", months(2021, 48)[30]] = "error"
 
-    scores = rows_of(value_anomaly_scores(spark, deliver(tmp_path, observations=rows)), "entity", "fecha", "verdict", "error_score")
+    result = value_anomaly_scores(spark, deliver(tmp_path, observations=rows))
+    scores = rows_of(result, "entity", "fecha", "verdict", "error_score")
     assert len(scores) == 649
     assert {(entity, when): verdict for entity, when, verdict, _ in scores if verdict != "normal"} == planted
     assert all(0 <= score <= 1 and (score >= 0.5) == (verdict == "error") for *_, verdict, score in scores)
@@ -204,7 +208,8 @@ def test_planted_errors_are_told_from_shocks(spark, tmp_path):
 
 def test_a_value_that_one_download_got_wrong_is_scored_beside_the_right_one(spark, tmp_path):
     calendar = days("2024-01-01", 30)
-    rows = [row for when in ("2024-02-01", "2024-02-03") for row in download("A", DOLAR, when, [(d, 80.0) for d in calendar])]
+    right = [(when, 80.0) for when in calendar]
+    rows = download("A", DOLAR, "2024-02-01", right) + download("A", DOLAR, "2024-02-03", right)
     rows += download("A", DOLAR, "2024-02-02", [(calendar[-1], 800.0)])
     scores = value_anomaly_scores(spark, deliver(tmp_path, observations=rows), since=at("2024-02-02"))
     assert rows_of(scores, "valor", "expected", "verdict") == [(800, 80, "error")]

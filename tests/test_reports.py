@@ -44,7 +44,8 @@ def test_reports_come_in_order(spark, small_dir, name):
 
 
 def test_annual_sums_round_ties_away_from_zero(spark):
-    stored = rates(spark, ("A", day("2024-01-01"), 1.015), ("B", day("2024-01-01"), -0.125), ("C", day("2024-01-01"), 1e30))
+    january = day("2024-01-01")
+    stored = rates(spark, ("A", january, 1.015), ("B", january, -0.125), ("C", january, 1e30))
     assert rows_of(report("vw_ipc_acumulado_anual", stored), "entity", "inflacion_anual_pct") == [
         ("A", 1.02),
         ("B", -0.13),

@@ -127,8 +127,11 @@ def test_running_again_appends_nothing(spark, small_dir, folder):
     assert full_run(spark, small_dir, folder.path).where("new_rows > 0").count() == 0
 
 
-def test_loading_again_adds_nothing(spark, small_dir, folder):
+def test_a_load_reports_what_it_skips_and_loading_again_adds_nothing(spark, small_dir, folder):
     load_all(spark, small_dir, folder.path)
+    (report,) = Path(folder.path, "reports").iterdir()
+    statuses = set(rows_of(pq.read_table(report), "indicador", "status"))
+    assert {("ipc_indice", "no_table"), ("desempleo_trimestral", "no_transform"), ("uf_diario", "ok")} <= statuses
     assert_as_stated(load_all(spark, small_dir, folder.path), "load_all", small_dir)
 
 
@@ -142,7 +145,8 @@ def test_compaction_accounts_for_every_row_and_can_be_repeated(spark, awkward_di
     first, second = (compact_stored_values(spark, awkward_dir, folder.path) for _ in range(2))
     set_aside = Table(folder / "quarantine", SCHEMAS["stored_values"]).read().count()
     assert set_aside > 0
-    assert sum(n for (n,) in rows_of(first, "n_copies")) + set_aside == query(awkward_dir, "FROM stored_values").num_rows
+    replaced = sum(copies for (copies,) in rows_of(first, "n_copies"))
+    assert replaced + set_aside == query(awkward_dir, "FROM stored_values").num_rows
     assert rows_of(second, "n_copies", "conflicting") == [(1, False)] * first.count()
 
 

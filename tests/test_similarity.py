@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from macroledger.operators.components import connected_components
-from macroledger.operators.similarity import linked_groups, nearest_neighbours
+from macroledger.operators.links import linked_groups
+from macroledger.operators.neighbours import nearest_neighbours
 from macroledger.plans.analytics.peers import approx_similar_economies, common_inflation_factor, inflation_peer_groups
 from macroledger.session import MAX_TASK_ROWS
 from macroledger.settings import IPC
 from macroledger.sources.files import materialize
-from tests.support import configured, deliver, download, monthly_table, months, rows_of
+from tests.support import configured, deliver, download, monthly_downloads, monthly_table, months, rows_of
 
 
 def unit(matrix):
@@ -29,9 +30,8 @@ def brute_force_groups(ids, vectors, threshold):
 def assert_good_neighbours(found, ids, vectors):
     similarity = np.round(vectors @ vectors.T, 12)
     np.fill_diagonal(similarity, -np.inf)
-    strong = {
-        (ids[i], ids[j]) for i, row in enumerate(similarity) for j in np.argsort(-row, kind="stable")[:3] if row[j] >= 0.8
-    }
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :3]
+    strong = {(ids[i], ids[j]) for i, own in enumerate(best) for j in own if similarity[i, j] >= 0.8}
     assert len(strong & {row[:2] for row in found}) >= 0.95 * len(strong) > 0
     for name in ids:
         own = sorted((-score, other, ranking) for entity, other, ranking, score in found if entity == name)
@@ -56,7 +56,8 @@ def cloud(spark):
     ]
     vectors = unit(rng.permutation(np.concatenate(parts)))
     ids = [f"é{number:03d}" for number in range(len(vectors))]
-    return ids, vectors, materialize(spark.createDataFrame(zip(ids, vectors.tolist()), "id string, vector array<double>"))
+    rows = spark.createDataFrame(zip(ids, vectors.tolist()), "id string, vector array<double>")
+    return ids, vectors, materialize(rows)
 
 
 @pytest.mark.parametrize("tile_rows", [16, 150])
@@ -95,8 +96,8 @@ def data_dir(request, medium_dir, tmp_path):
         return medium_dir
     wave = np.sin(np.arange(36))
     series = {"b": wave, "a": wave, "Ñ": 2 * wave + 1, "": -wave, "flat": wave * 0, "short": wave[1:], "z": wave**2}
-    rows = [row for name, rates in series.items() for row in download(name, IPC, "2024-06-01", zip(months(2021, 36), rates))]
-    spoilt = download("a", IPC, "2024-07-01", [(None, 9.0), (months(2021, 1)[0], np.nan)])
+    rows = monthly_downloads(IPC, series)
+    spoilt = download("a", IPC, "2025-02-01", [(None, 9.0), (months(2021, 1)[0], np.nan)])
     return deliver(tmp_path, observations=rows * 2 + spoilt)
 
 

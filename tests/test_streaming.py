@@ -24,7 +24,10 @@ STREAMS = {
     "stream_latest_kpis": {"observations": None},
     "stream_monthly_stats": {"observations": None},
     "stream_incremental_refresh": {"payloads": "descargado_en, request_id"},
-    "stream_unanswered_requests": {"payloads": "descargado_en", "fetch_requests": "requested_at"},
+    "stream_unanswered_requests": {
+        "payloads": "descargado_en, request_id",
+        "fetch_requests": "requested_at, request_id",
+    },
 }
 
 
@@ -36,7 +39,8 @@ def deliver_third(source_dir, landing, streams, third):
 
 @pytest.fixture
 def landing(tmp_path, awkward_dir):
-    deliver(tmp_path / "landing", **{name: query(awkward_dir, f"FROM {name}") for name in ("series_catalog", "stored_values")})
+    static = {name: query(awkward_dir, f"FROM {name}") for name in ("series_catalog", "stored_values")}
+    deliver(tmp_path / "landing", **static)
     return tmp_path / "landing"
 
 

@@ -75,7 +75,7 @@ def test_only_dates_after_each_mark_are_appended_and_only_once(spark, folder):
 
     target = Table(folder, SCHEMAS["stored_values"])
     append_new_dates(batch(("A", "2024-02-05", None)), target)
-    later = batch(("A", "2024-02-04", 1.0), ("A", "2024-02-05", 2.0), ("A", "2024-02-06", 3.0), ("B", "2020-01-01", 4.0))
+    later = batch(("A", "2024-02-04", 1), ("A", "2024-02-05", 2), ("A", "2024-02-06", 3), ("B", "2020-01-01", 4))
     append_new_dates(later, target)
     append_new_dates(later, target)
     assert rows_of(target.read(), "valor") == [(None,), (3.0,), (4.0,)]

@@ -19,7 +19,8 @@ def enriched(spark, profile, points, *columns):
 
 
 def test_twelve_row_sum_waits_for_twelve_rows(spark):
-    assert enriched(spark, MONTHLY_RATE, [(m, 0.5) for m in months(2023, 13)], "variacion_anual") == [None] * 11 + [6, 6]
+    points = [(month, 0.5) for month in months(2023, 13)]
+    assert enriched(spark, MONTHLY_RATE, points, "variacion_anual") == [None] * 11 + [6, 6]
 
 
 def test_a_value_too_large_to_sum_affects_only_its_own_frames(spark):
@@ -34,7 +35,8 @@ def test_annual_change_counts_rows_so_a_gap_shifts_it(spark):
 
 def test_the_last_row_of_each_month_is_flagged_even_if_unfinished(spark):
     dates = map(day, ["2024-01-30", "2024-01-31", "2024-01-31", "2024-02-05", "2025-02-01"])
-    assert enriched(spark, DAILY_UNIT, zip(dates, [100, 101, 0, 102, 103]), "variacion_diaria_pct", "es_fin_de_mes") == [
+    points = zip(dates, [100, 101, 0, 102, 103])
+    assert enriched(spark, DAILY_UNIT, points, "variacion_diaria_pct", "es_fin_de_mes") == [
         (None, False),
         (-100, False),
         (None, True),
@@ -50,8 +52,8 @@ def test_daily_measures_agree_with_pandas_in_any_input_order(spark, eighths, shu
     points = list(zip(days("2024-01-01", len(values)), values))
     shuffler.shuffle(points)
     actual = np.array(enriched(spark, DAILY_PRICE, points, "variacion_diaria_pct", "promedio_30d"), dtype=float)
-    expected = np.column_stack([np.round((values / values.shift() - 1) * 100, 4), np.round(values.rolling(30).sum() / 30, 2)])
-    np.testing.assert_array_equal(actual, expected)
+    changes, means = (values / values.shift() - 1) * 100, values.rolling(30).sum() / 30
+    np.testing.assert_array_equal(actual, np.column_stack([np.round(changes, 4), np.round(means, 2)]))
 
 
 def test_profiles_know_how_much_history_they_need():
@@ -80,8 +82,9 @@ def test_one_bad_date_rejects_its_download_and_no_other(stage):
     ]
 
 
-def test_each_indicator_comes_in_its_own_columns(stage):
-    results = stage.by_indicator()
+def test_each_indicator_comes_in_its_own_columns(spark, stage, folder):
+    stage.deliver(folder)
+    results = {name: spark.read.parquet(f"{folder.path}/indicador={name}") for name in stage.profiles}
     assert {name: result.columns[5:] for name, result in results.items()} == {
         "ipc_variacion_mensual": ["mes_nombre", "variacion_mensual", "variacion_anual"],
         "uf_diario": ["valor_uf", "variacion_diaria_pct", "es_fin_de_mes"],
