@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroledger.operators.components import connected_components, lowest_connected, number_nodes
-from macroledger.operators.tiles import TILE_ROWS, as_matrix, compare, tile_buckets
+from macroledger.operators.tiles import PLACES, TILE_ROWS, as_matrix, compare, tile_buckets
 from macroledger.sources.files import materialize
 
 # Pivots travel with each task, so their number is capped. Larger cells just make more tiles.
@@ -64,18 +64,19 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     names, probe_nodes, target_nodes = number_nodes(probes["id"], targets["id"])
     cell, homes = tile["bucket"][0].as_py(), probes["home"].to_numpy()
 
-    linked = (similarity >= threshold) & (probe_nodes[:, None] != target_nodes)
+    linked = (similarity >= threshold - 10**-PLACES) & (probe_nodes[:, None] != target_nodes)
     if linked.any():
         # Vectors that visit each other's cells meet twice, and count in the lower cell only.
         linked &= ~(_visited(targets)[homes] & (homes < cell)[:, None])
+    rows, columns = np.nonzero(linked)
+    left, right = probe_nodes[rows], target_nodes[columns]
 
     # A resident takes its own turn as a probe, while a visitor's links must be credited to both ends here.
     links = np.zeros(len(names), dtype=np.int64)
-    links[probe_nodes] += linked @ targets["weight"].to_numpy()
-    links[target_nodes] += np.where(homes != cell, probes["weight"].to_numpy(), 0) @ linked
+    np.add.at(links, left, targets["weight"].to_numpy()[columns])
+    np.add.at(links, right, np.where(homes != cell, probes["weight"].to_numpy(), 0)[rows])
 
-    rows, columns = np.nonzero(linked)
-    labels = lowest_connected(probe_nodes[rows], target_nodes[columns], len(names))
+    labels = lowest_connected(left, right, len(names))
     found = pa.table({"node": names, "other": names.take(labels), "links": links})
     return found.filter((links > 0) | (labels != np.arange(len(names))))
 

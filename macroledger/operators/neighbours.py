@@ -9,19 +9,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroledger.operators.latest import top_rows
-from macroledger.operators.tiles import TILE_ROWS, as_matrix, compare, tile_buckets
+from macroledger.operators.tiles import PLACES, TILE_ROWS, as_matrix, compare, tile_buckets
 from macroledger.sources.files import materialize
 
 
-def _hash_buckets(vectors: DataFrame, bits: int, similarity: float, recall: float) -> DataFrame:
-    """Put each vector into one `bucket` per hash table, by the side of `bits` planes on which it lies.
+def _same_side(similarity: float) -> float:
+    """The chance that a random plane does not separate two vectors."""
+    return 1 - math.acos(similarity) / math.pi
+
+
+def _planes_per_table(vectors: DataFrame, similarity: float, bucket_rows: int) -> int:
+    """How many planes it takes for a vector to share its bucket with about `bucket_rows` others."""
+    entries = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col"), F.count("*")).collect()
+    count = max((count for _, _, count in entries), default=0)
+    # The squared length of the mean vector is the similarity of an average pair. Where that comes close to
+    # the similarity sought, further planes would only call for ever more tables.
+    background = min(sum(mean**2 for _, mean, _ in entries), 0.75 * similarity)
+    return math.ceil(math.log(max(count / bucket_rows, 1), 1 / _same_side(background)))
+
+
+def _hash_buckets(vectors: DataFrame, similarity: float, recall: float, bucket_rows: int) -> DataFrame:
+    """Put each vector into one `bucket` per hash table, by the side of some planes on which it lies.
 
     There are enough tables for a pair of that `similarity` to share a bucket with probability `recall`.
     """
-    if bits <= 0:
+    bits = _planes_per_table(vectors, similarity, bucket_rows)
+    if not bits:
         return vectors.withColumn("bucket", F.lit(0))
-    collision = (1 - math.acos(similarity) / math.pi) ** bits
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - collision))
+    tables = math.ceil(math.log(1 - recall) / math.log(1 - _same_side(similarity) ** bits))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,7 +64,7 @@ def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
         {
             "searched": probes["id"].take(np.tile(everyone, len(best))),
             "match": targets["id"].take(best.ravel()),
-            "similarity": scores.ravel(),
+            "similarity": scores.ravel().round(PLACES),
         }
     )
 
@@ -67,8 +82,7 @@ def nearest_neighbours(
     leading = top_rows(vectors, Window.partitionBy("vector").orderBy("id"), with_self)
     distinct = materialize(leading.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")))
 
-    bits = math.ceil(math.log2(max(distinct.count() / tile_rows, 1)))
-    members = _hash_buckets(distinct.drop("ids"), bits, min_similarity, recall).withColumn("resident", F.lit(True))
+    members = _hash_buckets(distinct.drop("ids"), min_similarity, recall, tile_rows).withColumn("resident", F.lit(True))
     matches = (
         tile_buckets(members, tile_rows)
         .applyInArrow(lambda tile: _best_in_tile(tile, with_self), "searched string, match string, similarity double")

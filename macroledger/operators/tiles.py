@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 TILE_ROWS = 2048
 
-# Similarities are rounded to this many places, so that a pair's result does not depend on its tile.
+# Beyond this many places, a pair's similarity may depend on the tile in which it is computed.
 PLACES = 12
 
 
@@ -64,4 +64,4 @@ def compare(tile: pa.Table) -> Comparison:
     targets = tile.filter(pc.invert(tile["probe"])).sort_by("id")
     if not (probes.num_rows and targets.num_rows):
         return Comparison(probes, targets, np.zeros((probes.num_rows, targets.num_rows)))
-    return Comparison(probes, targets, np.round(as_matrix(probes) @ as_matrix(targets).T, PLACES))
+    return Comparison(probes, targets, as_matrix(probes) @ as_matrix(targets).T)
