@@ -28,7 +28,7 @@ def newer_than_mark(batch: DataFrame, stored: DataFrame) -> DataFrame:
 def appending_downloads(downloads: DataFrame, stored: DataFrame, load_order: Sequence[str]) -> DataFrame:
     """The downloads that would append something if loaded one by one, each with the `mark` that it would meet.
 
-    `downloads` has one row per download: its series, the `load_order` columns, `n_rows` and `last_date`.
+    `downloads` has one row per download: its series, the `load_order` columns and `last_date`.
     A load raises the mark to its own last date, so the mark is a running maximum and no loop over loads
     is needed. Of the downloads that end on the same date only the first can append, which leaves at most
     one candidate per date however often a series is polled.
@@ -36,7 +36,7 @@ def appending_downloads(downloads: DataFrame, stored: DataFrame, load_order: Seq
     candidates = (
         downloads.where(F.col("last_date").isNotNull())
         .groupBy(*SERIES, "last_date")
-        .agg(F.min(F.struct(*load_order, "n_rows")).alias("download"))
+        .agg(F.min(F.struct(*load_order)).alias("download"))
     )
     # The stored rows take part as a download without a place in the order, which sorts first.
     loaded = high_water_marks(stored).select(*SERIES, F.col("mark").alias("last_date"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroledger.functions.dates import utc_day
-from macroledger.operators.latest import drop_invalid, is_usable
+from macroledger.operators.latest import is_usable
 from macroledger.settings import DOWNLOAD
 
 
@@ -40,5 +40,5 @@ def absent_series(observations: DataFrame, expected: Iterable[str]) -> DataFrame
 
 
 def quality_gate(observations: DataFrame, checks: DataFrame) -> DataFrame:
-    """The rows with a finite value of the downloads that passed. One bad date rejects its whole download."""
-    return drop_invalid(observations).join(checks.where(~F.col("passed")), list(DOWNLOAD), "left_anti")
+    """The rows of the downloads that passed. One bad date rejects its whole download."""
+    return observations.join(checks.where(~F.col("passed")), list(DOWNLOAD), "left_anti")

@@ -3,18 +3,21 @@
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
-from macroledger.operators.enrichment import enrich_groups
+from macroledger.operators.enrichment import enrich
 from macroledger.operators.latest import current_values
 from macroledger.operators.marks import appending_downloads, is_after_mark, newer_than_mark
+from macroledger.operators.quality import quality_gate
+from macroledger.operators.windows import Windows, over_groups
 from macroledger.plans.etl.transform import TransformStage
 from macroledger.profiles import STANDARD_MEASURES
 from macroledger.session import SideBySide
-from macroledger.settings import POINT, SERIES
+from macroledger.settings import POINT, ROW_ORDER, SERIES
 from macroledger.sources.files import Folder, materialize, work_folder
 from macroledger.sources.inputs import SCHEMAS, read_earlier_loads, read_observations
 from macroledger.sources.snapshots import run_stamp, write_snapshot
@@ -35,27 +38,47 @@ def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Warehouse(work_folder(spark, output_dir), Catalog.read(spark, data_dir))
 
 
-class LoadPlan:
-    """Which downloads will append to the warehouse as it is now, and after which dates.
+@dataclass(frozen=True)
+class Downloads:
+    """Validated downloads, ready to be loaded.
 
-    `downloads` has one row per valid download: its series, the `load_order` columns, `n_rows` and `last_date`.
+    `accepted` has one row for each: its series, the `order` columns that tell a series' downloads apart,
+    `n_rows` and `last_date`. `rows` holds their rows. If it holds others too, `checks` must list all
+    downloads, as `check_downloads` does.
     """
 
-    def __init__(self, downloads: DataFrame, warehouse: Warehouse, load_order: Sequence[str]):
+    rows: DataFrame
+    accepted: DataFrame
+    order: Sequence[str]
+    checks: DataFrame | None = None
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that identify a download."""
+        return [*SERIES, *self.order]
+
+    def accepted_rows(self) -> DataFrame:
+        """The rows of the accepted downloads only."""
+        return self.rows if self.checks is None else quality_gate(self.rows, self.checks)
+
+    def sizes(self) -> DataFrame:
+        """The `n_rows` of every download in `rows`."""
+        return self.accepted if self.checks is None else self.checks
+
+
+class LoadPlan:
+    """Which of some downloads will append to the warehouse as it is now, and after which dates."""
+
+    def __init__(self, downloads: Downloads, warehouse: Warehouse):
+        self.downloads = downloads
         self.warehouse = warehouse
-        self.keys = [*SERIES, *load_order]
         self.state = warehouse.loads()
-        routed = downloads.where(F.col("indicador").isin(*warehouse.catalog.loadable))
-        self.appending = materialize(appending_downloads(routed, warehouse.read(self.state), load_order))
+        routed = downloads.accepted.where(F.col("indicador").isin(*warehouse.catalog.loadable))
+        self.appending = materialize(appending_downloads(routed, warehouse.read(self.state), downloads.order))
 
-    def downloads_of(self, table: CuratedTable) -> DataFrame:
-        """The downloads that append to a table."""
-        return self.appending.where(F.col("indicador").isin(table.indicators))
-
-    def rows_of(self, table: CuratedTable, rows: DataFrame) -> DataFrame:
-        """All rows of those downloads, new or not, with their `mark`."""
-        marks = self.downloads_of(table).select(*self.keys, "mark")
-        return rows.where(F.col("indicador").isin(table.indicators)).join(marks, self.keys)
+    def with_marks(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows whose download appends something, new or not, with the `mark` that it meets."""
+        return rows.join(self.appending, self.downloads.keys)
 
     def execute(self, new_rows: Callable[[CuratedTable], DataFrame], before_table: TableHook | None = None) -> Loads:
         """Append to each table that has something new, and return the loads that were added.
@@ -80,17 +103,12 @@ class LoadPlan:
 
 
 def load_downloads(
-    rows: DataFrame,
-    downloads: DataFrame,
-    warehouse: Warehouse,
-    stamp: str | None,
-    load_order: Sequence[str] = ("descargado_en",),
-    before_table: TableHook | None = None,
+    downloads: Downloads, warehouse: Warehouse, stamp: str | None, before_table: TableHook | None = None
 ) -> Loads:
-    """Enrich and load each series' valid downloads in order, and return the loads that were added.
+    """Enrich and load each series' downloads in order, and return the loads that were added.
 
-    `downloads` sums up `rows`, as for `LoadPlan`. Before any table is written, all downloads that have a
-    table are kept in the raw layer under `stamp`, unless that is None.
+    Before any table is written, all downloads that have a table are kept in the raw layer under `stamp`,
+    unless that is None.
     """
     catalog = warehouse.catalog
     for indicator in catalog.unroutable:
@@ -98,15 +116,19 @@ def load_downloads(
 
     warehouse.create()
     with SideBySide(warehouse.spark) as pool:
-        planning = pool.submit(LoadPlan, downloads, warehouse, load_order)
+        planning = pool.submit(LoadPlan, downloads, warehouse)
         if stamp:
-            kept = write_snapshot(rows.where(F.col("indicador").isin(*catalog.loadable)), warehouse.raw, stamp)
-            log.info("Snapshot kept in %s", kept.path)
+            routed = downloads.accepted_rows().where(F.col("indicador").isin(*catalog.loadable))
+            snapshot = write_snapshot(routed, warehouse.raw, stamp)
+            log.info("Snapshot kept in %s", snapshot.path)
     plan = planning.result()
 
     def new_rows(table: CuratedTable) -> DataFrame:
-        enriched = enrich_groups(plan.rows_of(table, rows), plan.keys, table.profiles, plan.downloads_of(table))
-        return enriched.where(is_after_mark())
+        def enrich_and_trim(rows: DataFrame, windows: Windows) -> DataFrame:
+            return enrich(plan.with_marks(rows), windows, table.profiles).where(is_after_mark())
+
+        rows, sizes = table.share_of(downloads.rows), table.share_of(downloads.sizes())
+        return over_groups(rows, downloads.keys, ROW_ORDER, enrich_and_trim, sizes)
 
     return plan.execute(new_rows, before_table)
 
@@ -126,8 +148,8 @@ def load_observations(observations: DataFrame, warehouse: Warehouse, stamp: str
     """Take downloaded rows through both stages. The warehouse keeps a report with every download's status."""
     catalog = warehouse.catalog
     stage = TransformStage(observations, catalog.profiles, warehouse.new_report(), catalog.unroutable)
-    downloads = stage.accepted().withColumn("last_date", F.col("last_usable_date"))
-    return load_downloads(stage.valid_rows, downloads, warehouse, stamp)
+    accepted = stage.accepted().withColumn("last_date", F.col("last_usable_date"))
+    return load_downloads(Downloads(stage.candidates, accepted, ["descargado_en"], stage.checks), warehouse, stamp)
 
 
 def load_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -146,6 +168,6 @@ def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None
     if not target.loads():
         target.append(read_earlier_loads(spark, data_dir), based_on=[])
     observations = read_observations(spark, data_dir)
-    routed = observations.where(observations["indicador"].isin(*Catalog.read(spark, data_dir).tables))
+    routed = observations.where(F.col("indicador").isin(*Catalog.read(spark, data_dir).tables))
     append_new_dates(current_values(routed).select(*POINT, "valor"), target)
     return target.read()

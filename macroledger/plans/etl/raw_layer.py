@@ -12,7 +12,7 @@ from macroledger.functions.parsing import bind, parsed_once
 from macroledger.operators.enrichment import enrich, with_standard_measures
 from macroledger.operators.latest import drop_invalid
 from macroledger.operators.windows import Windows, over_groups
-from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, load_downloads, open_warehouse
+from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, Downloads, load_downloads, open_warehouse
 from macroledger.profiles import STANDARD_MEASURES, Profile
 from macroledger.session import use_all_cores
 from macroledger.settings import REPORTING_DATE, ROW_ORDER, SERIES
@@ -51,7 +51,7 @@ def restore(files: DataFrame, warehouse: Warehouse, as_of: date) -> Loads:
     archives = materialize(valid.withColumn("points", F.filter("points", lambda point: is_finite(point["valor"]))))
     rows = archives.select(*SERIES, *ARCHIVE_ORDER, F.inline("points"))
     extents = archives.withColumns({"n_rows": F.array_size("points"), "last_date": F.array_max("points.fecha")})
-    return load_downloads(rows, extents, warehouse, stamp=None, load_order=ARCHIVE_ORDER)
+    return load_downloads(Downloads(rows, extents, ARCHIVE_ORDER), warehouse, stamp=None)
 
 
 def _one_per_date(points: str) -> Column:

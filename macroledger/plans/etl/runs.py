@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
 from macroledger.functions.dates import utc_day
-from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, TableHook, load_downloads, open_warehouse
+from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, Downloads, TableHook, load_downloads, open_warehouse
 from macroledger.session import use_all_cores
 from macroledger.settings import HISTORY_START, INITIAL_LOAD_START, REPORTING_DATE, SERIES, today
 from macroledger.sources.files import materialize
@@ -85,10 +85,10 @@ def assess_responses(payloads: DataFrame, catalog: Catalog, date_start: date, da
     return responses.withColumns(extent).withColumn("status", status)
 
 
-def accepted_responses(assessed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The points of the responses that may be loaded, one per row, and those responses themselves."""
+def accepted_responses(assessed: DataFrame) -> Downloads:
+    """The responses that may be loaded, each as one download."""
     accepted = assessed.where(F.col("status") == "ok")
-    return explode_observations(accepted, "indicador"), accepted
+    return Downloads(explode_observations(accepted, "indicador"), accepted, RESPONSE_ORDER)
 
 
 def run_pipeline(
@@ -112,7 +112,7 @@ def run_pipeline(
     try:
         chosen = distinct_payloads(payloads) if every_response else newest_payloads(payloads)
         assessed = materialize(assess_responses(chosen, catalog, date_start, date_end))
-        added = load_downloads(*accepted_responses(assessed), warehouse, stamp, RESPONSE_ORDER, before_table)
+        added = load_downloads(accepted_responses(assessed), warehouse, stamp, before_table)
     except Exception as failure:
         log.error("Run %s stopped: %s", stamp, failure)
         return RunResult("error", str(failure), failure=failure)

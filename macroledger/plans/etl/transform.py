@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
-from macroledger.operators.enrichment import enrich_groups, with_standard_measures
+from macroledger.operators.enrichment import enrich, enrich_groups, with_standard_measures
 from macroledger.operators.latest import drop_invalid
 from macroledger.operators.measures import difference
 from macroledger.operators.quality import absent_series, check_downloads, quality_gate
+from macroledger.operators.windows import Windows, over_groups
 from macroledger.profiles import (
     DAILY_PRICE,
     DAILY_UNIT,
@@ -50,7 +51,7 @@ class TransformStage:
         )
         self.profiles = profiles
         self.checks = materialize(check_downloads(observations).withColumn("status", status), report)
-        self.valid_rows = quality_gate(observations.where(known & ~no_table), self.checks)
+        self.candidates = drop_invalid(observations).where(known & ~no_table)
 
     def accepted(self) -> DataFrame:
         """The checks of the downloads that are kept."""
@@ -61,8 +62,12 @@ class TransformStage:
         return self.checks.where(F.col("status") != "ok")
 
     def rows(self) -> DataFrame:
-        """The valid rows with their measures."""
-        return enrich_groups(self.valid_rows, DOWNLOAD, self.profiles, sizes=self.accepted())
+        """The rows with a finite value of the accepted downloads, with their measures."""
+
+        def gate_and_enrich(downloads: DataFrame, windows: Windows) -> DataFrame:
+            return enrich(quality_gate(downloads, self.checks), windows, self.profiles)
+
+        return over_groups(self.candidates, DOWNLOAD, ROW_ORDER, gate_and_enrich, sizes=self.checks)
 
     def by_indicator(self) -> dict[str, DataFrame]:
         """The same rows as one result per indicator, in its profile's own columns."""

@@ -25,6 +25,7 @@ JSON_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+MAX_FOLDER_NAME = 120
 ARCHIVE_NAME = r"/raw/([^/]+)/([0-9]{8}_[0-9]{6})\.json\z"
 
 
@@ -37,15 +38,17 @@ def run_stamp(run_at: datetime | None = None) -> str:
 def write_snapshot(observations: DataFrame, raw: Folder, stamp: str) -> Folder:
     """Keep a run's rows, and return where. A run that already has its snapshot is not written again.
 
-    JSON has no NaN or infinity, so such values become null. Folder names are URL-encoded to suit any
-    file system; each record holds the indicator's exact name.
+    JSON has no NaN or infinity, so such values become null. Folder names are URL-encoded and shortened to
+    suit any file system; each record holds the indicator's exact name, and its request where that is known.
     """
     name = f"run_stamp={stamp}"
     if (raw / name).exists():
         log.warning("Run %s already has a snapshot, which is kept", stamp)
         return raw / name
-    records = use_all_cores(observations.select(*RECORD_COLUMNS), "entity", "descargado_en").withColumns(
-        {"valor": F.when(is_finite("valor"), F.col("valor")), "indicator": F.url_encode("indicador")}
+    kept = [column for column in (*RECORD_COLUMNS, "request_id") if column in observations.columns]
+    folder_name = F.substring(F.url_encode("indicador"), 1, MAX_FOLDER_NAME)
+    records = use_all_cores(observations.select(*kept), "entity", "descargado_en").withColumns(
+        {"valor": F.when(is_finite("valor"), F.col("valor")), "indicator": folder_name}
     )
     writer = records.write.partitionBy("indicator").options(**JSON_OPTIONS)
     return raw.publish(name, lambda draft: writer.json(draft.path))

@@ -59,11 +59,15 @@ class CuratedTable(Table):
         self.keys = ["entity"] if len(profiles) == 1 else ["entity", "indicador"]
         super().__init__(folder, ", ".join([*(f"{key} string" for key in self.keys), self.layout.schema]))
 
-    def own_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows of this table's indicators in its columns, sorted so that Parquet statistics prune well."""
+    def share_of(self, rows: DataFrame) -> DataFrame:
+        """The rows of this table's indicators."""
+        return rows.where(F.col("indicador").isin(self.indicators))
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """This table's share of the rows in its columns, sorted so that Parquet statistics prune well."""
         missing = {name: measure for name, measure in self.layout.measures.items() if name not in rows.columns}
         return (
-            rows.where(F.col("indicador").isin(self.indicators))
+            self.share_of(rows)
             .withColumns({name: F.lit(None).cast(measure.dtype) for name, measure in missing.items()})
             .select(*self.keys, *self.layout.columns())
             .sortWithinPartitions(*self.keys, "fecha")
@@ -142,14 +146,14 @@ class Warehouse:
         self, table: CuratedTable, rows: DataFrame, based_on: list[Folder] | None = None, after: Future | None = None
     ) -> Folder:
         """Append those of the rows that belong to the table."""
-        load = table.append(table.own_rows(rows), based_on, after)
+        load = table.append(table.laid_out(rows), based_on, after)
         if self.database:
             self.spark.catalog.refreshTable(self.sql_name(table))
         return load
 
     def replace(self, table: CuratedTable, rows: DataFrame, based_on: list[Folder] | None = None) -> None:
         """Rewrite the table with those of the rows that belong to it."""
-        table.replace(table.own_rows(rows), based_on)
+        table.replace(table.laid_out(rows), based_on)
         if self.database:
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {_quoted(table.location().uri)}")
 

@@ -14,7 +14,7 @@ from macroledger.operators.marks import is_after_mark
 from macroledger.operators.measures import Measure
 from macroledger.operators.windows import Windows
 from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, LoadPlan
-from macroledger.plans.etl.runs import RESPONSE_ORDER, accepted_responses, assess_responses, warehouse_with_history
+from macroledger.plans.etl.runs import accepted_responses, assess_responses, warehouse_with_history
 from macroledger.profiles import Profile
 from macroledger.session import use_all_cores
 from macroledger.settings import HISTORY_START, POINT, REPORTING_DATE, ROW_ORDER, SERIES
@@ -57,20 +57,22 @@ def _with_measures(profiles: Mapping[str, Profile], wanted: Callable[[Measure],
     }
 
 
-def continue_series(plan: LoadPlan, rows: DataFrame, table: CuratedTable) -> DataFrame:
+def continue_series(plan: LoadPlan, table: CuratedTable) -> DataFrame:
     """The rows that responses add to a table, with measures that draw on its stored history.
 
     A measure that looks ahead sees only its own response, so the result is the same for any batching.
     """
     leading = _with_measures(table.profiles, lambda measure: measure.after > 0)
     trailing = _with_measures(table.profiles, lambda measure: measure.after == 0)
-    new_rows, order = plan.rows_of(table, rows).where(is_after_mark()), ROW_ORDER
+    responses, order = plan.downloads, ROW_ORDER
+    new_rows = plan.with_marks(table.share_of(responses.rows)).where(is_after_mark())
     if any(profile.measures for profile in leading.values()):
         # A response came out of a single row, so it fits one task. `place` keeps copies in one order in both passes.
-        new_rows, order = Windows(plan.keys, order).running_total(new_rows, "place", F.lit(1)), (*order, "place")
-        new_rows = enrich(new_rows, Windows(plan.keys, order), leading)
+        placed = Windows(responses.keys, order).running_total(new_rows, "place", F.lit(1))
+        order = (*order, "place")
+        new_rows = enrich(placed, Windows(responses.keys, order), leading)
 
-    sizes = plan.downloads_of(table).groupBy(*SERIES).agg(F.sum("n_rows").alias("n_rows"))
+    sizes = table.share_of(responses.sizes()).groupBy(*SERIES).agg(F.sum("n_rows").alias("n_rows"))
     stored = drop_invalid(table.as_series(table.read_loads(plan.state[table.name]))).select(*POINT, "valor")
     newest_first = Window.partitionBy(*SERIES).orderBy(*(F.desc(name) for name in ROW_ORDER))
     history = top_rows(stored, newest_first, max(profile.history_rows for profile in trailing.values()), "age")
@@ -88,9 +90,9 @@ def incremental_refresh(
     """
 
     def load(batch: DataFrame, _: int) -> None:
-        rows, responses = accepted_responses(batch.dropDuplicates(["request_id", "indicador", "status"]))
-        plan = LoadPlan(responses, warehouse, RESPONSE_ORDER)
-        plan.execute(lambda table: continue_series(plan, rows, table))
+        responses = accepted_responses(batch.dropDuplicates(["request_id", "indicador", "status"]))
+        plan = LoadPlan(responses, warehouse)
+        plan.execute(lambda table: continue_series(plan, table))
 
     warehouse.create()
     assessed = assess_responses(payloads, warehouse.catalog, date_start, date_end)
