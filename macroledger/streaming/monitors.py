@@ -1,7 +1,6 @@
 """Streams that watch the source: hourly response counts, and requests that time out."""
 
-from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +21,10 @@ HEALTH_SCHEMA = (
     "n_http_error bigint, n_obs bigint, batch bigint"
 )
 
-REPORT_COLUMNS = ("request_id", "entity", "serie_id", "requested_at")
 TIMEOUT = timedelta(seconds=REQUEST_TIMEOUT_SECONDS)
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+# For timeouts to be judged, requests and responses must each land in order of time, give or take this much.
+LATENESS_SECONDS = 600
 
 
 def track_health(payloads: DataFrame, folder: Folder) -> DataFrame:
@@ -47,49 +47,38 @@ def track_health(payloads: DataFrame, folder: Folder) -> DataFrame:
     return table.read().drop("batch")
 
 
-@dataclass(frozen=True)
-class TimeoutMonitor:
-    """Reports once each request that gets no response within the timeout.
+def _unanswered(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    answers = responses.withColumnRenamed("request_id", "answered_id")
+    in_time = F.col("descargado_en").between(F.col("requested_at"), F.col("requested_at") + F.lit(TIMEOUT))
+    matched = requests.join(answers, (F.col("request_id") == F.col("answered_id")) & in_time, "left")
+    return matched.where(F.col("answered_id").isNull()).select("request_id", "entity", "serie_id", "requested_at")
+
 
-    Each stream must arrive in order of time, give or take `lateness`. A request is reported when both
-    streams have moved past its deadline, which a silent source would put off for ever. Heartbeats move
-    them on in that case.
+def track_timeouts(requests: DataFrame, payloads: DataFrame, folder: Folder) -> DataFrame:
+    """Report once each request that gets no response within the timeout, and return all reports so far.
+
+    A request is reported, and leaves the state, when both streams have moved past its deadline.
     """
+    delay = f"{LATENESS_SECONDS} seconds"
+    responses = thin_copies(payloads.select("request_id", "descargado_en")).withWatermark("descargado_en", delay)
+    return drain(_unanswered(requests.withWatermark("requested_at", delay), responses), folder)
 
-    folder: Folder
-    lateness: timedelta = timedelta(minutes=10)
-
-    def declare_complete(self, until: datetime) -> None:
-        """Vouch that the next batch brings whatever is still missing up to that instant."""
-        beats = self.folder / "heartbeats"
-        micros = str((until + self.lateness - _EPOCH) // timedelta(microseconds=1))
-        if micros not in beats.names():
-            beats.write_text(micros, micros)
-
-    def run(self, requests: DataFrame, payloads: DataFrame) -> DataFrame:
-        """Process what has landed, and return all reports so far."""
-        asked = self._with_heartbeats(requests.select(*REPORT_COLUMNS), "requested_at")
-        answers = self._with_heartbeats(thin_copies(payloads.select("request_id", "descargado_en")), "descargado_en")
-        answers = answers.withColumnsRenamed({"request_id": "answered_id", "heartbeat": "answers_heartbeat"})
-        # A heartbeat enters both streams and answers itself, so it is never reported.
-        matches = [
-            F.col("request_id") == F.col("answered_id"),
-            F.col("heartbeat") == F.col("answers_heartbeat"),
-            F.col("descargado_en").between(F.col("requested_at"), F.col("requested_at") + F.lit(TIMEOUT)),
-        ]
-        unanswered = asked.join(answers, matches, "left").where(F.col("answered_id").isNull())
-        return drain(unanswered.select(*REPORT_COLUMNS), self.folder)
-
-    def _with_heartbeats(self, rows: DataFrame, instant: str) -> DataFrame:
-        beats = self.folder / "heartbeats"
-        beats.create()
-        heartbeats = beats.spark.readStream.text(beats.path).select(
-            F.lit(0).alias("request_id"),
-            F.timestamp_micros(F.col("value").try_cast("bigint")).alias(instant),
-            F.lit(True).alias("heartbeat"),
-        )
-        both = rows.withColumn("heartbeat", F.lit(False)).unionByName(heartbeats, allowMissingColumns=True)
-        return both.withWatermark(instant, f"{self.lateness.total_seconds()} seconds")
+
+def open_requests(requests: DataFrame, payloads: DataFrame, reported: DataFrame) -> DataFrame:
+    """The unanswered requests at the end of the landed tables, which the streams have not yet moved past.
+
+    They are not written down as reports, since a file that lands later may still answer them.
+    """
+    responses = payloads.select("request_id", "descargado_en")
+    ends = [
+        requests.agg(F.max(F.unix_seconds("requested_at"))).first()[0],
+        responses.agg(F.max(F.unix_seconds("descargado_en"))).first()[0],
+    ]
+    if None not in ends:
+        settled = F.timestamp_seconds(F.lit(min(ends) - LATENESS_SECONDS - REQUEST_TIMEOUT_SECONDS - 1))
+        requests = requests.where(F.col("requested_at") >= settled)
+        responses = responses.where(F.col("descargado_en") >= settled)
+    return _unanswered(requests, responses.distinct()).join(reported, ["request_id", "requested_at"], "left_anti")
 
 
 def stream_fetch_health(
@@ -101,24 +90,15 @@ def stream_fetch_health(
 
 
 def stream_unanswered_requests(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    complete: bool = True,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Match the streams of requests and responses, and report each request left unanswered in time.
+    """Match the streams of requests and responses, and list each request left unanswered in time.
 
-    `complete` says that the responses to all landed requests have landed too, so the last ones are judged as well.
+    The list holds the final reports, and the requests that are still unanswered where the streams end.
     """
-    monitor = TimeoutMonitor(work_folder(spark, output_dir) / "unanswered_requests")
-    streams = [stream_input(spark, data_dir, name, files_per_batch) for name in ("fetch_requests", "payloads")]
-    if complete:
-        requests = read_input(spark, data_dir, "fetch_requests")
-        last_second = requests.agg(F.max(F.unix_seconds("requested_at"))).first()[0]
-        if files_per_batch:
-            # The heartbeat must not overtake files that are still waiting for their batch.
-            monitor.run(*streams)
-        just_after_last = _EPOCH + timedelta(seconds=(last_second or 0) + 2)
-        monitor.declare_complete(just_after_last + TIMEOUT)
-    return monitor.run(*streams)
+    names = ("fetch_requests", "payloads")
+    # The tables are listed first, so that they hold no file that the streams have not seen.
+    landed = [read_input(spark, data_dir, name) for name in names]
+    streams = [stream_input(spark, data_dir, name, files_per_batch) for name in names]
+    reported = track_timeouts(*streams, work_folder(spark, output_dir) / "unanswered_requests")
+    return reported.unionByName(open_requests(*landed, reported))

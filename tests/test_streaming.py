@@ -47,8 +47,7 @@ def landing(tmp_path, awkward_dir):
 @pytest.mark.parametrize("name", STREAMS)
 def test_several_batches_and_a_restart(spark, awkward_dir, landing, folder, name):
     deliver_third(awkward_dir, landing, STREAMS[name], 0)
-    unfinished = {"complete": False} if name == "stream_unanswered_requests" else {}
-    JOBS[name](spark, str(landing), folder.path, **unfinished)
+    JOBS[name](spark, str(landing), folder.path)
     deliver_third(awkward_dir, landing, STREAMS[name], 1)
     deliver_third(awkward_dir, landing, STREAMS[name], 2)
     assert_as_stated(JOBS[name](spark, str(landing), folder.path, files_per_batch=1), name, awkward_dir)
@@ -85,8 +84,15 @@ def test_a_revised_extreme_leaves_no_trace_and_a_late_download_only_adds(spark,
     assert rows_of(stats, "n_days", "promedio", "minimo", "maximo") == [(3, 2, 1, 3)]
 
 
-def test_timeouts_are_reported_although_the_source_is_silent(spark, landing, folder):
-    requests = [(i, "A", "UF", None, None, at("2024-03-05") + timedelta(hours=i)) for i in range(2)]
-    deliver(landing, fetch_requests=requests, payloads=[])
-    for _ in range(2):
-        assert rows_of(stream_unanswered_requests(spark, str(landing), folder.path), "request_id") == [(0,), (1,)]
+def test_a_request_is_listed_while_open_and_reported_for_good_once_the_streams_move_on(spark, landing, folder):
+    def requests(*hours):
+        return [(hour, "A", "UF", None, None, at("2024-03-05") + timedelta(hours=hour)) for hour in hours]
+
+    def responses(*hours):
+        return [(hour, "A", "UF", at("2024-03-05") + timedelta(hours=hour, seconds=30), 500, None) for hour in hours]
+
+    deliver(landing, fetch_requests=requests(0, 1), payloads=[])
+    assert rows_of(stream_unanswered_requests(spark, str(landing), folder.path), "request_id") == [(0,), (1,)]
+    deliver(landing, fetch_requests=requests(2, 3), payloads=responses(1, 2))
+    assert rows_of(stream_unanswered_requests(spark, str(landing), folder.path), "request_id") == [(0,), (3,)]
+    assert rows_of(spark.read.parquet(f"{folder.path}/unanswered_requests/rows"), "request_id") == [(0,)]
