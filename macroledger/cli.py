@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from macroledger.catalog import Catalog
 from macroledger.jobs import all_jobs
+from macroledger.plans.etl.raw_layer import load_snapshots
 from macroledger.plans.etl.runs import run_pipeline
 from macroledger.plans.etl.upkeep import repair
 from macroledger.plans.reports.definitions import publish
@@ -47,6 +48,11 @@ def _refresh(args: argparse.Namespace) -> None:
     incremental_refresh(stream_input(warehouse.spark, args.data, "payloads", args.files_per_batch), warehouse)
 
 
+def _restore(args: argparse.Namespace) -> None:
+    warehouse = _warehouse(args)
+    load_snapshots(Folder(warehouse.spark, args.raw), warehouse)
+
+
 def _job(args: argparse.Namespace) -> None:
     job = all_jobs()[args.name]
     if args.output_dir and "output_dir" not in inspect.signature(job).parameters:
@@ -84,6 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--every-response", action="store_true", help="load all responses, in order of arrival")
     refresh = command("refresh", _refresh, "load the responses that have landed since the last refresh", warehouse)
     refresh.add_argument("--files-per-batch", type=int, help="default: all new files in one batch")
+    restore = command("restore", _restore, "rebuild the tables from the snapshots of earlier runs", warehouse)
+    restore.add_argument("--raw", required=True, help="the raw layer that holds the snapshots")
     command("repair", lambda args: repair(_warehouse(args)), "recompute the tables' measures", warehouse)
     command("publish", lambda args: publish(_warehouse(args)), "create or replace the dashboard's views", warehouse)
     job = command("job", _job, "run one of the ready-made jobs", data)

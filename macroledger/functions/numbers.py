@@ -37,6 +37,11 @@ def percent_change(value: Column, base: Column) -> Column:
     return (F.try_divide(value, base) - 1) * 100
 
 
+def clamp(value: Column, limit: float) -> Column:
+    """The value, kept between minus and plus `limit`. NaN becomes the upper limit."""
+    return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
+
+
 def array_sum(values: Column | str) -> Column:
     """The sum of an array of doubles, from left to right."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroledger.functions.numbers import sorted_median
+from macroledger.functions.numbers import clamp, sorted_median
 from macroledger.operators.latest import by_date, monthly_values
 from macroledger.operators.vectors import complete_years, dot, gram_matrix
 from macroledger.operators.windows import so_far
@@ -70,15 +70,11 @@ def _inflation_samples(rates: DataFrame) -> DataFrame:
             lags[0].alias("naive"),
             level,
             step,
-            F.array(*(_limited(feature / step) for feature in features)).alias("features"),
+            F.array(*(clamp(feature / step, MAX_SURPRISE) for feature in features)).alias("features"),
         )
     )
 
 
-def _limited(steps: Column) -> Column:
-    return F.least(F.greatest(steps, F.lit(-MAX_SURPRISE)), F.lit(MAX_SURPRISE))
-
-
 def forecast_inflation(rates: DataFrame, test_year: int) -> DataFrame:
     """Predict each month of the test year from the months before it.
 
@@ -86,7 +82,7 @@ def forecast_inflation(rates: DataFrame, test_year: int) -> DataFrame:
     entities' earlier years. Training is a single aggregate, whatever the number of entities.
     """
     samples = materialize(_inflation_samples(rates))
-    surprise = _limited((F.col("actual") - F.col("level")) / F.col("step"))
+    surprise = clamp((F.col("actual") - F.col("level")) / F.col("step"), MAX_SURPRISE)
     training = samples.where(F.col("fecha") < date(test_year, 1, 1))
     gram, _ = gram_matrix(training.select(F.array_append("features", surprise).alias("sample")), "sample", FEATURES + 1)
     weights = np.linalg.solve(gram[:-1, :-1] + RIDGE_PENALTY * np.eye(FEATURES), gram[:-1, -1])

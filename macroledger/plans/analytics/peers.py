@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroledger.functions.numbers import clamp
 from macroledger.operators.latest import monthly_values
 from macroledger.operators.links import linked_groups
 from macroledger.operators.neighbours import nearest_neighbours
@@ -64,11 +65,13 @@ def regimes(rates: DataFrame, clusters: int = 4, min_months: int = 24) -> DataFr
         F.count("*").alias("months"), F.avg("valor").alias("mean_rate"), F.stddev_samp("valor").alias("sd_rate")
     )
     entities = materialize(described.where(F.col("months") >= min_months).drop("months"))
-    count, *spreads = entities.agg(F.count("*"), *(F.stddev_pop(name) for name in REGIME_FEATURES)).first()
+    # An absurd rate may have overflowed its entity's statistics, which must not stop the others being clustered.
+    features = [clamp(F.col(name), 1e100) for name in REGIME_FEATURES]
+    count, *spreads = entities.agg(F.count("*"), *map(F.stddev_pop, features)).first()
     if count < 2:
         return entities.withColumn("cluster_id", F.lit(0))
 
-    scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(REGIME_FEATURES, spreads)]
+    scaled = [feature / (spread or 1.0) for feature, spread in zip(features, spreads)]
     points = entities.withColumn("features", array_to_vector(F.array(*scaled)))
     # Each seeding step reaches at least one more distinct point, so that no cluster starts out empty.
     k_means = KMeans(k=clusters, predictionCol="cluster_id", initSteps=clusters, maxIter=100, tol=1e-3, seed=1)

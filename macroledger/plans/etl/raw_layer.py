@@ -16,7 +16,7 @@ from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, Downloads, load_downlo
 from macroledger.profiles import STANDARD_MEASURES, Profile
 from macroledger.session import use_all_cores
 from macroledger.settings import REPORTING_DATE, ROW_ORDER, SERIES
-from macroledger.sources.files import materialize, work_folder
+from macroledger.sources.files import Folder, materialize, work_folder
 from macroledger.sources.inputs import read_input, read_observations
 from macroledger.sources.snapshots import name_archives, parse_archives, read_snapshots, run_stamp, write_snapshot
 from macroledger.sources.warehouse import Loads, Warehouse
@@ -45,7 +45,7 @@ def replay_archives(
     return enrich(rows, Windows(("blob_name",), ROW_ORDER), profiles).drop("blob_name")
 
 
-def restore(files: DataFrame, warehouse: Warehouse, as_of: date) -> Loads:
+def load_archives(files: DataFrame, warehouse: Warehouse, as_of: date) -> Loads:
     """Load the `valid_archives` in the order of their runs, and return the loads that were added."""
     valid = valid_archives(files, warehouse.catalog.loadable, as_of)
     archives = materialize(valid.withColumn("points", F.filter("points", lambda point: is_finite(point["valor"]))))
@@ -54,6 +54,17 @@ def restore(files: DataFrame, warehouse: Warehouse, as_of: date) -> Loads:
     return load_downloads(Downloads(rows, extents, ARCHIVE_ORDER), warehouse, stamp=None)
 
 
+def load_snapshots(raw: Folder, warehouse: Warehouse) -> Loads:
+    """Load what earlier runs kept in a raw layer, in their order, and return the loads that were added.
+
+    Runs keep only what they have validated, so a new warehouse ends up with the rows that they appended.
+    """
+    order = ("run_stamp", "descargado_en", "request_id")
+    rows = materialize(drop_invalid(read_snapshots(raw)).fillna({"request_id": 0}))
+    extents = rows.groupBy(*SERIES, *order).agg(F.count("*").alias("n_rows"), F.max("fecha").alias("last_date"))
+    return load_downloads(Downloads(rows, materialize(extents), order), warehouse, stamp=None)
+
+
 def _one_per_date(points: str) -> Column:
     """The usable points, with the largest value of a repeated date."""
     usable = F.filter(points, lambda point: point["fecha"].isNotNull() & is_finite(point["valor"]))
@@ -102,7 +113,7 @@ def json_snapshot(
     """Keep all downloaded rows as JSON in the raw layer, and return them as read back from there."""
     raw, stamp = work_folder(spark, output_dir) / "raw", run_stamp(run_at)
     write_snapshot(read_observations(spark, data_dir), raw, stamp)
-    return read_snapshots(raw, stamp)
+    return read_snapshots(raw, stamp).drop("request_id")
 
 
 def snapshot_replay(
@@ -119,7 +130,7 @@ def restore_from_snapshots(
 ) -> DataFrame:
     """Rebuild lost curated tables from the archived snapshots alone, as their runs would have loaded them."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    restore(read_input(spark, data_dir, "snapshot_files"), warehouse, as_of)
+    load_archives(read_input(spark, data_dir, "snapshot_files"), warehouse, as_of)
     return warehouse.read().select(*TABLE_ROW_COLUMNS)
 
 

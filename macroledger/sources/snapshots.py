@@ -19,7 +19,8 @@ from macroledger.sources.inputs import SCHEMAS
 log = logging.getLogger(__name__)
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
-RECORD_COLUMNS = ("entity", "fecha", "valor", "serie_id", "descargado_en", "indicador")
+RECORD_COLUMNS = ("entity", "fecha", "valor", "serie_id", "descargado_en", "indicador", "request_id")
+SNAPSHOT_SCHEMA = f"{SCHEMAS['observations']}, request_id bigint, run_stamp string, indicator string"
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -45,7 +46,7 @@ def write_snapshot(observations: DataFrame, raw: Folder, stamp: str) -> Folder:
     if (raw / name).exists():
         log.warning("Run %s already has a snapshot, which is kept", stamp)
         return raw / name
-    kept = [column for column in (*RECORD_COLUMNS, "request_id") if column in observations.columns]
+    kept = [column for column in RECORD_COLUMNS if column in observations.columns]
     folder_name = F.substring(F.url_encode("indicador"), 1, MAX_FOLDER_NAME)
     records = use_all_cores(observations.select(*kept), "entity", "descargado_en").withColumns(
         {"valor": F.when(is_finite("valor"), F.col("valor")), "indicator": folder_name}
@@ -55,11 +56,11 @@ def write_snapshot(observations: DataFrame, raw: Folder, stamp: str) -> Folder:
 
 
 def read_snapshots(raw: Folder, stamp: str | None = None) -> DataFrame:
-    """The rows that one run kept, or that all did, with their `run_stamp`."""
-    reader = raw.spark.read.schema(f"{SCHEMAS['observations']}, run_stamp string, indicator string")
+    """The rows that one run kept, or that all did, with their `request_id`, if any, and their `run_stamp`."""
+    reader = raw.spark.read.schema(SNAPSHOT_SCHEMA)
     source = raw / f"run_stamp={stamp}" if stamp else raw
     rows = reader.options(basePath=raw.path, mode="FAILFAST", lineSep="\n").json(source.path)
-    return rows.select(*RECORD_COLUMNS, "run_stamp")
+    return rows.drop("indicator")
 
 
 def name_archives(files: DataFrame) -> DataFrame:

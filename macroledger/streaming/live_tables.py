@@ -6,53 +6,91 @@ from pyspark.sql import functions as F
 from macroledger.functions.numbers import percent_change
 from macroledger.operators.latest import current_values, newest_first, top_rows
 from macroledger.settings import DAILY_INDICATORS, SERIES
-from macroledger.sources.files import work_folder
-from macroledger.sources.inputs import SCHEMAS, stream_input
+from macroledger.sources.files import Folder, work_folder
+from macroledger.sources.inputs import stream_input
 from macroledger.streaming.batches import for_each_batch
 from macroledger.streaming.keyed_table import KeyedTable, latest_batch_wins, with_batch
 from macroledger.streaming.stateful import month_statistics, thin_revisions
 
-POINTS_SCHEMA = f"{SCHEMAS['stored_values']}, descargado_en timestamp"
+POINTS_SCHEMA = "entity string, indicador string, fecha date, valor double, descargado_en timestamp"
+CARDS_SCHEMA = (
+    f"{POINTS_SCHEMA}, previous_date date, previous_valor double, previous_download timestamp, change_pct double"
+)
+MONTHS_SCHEMA = (
+    "entity string, indicador string, anio bigint, mes bigint, "
+    "n_days bigint, promedio double, minimo double, maximo double, batch bigint"
+)
 
+# The columns of a card's latest point, and their names for the point before it.
+_PREVIOUS = {"fecha": "previous_date", "valor": "previous_valor", "descargado_en": "previous_download"}
 
-def _last_two_values(points: DataFrame) -> DataFrame:
-    return top_rows(current_values(points), newest_first(*SERIES), 2).drop("rank")
 
-
-def _as_cards(last_two: DataFrame) -> DataFrame:
-    has_previous = F.count("*") == 2
-    cards = last_two.groupBy(*SERIES).agg(
-        F.max("fecha").alias("fecha"),
-        F.max_by("valor", "fecha").alias("valor"),
-        F.when(has_previous, F.min("fecha")).alias("previous_date"),
-        F.when(has_previous, F.min_by("valor", "fecha")).alias("previous_valor"),
-    )
+def _cards_of(points: DataFrame) -> DataFrame:
+    """One row per series with the current values of its two latest dates."""
+    series = newest_first(*SERIES)
+    previous = {new: F.lead(old).over(series) for old, new in _PREVIOUS.items()}
+    cards = top_rows(current_values(points).withColumns(previous), series, 1).drop("rank")
     return cards.withColumn("change_pct", percent_change(F.col("valor"), F.col("previous_valor")))
 
 
+def _merge_cards(cards: DataFrame) -> DataFrame:
+    """A date that has dropped out of the latest two can never return, so the cards are all the state needed."""
+    latest = F.struct(*_PREVIOUS)
+    previous = F.struct(*(F.col(new).alias(old) for old, new in _PREVIOUS.items()))
+    return _cards_of(cards.select(*SERIES, F.inline(F.array(latest, previous))))
+
+
+def current_values_table(folder: Folder) -> KeyedTable:
+    """The table that `track_current_values` keeps in a folder. It can be read while the stream runs."""
+    return KeyedTable(folder / "table", POINTS_SCHEMA, current_values)
+
+
+def cards_table(folder: Folder) -> KeyedTable:
+    """The table that `track_cards` keeps in a folder."""
+    return KeyedTable(folder / "table", CARDS_SCHEMA, _merge_cards)
+
+
+def months_table(folder: Folder) -> KeyedTable:
+    """The table that `track_months` keeps in a folder."""
+    return KeyedTable(folder / "table", MONTHS_SCHEMA, latest_batch_wins([*SERIES, "anio", "mes"]))
+
+
+def track_current_values(observations: DataFrame, folder: Folder) -> DataFrame:
+    """Upsert each batch of observations into the table of current values, and return the table."""
+    table = current_values_table(folder)
+    for_each_batch(thin_revisions(observations), folder, lambda points, _: table.upsert(points))
+    return table.read()
+
+
+def track_cards(observations: DataFrame, folder: Folder) -> DataFrame:
+    """Update the cards of the series in each batch of observations, and return all cards."""
+    table = cards_table(folder)
+    latest_points = thin_revisions(observations, last_dates=2)
+    for_each_batch(latest_points, folder, lambda points, _: table.upsert(_cards_of(points)))
+    return table.read().drop("descargado_en", "previous_download")
+
+
+def track_months(observations: DataFrame, folder: Folder) -> DataFrame:
+    """Update the statistics of the months that each batch of observations touches, and return all months."""
+    table = months_table(folder)
+    for_each_batch(month_statistics(observations), folder, lambda rows, batch: table.upsert(with_batch(rows, batch)))
+    return table.read().drop("batch")
+
+
 def stream_current_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep a table of the newest known value of every observation. The table itself is the only state."""
-    folder = work_folder(spark, output_dir) / "current_values"
-    table = KeyedTable(folder / "table", POINTS_SCHEMA, current_values)
-    points = thin_revisions(stream_input(spark, data_dir, "observations", files_per_batch))
-    for_each_batch(points, folder, lambda rows, _: table.upsert(rows))
-    return table.read()
+    """Keep a table of the newest known value of every observation up to date."""
+    observations = stream_input(spark, data_dir, "observations", files_per_batch)
+    return track_current_values(observations, work_folder(spark, output_dir) / "current_values")
 
 
 def stream_latest_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the dashboard's cards current: each series' latest value and its change from the date before.
-
-    A date that has dropped out of the latest two can never return, so two points per series are all the state.
-    """
-    folder = work_folder(spark, output_dir) / "latest_kpis"
-    table = KeyedTable(folder / "table", POINTS_SCHEMA, _last_two_values)
-    points = thin_revisions(stream_input(spark, data_dir, "observations", files_per_batch), last_dates=2)
-    for_each_batch(points, folder, lambda rows, _: table.upsert(rows))
-    return _as_cards(table.read())
+    """Keep the dashboard's cards current: each series' latest value and its change from the date before."""
+    observations = stream_input(spark, data_dir, "observations", files_per_batch)
+    return track_cards(observations, work_folder(spark, output_dir) / "latest_kpis")
 
 
 def stream_monthly_stats(
@@ -60,9 +98,5 @@ def stream_monthly_stats(
 ) -> DataFrame:
     """Keep the daily series' monthly mean and extremes current. A replaced value leaves no trace."""
     observations = stream_input(spark, data_dir, "observations", files_per_batch)
-    months = month_statistics(observations.where(F.col("indicador").isin(*DAILY_INDICATORS)))
-    folder = work_folder(spark, output_dir) / "monthly_stats"
-    schema = f"{months.schema.toDDL()}, batch bigint"
-    table = KeyedTable(folder / "table", schema, latest_batch_wins([*SERIES, "anio", "mes"]))
-    for_each_batch(months, folder, lambda rows, batch: table.upsert(with_batch(rows, batch)))
-    return table.read().drop("batch")
+    daily = observations.where(F.col("indicador").isin(*DAILY_INDICATORS))
+    return track_months(daily, work_folder(spark, output_dir) / "monthly_stats")

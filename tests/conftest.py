@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -23,6 +23,10 @@ def test_a_warehouse_can_be_run_from_the_command_line(spark, options, capsys):
         assert main([command, *options, "--database", "scripted"]) == 0
     assert spark.table("scripted.vw_kpis_actuales").first().valor == 2
 
+    data, lost = options[:2], options[3]
+    assert main(["restore", *data, "--raw", f"{lost}/raw", "--warehouse", f"{lost}_new", "--database", "restored"]) == 0
+    assert spark.table("restored.uf_diario").collect() == spark.table("scripted.uf_diario").collect()
+
 
 def test_a_failed_run_says_why_and_exits_with_an_error(options, tmp_path, capsys):
     (tmp_path / "warehouse").write_text("a file where the folder should be")

@@ -108,6 +108,12 @@ def test_four_distinct_points_fill_four_clusters_among_many_copies(spark, tmp_pa
     assert_converged_clusters(cluster_economies(spark, deliver(tmp_path, observations=rows)).toPandas())
 
 
+def test_an_absurd_rate_does_not_stop_the_clustering(spark, tmp_path):
+    rows = monthly_downloads(IPC, {"absurd": [1e308, -1e308] * 12, "calm": [0.1] * 24})
+    (absurd,), (calm,) = rows_of(cluster_economies(spark, deliver(tmp_path, observations=rows)), "cluster_id")
+    assert absurd != calm
+
+
 def test_inflation_forecast_covers_the_months_with_a_full_year_before(spark, data_dir):
     rates = monthly_table(data_dir, IPC).T
     covered = (rates.rolling(13).count() == 13).loc[months(2024, 12)].stack()

@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from macroledger.catalog import Catalog, Indicator
+from macroledger.plans.audits.coverage import high_water_mark
 from macroledger.plans.etl.load import load_all
-from macroledger.plans.etl.raw_layer import json_snapshot, snapshot_replay
+from macroledger.plans.etl.raw_layer import json_snapshot, load_snapshots, snapshot_replay
 from macroledger.plans.etl.runs import full_run, run_pipeline
 from macroledger.plans.etl.transform import QUARTERLY_UNEMPLOYMENT
 from macroledger.plans.etl.upkeep import compact_stored_values, repair, upsert_revisions
 from macroledger.plans.reports.flagged import summary_from_stored_flags
 from macroledger.profiles import BUILT_IN_PROFILES
-from macroledger.sources.inputs import SCHEMAS
+from macroledger.sources.inputs import SCHEMAS, read_input
 from macroledger.sources.snapshots import read_snapshots
 from macroledger.sources.tables import Table
 from macroledger.sources.warehouse import Warehouse
@@ -169,6 +170,19 @@ def test_snapshots_are_plain_json_and_earlier_ones_stay(spark, tmp_path, folder)
     assert rows_of(read_snapshots(folder / "raw"), "run_stamp") == [("20240105_110000",), ("20240205_110000",)]
 
 
+def test_the_raw_layer_restores_what_the_runs_loaded(spark, awkward_dir, folder):
+    original, restored = (Warehouse(folder / name, Catalog.read(spark, awkward_dir)) for name in ("lost", "new"))
+    payloads = read_input(spark, awkward_dir, "payloads")
+    for end in ("2024-06-30", "2024-12-31"):
+        run_pipeline(payloads, original, date_end=day(end), every_response=True, run_at=at(end)).or_raise()
+    load_snapshots(original.raw, restored)
+    assert_same_rows(restored.read(), original.read())
+
+
+def test_without_stored_values_there_are_no_marks(spark, tmp_path):
+    assert high_water_mark(spark, deliver(tmp_path, series_catalog=CATALOG)).collect() == []
+
+
 def test_a_replay_can_be_restricted_to_one_run(spark, small_dir):
     everything = snapshot_replay(spark, small_dir)
     stamp = everything.first().run_stamp
