@@ -97,10 +97,13 @@ class Catalog:
         """The indicators that a row's `serie_id` feeds, matched exactly; null for an unlisted code."""
         return lookup(self.codes, "serie_id", "array<string>")
 
+    def listed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `serie_id` the catalog lists."""
+        return rows.where(F.col("serie_id").isin(*self.codes))
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add `indicador` by `serie_id`: one row per indicator with that code, none for unlisted codes."""
-        listed = rows.where(F.col("serie_id").isin(*self.codes))
-        return listed.withColumn("indicador", F.explode(self.indicators_of_code()))
+        return rows.withColumn("indicador", F.explode(self.indicators_of_code()))
 
     def skip_reason(self) -> Column:
         """Why a row's indicator is never loaded; null if it is."""

@@ -15,19 +15,20 @@ from macroledger.sources.responses import (
     explode_observations,
     invalid_elements,
     response_statuses,
-    with_points,
 )
 from macroledger.sources.tables import Table
 
 
-def parse_responses(payloads: DataFrame, date_start: date | None = None, date_end: date | None = None) -> DataFrame:
-    """One row per distinct response, with its `status` and its valid `points` in the inclusive range."""
-    return with_points(classify(distinct_payloads(payloads)), date_start, date_end)
+def extract_observations(
+    payloads: DataFrame, date_start: date | None = None, date_end: date | None = None
+) -> DataFrame:
+    """The valid dated values of each distinct response, within an inclusive range."""
+    return explode_observations(classify(distinct_payloads(payloads)), date_start, date_end)
 
 
-def labelled_observations(responses: DataFrame, catalog: Catalog) -> DataFrame:
-    """The points of the parsed responses whose code the catalog lists, each with its `indicador`."""
-    return catalog.label(explode_observations(responses))
+def extract_catalog_series(payloads: DataFrame, catalog: Catalog, date_start: date, date_end: date) -> DataFrame:
+    """The observations of the codes that the catalog lists, each with its `indicador`."""
+    return catalog.label(extract_observations(catalog.listed(payloads), date_start, date_end))
 
 
 def fetch_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def payload_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all responses into typed observations. Failed responses and invalid elements yield nothing."""
-    return explode_observations(parse_responses(read_input(spark, data_dir, "payloads")))
+    return extract_observations(read_input(spark, data_dir, "payloads"))
 
 
 def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,8 @@ def extract_all(
 ) -> DataFrame:
     """Extract every catalog series over a date range, labelled with its indicator.
 
-    The table `responses` in the output folder tells the status of each response, failed ones included.
+    The table `response_statuses` in the job's folder tells the status of each response, failed ones included.
     """
-    parsed = parse_responses(read_input(spark, data_dir, "payloads"), date_start, date_end)
-    responses = materialize(parsed, work_folder(spark, output_dir) / "responses")
-    return labelled_observations(responses, Catalog.read(spark, data_dir))
+    payloads = read_input(spark, data_dir, "payloads")
+    materialize(response_statuses(payloads), work_folder(spark, output_dir) / "response_statuses")
+    return extract_catalog_series(payloads, Catalog.read(spark, data_dir), date_start, date_end)

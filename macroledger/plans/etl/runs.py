@@ -14,13 +14,7 @@ from macroledger.session import use_all_cores
 from macroledger.settings import HISTORY_START, INITIAL_LOAD_START, REPORTING_DATE, SERIES, today
 from macroledger.sources.files import materialize
 from macroledger.sources.inputs import read_earlier_loads, read_input
-from macroledger.sources.responses import (
-    FAILED_STATUSES,
-    classify,
-    distinct_payloads,
-    explode_observations,
-    with_points,
-)
+from macroledger.sources.responses import FAILED_STATUSES, classify, distinct_payloads, with_points
 from macroledger.sources.snapshots import run_stamp
 from macroledger.sources.warehouse import Warehouse
 
@@ -67,8 +61,7 @@ def assess_responses(payloads: DataFrame, catalog: Catalog, date_start: date, da
     Only 'ok' is loaded. The others are 'error', 'no_data', 'no_transform', 'rejected' (a date lies after
     the day of the response) and 'no_table'.
     """
-    listed = payloads.where(F.col("serie_id").isin(*catalog.codes))
-    responses = catalog.label(with_points(classify(listed), date_start, date_end))
+    responses = catalog.label(with_points(classify(catalog.listed(payloads)), date_start, date_end))
     extent = {
         "n_rows": F.coalesce(F.array_size("points"), F.lit(0)).cast("bigint"),
         "first_date": F.array_min("points.fecha"),
@@ -88,7 +81,8 @@ def assess_responses(payloads: DataFrame, catalog: Catalog, date_start: date, da
 def accepted_responses(assessed: DataFrame) -> Downloads:
     """The responses that may be loaded, each as one download."""
     accepted = assessed.where(F.col("status") == "ok")
-    return Downloads(explode_observations(accepted, "indicador"), accepted, RESPONSE_ORDER)
+    rows = accepted.select(*SERIES, *RESPONSE_ORDER, "serie_id", F.inline("points"))
+    return Downloads(rows, accepted, RESPONSE_ORDER)
 
 
 def run_pipeline(

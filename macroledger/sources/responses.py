@@ -8,18 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroledger.functions.parsing import (
-    parse_array_at,
-    parse_dates,
-    parse_document,
-    parse_values,
-    parsed_once,
-)
+from macroledger.functions.parsing import parse_array_at, parse_dates, parse_document, parse_values, parsed_once
 from macroledger.session import use_all_cores
 
 ELEMENT_SCHEMA = "struct<indexDateString: string, value: string>"
-BODY_SCHEMA = f"struct<Series: struct<Obs: array<{ELEMENT_SCHEMA}>>>"
-
 OBSERVATION_COLUMNS = ("request_id", "pos", "entity", "fecha", "valor", "serie_id", "descargado_en")
 
 FIRST_ERROR_STATUS = 400
@@ -32,7 +24,7 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["request_id"])
 
 
-def classify(payloads: DataFrame) -> DataFrame:
+def classify(payloads: DataFrame, element_schema: str = ELEMENT_SCHEMA) -> DataFrame:
     """Replace `http_status` and `body` with the response's `status`, its `elements` and their number `n_obs`.
 
     The status is 'http_error', 'bad_body' (no complete JSON object with an array or a null at
@@ -41,8 +33,8 @@ def classify(payloads: DataFrame) -> DataFrame:
     body, elements = F.col("body"), F.col("elements")
     delivered = F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
     # Only the few bodies that do not fit the declared schema get the second, slower reading.
-    regular = parse_document(body, BODY_SCHEMA)["Series"]["Obs"]
-    irregular = parse_array_at(body, "Series.Obs", ELEMENT_SCHEMA)
+    regular = parse_document(body, f"struct<Series: struct<Obs: array<{element_schema}>>>")["Series"]["Obs"]
+    irregular = parse_array_at(body, "Series.Obs", element_schema)
     status = (
         F.when(~delivered, "http_error")
         .when(elements.isNull(), "bad_body")
@@ -56,50 +48,65 @@ def classify(payloads: DataFrame) -> DataFrame:
     )
 
 
+def statuses_only(payloads: DataFrame) -> DataFrame:
+    """As `classify`, but the elements are only counted and their content is skipped."""
+    return classify(payloads, element_schema="struct<>").drop("elements")
+
+
 def response_statuses(payloads: DataFrame) -> DataFrame:
     """One row per response with its status. Copies are dropped after parsing, when the rows are small."""
-    return classify(use_all_cores(payloads, "request_id")).drop("elements").distinct()
+    return statuses_only(use_all_cores(payloads, "request_id")).distinct()
 
 
-def with_points(responses: DataFrame, date_start: date | None = None, date_end: date | None = None) -> DataFrame:
-    """Replace `elements` with `points`: the `pos`, `fecha` and `valor` of the valid ones in the date range."""
+def _as_point(element: Column, pos: Column) -> Column:
+    fecha, valor = parse_dates(element["indexDateString"]), parse_values(element["value"])
+    return F.struct(pos.alias("pos"), fecha.alias("fecha"), valor.alias("valor"))
 
-    def typed(element: Column, pos: Column) -> Column:
-        fecha, valor = parse_dates(element["indexDateString"]), parse_values(element["value"])
-        return F.struct(pos.alias("pos"), fecha.alias("fecha"), valor.alias("valor"))
 
-    def wanted(point: Column) -> Column:
-        keep = point["fecha"].isNotNull() & point["valor"].isNotNull()
-        if date_start:
-            keep &= point["fecha"] >= date_start
-        if date_end:
-            keep &= point["fecha"] <= date_end
-        return keep
+def is_wanted(point: Column, date_start: date | None = None, date_end: date | None = None) -> Column:
+    """Whether a point is valid and lies in the inclusive date range."""
+    wanted = point["fecha"].isNotNull() & point["valor"].isNotNull()
+    if date_start:
+        wanted &= point["fecha"] >= date_start
+    if date_end:
+        wanted &= point["fecha"] <= date_end
+    return wanted
 
-    points = F.filter(F.transform("elements", typed), wanted)
+
+def with_points(responses: DataFrame, date_start: date | None = None, date_end: date | None = None) -> DataFrame:
+    """Replace `elements` with the wanted `points`, so that a response can be judged whole without a shuffle."""
+    points = F.filter(F.transform("elements", _as_point), lambda point: is_wanted(point, date_start, date_end))
     return responses.withColumn("points", parsed_once(points)).drop("elements")
 
 
-def explode_observations(responses: DataFrame, *extra_columns: str) -> DataFrame:
-    """One row per point, with the provenance of its response."""
-    return responses.select("*", F.inline("points")).select(*OBSERVATION_COLUMNS, *extra_columns)
+def explode_elements(responses: DataFrame) -> DataFrame:
+    """One row per `element`, with the `point` read from it. A response without any keeps one row of nulls."""
+    elements = responses.select("*", F.posexplode_outer("elements").alias("position", "element")).drop("elements")
+    return elements.withColumn("point", parsed_once(_as_point(F.col("element"), F.col("position"))))
+
+
+def explode_observations(
+    responses: DataFrame, date_start: date | None = None, date_end: date | None = None
+) -> DataFrame:
+    """One row per valid element in the date range, with the provenance of its response."""
+    wanted = explode_elements(responses).where(is_wanted(F.col("point"), date_start, date_end))
+    return wanted.select("*", "point.*").select(*OBSERVATION_COLUMNS)
 
 
 def invalid_elements(responses: DataFrame) -> DataFrame:
-    """One row per element that yields no point, with the reason and the offending text as sent."""
-    date_text, value_text = F.col("element.indexDateString"), F.col("element.value")
-    bad_date, bad_value = parse_dates(date_text).isNull(), parse_values(value_text).isNull()
+    """One row per element that yields no observation, with the reason and the offending text as sent."""
+    bad_date, bad_value = F.col("point.fecha").isNull(), F.col("point.valor").isNull()
     reason = F.when(bad_date & bad_value, "bad_both").when(bad_date, "bad_date").otherwise("bad_value")
     return (
-        responses.select("*", F.posexplode("elements").alias("pos", "element"))
+        explode_elements(responses.where(F.col("status") == "ok"))
         .where(bad_date | bad_value)
         .select(
             "request_id",
-            "pos",
+            "point.pos",
             "entity",
             "serie_id",
             reason.alias("reason"),
-            F.when(bad_date, date_text).alias("date_text"),
-            F.when(bad_value, value_text).alias("value_text"),
+            F.when(bad_date, F.col("element.indexDateString")).alias("date_text"),
+            F.when(bad_value, F.col("element.value")).alias("value_text"),
         )
     )

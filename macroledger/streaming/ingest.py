@@ -20,7 +20,7 @@ from macroledger.session import use_all_cores
 from macroledger.settings import HISTORY_START, POINT, REPORTING_DATE, ROW_ORDER, SERIES
 from macroledger.sources.files import Folder, work_folder
 from macroledger.sources.inputs import read_input, stream_input
-from macroledger.sources.responses import FAILED_STATUSES, OBSERVATION_COLUMNS, classify, with_points
+from macroledger.sources.responses import FAILED_STATUSES, OBSERVATION_COLUMNS, classify, explode_elements, is_wanted
 from macroledger.sources.warehouse import CuratedTable, Warehouse
 from macroledger.streaming.batches import drain, for_each_batch
 from macroledger.streaming.stateful import first_deliveries
@@ -37,12 +37,14 @@ def extract_stream(
 
     Both are partitions of one sink, so a body is parsed once and the two outputs commit together.
     """
-    responses = with_points(classify(first_deliveries(payloads)), date_start, date_end)
     failed = F.col("status").isin(*FAILED_STATUSES)
     rows = (
-        responses.withColumn("indicador", F.explode_outer(F.when(~failed, catalog.indicators_of_code())))
-        .select("*", F.inline_outer("points"))
-        .where(failed | (F.col("indicador").isNotNull() & F.col("pos").isNotNull()))
+        classify(first_deliveries(payloads))
+        .withColumn("indicador", F.explode_outer(F.when(~failed, catalog.indicators_of_code())))
+        .where(failed | F.col("indicador").isNotNull())
+        .transform(explode_elements)
+        .where(failed | is_wanted(F.col("point"), date_start, date_end))
+        .select("*", "point.*")
         .select(*OBSERVATION_COLUMNS, "indicador", "status")
     )
     written = drain(rows, folder, "status")

@@ -9,7 +9,7 @@ from macroledger.functions.dates import utc_hour
 from macroledger.settings import REQUEST_TIMEOUT_SECONDS
 from macroledger.sources.files import Folder, work_folder
 from macroledger.sources.inputs import read_input, stream_input
-from macroledger.sources.responses import STATUSES, classify
+from macroledger.sources.responses import STATUSES, statuses_only
 from macroledger.streaming.batches import drain, for_each_batch
 from macroledger.streaming.keyed_table import KeyedTable, latest_batch_wins, with_batch
 from macroledger.streaming.stateful import first_deliveries, thin_copies
@@ -42,7 +42,7 @@ def track_health(payloads: DataFrame, folder: Folder) -> DataFrame:
         uncounted = counts.join(earlier, HEALTH_KEYS, "left").where(~F.col("earlier.batch").eqNullSafe(batch))
         table.upsert(with_batch(uncounted.select(*HEALTH_KEYS, *totals), batch))
 
-    responses = classify(payloads).withColumn("hour_start", utc_hour("descargado_en"))
+    responses = statuses_only(payloads).withColumn("hour_start", utc_hour("descargado_en"))
     for_each_batch(first_deliveries(responses.select("request_id", *HEALTH_KEYS, "status", "n_obs")), folder, add)
     return table.read().drop("batch")
 
