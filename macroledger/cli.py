@@ -13,7 +13,7 @@ from macroledger.catalog import Catalog
 from macroledger.jobs import all_jobs
 from macroledger.plans.etl.raw_layer import load_snapshots
 from macroledger.plans.etl.runs import run_pipeline
-from macroledger.plans.etl.upkeep import repair
+from macroledger.plans.etl.upkeep import repair, revise
 from macroledger.plans.reports.definitions import publish
 from macroledger.session import build_session
 from macroledger.sources.files import Folder
@@ -21,6 +21,8 @@ from macroledger.sources.inputs import read_input, stream_input
 from macroledger.sources.warehouse import Warehouse
 from macroledger.streaming.ingest import incremental_refresh
 
+log = logging.getLogger(__name__)
+
 
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
@@ -31,16 +33,32 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(Folder(spark, args.warehouse), Catalog.read(spark, args.data), args.database)
 
 
-def _run(args: argparse.Namespace) -> int:
+def _run_report(args: argparse.Namespace) -> dict:
     warehouse = _warehouse(args)
     payloads = read_input(warehouse.spark, args.data, "payloads")
-    result = run_pipeline(payloads, warehouse, args.start, args.end, every_response=args.every_response)
-    report = {"status": result.status, "message": result.message}
-    if result.status == "ok":
-        report["responses"] = dict(result.outcomes.groupBy("status").count().collect())
-        report["new_rows"] = result.appended.count()
+    result = run_pipeline(payloads, warehouse, args.start, args.end, every_response=args.every_response).or_raise()
+    return {
+        "status": result.status,
+        "message": result.message,
+        "responses": dict(result.outcomes.groupBy("status").count().collect()),
+        "new_rows": result.appended.count(),
+    }
+
+
+def _run(args: argparse.Namespace) -> int:
+    try:
+        report = _run_report(args)
+    except Exception as failure:
+        log.exception("The run failed")
+        report = {"status": "error", "message": str(failure)}
     print(json.dumps(report))
-    return 0 if result.status == "ok" else 1
+    return 0 if report["status"] == "ok" else 1
+
+
+def _publish(args: argparse.Namespace) -> None:
+    if not args.database:
+        raise SystemExit("publish needs --database")
+    publish(_warehouse(args))
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -53,6 +71,11 @@ def _restore(args: argparse.Namespace) -> None:
     load_snapshots(Folder(warehouse.spark, args.raw), warehouse)
 
 
+def _revise(args: argparse.Namespace) -> None:
+    warehouse = _warehouse(args)
+    revise(warehouse, read_input(warehouse.spark, args.data, "observations"))
+
+
 def _job(args: argparse.Namespace) -> None:
     job = all_jobs()[args.name]
     if args.output_dir and "output_dir" not in inspect.signature(job).parameters:
@@ -93,7 +116,8 @@ def _parser() -> argparse.ArgumentParser:
     restore = command("restore", _restore, "rebuild the tables from the snapshots of earlier runs", warehouse)
     restore.add_argument("--raw", required=True, help="the raw layer that holds the snapshots")
     command("repair", lambda args: repair(_warehouse(args)), "recompute the tables' measures", warehouse)
-    command("publish", lambda args: publish(_warehouse(args)), "create or replace the dashboard's views", warehouse)
+    command("revise", _revise, "merge revised and backfilled observations into the tables", warehouse)
+    command("publish", _publish, "create or replace the dashboard's views", warehouse)
     job = command("job", _job, "run one of the ready-made jobs", data)
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("--output-dir", help="where the job keeps its own tables (default: a new shared folder)")

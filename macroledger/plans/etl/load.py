@@ -38,6 +38,13 @@ def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Warehouse(work_folder(spark, output_dir), Catalog.read(spark, data_dir))
 
 
+def warehouse_with_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Warehouse:
+    """A warehouse whose tables start with the data folder's stored values."""
+    warehouse = open_warehouse(spark, data_dir, output_dir)
+    warehouse.import_values(read_earlier_loads(spark, data_dir), only_once=True)
+    return warehouse
+
+
 @dataclass(frozen=True)
 class Downloads:
     """Validated downloads, ready to be loaded.

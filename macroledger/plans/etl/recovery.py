@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroledger.plans.etl.load import TableHook
-from macroledger.plans.etl.runs import RunResult, run_pipeline, warehouse_with_history
+from macroledger.plans.etl.load import TableHook, warehouse_with_history
+from macroledger.plans.etl.runs import RunResult, run_pipeline
 from macroledger.settings import REPORTING_DATE
 from macroledger.sources.inputs import read_input
 from macroledger.sources.warehouse import Loads, Warehouse, load_position

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
 from macroledger.functions.dates import utc_day
-from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, Downloads, TableHook, load_downloads, open_warehouse
+from macroledger.plans.etl.load import (
+    TABLE_ROW_COLUMNS,
+    Downloads,
+    TableHook,
+    load_downloads,
+    open_warehouse,
+    warehouse_with_history,
+)
 from macroledger.session import use_all_cores
 from macroledger.settings import HISTORY_START, INITIAL_LOAD_START, REPORTING_DATE, SERIES, today
 from macroledger.sources.files import materialize
-from macroledger.sources.inputs import read_earlier_loads, read_input
+from macroledger.sources.inputs import read_input
 from macroledger.sources.responses import FAILED_STATUSES, classify, distinct_payloads, with_points
 from macroledger.sources.snapshots import run_stamp
 from macroledger.sources.warehouse import Warehouse
@@ -114,13 +121,6 @@ def run_pipeline(
     return RunResult("ok", message, outcomes=assessed.drop("points"), appended=warehouse.read(added))
 
 
-def warehouse_with_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Warehouse:
-    """A warehouse whose tables start with the data folder's stored values."""
-    warehouse = open_warehouse(spark, data_dir, output_dir)
-    warehouse.start_from(read_earlier_loads(spark, data_dir))
-    return warehouse
-
-
 def full_run(
     spark: SparkSession,
     data_dir: str,

@@ -1,12 +1,17 @@
 """Rewrites that undo the side effects of append-only loading: missed revisions, copies and stale measures."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
-from macroledger.operators.enrichment import enrich_groups
+from macroledger.operators.enrichment import enrich, enrich_groups
 from macroledger.operators.latest import drop_invalid, is_usable
-from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, load_observations, open_warehouse
+from macroledger.operators.quality import quality_gate
+from macroledger.operators.windows import Windows
+from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, load_observations, open_warehouse, warehouse_with_history
+from macroledger.plans.etl.transform import TransformStage
 from macroledger.session import concurrently
 from macroledger.settings import POINT
 from macroledger.sources.files import work_folder
@@ -62,20 +67,44 @@ def compact(target: Table, quarantine: Table, initial: DataFrame) -> None:
     target.replace(compacted, based_on=loads)
 
 
+def _rewrite_tables(warehouse: Warehouse, rewritten: Callable[[CuratedTable, DataFrame], DataFrame]) -> None:
+    """Replace each table that has a profile with what `rewritten` makes of its stored values."""
+
+    def rewrite(table: CuratedTable) -> None:
+        loads = table.loads()
+        stored = table.as_series(table.read_loads(loads)).select(*POINT, "valor")
+        warehouse.replace(table, rewritten(table, stored), based_on=loads)
+
+    warehouse.create()
+    concurrently(warehouse.spark, rewrite, [table for table in warehouse.tables.values() if table.profiles])
+
+
 def repair(warehouse: Warehouse) -> None:
     """Recompute the measures of every table over each whole series. No row, date or value changes.
 
     Rows without a date or a finite value are kept, without measures.
     """
-    state = warehouse.loads()
 
-    def repair_table(table: CuratedTable) -> None:
-        stored = table.as_series(table.read_loads(state[table.name])).select(*POINT, "valor")
-        repaired = enrich_groups(drop_invalid(stored), table.keys, table.profiles)
-        rows = repaired.unionByName(stored.where(~is_usable()), allowMissingColumns=True)
-        warehouse.replace(table, rows, based_on=state[table.name])
+    def repaired(table: CuratedTable, stored: DataFrame) -> DataFrame:
+        enriched = enrich_groups(drop_invalid(stored), table.keys, table.profiles)
+        return enriched.unionByName(stored.where(~is_usable()), allowMissingColumns=True)
+
+    _rewrite_tables(warehouse, repaired)
+
+
+def revise(warehouse: Warehouse, observations: DataFrame) -> None:
+    """Leave every table with one row per date: the newest value of any valid download, and fresh measures.
+
+    Stored rows without a date or a finite value remain in the table's earlier version only.
+    """
+    stage = TransformStage(observations, warehouse.catalog.profiles, warehouse.new_report())
+    valid = quality_gate(stage.candidates, stage.checks)
+
+    def revised(table: CuratedTable, stored: DataFrame) -> DataFrame:
+        merged = merge_revisions(stored, table.share_of(valid))
+        return enrich(merged, Windows(table.keys, ["fecha"]), table.profiles)
 
-    concurrently(warehouse.spark, repair_table, [table for table in warehouse.tables.values() if state[table.name]])
+    _rewrite_tables(warehouse, revised)
 
 
 def upsert_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,3 +131,10 @@ def repair_derived_columns(spark: SparkSession, data_dir: str, output_dir: str |
     load_observations(read_observations(spark, data_dir), warehouse, stamp=None)
     repair(warehouse)
     return warehouse.read().select(*TABLE_ROW_COLUMNS)
+
+
+def revise_curated_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring revisions and backfills into the curated tables themselves, and recompute their measures."""
+    warehouse = warehouse_with_history(spark, data_dir, output_dir)
+    revise(warehouse, read_observations(spark, data_dir))
+    return warehouse.read().select(*TABLE_ROW_COLUMNS)

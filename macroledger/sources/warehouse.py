@@ -100,35 +100,30 @@ class Warehouse:
         self.tables = {name: CuratedTable(self.curated / name, name, members[name]) for name in names}
 
     def create(self) -> None:
-        """Create whatever is missing of the dataset and its tables."""
-        for table in self.tables.values():
-            table.create()
-        if not self.database:
-            return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.curated.uri)}")
+        """Create whatever is missing of the dataset and its tables.
+
+        A table without a profile has no layout yet, so it is only created if values are imported into it.
+        """
+        if self.database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.curated.uri)}")
         for table in self.tables.values():
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({table.ddl}) USING parquet "
-                f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(table.location().uri)}"
-            )
+            if table.profiles or table.exists():
+                table.create()
+                self._register(table)
 
     def new_report(self) -> Folder:
         """A place for the report of one load, named so that reports sort by time."""
         return self.root / "reports" / f"{run_stamp()}-{uuid.uuid4().hex[:8]}"
 
-    def sql_name(self, table: CuratedTable) -> str:
-        """The name under which SQL finds a table."""
-        return f"{self.database}.{table.name}"
-
     def values_sql(self) -> str:
         """A query for the `entity`, `indicador`, `fecha` and `valor` of all tables, by their SQL names."""
 
         def values_of(table: CuratedTable) -> str:
             indicator = "indicador" if "indicador" in table.keys else _quoted(table.indicators[0])
             columns = f"entity, {indicator} AS indicador, fecha, {table.layout.value_column} AS valor"
-            return f"SELECT {columns} FROM {self.sql_name(table)}"
+            return f"SELECT {columns} FROM {self.database}.{table.name}"
 
-        return " UNION ALL ".join(values_of(table) for table in self.tables.values())
+        return " UNION ALL ".join(values_of(table) for table in self.tables.values() if table.exists())
 
     def loads(self) -> Loads:
         """The present state of the warehouse: the loads of each table."""
@@ -147,23 +142,35 @@ class Warehouse:
     ) -> Folder:
         """Append those of the rows that belong to the table."""
         load = table.append(table.laid_out(rows), based_on, after)
-        if self.database:
-            self.spark.catalog.refreshTable(self.sql_name(table))
+        self._register(table)
         return load
 
     def replace(self, table: CuratedTable, rows: DataFrame, based_on: list[Folder] | None = None) -> None:
         """Rewrite the table with those of the rows that belong to it."""
         table.replace(table.laid_out(rows), based_on)
-        if self.database:
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {_quoted(table.location().uri)}")
+        self._register(table)
 
-    def import_values(self, stored: DataFrame) -> None:
-        """Append values that were stored elsewhere, just as they are. A repair fills in their measures."""
-        self.create()
-        concurrently(self.spark, lambda table: self.append(table, stored), self.tables.values())
+    def import_values(self, stored: DataFrame, only_once: bool = False) -> None:
+        """Append values that were stored elsewhere, just as they are. A repair fills in their measures.
+
+        With `only_once`, tables that have ever been loaded are left alone, so the call can be repeated.
+        """
+
+        def fill(table: CuratedTable) -> None:
+            loads = table.loads()
+            if not (only_once and loads) and (table.profiles or not table.share_of(stored).isEmpty()):
+                self.append(table, stored, based_on=loads)
 
-    def start_from(self, stored: DataFrame) -> None:
-        """As `import_values`, but only into tables that have never been loaded, so that it can be repeated."""
         self.create()
-        untouched = [table for table in self.tables.values() if not table.loads()]
-        concurrently(self.spark, lambda table: self.append(table, stored, based_on=[]), untouched)
+        concurrently(self.spark, fill, self.tables.values())
+
+    def _register(self, table: CuratedTable) -> None:
+        """Point the table's SQL name at its current version. Doing so also makes Spark list its files afresh."""
+        if not self.database:
+            return
+        name, location = f"{self.database}.{table.name}", _quoted(table.location().uri)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        else:
+            source = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location}"
+            self.spark.sql(f"CREATE TABLE {name} ({table.ddl}) {source}")

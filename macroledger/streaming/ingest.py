@@ -13,8 +13,8 @@ from macroledger.operators.latest import drop_invalid, top_rows
 from macroledger.operators.marks import is_after_mark
 from macroledger.operators.measures import Measure
 from macroledger.operators.windows import Windows
-from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, LoadPlan
-from macroledger.plans.etl.runs import accepted_responses, assess_responses, warehouse_with_history
+from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, LoadPlan, warehouse_with_history
+from macroledger.plans.etl.runs import accepted_responses, assess_responses
 from macroledger.profiles import Profile
 from macroledger.session import use_all_cores
 from macroledger.settings import HISTORY_START, POINT, REPORTING_DATE, ROW_ORDER, SERIES

@@ -32,6 +32,8 @@ def test_a_failed_run_says_why_and_exits_with_an_error(options, tmp_path, capsys
     (tmp_path / "warehouse").write_text("a file where the folder should be")
     assert main(["run", *options]) == 1
     assert json.loads(capsys.readouterr().out)["status"] == "error"
+    assert main(["run", *options, "--data", str(tmp_path / "nowhere")]) == 1
+    assert "nowhere" in json.loads(capsys.readouterr().out)["message"]
 
 
 def test_jobs_can_be_listed_and_saved(spark, small_dir, tmp_path, capsys):

@@ -109,7 +109,8 @@ def test_appends_leave_stale_month_ends_that_a_repair_clears(spark, warehouse):
     ]
 
 
-def test_a_callers_profile_loads_into_its_own_table(spark, folder, catalog):
+def test_a_callers_profile_can_be_added_to_an_existing_warehouse(spark, folder, catalog):
+    Warehouse(folder, catalog).import_values(spark.createDataFrame(arrow_table("stored_values", [])))
     warehouse = Warehouse(folder, catalog.with_profile("desempleo_trimestral", "quarterly", QUARTERLY_UNEMPLOYMENT))
     run_pipeline(responses(spark, JOB=zip(months(2023, 15)[::3], [8, 7, 7, 7, 8.5])), warehouse).or_raise()
     assert rows_of(warehouse.tables["desempleo_trimestral"].read())[-1] == ("A", day("2024-01-01"), 2024, 1, 8.5, 0.5)
