@@ -63,7 +63,8 @@ def _publish(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
-    incremental_refresh(stream_input(warehouse.spark, args.data, "payloads", args.files_per_batch), warehouse)
+    payloads = stream_input(warehouse.spark, args.data, "payloads", args.files_per_batch, order_matters=True)
+    incremental_refresh(payloads, warehouse)
 
 
 def _restore(args: argparse.Namespace) -> None:

@@ -30,8 +30,6 @@ def _visit_cells(vectors: DataFrame, cells: int, radius: float) -> DataFrame:
     If two vectors of different cells lie within `radius`, one of them lies within half of it from the plane
     between their pivots, so every such pair meets. `visits` has one bit for each cell that a vector goes to.
     """
-    if cells <= 1:
-        return vectors.withColumns({"home": F.lit(0), "bucket": F.lit(0), "visits": F.lit(bytes(np.packbits([1])))})
     sample = vectors.orderBy(F.xxhash64("id"), "id").select("vector").take(cells)
     pivots = np.array([row.vector for row in sample])
 

@@ -34,9 +34,7 @@ def _hash_buckets(vectors: DataFrame, similarity: float, recall: float, bucket_r
     There are enough tables for a pair of that `similarity` to share a bucket with probability `recall`.
     """
     bits = _planes_per_table(vectors, similarity, bucket_rows)
-    if not bits:
-        return vectors.withColumn("bucket", F.lit(0))
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - _same_side(similarity) ** bits))
+    tables = math.ceil(math.log(1 - recall) / math.log(1 - _same_side(similarity) ** bits)) if bits else 1
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,5 +1,7 @@
 """Linear algebra over many short vectors, held in array columns."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +27,16 @@ def standardize(rows: DataFrame, column: str) -> DataFrame:
 
     Constant vectors correlate with nothing and are left out.
     """
+
+    def each(operation: Callable[[Column, Column], Column], scalar: Column) -> Column:
+        return F.zip_with(column, F.array_repeat(scalar, F.array_size(column)), operation)
+
+    # Dividing by the largest magnitude first keeps the sums from overflowing.
     return (
         rows.where(F.array_min(column) != F.array_max(column))
-        .withColumn("_mean", array_sum(column) / F.array_size(column))
-        .withColumn(column, F.zip_with(column, F.array_repeat("_mean", F.array_size(column)), lambda x, m: x - m))
-        .withColumn("_length", F.sqrt(dot(column, column)))
-        .withColumn(column, F.zip_with(column, F.array_repeat("_length", F.array_size(column)), F.try_divide))
-        .drop("_mean", "_length")
+        .withColumn(column, each(F.try_divide, F.greatest(F.array_max(column), -F.array_min(column))))
+        .withColumn(column, each(lambda entry, mean: entry - mean, array_sum(column) / F.array_size(column)))
+        .withColumn(column, each(F.try_divide, F.sqrt(dot(column, column))))
     )
 
 

@@ -1,22 +1,30 @@
 """Which series exist, how far they reach, where they have holes, and what to fetch next."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macroledger.catalog import Catalog, expected_series, lookup
-from macroledger.operators.latest import by_date, current_values, drop_invalid, newest_first, top_rows
+from macroledger.catalog import Catalog, lookup
+from macroledger.operators.latest import by_date, current_values, drop_invalid, is_usable, newest_first, top_rows
 from macroledger.operators.marks import high_water_marks
 from macroledger.operators.windows import Windows, so_far
 from macroledger.settings import HISTORY_START, POINT, REPORTING_DATE, SERIES
 from macroledger.sources.inputs import read_earlier_loads, read_observations, read_stored_values
 
 
-def _stored_dates(stored: DataFrame, indicators: Iterable[str]) -> DataFrame:
-    """The distinct dates on which the indicators' series have a finite value."""
-    return drop_invalid(stored).where(F.col("indicador").isin(*indicators)).select(*POINT).distinct()
+def _for_expected_series(per_series: DataFrame, indicators: Collection[str]) -> DataFrame:
+    """One row for each of the indicators and each entity that has any row, with nulls where a series has none."""
+    details = F.struct(*(name for name in per_series.columns if name not in SERIES))
+    expected = F.when(F.col("indicador").isin(*indicators), F.struct("indicador", details))
+    return (
+        per_series.groupBy("entity")
+        .agg(F.map_from_entries(F.collect_list(expected)).alias("present"))
+        .withColumn("indicador", F.explode(F.lit(list(indicators)).cast("array<string>")))
+        .withColumn("details", F.try_element_at("present", "indicador"))
+        .select(*SERIES, "details.*")
+    )
 
 
 def unloadable_series(observations: DataFrame, catalog: Catalog) -> DataFrame:
@@ -31,10 +39,8 @@ def unloadable_series(observations: DataFrame, catalog: Catalog) -> DataFrame:
 
 def series_lag(stored: DataFrame, catalog: Catalog, as_of: date) -> DataFrame:
     """The mark of every expected series, loaded or not, and its `days_behind`."""
-    marks = high_water_marks(stored)
     return (
-        expected_series(marks, catalog.tables)
-        .join(marks, list(SERIES), "left")
+        _for_expected_series(high_water_marks(stored), catalog.tables)
         .fillna({"stored_rows": 0})
         .withColumn("days_behind", F.datediff(F.lit(as_of), "mark").cast("bigint"))
     )
@@ -44,8 +50,10 @@ def shortest_requests(stored: DataFrame, catalog: Catalog, as_of: date) -> DataF
     """Per series that is behind, the shortest range that gives its new rows their full window history."""
     # A profile without history still starts at its last stored date rather than at the beginning.
     needed = {name: max(profile.history_rows, 1) for name, profile in catalog.loadable.items()}
+    # Unusable rows stay as a null date, since an entity that has nothing else must be planned for too.
+    dates = stored.select(*SERIES, F.when(is_usable(), F.col("fecha")).alias("fecha")).distinct()
     starts = (
-        top_rows(_stored_dates(stored, needed), newest_first(*SERIES), max(needed.values(), default=1), "recency")
+        top_rows(dates, newest_first(*SERIES), max(needed.values(), default=1), "recency")
         .groupBy(*SERIES)
         .agg(
             F.max("fecha").alias("last_date"),
@@ -53,8 +61,7 @@ def shortest_requests(stored: DataFrame, catalog: Catalog, as_of: date) -> DataF
         )
     )
     return (
-        expected_series(stored, needed)
-        .join(starts, list(SERIES), "left")
+        _for_expected_series(starts, needed)
         .where(F.col("last_date").isNull() | (F.col("last_date") < as_of))
         .select(
             *SERIES,
@@ -71,7 +78,10 @@ def missing_periods(stored: DataFrame, catalog: Catalog) -> DataFrame:
     before, after = F.col("last_before"), F.col("first_after")
     counts = [F.when(F.col("indicador") == name, between(before, after)) for name, between in counters.items()]
     return (
-        _stored_dates(stored, counters)
+        drop_invalid(stored)
+        .where(F.col("indicador").isin(*counters))
+        .select(*POINT)
+        .distinct()
         .withColumn("last_before", F.lag("fecha").over(by_date(*SERIES)))
         .select(*SERIES, "last_before", F.col("fecha").alias("first_after"))
         .withColumn("n_missing", F.coalesce(*counts, F.lit(0)).cast("bigint"))

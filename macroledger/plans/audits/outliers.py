@@ -1,29 +1,16 @@
 """Implausible values, which the date-only validation lets through."""
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.functions.numbers import sorted_median
-from macroledger.operators.latest import by_date, current_values, drop_invalid
+from macroledger.operators.latest import by_date, current_values
 from macroledger.operators.windows import Windows, so_far
 from macroledger.settings import DAILY_INDICATORS, POINT, SERIES
 from macroledger.sources.inputs import read_observations
 
-# A value this many of its series' usual deviations away from its neighbours has even odds of being an error.
-EVEN_ODDS_DEVIATION = 8.0
-
-# What each finding multiplies the odds of an error by.
-SLIP_OR_ZERO_ODDS = 30.0
-WITHDRAWN_ODDS = 10.0
-UNCONFIRMED_ODDS = 0.5
-
-# The 90th percentile of the absolute value of a standard normal variable.
-_NORMAL_P90 = 1.645
 
-
-def _sorted_neighbours(offsets: range) -> Column:
+def sorted_neighbours(offsets: range) -> Column:
     """The values at some row offsets within a series, ascending. Offsets beyond its ends add nothing."""
     values = [F.lead("valor", offset).over(by_date(*SERIES)) if offset else F.col("valor") for offset in offsets]
     return F.sort_array(F.array_compact(F.array(*values)))
@@ -36,7 +23,7 @@ def spikes(values: DataFrame, reach: int = 5, tolerance: float = 0.5) -> DataFra
     """
     median = F.col("local_median")
     return (
-        values.withColumn("nearby", _sorted_neighbours(range(-reach, reach + 1)))
+        values.withColumn("nearby", sorted_neighbours(range(-reach, reach + 1)))
         .select(*POINT, "valor", sorted_median(F.col("nearby")).alias("local_median"))
         .where(F.abs(F.col("valor") - median) > tolerance * F.abs(median))
     )
@@ -67,82 +54,6 @@ def standstills(values: DataFrame, min_rows: int) -> DataFrame:
     )
 
 
-def normal_behaviour(values: DataFrame) -> DataFrame:
-    """Per series and date, the level just `before` and `after` it, and the `usual` deviation from that level.
-
-    Levels are medians of three rows, so one bad neighbour does not move them. The usual deviation is
-    learnt from the whole series: in proportion to the level for prices and indices, which stay well above
-    zero, and in absolute terms for rates. `values` has one row per series and date.
-    """
-    series = Window.partitionBy(*SERIES)
-    level = F.coalesce("before", "after")
-    miss = F.abs(F.col("valor") - level)
-    relative = F.try_divide(miss, F.abs(level))
-    is_level = (F.col("low") > 0) & (F.col("relative") < 0.25)
-    # The floors keep a pegged series from making every small move look enormous.
-    usual = F.when(is_level, F.greatest("relative", F.lit(0.002)) * F.abs(level)).otherwise(
-        F.greatest("absolute", F.lit(0.05))
-    )
-    return (
-        values.withColumns({"before": _sorted_neighbours(range(-3, 0)), "after": _sorted_neighbours(range(1, 4))})
-        .withColumns({side: sorted_median(F.col(side)) for side in ("before", "after")})
-        .withColumns(
-            {
-                "low": F.percentile("valor", 0.1).over(series),
-                "relative": F.percentile(relative, 0.9).over(series) / _NORMAL_P90,
-                "absolute": F.percentile(miss, 0.9).over(series) / _NORMAL_P90,
-            }
-        )
-        .withColumns({"usual": usual, "is_level": is_level, "current": F.col("valor")})
-        .select(*POINT, "current", "before", "after", "usual", "is_level")
-    )
-
-
-def score_values(observations: DataFrame, since: datetime | None = None) -> DataFrame:
-    """Score each distinct value of each date, or only those first downloaded from `since` on.
-
-    A real shock moves the series for good, so the value agrees with what follows it. An error stands
-    apart from both sides. The odds of an error grow with that distance, and further if the value is zero
-    or a power of ten off in a series of levels, or if a later download withdrew it. A value at the end of
-    its series cannot be told from a shock by distance alone, and is 'unconfirmed' without such a finding.
-    `error_score` ranks values from 0 to 1; it is not a calibrated probability.
-    """
-    values = drop_invalid(observations).groupBy(*POINT, "valor").agg(
-        F.min("descargado_en").alias("first_seen"), F.max("descargado_en").alias("descargado_en")
-    )
-    scored = values.where(F.col("first_seen") >= since) if since else values
-
-    valor, expected = F.col("valor"), F.coalesce("before", "after")
-    from_before, from_after = (F.try_divide(F.abs(valor - F.col(side)), F.col("usual")) for side in ("before", "after"))
-    deviation = F.coalesce(from_before, from_after, F.lit(0.0))
-    one_sided = from_before.isNull() | from_after.isNull()
-    by_distance = F.pow(F.coalesce(F.least(from_before, from_after), F.lit(0.0)) / EVEN_ODDS_DEVIATION, 4)
-    magnitude = F.log10(F.try_divide(valor, expected))
-    slipped = (F.abs(magnitude) > 0.5) & (F.abs(magnitude - F.rint(magnitude)) < 0.1)
-    odds = (
-        F.when(one_sided, F.least(by_distance, F.lit(UNCONFIRMED_ODDS))).otherwise(by_distance)
-        * F.when(F.col("is_level") & (slipped | (valor == 0)), SLIP_OR_ZERO_ODDS).otherwise(1.0)
-        * F.when(valor != F.col("current"), WITHDRAWN_ODDS).otherwise(1.0)
-    )
-    verdict = (
-        F.when(odds >= 1, "error")
-        .when(deviation < EVEN_ODDS_DEVIATION, "normal")
-        .when(one_sided, "unconfirmed")
-        .otherwise("shock")
-    )
-    # Both sides have a row per date, and are far larger than their compressed input suggests.
-    return scored.join(normal_behaviour(current_values(values)).hint("merge"), list(POINT)).select(
-        *POINT,
-        "valor",
-        "first_seen",
-        F.col("descargado_en").alias("last_seen"),
-        expected.alias("expected"),
-        deviation.alias("deviation"),
-        (1 - 1 / (1 + odds)).alias("error_score"),
-        verdict.alias("verdict"),
-    )
-
-
 def value_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag daily values that are more than half off their neighbours' median, such as slipped decimals."""
     return spikes(current_values(read_observations(spark, data_dir, *DAILY_INDICATORS)))
@@ -151,8 +62,3 @@ def value_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_values(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
     """Find stretches in which a daily series repeats one value, as a source does when it stops updating."""
     return standstills(current_values(read_observations(spark, data_dir, *DAILY_INDICATORS)), min_rows)
-
-
-def value_anomaly_scores(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
-    """Score every newly seen value by how likely it is a source error rather than a real shock."""
-    return score_values(read_observations(spark, data_dir), since)

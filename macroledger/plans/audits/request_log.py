@@ -7,6 +7,7 @@ from macroledger.functions.dates import utc_day
 from macroledger.operators.windows import Windows, over_groups, so_far
 from macroledger.settings import REQUEST_TIMEOUT_SECONDS
 from macroledger.sources.fetching import with_default_range
+from macroledger.sources.files import materialize
 from macroledger.sources.inputs import read_input
 from macroledger.sources.responses import FAILED_STATUSES, response_statuses
 
@@ -22,7 +23,7 @@ def _answered(payloads: DataFrame) -> DataFrame:
 
 def failure_streaks(requests: DataFrame, payloads: DataFrame, min_length: int = 2) -> DataFrame:
     """Each maximal run of failed requests of a series, and whether it is still `ongoing`."""
-    successes = _answered(payloads).withColumn("success", F.lit(1))
+    successes = materialize(_answered(payloads)).withColumn("success", F.lit(1))
 
     def streaks(series: DataFrame, windows: Windows) -> DataFrame:
         judged = series.join(successes, "request_id", "left").fillna({"success": 0})

@@ -1,9 +1,9 @@
 -- Per inflation date: inflation, activity on that same date, and the month's last daily values.
--- The four indicators meet in one aggregate instead of three joins, and daily rows shrink to one
--- per month before they are shuffled.
+-- The four indicators meet in one aggregate instead of three joins. Daily rows shrink to one per
+-- month, placed on its first day, before they are shuffled.
 WITH points AS (
     SELECT
-        entity,
+        entity AS economy,
         IF(indicador IN ('uf_diario', 'dolar_observado'), trunc(fecha, 'month'), fecha) AS day,
         max(valor) FILTER (WHERE indicador = 'ipc_variacion_mensual') AS ipc,
         max(valor) FILTER (WHERE indicador = 'imacec_mensual') AS imacec,
@@ -11,40 +11,38 @@ WITH points AS (
         max(struct(fecha, valor)) FILTER (WHERE indicador = 'dolar_observado') AS dolar
     FROM {vw_valores}
     WHERE indicador IN ('ipc_variacion_mensual', 'imacec_mensual', 'uf_diario', 'dolar_observado')
-    GROUP BY entity, day
+    GROUP BY economy, day
 ),
--- Ranges of entities serve the windows and the final order alike, which saves a shuffle.
-ranged AS (
-    SELECT /*+ REPARTITION_BY_RANGE(entity) */ *, try_cast(ipc AS DECIMAL(28, 6)) AS exact_ipc FROM points
-),
-measured AS (
+-- One shuffle into ranges of entities, and one sort, serve both windows and the final order.
+-- Spark only recognises the ranges at the end if the key gets its output name there, hence `economy`.
+with_other_indicators AS (
     SELECT
-        entity,
+        economy,
         day,
         ipc,
         imacec,
-        IF(count(exact_ipc) OVER twelve_rates = 12, double(sum(exact_ipc) OVER twelve_rates), NULL) AS ipc_sum,
-        (try_divide(imacec, lag(imacec, 12) OVER activity) - 1) * 100 AS imacec_change,
-        max(uf.valor) OVER same_month AS uf_fin_mes,
-        max(dolar.valor) OVER same_month AS dolar_fin_mes
-    FROM ranged
-    WINDOW
-        twelve_rates AS (PARTITION BY entity, ipc IS NULL ORDER BY day ROWS 11 PRECEDING),
-        activity AS (PARTITION BY entity, imacec IS NULL ORDER BY day),
-        same_month AS (PARTITION BY entity, trunc(day, 'month'))
+        lag(imacec, 12) IGNORE NULLS OVER so_far AS earlier_imacec,
+        last(uf) IGNORE NULLS OVER so_far AS latest_uf,
+        last(dolar) IGNORE NULLS OVER so_far AS latest_dolar
+    FROM (SELECT /*+ REPARTITION_BY_RANGE(economy) */ * FROM points)
+    WINDOW so_far AS (PARTITION BY economy ORDER BY day)
+),
+with_annual_sum AS (
+    SELECT *, count(rate) OVER twelve_rates AS n_rates, double(sum(rate) OVER twelve_rates) AS rate_sum
+    FROM (SELECT *, try_cast(ipc AS DECIMAL(28, 6)) AS rate FROM with_other_indicators WHERE ipc IS NOT NULL)
+    WINDOW twelve_rates AS (PARTITION BY economy ORDER BY day ROWS 11 PRECEDING)
 )
 SELECT
-    entity,
+    economy AS entity,
     day AS fecha,
     bigint(year(day)) AS anio,
     bigint(month(day)) AS mes,
     date_format(day, 'MMMM') AS mes_nombre,
     ipc AS ipc_variacion_mensual,
-    rint(ipc_sum * 100) / 100 + 0d AS ipc_variacion_anual,
+    IF(n_rates = 12, rint(rate_sum * 100) / 100 + 0d, NULL) AS ipc_variacion_anual,
     imacec AS indice_imacec,
-    rint(imacec_change * 100) / 100 + 0d AS imacec_variacion_anual,
-    uf_fin_mes,
-    dolar_fin_mes
-FROM measured
-WHERE ipc IS NOT NULL
+    rint((try_divide(imacec, earlier_imacec) - 1) * 100 * 100) / 100 + 0d AS imacec_variacion_anual,
+    IF(last_day(latest_uf.fecha) = last_day(day), latest_uf.valor, NULL) AS uf_fin_mes,
+    IF(last_day(latest_dolar.fecha) = last_day(day), latest_dolar.valor, NULL) AS dolar_fin_mes
+FROM with_annual_sum
 ORDER BY entity, fecha

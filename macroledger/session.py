@@ -10,7 +10,7 @@ MAX_TASK_ROWS = "spark.macroledger.maxTaskRows"
 DEFAULT_MAX_TASK_ROWS = 500_000
 
 _WORTH_SPREADING_BYTES = 256 * 1024
-_BYTES_PER_CORE = 1024 * 1024
+_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -36,16 +36,18 @@ def max_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_TASK_ROWS, str(DEFAULT_MAX_TASK_ROWS)))
 
 
-def use_all_cores(rows: DataFrame, *columns: str, sized_like: DataFrame | None = None) -> DataFrame:
-    """Spread rows that come from too few file splits to occupy the cluster, ahead of costly per-row work.
+def use_all_cores(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Spread rows that come from a few small files over the cluster, ahead of costly per-row work.
 
-    The optimizer's size estimate decides, so a large input is returned as it is, without a shuffle.
-    A stream has no estimate, and needs the table that it is `sized_like`.
+    Any other input has enough splits and is returned as it is, without a shuffle. Fine-grained `keys` are
+    cheaper than dealing rows out in turn. A stream has no size, and needs the table that it is `sized_like`.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     measured = rows if sized_like is None else sized_like
     size = int(measured._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, *columns) if _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE else rows
+    if _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE and len(measured.inputFiles()) < cores / 2:
+        return rows.repartition(cores, *keys)
+    return rows
 
 
 class SideBySide(ThreadPoolExecutor):

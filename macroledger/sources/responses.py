@@ -55,7 +55,7 @@ def statuses_only(payloads: DataFrame) -> DataFrame:
 
 def response_statuses(payloads: DataFrame) -> DataFrame:
     """One row per response with its status. Copies are dropped after parsing, when the rows are small."""
-    return statuses_only(use_all_cores(payloads, "request_id")).distinct()
+    return statuses_only(use_all_cores(payloads)).distinct()
 
 
 def _as_point(element: Column, pos: Column) -> Column:

@@ -48,7 +48,7 @@ def write_snapshot(observations: DataFrame, raw: Folder, stamp: str) -> Folder:
         return raw / name
     kept = [column for column in RECORD_COLUMNS if column in observations.columns]
     folder_name = F.substring(F.url_encode("indicador"), 1, MAX_FOLDER_NAME)
-    records = use_all_cores(observations.select(*kept), "entity", "descargado_en").withColumns(
+    records = use_all_cores(observations.select(*kept), "entity", "fecha").withColumns(
         {"valor": F.when(is_finite("valor"), F.col("valor")), "indicator": folder_name}
     )
     writer = records.write.partitionBy("indicator").options(**JSON_OPTIONS)

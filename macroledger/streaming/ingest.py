@@ -124,8 +124,8 @@ def stream_incremental_refresh(
 ) -> DataFrame:
     """Process newly landed responses into the curated tables, and return all rows added to the stored values."""
     warehouse = warehouse_with_history(spark, data_dir, output_dir)
-    payloads = stream_input(spark, data_dir, "payloads", files_per_batch)
-    payloads = use_all_cores(payloads, "request_id", sized_like=read_input(spark, data_dir, "payloads"))
+    payloads = stream_input(spark, data_dir, "payloads", files_per_batch, order_matters=True)
+    payloads = use_all_cores(payloads, sized_like=read_input(spark, data_dir, "payloads"))
     incremental_refresh(payloads, warehouse, date_end=date_end)
     # The first load of each table holds the stored values.
     return warehouse.read({name: loads[1:] for name, loads in warehouse.loads().items()}).select(*TABLE_ROW_COLUMNS)

@@ -99,6 +99,6 @@ def stream_unanswered_requests(
     names = ("fetch_requests", "payloads")
     # The tables are listed first, so that they hold no file that the streams have not seen.
     landed = [read_input(spark, data_dir, name) for name in names]
-    streams = [stream_input(spark, data_dir, name, files_per_batch) for name in names]
+    streams = [stream_input(spark, data_dir, name, files_per_batch, order_matters=True) for name in names]
     reported = track_timeouts(*streams, work_folder(spark, output_dir) / "unanswered_requests")
     return reported.unionByName(open_requests(*landed, reported))

@@ -13,7 +13,7 @@ from macroledger.plans.analytics.activity import imacec_trend
 from macroledger.plans.analytics.currency import exchange_pass_through
 from macroledger.plans.analytics.forecasts import imacec_forecast, inflation_forecast
 from macroledger.plans.analytics.peers import cluster_economies
-from macroledger.plans.audits.outliers import value_anomaly_scores
+from macroledger.plans.audits.anomalies import value_anomaly_scores
 from macroledger.plans.audits.volumes import approx_change_quantiles, approx_refetch_overlap
 from macroledger.settings import DOLAR, IMACEC, IPC
 from tests.support import at, days, deliver, download, monthly_downloads, monthly_table, months, query, rows_of

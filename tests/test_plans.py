@@ -24,6 +24,8 @@ BUDGETS = {
     "dolar_smoothed_volatility": (1, 2),
     "imacec_seasonal_adjustment": (1, 2),
     "exchange_pass_through": (1, 2),
+    "high_water_mark": (1, 2),
+    "plan_next_requests": (1, 3),
     "reconcile_stored_values": (2, 2),
     "transform_all": (2, 2),
     "inflation_ranking": (2, 4),
@@ -47,6 +49,10 @@ def test_plans_stay_within_budget_and_inside_the_jvm(plan_of, name):
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python|InPandas|InArrow", plan)
 
 
+def test_the_search_for_neighbours_joins_only_on_keys(plan_of):
+    assert not re.search("Cartesian|NestedLoop", plan_of("approx_similar_economies"))
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("dolar_calendar_mean")
     assert "EqualTo(indicador,dolar_observado)" in plan
