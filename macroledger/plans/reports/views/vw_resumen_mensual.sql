@@ -3,7 +3,7 @@
 -- month, placed on its first day, before they are shuffled.
 WITH points AS (
     SELECT
-        entity AS economy,
+        entity,
         IF(indicador IN ('uf_diario', 'dolar_observado'), trunc(fecha, 'month'), fecha) AS day,
         max(valor) FILTER (WHERE indicador = 'ipc_variacion_mensual') AS ipc,
         max(valor) FILTER (WHERE indicador = 'imacec_mensual') AS imacec,
@@ -11,29 +11,33 @@ WITH points AS (
         max(struct(fecha, valor)) FILTER (WHERE indicador = 'dolar_observado') AS dolar
     FROM {vw_valores}
     WHERE indicador IN ('ipc_variacion_mensual', 'imacec_mensual', 'uf_diario', 'dolar_observado')
-    GROUP BY economy, day
+    GROUP BY entity, day
 ),
 -- One shuffle into ranges of entities, and one sort, serve both windows and the final order.
--- Spark only recognises the ranges at the end if the key gets its output name there, hence `economy`.
+ranged AS (
+    SELECT /*+ REPARTITION_BY_RANGE(entity) */ *, try_cast(ipc AS DECIMAL(28, 6)) AS rate FROM points
+),
 with_other_indicators AS (
     SELECT
-        economy,
+        entity,
         day,
         ipc,
+        rate,
         imacec,
         lag(imacec, 12) IGNORE NULLS OVER so_far AS earlier_imacec,
         last(uf) IGNORE NULLS OVER so_far AS latest_uf,
         last(dolar) IGNORE NULLS OVER so_far AS latest_dolar
-    FROM (SELECT /*+ REPARTITION_BY_RANGE(economy) */ * FROM points)
-    WINDOW so_far AS (PARTITION BY economy ORDER BY day)
+    FROM ranged
+    WINDOW so_far AS (PARTITION BY entity ORDER BY day)
 ),
 with_annual_sum AS (
     SELECT *, count(rate) OVER twelve_rates AS n_rates, double(sum(rate) OVER twelve_rates) AS rate_sum
-    FROM (SELECT *, try_cast(ipc AS DECIMAL(28, 6)) AS rate FROM with_other_indicators WHERE ipc IS NOT NULL)
-    WINDOW twelve_rates AS (PARTITION BY economy ORDER BY day ROWS 11 PRECEDING)
+    FROM with_other_indicators
+    WHERE ipc IS NOT NULL
+    WINDOW twelve_rates AS (PARTITION BY entity ORDER BY day ROWS 11 PRECEDING)
 )
 SELECT
-    economy AS entity,
+    entity,
     day AS fecha,
     bigint(year(day)) AS anio,
     bigint(month(day)) AS mes,
