@@ -16,7 +16,7 @@ from macroledger.plans.etl.runs import run_pipeline
 from macroledger.plans.etl.upkeep import repair, revise
 from macroledger.plans.reports.definitions import publish
 from macroledger.session import build_session
-from macroledger.sources.files import Folder
+from macroledger.sources.files import Folder, materialize
 from macroledger.sources.inputs import read_input, stream_input
 from macroledger.sources.warehouse import Warehouse
 from macroledger.streaming.ingest import incremental_refresh
@@ -37,11 +37,14 @@ def _run_report(args: argparse.Namespace) -> dict:
     warehouse = _warehouse(args)
     payloads = read_input(warehouse.spark, args.data, "payloads")
     result = run_pipeline(payloads, warehouse, args.start, args.end, every_response=args.every_response).or_raise()
+    report = warehouse.new_report()
+    outcomes = materialize(result.outcomes, report)
     return {
         "status": result.status,
         "message": result.message,
-        "responses": dict(result.outcomes.groupBy("status").count().collect()),
+        "responses": dict(outcomes.groupBy("status").count().collect()),
         "new_rows": result.appended.count(),
+        "report": report.path,
     }
 
 

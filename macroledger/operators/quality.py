@@ -1,13 +1,14 @@
 """The checks that a download must pass before it is loaded. They look at dates, not values."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroledger.functions.dates import utc_day
 from macroledger.operators.latest import is_usable
-from macroledger.settings import DOWNLOAD
+from macroledger.operators.windows import Windows, over_groups
+from macroledger.settings import DOWNLOAD, ROW_ORDER
 
 
 def _is_future() -> Column:
@@ -39,6 +40,16 @@ def absent_series(observations: DataFrame, expected: Iterable[str]) -> DataFrame
     return entities.select("entity", F.explode("missing").alias("indicador"), *counts, F.lit(False).alias("passed"))
 
 
-def quality_gate(observations: DataFrame, checks: DataFrame) -> DataFrame:
-    """The rows of the downloads that passed. One bad date rejects its whole download."""
-    return observations.join(checks.where(~F.col("passed")), list(DOWNLOAD), "left_anti")
+def quality_gate(
+    observations: DataFrame, checks: DataFrame, then: Callable[[DataFrame, Windows], DataFrame] | None = None
+) -> DataFrame:
+    """The rows of the downloads that passed. One bad date rejects its whole download.
+
+    Further work on each download can be given as `then`, to share the gate's shuffle.
+    """
+
+    def gate(rows: DataFrame, downloads: Windows) -> DataFrame:
+        passed = downloads.join(rows, checks.where(~F.col("passed")), "left_anti")
+        return then(passed, downloads) if then else passed
+
+    return over_groups(observations, DOWNLOAD, ROW_ORDER, gate, sizes=checks)

@@ -50,6 +50,10 @@ class Windows:
         whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns({name: aggregate.over(whole) for name, aggregate in aggregates.items()})
 
+    def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows to a table that has at most one row per group."""
+        return rows.join(per_group, list(self.keys), how)
+
     def numbered_by(self, position: str) -> "Windows":
         """Windows for rows whose column `position` already numbers each group in order, without holes."""
         return self
@@ -58,6 +62,24 @@ class Windows:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
 
+@dataclass(frozen=True)
+class LargeGroups:
+    """The `count` groups that are to be split, listed in `hashes` by the hash of their keys."""
+
+    keys: Sequence[str]
+    hashes: DataFrame
+    count: int
+
+    def hinted(self, per_group: DataFrame) -> DataFrame:
+        """Broadcast a table with a row per large group if there are few. Beyond that, Spark shuffles the join."""
+        return F.broadcast(per_group) if self.count <= max_task_rows(per_group.sparkSession) else per_group
+
+    def select(self, rows: DataFrame, large: bool) -> DataFrame:
+        """The rows of the large groups, or those of all the others."""
+        listed = F.xxhash64(*self.keys) == F.col("_hash")
+        return rows.join(self.hinted(self.hashes.select("_hash")), listed, "left_semi" if large else "left_anti")
+
+
 @dataclass(frozen=True)
 class SplitWindows(Windows):
     """The same calculations, with each group cut into blocks of `block_rows` that are shared among `tasks`.
@@ -65,6 +87,7 @@ class SplitWindows(Windows):
     Copies of a row are counted rather than moved, and are only restored within their block.
     """
 
+    groups: LargeGroups
     block_rows: int
     tasks: int
     position: str | None = None
@@ -95,7 +118,11 @@ class SplitWindows(Windows):
         """Aggregate to one row per group, and join that back."""
         grouped = rows.withColumn("_group", F.struct(*self.keys))
         totals = grouped.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))
-        return grouped.join(materialize(totals), "_group").drop("_group")
+        return grouped.join(self.groups.hinted(materialize(totals)), "_group").drop("_group")
+
+    def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
+        """Bring the large groups' few rows of the table to the rows, so that no group is gathered for the join."""
+        return super().join(rows, self.groups.hinted(self.groups.select(per_group, large=True)), how)
 
     def numbered_by(self, position: str) -> "Windows":
         """Known positions spare the sorting that would find them."""
@@ -159,18 +186,19 @@ def over_groups(
     """
     spark = rows.sparkSession
     limit = max_task_rows(spark)
-    key = F.xxhash64(*keys).alias("_key")
     if sizes is None:
         share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
         sizes = rows.sample(share, seed=1).groupBy(*keys).agg((F.count("*") / share).alias("n_rows"))
-    large = sizes.where(F.col("n_rows") > limit).select(key, "n_rows")
+    large = sizes.where(F.col("n_rows") > limit)
     if large.isEmpty():
         return work(rows, Windows(keys, order))
 
-    large, tagged = materialize(large), rows.select("*", key)
+    large = materialize(large.select(F.xxhash64(*keys).alias("_hash"), "n_rows"))
+    count, total_rows = large.agg(F.count("*"), F.sum("n_rows")).first()
+    groups = LargeGroups(keys, large, count)
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    even_share = math.ceil((large.agg(F.sum("n_rows")).first()[0] or 1) / (tasks * _BLOCKS_PER_TASK))
+    even_share = math.ceil((total_rows or 0) / (tasks * _BLOCKS_PER_TASK))
     block_rows = min(max(even_share, _MIN_BLOCK_ROWS), limit)
-    plain = work(tagged.join(large, "_key", "left_anti").drop("_key"), Windows(keys, order))
-    split = work(tagged.join(large, "_key", "left_semi").drop("_key"), SplitWindows(keys, order, block_rows, tasks))
+    plain = work(groups.select(rows, large=False), Windows(keys, order))
+    split = work(groups.select(rows, large=True), SplitWindows(keys, order, groups, block_rows, tasks))
     return plain.unionByName(split)

@@ -83,9 +83,9 @@ class LoadPlan:
         routed = downloads.accepted.where(F.col("indicador").isin(*warehouse.catalog.loadable))
         self.appending = materialize(appending_downloads(routed, warehouse.read(self.state), downloads.order))
 
-    def with_marks(self, rows: DataFrame) -> DataFrame:
+    def with_marks(self, rows: DataFrame, per_download: Windows) -> DataFrame:
         """Those of the rows whose download appends something, new or not, with the `mark` that it meets."""
-        return rows.join(self.appending, self.downloads.keys)
+        return per_download.join(rows, self.appending)
 
     def execute(self, new_rows: Callable[[CuratedTable], DataFrame], before_table: TableHook | None = None) -> Loads:
         """Append to each table that has something new, and return the loads that were added.
@@ -132,7 +132,7 @@ def load_downloads(
 
     def new_rows(table: CuratedTable) -> DataFrame:
         def enrich_and_trim(rows: DataFrame, windows: Windows) -> DataFrame:
-            return enrich(plan.with_marks(rows), windows, table.profiles).where(is_after_mark())
+            return enrich(plan.with_marks(rows, windows), windows, table.profiles).where(is_after_mark())
 
         rows, sizes = table.share_of(downloads.rows), table.share_of(downloads.sizes())
         return over_groups(rows, downloads.keys, ROW_ORDER, enrich_and_trim, sizes)
@@ -143,12 +143,9 @@ def load_downloads(
 def append_new_dates(batch: DataFrame, target: Table) -> None:
     """Append to a table of many series the batch rows that lie after their series' latest stored date."""
     loads = target.loads()
-    new_rows = newer_than_mark(target.conform(batch), target.read_loads(loads)).persist()
-    try:
-        if not new_rows.isEmpty():
-            target.append(new_rows, based_on=loads)
-    finally:
-        new_rows.unpersist()
+    new_rows = materialize(newer_than_mark(target.conform(batch), target.read_loads(loads)))
+    if not new_rows.isEmpty():
+        target.append(new_rows, based_on=loads)
 
 
 def load_observations(observations: DataFrame, warehouse: Warehouse, stamp: str | None) -> Loads:

@@ -11,15 +11,7 @@ from macroledger.operators.enrichment import enrich, enrich_groups, with_standar
 from macroledger.operators.latest import drop_invalid
 from macroledger.operators.measures import difference
 from macroledger.operators.quality import absent_series, check_downloads, quality_gate
-from macroledger.operators.windows import Windows, over_groups
-from macroledger.profiles import (
-    DAILY_PRICE,
-    DAILY_UNIT,
-    MONTHLY_INDEX,
-    MONTHLY_RATE,
-    STANDARD_MEASURES,
-    Profile,
-)
+from macroledger.profiles import DAILY_PRICE, DAILY_UNIT, MONTHLY_INDEX, MONTHLY_RATE, STANDARD_MEASURES, Profile
 from macroledger.settings import DOLAR, DOWNLOAD, IMACEC, IPC, ROW_ORDER, UF, UNEMPLOYMENT
 from macroledger.sources.files import Folder, materialize, work_folder
 from macroledger.sources.inputs import read_observations
@@ -63,11 +55,7 @@ class TransformStage:
 
     def rows(self) -> DataFrame:
         """The rows with a finite value of the accepted downloads, with their measures."""
-
-        def gate_and_enrich(downloads: DataFrame, windows: Windows) -> DataFrame:
-            return enrich(quality_gate(downloads, self.checks), windows, self.profiles)
-
-        return over_groups(self.candidates, DOWNLOAD, ROW_ORDER, gate_and_enrich, sizes=self.checks)
+        return quality_gate(self.candidates, self.checks, lambda rows, windows: enrich(rows, windows, self.profiles))
 
     def by_indicator(self) -> dict[str, DataFrame]:
         """The same rows as one result per indicator, in its profile's own columns."""

@@ -66,21 +66,22 @@ def continue_series(plan: LoadPlan, table: CuratedTable) -> DataFrame:
     """
     leading = _with_measures(table.profiles, lambda measure: measure.after > 0)
     trailing = _with_measures(table.profiles, lambda measure: measure.after == 0)
-    responses, order = plan.downloads, ROW_ORDER
-    new_rows = plan.with_marks(table.share_of(responses.rows)).where(is_after_mark())
+    # A response came out of a single row, so it fits one task.
+    per_response = Windows(plan.downloads.keys, ROW_ORDER)
+    new_rows = plan.with_marks(table.share_of(plan.downloads.rows), per_response).where(is_after_mark())
     if any(profile.measures for profile in leading.values()):
-        # A response came out of a single row, so it fits one task. `place` keeps copies in one order in both passes.
-        placed = Windows(responses.keys, order).running_total(new_rows, "place", F.lit(1))
-        order = (*order, "place")
-        new_rows = enrich(placed, Windows(responses.keys, order), leading)
+        # Copies of a row must stand in the same order in both passes.
+        new_rows = per_response.running_total(new_rows, "place", F.lit(1))
+        per_response = replace(per_response, order=(*ROW_ORDER, "place"))
+        new_rows = enrich(new_rows, per_response, leading)
 
-    sizes = table.share_of(responses.sizes()).groupBy(*SERIES).agg(F.sum("n_rows").alias("n_rows"))
+    sizes = table.share_of(plan.downloads.sizes()).groupBy(*SERIES).agg(F.sum("n_rows").alias("n_rows"))
     stored = drop_invalid(table.as_series(table.read_loads(plan.state[table.name]))).select(*POINT, "valor")
     newest_first = Window.partitionBy(*SERIES).orderBy(*(F.desc(name) for name in ROW_ORDER))
     history = top_rows(stored, newest_first, max(profile.history_rows for profile in trailing.values()), "age")
 
     series = new_rows.unionByName(history, allowMissingColumns=True)
-    return enrich_groups(series, SERIES, trailing, sizes, order).where(F.col("age").isNull())
+    return enrich_groups(series, SERIES, trailing, sizes, per_response.order).where(F.col("age").isNull())
 
 
 def incremental_refresh(

@@ -19,6 +19,7 @@ def test_a_warehouse_can_be_run_from_the_command_line(spark, options, capsys):
     assert main(["run", *options, "--start", "2020-01-01"]) == 0
     report = json.loads(capsys.readouterr().out)
     assert (report["status"], report["responses"], report["new_rows"]) == ("ok", {"ok": 1}, 1)
+    assert spark.read.parquet(report["report"]).first().indicador == "uf_diario"
     for command in ("publish", "refresh", "repair"):
         assert main([command, *options, "--database", "scripted"]) == 0
     assert spark.table("scripted.vw_kpis_actuales").first().valor == 2

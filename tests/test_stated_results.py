@@ -68,6 +68,6 @@ def test_empty_tables_give_no_rows(empty_results, name):
 
 
 @pytest.mark.parametrize("name", SPLIT_LIMITS)
-def test_with_large_groups_split_and_nothing_broadcast(spark, awkward_dir, name):
+def test_with_large_groups_split_and_no_automatic_broadcast(spark, awkward_dir, name):
     with configured(spark, {MAX_TASK_ROWS: SPLIT_LIMITS[name], "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_same_rows(JOBS[name](spark, awkward_dir), query(awkward_dir, STATEMENTS[name]))

@@ -17,7 +17,8 @@ def rows(spark):
     """A third of the rows are copies of one row, a third have a null key, and the rest form small groups."""
     kind = F.col("id") % 3
     key = F.when(kind == 0, "copies").when(kind == 1, (F.col("id") % 100).cast("string"))
-    return spark.range(1200).select(key.alias("key"), F.when(kind == 0, 7).otherwise(F.hash("id") % 50).alias("x"))
+    x = F.when(kind == 0, 7).otherwise(F.hash("id") % 50)
+    return spark.range(1200, numPartitions=4).select(key.alias("key"), x.alias("x"))
 
 
 def all_calculations(rows, windows):
@@ -48,9 +49,19 @@ def test_only_large_groups_are_split(spark, rows):
     assert rows_of(split.groupBy("key").count()) == [(None, 400), ("copies", 400)]
 
 
-def test_no_window_holds_more_than_a_block_and_its_margins(rows):
+def test_no_window_holds_more_than_a_block_and_its_margins(spark, rows):
     def size(window):
         return {"size": F.count("*").over(window.rowsBetween(-1000, 1000))}
 
-    sized = SplitWindows(KEYS, ORDER, block_rows=50, tasks=8).nearby(rows, size, before=3, after=1)
+    with configured(spark, {MAX_TASK_ROWS: 50}):
+        sized = over_groups(rows, KEYS, ORDER, lambda part, windows: windows.nearby(part, size, before=3, after=1))
     assert sized.agg(F.max("size")).first()[0] == 54
+
+
+def test_a_join_does_not_gather_a_large_group_in_one_task(spark, rows):
+    labels = rows.select("key", F.upper("key").alias("label")).distinct()
+    with configured(spark, {MAX_TASK_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = over_groups(rows, KEYS, ORDER, lambda part, windows: windows.join(part, labels))
+        placed = rows_of(joined.select("label", F.spark_partition_id()))
+        assert_same_rows(joined, rows.join(labels, "key"))
+    assert len({task for label, task in placed if label == "COPIES"}) == 4
