@@ -61,7 +61,7 @@ def drain(stream: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
 
 
 def for_each_batch(stream: DataFrame, folder: Folder, apply: Callable[[DataFrame, int], None]) -> None:
-    """Drain the stream, calling `apply` with the rows and the ascending id of each micro-batch.
+    """Drain the stream, calling `apply` with each micro-batch's rows and id, its start in epoch milliseconds.
 
     Unlike Spark's `foreachBatch`, this needs no callback port in the Python process: batches pass
     through a journal in the folder, where they can also be read repeatedly at no extra cost. A batch that

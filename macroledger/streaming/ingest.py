@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from macroledger.settings import HISTORY_START, POINT, REPORTING_DATE, ROW_ORDER
 from macroledger.sources.files import Folder, work_folder
 from macroledger.sources.inputs import read_input, stream_input
 from macroledger.sources.responses import FAILED_STATUSES, OBSERVATION_COLUMNS, classify, explode_elements, is_wanted
+from macroledger.sources.snapshots import run_stamp, write_snapshot
 from macroledger.sources.warehouse import CuratedTable, Warehouse
 from macroledger.streaming.batches import drain, for_each_batch
 from macroledger.streaming.stateful import first_deliveries
@@ -87,13 +88,17 @@ def continue_series(plan: LoadPlan, table: CuratedTable) -> DataFrame:
 def incremental_refresh(
     payloads: DataFrame, warehouse: Warehouse, date_start: date = HISTORY_START, date_end: date | None = None
 ) -> None:
-    """Validate a stream of responses and append their new dates to the curated tables, then stop.
+    """Validate and snapshot a stream of responses, append their new dates to the curated tables, and stop.
 
     Each batch is measured against the marks in the tables, so a repeated batch appends nothing twice.
     """
 
-    def load(batch: DataFrame, _: int) -> None:
+    def load(batch: DataFrame, batch_id: int) -> None:
         responses = accepted_responses(batch.dropDuplicates(["request_id", "indicador", "status"]))
+        # Several batches may start within one second, so their stamps carry the milliseconds.
+        seconds, milliseconds = divmod(batch_id, 1000)
+        stamp = f"{run_stamp(datetime.fromtimestamp(seconds, UTC))}_{milliseconds:03d}"
+        write_snapshot(responses.rows, warehouse.raw, stamp)
         plan = LoadPlan(responses, warehouse)
         plan.execute(lambda table: continue_series(plan, table))
 

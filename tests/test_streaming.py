@@ -7,9 +7,11 @@ import pytest
 from macroledger.catalog import Catalog
 from macroledger.expected import statement
 from macroledger.jobs import all_jobs
+from macroledger.plans.etl.raw_layer import load_snapshots
 from macroledger.sources.files import Folder
 from macroledger.sources.inputs import stream_input
-from macroledger.streaming.ingest import extract_stream
+from macroledger.sources.warehouse import Warehouse
+from macroledger.streaming.ingest import extract_stream, incremental_refresh
 from macroledger.streaming.live_tables import stream_monthly_stats
 from macroledger.streaming.monitors import stream_unanswered_requests
 from tests.support import assert_as_stated, assert_same_rows, at, day, deliver, download, query, rows_of
@@ -69,6 +71,14 @@ def test_a_batch_repeated_after_a_crash_counts_once(spark, awkward_dir, folder,
     assert not spark.streams.active
 
 
+def test_what_a_refresh_loads_can_be_restored_from_the_raw_layer(spark, awkward_dir, folder):
+    original, restored = (Warehouse(folder / name, Catalog.read(spark, awkward_dir)) for name in ("lost", "new"))
+    incremental_refresh(stream_input(spark, awkward_dir, "payloads", files_per_batch=2), original)
+    load_snapshots(original.raw, restored)
+    values = ("entity", "indicador", "fecha", "valor")
+    assert rows_of(restored.read(), *values) == rows_of(original.read(), *values) != []
+
+
 def test_failed_responses_go_to_a_side_output(spark, awkward_dir, folder):
     _, failures = extract_stream(stream_input(spark, awkward_dir, "payloads"), Catalog.read(spark, awkward_dir), folder)
     expected = f"SELECT * EXCLUDE (n_obs) FROM ({statement('payload_status')}) WHERE n_obs IS NULL"
