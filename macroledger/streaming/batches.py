@@ -6,8 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from macroledger.session import default_settings
 from macroledger.sources.files import Folder
 
 POLL_SECONDS = 5
@@ -18,44 +19,38 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _starting = threading.Lock()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    defaults = dict(STATE_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
+def running(writer: DataStreamWriter, folder: Folder) -> Iterator[StreamingQuery]:
+    """Start a query that takes what has landed since its checkpoint in the folder, and stop it after the block."""
+    spark, defaults = folder.spark, dict(STATE_DEFAULTS)
+    if spark.sparkContext.master.partition("[")[0] == "local":
         # Every partition commits its own state, and Spark's 200 are far too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-@contextmanager
-def _running(stream: DataFrame, folder: Folder, *partition_by: str) -> Iterator[StreamingQuery]:
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", (folder / "checkpoint").path)
-    with _starting, _state_defaults(stream.sparkSession):
-        query = writer.partitionBy(*partition_by).trigger(availableNow=True).start((folder / "rows").path)
+    with _starting, default_settings(spark, defaults):
+        query = writer.option("checkpointLocation", (folder / "checkpoint").path).trigger(availableNow=True).start()
     try:
         yield query
     finally:
         query.stop()
 
 
+def _to_table(stream: DataFrame, folder: Folder, *partition_by: str) -> DataStreamWriter:
+    return stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", (folder / "rows").path)
+
+
 def _committed(stream: DataFrame, folder: Folder) -> DataFrame:
     return folder.spark.read.schema(stream.schema).parquet((folder / "rows").path)
 
 
 def drain(stream: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
     """Append the stream's new rows to a table in the folder, exactly once, and return the whole table."""
-    with _running(stream, folder, *partition_by) as query:
+    with running(_to_table(stream, folder, *partition_by), folder) as query:
         query.awaitTermination()
     return _committed(stream, folder)
 
@@ -70,7 +65,7 @@ def for_each_batch(stream: DataFrame, folder: Folder, apply: Callable[[DataFrame
     # Within a stream, the current time is the batch's own, and stays the same when the batch is replayed.
     stamped = stream.withColumn("batch", F.unix_millis(F.current_timestamp()))
     applied = folder / "applied"
-    with _running(stamped, folder, "batch") as query:
+    with running(_to_table(stamped, folder, "batch"), folder) as query:
         drained = False
         while not drained:
             drained = query.awaitTermination(POLL_SECONDS)
