@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroledger.llm.frames import HotKeys, might_be_in, or_empty, save, unused_name, without
+from macroledger.llm.frames import might_be_in, or_empty, save, without
 from macroledger.llm.texts import lower_ascii
+from macroledger.operators.hot_keys import HotKeys, unused_name
 from macroledger.session import default_settings
 from macroledger.sources.files import Folder, work_folder
 from macroledger.streaming.batches import drain, running

@@ -1,12 +1,12 @@
 """DataFrame steps that the operators share: saving, identifying documents and adding results to a caller's rows."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroledger.llm.bloom import BloomFilter
+from macroledger.operators.hot_keys import unused_name
 from macroledger.session import default_settings
 from macroledger.sources.files import Folder, materialize
 
@@ -14,7 +14,6 @@ LAST_ID = 2**63 - 1
 
 # Beyond this many keys, a Bloom filter of the largest size passes too much to be worth its while.
 MAX_SCREENED_KEYS = 4_000_000
-MIN_HOT_ROWS = 200
 
 _WHILE_SAVING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -49,14 +48,6 @@ def compact_document_key(docs: DataFrame, id_column: str, text: str) -> Column:
     return by_id if rows == ids else document_key(id_column, text)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name like this one for a working column, which no column of the rows has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace columns of the same name."""
     name = unused_name(rows, "_result")
@@ -100,30 +91,3 @@ def without(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     stays = unused_name(rows, "_stays")
     marked = look_up(rows, key, table.select("key"), lambda entry: F.struct(entry.isNull().alias(stays)))
     return marked.where(F.col(stays)).drop(stays)
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The values of a join key that would overfill a task, by their hash, and the tasks that each needs."""
-
-    key: str
-    salts: dict[int, int]
-
-    @classmethod
-    def of(cls, sizes: DataFrame, key: str, size: str) -> "HotKeys":
-        """Find them in a table of keys and their numbers of rows. There are fewer than shuffle partitions."""
-        partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = F.greatest(sizes.agg(F.sum(size) / partitions).scalar(), F.lit(MIN_HOT_ROWS))
-        salts = sizes.select(F.xxhash64(key), F.ceil(F.col(size) / share).alias("salts"))
-        return cls(key, dict(salts.where(F.col("salts") > 1).collect()))
-
-    def join(self, rows: DataFrame, table: DataFrame, spread_by: Column, how: str = "inner") -> DataFrame:
-        """Join rows to a table on the key, spreading each hot key's rows by the hash of `spread_by`."""
-        if not self.salts:
-            return rows.join(table, self.key, how)
-        by_hash = F.create_map(*(F.lit(number).cast("long") for entry in self.salts.items() for number in entry))
-        salts = F.coalesce(F.try_element_at(by_hash, F.xxhash64(self.key)), F.lit(1))
-        salt = unused_name(rows, "_salt")
-        salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts))
-        copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copied, [self.key, salt], how).drop(salt)

@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroledger.llm.buckets import Buckets, Records, is_split, unpack_fields
-from macroledger.llm.frames import HotKeys, compact_document_key, look_up, might_be_in, or_empty, save
+from macroledger.llm.frames import compact_document_key, look_up, might_be_in, or_empty, save
 from macroledger.llm.hashing import mix
 from macroledger.llm.ragged import Ragged, offsets_of, range_blocks, ranges, run_heads
 from macroledger.llm.texts import CHUNK_BYTES, WHITE_SPACE, lower_ascii, over_texts, plain_words, record
+from macroledger.operators.hot_keys import HotKeys
 
 RARITY_CELLS = 1 << 20
 BITMAP_WORDS = 4

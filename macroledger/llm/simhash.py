@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroledger.llm.buckets import Buckets, Records, unpack_fields
-from macroledger.llm.frames import HotKeys, document_key, or_empty, save, without
+from macroledger.llm.frames import document_key, or_empty, save, without
 from macroledger.llm.ragged import BLOCK_SIZE, Ragged, range_blocks, ranges
 from macroledger.llm.texts import over_texts
 from macroledger.operators.components import connected_components, lowest_connected
+from macroledger.operators.hot_keys import HotKeys
 
 SEED = 42
 BUCKET_BYTES = 8 << 20

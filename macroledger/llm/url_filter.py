@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.llm.bloom import MAX_BLOCKS, BloomFilter
-from macroledger.llm.frames import HotKeys, or_empty, save, unused_name
+from macroledger.llm.frames import or_empty, save
 from macroledger.llm.texts import lower_ascii
+from macroledger.operators.hot_keys import HotKeys, unused_name
 
 ALLOW, BLOCK = "allow", "block"
 
