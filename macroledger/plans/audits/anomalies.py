@@ -1,33 +1,39 @@
-"""Scores values by how likely they are source errors rather than real shocks.
+"""Scores newly downloaded values by how likely they are source errors rather than real shocks.
 
-A real shock moves a series for good, so the value agrees with what follows it. An error stands apart
-from both sides. The odds of an error grow with that distance, measured against the series' own usual
-deviation, and further if the value looks like a slipped decimal mark or a later download withdrew it.
+A series' level and usual deviation are learnt from its earlier downloads alone. Two things then speak for an
+error. One is a size that no real shock has, which needs no later value to show. The other is standing apart from
+the values on both sides, since a real shock moves a series for good.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroledger.functions.numbers import sorted_median
-from macroledger.operators.latest import current_values, drop_invalid
+from macroledger.functions.parsing import bind
+from macroledger.operators.latest import by_date, drop_invalid
+from macroledger.operators.windows import Windows, over_groups, so_far
 from macroledger.plans.audits.outliers import sorted_neighbours
-from macroledger.settings import POINT, SERIES
+from macroledger.settings import POINT, ROW_ORDER, SERIES
+from macroledger.sources.files import materialize
 from macroledger.sources.inputs import read_observations
 
-# A value this many usual deviations away from its neighbours has even odds of being an error.
+# A value this many usual deviations away from both of its sides has even odds of being an error.
 EVEN_ODDS_DEVIATION = 8.0
 
-# What each finding multiplies the odds of an error by.
-SLIP_OR_ZERO_ODDS = 30.0
-WITHDRAWN_ODDS = 10.0
+# So has, whatever follows it, a level that moves by this factor or a rate that moves by this many deviations.
+EVEN_ODDS_FACTOR = 3.0
+EVEN_ODDS_RATE_DEVIATION = 40.0
 
-# The most that distance alone can say at the end of a series, where nothing confirms a shock yet.
-UNCONFIRMED_ODDS = 0.5
+# The odds grow with this power of either distance.
+STEEPNESS = 4
+# A level of zero or less counts as having fallen to this share.
+LEAST_SHARE = 1e-9
 
 # A positive series that usually deviates by less than this share of its value counts as a level, not a rate.
-MAX_LEVEL_DEVIATION = 0.25
+MAX_LEVEL_DEVIATION = 0.15
 
 # Floors for the usual deviation, which keep a pegged series from making every small move look enormous.
 MIN_LEVEL_DEVIATION = 0.002
@@ -37,86 +43,107 @@ MIN_RATE_DEVIATION = 0.05
 _NORMAL_P90 = 1.645
 
 
-def normal_behaviour(values: DataFrame) -> DataFrame:
-    """Per series and date, the level just `before` and `after` it, and the `usual` deviation from that level.
+def _known_level(shift: str) -> Column:
+    """The median of the three `known` values before (`lag`) or after (`lead`) a row, passing over dates without one."""
+    window = f"PARTITION BY {', '.join(SERIES)} ORDER BY fecha"
+    values = (F.expr(f"{shift}(known, {offset}) IGNORE NULLS OVER ({window})") for offset in (1, 2, 3))
+    return bind(F.sort_array(F.array_compact(F.array(*values))), sorted_median)
 
-    Levels are medians of three rows, so one bad neighbour does not move them. The usual deviation is
-    learnt from the whole series: in proportion to the level for prices and indices (`is_level`), and in
-    absolute terms for rates. `values` has one row per series and date.
+
+def normal_behaviour(dates: DataFrame) -> DataFrame:
+    """Add to each series' dates the `expected` level and the `usual` deviation from it, from the `known` values alone.
+
+    Levels are medians of three values, so one bad one does not move them. The deviation is a share of the level
+    for prices and indices (`is_level`), and absolute for rates. `steps` counts the dates since the last known one.
     """
-    series = Window.partitionBy(*SERIES)
-    level = F.coalesce("before", "after")
-    miss = F.abs(F.col("valor") - level)
+    series, known, expected = Window.partitionBy(*SERIES), F.col("known"), F.col("expected")
+    miss = F.abs(known - expected)
     learnt = {
-        "low": F.percentile("valor", 0.1).over(series),
-        "relative": F.percentile(F.try_divide(miss, F.abs(level)), 0.9).over(series) / _NORMAL_P90,
+        "low": F.percentile(known, 0.1).over(series),
+        "relative": F.percentile(F.try_divide(miss, F.abs(expected)), 0.9).over(series) / _NORMAL_P90,
         "absolute": F.percentile(miss, 0.9).over(series) / _NORMAL_P90,
     }
-    is_level = (F.col("low") > 0) & (F.col("relative") < MAX_LEVEL_DEVIATION)
-    for_level = F.greatest("relative", F.lit(MIN_LEVEL_DEVIATION)) * F.abs(level)
-    for_rate = F.greatest("absolute", F.lit(MIN_RATE_DEVIATION))
+    last_known = F.max(F.when(known.isNotNull(), F.col("place"))).over(so_far(by_date(*SERIES)))
+    first_known = F.min(F.when(known.isNotNull(), F.col("place"))).over(series)
+    steps = F.greatest(F.abs(F.col("place") - F.coalesce(last_known, first_known)), F.lit(1))
+    is_level = ((F.col("low") > 0) & (F.col("relative") < MAX_LEVEL_DEVIATION)).eqNullSafe(True)
+    usual = F.when(is_level, F.greatest("relative", F.lit(MIN_LEVEL_DEVIATION)))
+    usual = usual.when(F.col("absolute").isNotNull(), F.greatest("absolute", F.lit(MIN_RATE_DEVIATION)))
+    level = F.coalesce(_known_level("lag"), _known_level("lead"))
     return (
-        values.withColumns({"before": sorted_neighbours(range(-3, 0)), "after": sorted_neighbours(range(1, 4))})
-        .withColumns({side: sorted_median(F.col(side)) for side in ("before", "after")})
-        .withColumns(learnt)
-        .withColumns({"usual": F.when(is_level, for_level).otherwise(for_rate), "is_level": is_level})
-        .select(*POINT, F.col("valor").alias("current"), "before", "after", "usual", "is_level")
+        dates.withColumns({"expected": level, "place": F.row_number().over(by_date(*SERIES))})
+        .withColumns(learnt | {"steps": steps})
+        .withColumns({"usual": usual, "is_level": is_level})
     )
 
 
-def _deviation_from(side: str) -> Column:
-    return F.try_divide(F.abs(F.col("valor") - F.col(side)), F.col("usual"))
+def _distance(base: str) -> Column:
+    """How far the value is from another: as the logarithm of their ratio for a level, and else as their difference."""
+    ratio = F.greatest(F.try_divide("valor", base), F.lit(LEAST_SHARE))
+    difference = F.abs(F.col("valor") - F.col(base))
+    return F.when(F.col("is_level") & (difference > 0), F.abs(F.log(ratio))).otherwise(difference)
 
 
-def _as_share(odds: Column) -> Column:
-    return 1 - 1 / (1 + odds)
+def _error_odds() -> Column:
+    usual = F.col("usual")
+    for_level = F.least(_distance("expected") / math.log(EVEN_ODDS_FACTOR), F.col("deviation") / EVEN_ODDS_DEVIATION)
+    by_size = F.when(F.col("is_level"), for_level).otherwise(F.col("deviation") / EVEN_ODDS_RATE_DEVIATION)
+    apart = F.least(_distance("before"), _distance("after")) / usual / EVEN_ODDS_DEVIATION
+    return F.pow(by_size, STEEPNESS) + F.when(F.col("one_sided"), 0.0).otherwise(F.pow(apart, STEEPNESS))
 
 
-def _error_odds() -> Column:
-    nearer_side = F.coalesce(F.least(_deviation_from("before"), _deviation_from("after")), F.lit(0.0))
-    by_distance = F.pow(nearer_side / EVEN_ODDS_DEVIATION, 4)
-    magnitude = F.log10(F.try_divide("valor", "expected"))
-    slipped = (F.rint(magnitude) != 0) & (F.abs(magnitude - F.rint(magnitude)) < 0.1)
-    return (
-        F.when(F.col("one_sided"), UNCONFIRMED_ODDS * _as_share(by_distance)).otherwise(by_distance)
-        * F.when(F.col("is_level") & (slipped | (F.col("valor") == 0)), SLIP_OR_ZERO_ODDS).otherwise(1.0)
-        * F.when(F.col("valor") != F.col("current"), WITHDRAWN_ODDS).otherwise(1.0)
-    )
+def _mark_new(observations: DataFrame, since: datetime | None) -> DataFrame:
+    usable = drop_invalid(observations).select(*POINT, "valor", "descargado_en")
+    if since:
+        return usable.withColumn("is_new", F.col("descargado_en") >= since)
+    extent = F.max("descargado_en").alias("newest"), F.count("*").alias("n_rows")
+    newest = materialize(usable.groupBy(*SERIES).agg(*extent))
+
+    def mark(rows: DataFrame, series: Windows) -> DataFrame:
+        return series.join(rows, newest).withColumn("is_new", F.col("descargado_en") == F.col("newest"))
+
+    return over_groups(usable, SERIES, ROW_ORDER, mark, sizes=newest)
 
 
 def score_values(observations: DataFrame, since: datetime | None = None) -> DataFrame:
-    """Score each distinct value of each date, or only those first downloaded from `since` on.
+    """Score the values that each series' newest download adds or changes, or else all downloads from `since` on.
 
-    `deviation` is the distance from the `expected` level in usual deviations. `error_score` ranks values
-    from 0 to 1, but is not a calibrated probability. The `verdict` is 'error', 'normal', 'shock', or
-    'unconfirmed' for a jump at the end of a series.
+    `known` is the date's value before, and `deviation` the distance from the `expected` level in usual deviations.
+    `error_score` ranks values from 0 to 1, but is not a calibrated probability. The `verdict` is 'error', 'normal',
+    'shock', 'unconfirmed' for a plausible jump at the end of a series, or 'no_history', without a score.
     """
-    values = drop_invalid(observations).groupBy(*POINT, "valor").agg(
-        F.min("descargado_en").alias("first_seen"), F.max("descargado_en").alias("last_seen")
-    )
-    behaviour = normal_behaviour(current_values(values.withColumnRenamed("last_seen", "descargado_en")))
-    from_before, from_after = _deviation_from("before"), _deviation_from("after")
+    new_value = F.when(F.col("is_new"), F.col("valor")).alias("new_value")
+    latest = F.max(F.struct("descargado_en", "valor")).alias("latest")
+    values = materialize(_mark_new(observations, since).groupBy(*POINT, new_value).agg(latest))
+    known = F.max(F.when(F.col("new_value").isNull(), F.col("latest")))["valor"]
+    dates = values.groupBy(*POINT).agg(known.alias("known"), F.max("latest")["valor"].alias("valor"))
+    sides = dates.withColumns({"before": sorted_neighbours(range(-3, 0)), "after": sorted_neighbours(range(1, 4))})
+    behaviour = normal_behaviour(sides.withColumns({side: sorted_median(F.col(side)) for side in ("before", "after")}))
+
     context = {
-        "expected": F.coalesce("before", "after"),
-        "deviation": F.coalesce(from_before, from_after, F.lit(0.0)),
-        "one_sided": from_before.isNull() | from_after.isNull(),
+        "deviation": _distance("expected") / (F.col("usual") * F.sqrt("steps")),
+        "one_sided": F.col("before").isNull() | F.col("after").isNull(),
     }
+    jump = F.coalesce(_distance("before") / F.col("usual"), "deviation")
     verdict = (
-        F.when(F.col("error_score") >= 0.5, "error")
-        .when(F.col("deviation") < EVEN_ODDS_DEVIATION, "normal")
+        F.when(F.col("error_score").isNull(), "no_history")
+        .when(F.col("error_score") >= 0.5, "error")
+        .when(jump < EVEN_ODDS_DEVIATION, "normal")
         .when(F.col("one_sided"), "unconfirmed")
         .otherwise("shock")
     )
-    wanted = values.where(F.col("first_seen") >= since) if since else values
     return (
-        # Both sides have a row per date, and are far larger than their compressed input suggests.
-        wanted.join(behaviour.hint("merge"), list(POINT))
+        values.where(F.col("new_value").isNotNull())
+        .select(*POINT, "latest.*")
+        .join(behaviour.drop("valor"), list(POINT))
+        .where(~F.col("valor").eqNullSafe(F.col("known")))
         .withColumns(context)
-        .withColumn("error_score", _as_share(_error_odds()))
-        .select(*values.columns, "expected", "deviation", "error_score", verdict.alias("verdict"))
+        .withColumn("error_score", 1 - 1 / (1 + _error_odds()))
+        .select(*POINT, "valor", "descargado_en", "known", "expected", "deviation", "error_score")
+        .withColumn("verdict", verdict)
     )
 
 
 def value_anomaly_scores(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
-    """Score every newly seen value by how likely it is a source error rather than a real shock."""
+    """Score what each series' newest download adds or changes by how likely it is a source error, not a real shock."""
     return score_values(read_observations(spark, data_dir), since)

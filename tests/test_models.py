@@ -191,25 +191,50 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 def test_planted_errors_are_told_from_shocks(spark, tmp_path):
     # Random walks with deliberately corrupted values, made up for the test.
     rng = np.random.default_rng(5)
-    calendar, rows, planted = days("2024-01-01", 200), [], {}
+    calendar, rows, planted = days("2023-09-23", 300), [], {}
     for entity, volatility in {"pegged": 0, "calm": 0.002, "wild": 0.01}.items():
-        values = 800 * np.exp(np.cumsum(rng.normal(scale=volatility, size=200)))
-        values[100:] *= 1.5
-        values[[20, 50, 130, 160, 199]] *= [10, 0.01, 0, 1.4, 1.4]
+        values = 800 * np.exp(np.cumsum(rng.normal(scale=volatility, size=300)))
+        values[200:] *= 1.5
+        values[[120, 150, 230, 260, 299]] *= [10, 0.01, 0, 1.4, 1.4]
+        rows += download(entity, DOLAR, "2024-01-01", zip(calendar, values[:100]))
         rows += download(entity, DOLAR, "2024-08-01", zip(calendar, values))
-        verdicts = dict.fromkeys([20, 50, 130, 160], "error") | {100: "shock", 101: "shock", 199: "unconfirmed"}
+        verdicts = dict.fromkeys([120, 150, 230, 260], "error") | {200: "shock", 201: "shock", 299: "unconfirmed"}
         planted |= {(entity, calendar[i]): verdict for i, verdict in verdicts.items()}
     rates = rng.normal(0.2, 0.3, size=48).round(1)
     rates[30] = 12
+    rows += download("rates", IPC, "2023-01-01", zip(months(2021, 24), rates))
     rows += monthly_downloads(IPC, {"rates": rates, "lonely": [1.0]})
     rows += download("calm", DOLAR, "2024-08-01", [(None, 1.0)])
-    planted["rates", months(2021, 48)[30]] = "error"
+    planted |= {("rates", months(2021, 48)[30]): "error", ("lonely", months(2021, 1)[0]): "no_history"}
 
     result = value_anomaly_scores(spark, deliver(tmp_path, observations=rows))
     scores = rows_of(result, "entity", "fecha", "verdict", "error_score")
-    assert len(scores) == 649
+    assert len(scores) == 3 * 200 + 24 + 1
     assert {(entity, when): verdict for entity, when, verdict, _ in scores if verdict != "normal"} == planted
-    assert all(0 <= score <= 1 and (score >= 0.5) == (verdict == "error") for *_, verdict, score in scores)
+    scored = [(verdict, score) for *_, verdict, score in scores if verdict != "no_history"]
+    assert all(0 <= score <= 1 and (score >= 0.5) == (verdict == "error") for verdict, score in scored)
+
+
+def test_a_newest_value_needs_no_later_one_to_show_as_an_error(spark, tmp_path):
+    # Made up for the test, with a deliberately corrupted last value in most series.
+    rng, rows = np.random.default_rng(6), []
+    prices, rates = 900 * np.exp(np.cumsum(rng.normal(scale=0.005, size=60))), rng.normal(0.3, 0.2, size=60).round(1)
+    newest = {"shock": prices[-1] * 1.15, "inflated": prices[-1] * 5000, "flipped": -prices[-1], "rate": 30.0}
+    for entity, value in newest.items():
+        indicator, history = (IPC, rates) if entity == "rate" else (DOLAR, prices)
+        rows += download(entity, indicator, "2024-02-01", zip(months(2019, 60), history))
+        rows += download(entity, indicator, "2024-03-01", zip(months(2019, 61), [*history, value]))
+    scores = dict(rows_of(value_anomaly_scores(spark, deliver(tmp_path, observations=rows)), "entity", "error_score"))
+    assert scores["shock"] < 0.01
+    assert min(scores["inflated"], scores["flipped"], scores["rate"]) > 0.95
+
+
+def test_a_download_that_is_wrong_throughout_does_not_become_the_norm(spark, tmp_path):
+    calendar = days("2024-01-01", 40)
+    rows = download("A", DOLAR, "2024-03-01", [(when, 80.0) for when in calendar[:10]])
+    rows += download("A", DOLAR, "2024-03-02", [(when, 8000.0) for when in calendar])
+    scores = value_anomaly_scores(spark, deliver(tmp_path, observations=rows))
+    assert rows_of(scores, "expected", "verdict") == [(80, "error")] * 40
 
 
 def test_a_value_that_one_download_got_wrong_is_scored_beside_the_right_one(spark, tmp_path):
