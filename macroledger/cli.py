@@ -23,6 +23,9 @@ from macroledger.streaming.ingest import incremental_refresh
 
 log = logging.getLogger(__name__)
 
+# The arguments of jobs that the command line can set.
+JOB_OPTIONS = {"output_dir": "--output-dir", "date_start": "--start", "date_end": "--end", "as_of": "--as-of"}
+
 
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
@@ -66,7 +69,7 @@ def _publish(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
-    payloads = stream_input(warehouse.spark, args.data, "payloads", args.files_per_batch, order_matters=True)
+    payloads = stream_input(warehouse.spark, args.data, "payloads", args.files_per_batch)
     incremental_refresh(payloads, warehouse)
 
 
@@ -82,9 +85,10 @@ def _revise(args: argparse.Namespace) -> None:
 
 def _job(args: argparse.Namespace) -> None:
     job = all_jobs()[args.name]
-    if args.output_dir and "output_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.name} keeps no tables; use --save for its result")
-    result = job(_session(), args.data, **({"output_dir": args.output_dir} if args.output_dir else {}))
+    options = {name: getattr(args, name) for name in JOB_OPTIONS if getattr(args, name)}
+    for name in options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.name} does not take {JOB_OPTIONS[name]}")
+    result = job(_session(), args.data, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -116,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--end", type=date.fromisoformat, help="the last date to load (default: today)")
     run.add_argument("--every-response", action="store_true", help="load all responses, in order of arrival")
     refresh = command("refresh", _refresh, "load the responses that have landed since the last refresh", warehouse)
-    refresh.add_argument("--files-per-batch", type=int, help="default: all new files in one batch")
+    refresh.add_argument("--files-per-batch", type=int, help="default: as many as suit the size of the cluster")
     restore = command("restore", _restore, "rebuild the tables from the snapshots of earlier runs", warehouse)
     restore.add_argument("--raw", required=True, help="the raw layer that holds the snapshots")
     command("repair", lambda args: repair(_warehouse(args)), "recompute the tables' measures", warehouse)
@@ -125,6 +129,9 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _job, "run one of the ready-made jobs", data)
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("--output-dir", help="where the job keeps its own tables (default: a new shared folder)")
+    job.add_argument("--start", dest="date_start", type=date.fromisoformat, help="the first date to load")
+    job.add_argument("--end", dest="date_end", type=date.fromisoformat, help="the last date to load (default: today)")
+    job.add_argument("--as-of", type=date.fromisoformat, help="the day to report on (default: today)")
     job.add_argument("--save", help="a new folder for the result, as Parquet (default: show its first rows)")
     command("list", _list, "list the ready-made jobs")
     return parser

@@ -11,15 +11,22 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
-def exact(value: Column) -> Column:
-    """The value to six decimals, in a type whose sums are exact. Null from a magnitude of 1e22."""
-    return value.try_cast("decimal(28,6)")
+def summands(value: Column) -> tuple[Column, Column]:
+    """The value to six decimals in a type whose sums are exact, or else, from a magnitude of 1e22, as it is.
+
+    Every sum adds up both kinds on their own, so that a huge value cannot swallow the digits of the others.
+    """
+    return value.try_cast("decimal(28,6)"), F.when(F.abs(value) >= 1e22, value)
+
+
+def joint_sum(exact: Column, huge: Column) -> Column:
+    """The sums of the two kinds of `summands` as one double; null if both are."""
+    return F.coalesce(exact.cast("double") + F.coalesce(huge, F.lit(0.0)), huge)
 
 
 def exact_sum(value: Column) -> Column:
-    """Aggregate: the exact sum as a double, or the floating sum if a value is too large for decimals."""
-    all_fit = F.count(exact(value)) == F.count(value)
-    return F.when(all_fit, F.sum(exact(value)).cast("double")).otherwise(F.sum(value))
+    """Aggregate: the sum of the values' `summands`."""
+    return joint_sum(*map(F.sum, summands(value)))
 
 
 def round_half_even(value: Column, places: int) -> Column:

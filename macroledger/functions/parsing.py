@@ -9,6 +9,7 @@ from macroledger.functions.numbers import is_finite
 DAY_MONTH_YEAR = r"^[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
 ISO_DATE_PREFIX = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 DECIMAL_NUMBER = r"^ *+[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -58,21 +59,27 @@ def parse_document(text: Column, schema: str) -> Column:
     return bind(F.from_json(_sealed(text), envelope_schema, STRICT_JSON), content)
 
 
-def parse_array_at(text: Column, path: str, element: str) -> Column:
-    """The array at a dotted path of a JSON document, with null for each element that is no `element`.
+def parse_array_at(text: Column, outer: str, inner: str, element: str) -> Column:
+    """The array at `outer`.`inner` of a JSON document, with null for each element that is no object.
 
-    A JSON null gives an empty array. A missing path, another kind of value or damaged JSON gives null.
+    A JSON null gives an empty array. A missing key, another kind of value or damaged JSON gives null. Only the
+    few documents that do not fit the declared schema are read more than once.
     """
-    schema = f"array<{element}>"
+    regular = parse_document(text, f"struct<{outer}: struct<{inner}: array<{element}>>>")[outer][inner]
+
+    # Elements are read as text here, so a string that looks like an object gets a second brace to tell it apart.
+    marked = F.regexp_replace(text, r'([\[,]\s*+")\{', "$1{{")
+    items = parse_document(marked, f"struct<{outer}: struct<{inner}: array<string>>>")[outer][inner]
+    mixed = F.transform(items, lambda item: F.when(item.startswith("{"), F.from_json(item, element, STRICT_JSON)))
+
+    entries = F.map_entries(parse_document(text, f"struct<{outer}: map<string, string>>")[outer])
+    is_null = F.exists(entries, lambda entry: (entry["key"] == inner) & entry["value"].isNull())
+    return F.coalesce(regular, mixed, F.when(is_null, F.array()))
 
-    def content(envelope: Column) -> Column:
-        sealed = F.try_variant_get(envelope, "$.seal", "bigint") == F.crc32(text)
-        alone = F.try_variant_get(envelope, "$.values[1]", "variant").isNull()
-        found = F.try_variant_get(envelope, f"$.values[0].{path}", "variant")
-        array = F.when(F.is_variant_null(found), F.array()).otherwise(F.try_variant_get(found, "$", schema))
-        return F.when(sealed & alone, array)
 
-    return bind(F.try_parse_json(_sealed(text)), content)
+def quote_numbers(text: Column, *keys: str) -> Column:
+    """JSON in which the numbers under these keys are strings, so that they are read as written and not rounded."""
+    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({JSON_NUMBER})(?=\s*+[,}}])', '$1"$2"')
 
 
 def parsed_once(parsed: Column) -> Column:

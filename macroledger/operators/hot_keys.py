@@ -26,6 +26,7 @@ class HotKeys:
     @classmethod
     def of(cls, sizes: DataFrame, key: str, size: str) -> "HotKeys":
         """Find them in a table of keys and their numbers of rows. There are fewer than shuffle partitions."""
+        sizes = sizes.select(key, size)
         partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = F.greatest(sizes.agg(F.sum(size) / partitions).scalar(), F.lit(MIN_HOT_ROWS))
         salts = sizes.select(F.xxhash64(key), F.ceil(F.col(size) / share).alias("salts"))

@@ -1,6 +1,6 @@
 """An exact similarity join of unit vectors, reduced to each vector's number of links and its component.
 
-Vectors are divided into cells around pivots, and only meet those of cells whose border they are close to.
+Vectors are divided into cells around centres, and only meet those of cells whose border they are close to.
 The saving depends on how well the vectors separate. Where they do not, the work is quadratic, as for any
 exact search in many dimensions, but it is still spread evenly over tiles.
 """
@@ -10,50 +10,50 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroledger.operators.cells import fit_centres, with_closeness
 from macroledger.operators.components import connected_components, lowest_connected, number_nodes
-from macroledger.operators.tiles import PLACES, TILE_ROWS, as_matrix, compare, tile_buckets
+from macroledger.operators.hot_keys import HotKeys
+from macroledger.operators.tiles import PLACES, TILE_ROWS, compare, tile_buckets
 from macroledger.sources.files import materialize
 
-# Pivots travel with each task, so their number is capped. Larger cells just make more tiles.
-MAX_PIVOTS = 1024
+# Smaller cells prune more pairs, but send each vector to more of them.
+CELLS_PER_TILE = 2
 
 # Borders are widened by this much, so that rounding cannot hide a pair.
 _MARGIN = 1e-7
 
 
-def _visit_cells(vectors: DataFrame, cells: int, radius: float) -> DataFrame:
+def _visit_cells(vectors: DataFrame, centres: np.ndarray, radius: float) -> DataFrame:
     """One row per vector and cell (`bucket`) that it goes to: its `home` and any cell whose border is close.
 
     If two vectors of different cells lie within `radius`, one of them lies within half of it from the plane
-    between their pivots, so every such pair meets. `visits` has one bit for each cell that a vector goes to.
+    between their centres, so every such pair meets.
     """
-    sample = vectors.orderBy(F.xxhash64("id"), "id").select("vector").take(cells)
-    pivots = np.array([row.vector for row in sample])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivot_distances = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
-        for batch in batches:
-            closeness = as_matrix(batch) @ pivots.T
+        for rows, closeness in with_closeness(batches, centres):
             home = closeness.argmax(axis=1)
             lead = closeness.max(axis=1, keepdims=True) - closeness
-            visits = lead <= pivot_distances[home] * radius / 2 + _MARGIN
-            yield (
-                batch.append_column("home", pa.array(home, pa.int32()))
-                .append_column("bucket", pa.array(map(np.flatnonzero, visits), pa.list_(pa.int32())))
-                .append_column("visits", pa.array(map(bytes, np.packbits(visits, axis=1)), pa.binary()))
-            )
+            visits = lead <= np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0)) * radius / 2 + _MARGIN
+            cells = pa.array(map(np.flatnonzero, visits), pa.list_(pa.int32()))
+            yield rows.append_column("home", pa.array(home, pa.int32())).append_column("visits", cells)
 
-    assigned = vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, home int, bucket array<int>, visits binary")
-    return materialize(assigned).withColumn("bucket", F.explode("bucket"))
+    assigned = vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, home int, visits array<int>")
+    return materialize(assigned).withColumn("bucket", F.explode("visits"))
 
 
-def _visited(rows: pa.Table) -> np.ndarray:
-    """Whether each cell, by row of the result, is visited by each of the vectors."""
-    packed = np.frombuffer(b"".join(rows["visits"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
-    return np.unpackbits(packed, axis=1).astype(bool).T
+def _visited(cells: np.ndarray, rows: pa.Table) -> np.ndarray:
+    """Whether each of the cells, by row of the result, is visited by each of the vectors."""
+    distinct, numbers = np.unique(cells, return_inverse=True)
+    visits = rows["visits"].combine_chunks()
+    hosts, visitors = np.asarray(visits.flatten()), np.asarray(visits.value_parent_indices())
+    wanted, visited = np.isin(hosts, distinct), np.zeros((len(distinct), rows.num_rows), bool)
+    visited[np.searchsorted(distinct, hosts[wanted]), visitors[wanted]] = True
+    return visited[numbers]
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -62,17 +62,19 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     names, probe_nodes, target_nodes = number_nodes(probes["id"], targets["id"])
     cell, homes = tile["bucket"][0].as_py(), probes["home"].to_numpy()
 
-    linked = (similarity >= threshold - 10**-PLACES) & (probe_nodes[:, None] != target_nodes)
+    linked = similarity >= threshold - 10**-PLACES
     if linked.any():
         # Vectors that visit each other's cells meet twice, and count in the lower cell only.
-        linked &= ~(_visited(targets)[homes] & (homes < cell)[:, None])
+        linked &= ~(_visited(homes, targets) & (homes < cell)[:, None])
+        # So do the residents of one column, which count where the probe has the smaller id.
+        ranks = np.asarray(pc.rank(names))
+        linked &= ~probes["diagonal"].to_numpy()[:, None] | (ranks[probe_nodes, None] < ranks[target_nodes])
     rows, columns = np.nonzero(linked)
     left, right = probe_nodes[rows], target_nodes[columns]
 
-    # A resident takes its own turn as a probe, while a visitor's links must be credited to both ends here.
     links = np.zeros(len(names), dtype=np.int64)
     np.add.at(links, left, targets["weight"].to_numpy()[columns])
-    np.add.at(links, right, np.where(homes != cell, probes["weight"].to_numpy(), 0)[rows])
+    np.add.at(links, right, probes["weight"].to_numpy()[rows])
 
     labels = lowest_connected(left, right, len(names))
     found = pa.table({"node": names, "other": names.take(labels), "links": links})
@@ -85,9 +87,9 @@ def linked_groups(vectors: DataFrame, threshold: float, tile_rows: int = TILE_RO
     `vectors` has a text `id` and a `vector`, and should be a written table. Equal vectors are searched once.
     """
     distinct = materialize(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
-    cells = min(MAX_PIVOTS, math.ceil(distinct.count() / tile_rows))
-    members = _visit_cells(distinct, cells, radius=math.sqrt(2 - 2 * threshold))
-    tiles = tile_buckets(members.withColumn("resident", F.col("bucket") == F.col("home")), tile_rows)
+    centres = fit_centres(distinct, math.ceil(tile_rows / CELLS_PER_TILE))
+    members = _visit_cells(distinct, centres, radius=math.sqrt(2 - 2 * threshold))
+    tiles = tile_buckets(members.withColumn("resident", F.col("bucket") == F.col("home")), tile_rows, triangular=True)
     found = materialize(
         tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "node string, other string, links bigint")
     )
@@ -96,4 +98,5 @@ def linked_groups(vectors: DataFrame, threshold: float, tile_rows: int = TILE_RO
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = connected_components(searched.select("node"), found).join(degrees, "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("weight") - 1
-    return vectors.join(searched.join(nodes, "node"), "vector").select("id", n_links.alias("n_links"), "component")
+    members = HotKeys.of(distinct, "vector", "weight").join(vectors, searched.join(nodes, "node"), F.col("id"))
+    return members.select("id", n_links.alias("n_links"), "component")

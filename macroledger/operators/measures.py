@@ -7,7 +7,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from macroledger.functions.dates import month_start
-from macroledger.functions.numbers import exact, percent_change, round_half_even
+from macroledger.functions.numbers import joint_sum, percent_change, round_half_even, summands
 from macroledger.operators.windows import so_far
 
 
@@ -27,14 +27,14 @@ class Measure:
 def _trailing_sum(value: Column, window: WindowSpec, rows: int) -> Column:
     """The exact sum of the last `rows` values; null unless all of them exist.
 
-    Spark adds up a sliding frame anew for each row. The difference of two running sums takes constant time.
+    Spark adds up a sliding frame anew for each row. The difference of two running sums takes constant time, but
+    only decimals can be subtracted without leaving a trace.
     """
-    amount = exact(value)
+    amount, huge = summands(value)
     through, dropped = so_far(window), so_far(window, until=-rows)
-    present = F.when(amount.isNotNull(), True)
-    complete = F.count(present).over(through) - F.count(present).over(dropped) == rows
+    complete = F.count(value).over(through) - F.count(value).over(dropped) == rows
     total = F.sum(amount).over(through) - F.coalesce(F.sum(amount).over(dropped), F.lit(0))
-    return F.when(complete, total.cast("double"))
+    return F.when(complete, joint_sum(total, F.sum(huge).over(window.rowsBetween(1 - rows, 0))))
 
 
 def rolling_sum(rows: int, places: int) -> Measure:

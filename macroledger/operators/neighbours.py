@@ -1,6 +1,9 @@
-"""Approximate nearest neighbours of unit vectors, by hashing with random planes (Charikar, 2002)."""
+"""Approximate nearest neighbours of unit vectors, by an inverted file (Jégou, Douze and Schmid, 2011).
+
+Each vector resides in its nearest cell and probes a fixed number of cells, so it is shuffled equally often
+however many vectors there are.
+"""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,44 +11,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from macroledger.operators.cells import fit_centres, with_closeness
+from macroledger.operators.hot_keys import HotKeys
 from macroledger.operators.latest import top_rows
-from macroledger.operators.tiles import PLACES, TILE_ROWS, as_matrix, compare, tile_buckets
+from macroledger.operators.tiles import PLACES, TILE_ROWS, compare, tile_buckets
 from macroledger.sources.files import materialize
 
+PROBES = 12
 
-def _same_side(similarity: float) -> float:
-    """The chance that a random plane does not separate two vectors."""
-    return 1 - math.acos(similarity) / math.pi
-
-
-def _planes_per_table(vectors: DataFrame, similarity: float, bucket_rows: int) -> int:
-    """How many planes it takes for a vector to share its bucket with about `bucket_rows` others."""
-    entries = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col"), F.count("*")).collect()
-    count = max((count for _, _, count in entries), default=0)
-    # The squared length of the mean vector is the similarity of an average pair. Where that comes close to
-    # the similarity sought, further planes would only call for ever more tables.
-    background = min(sum(mean**2 for _, mean, _ in entries), 0.75 * similarity)
-    return math.ceil(math.log(max(count / bucket_rows, 1), 1 / _same_side(background)))
 
-
-def _hash_buckets(vectors: DataFrame, similarity: float, recall: float, bucket_rows: int) -> DataFrame:
-    """Put each vector into one `bucket` per hash table, by the side of some planes on which it lies.
-
-    There are enough tables for a pair of that `similarity` to share a bucket with probability `recall`.
-    """
-    bits = _planes_per_table(vectors, similarity, bucket_rows)
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - _same_side(similarity) ** bits)) if bits else 1
+def _probe_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
+    """One row per vector and each of its nearest cells (`bucket`). It is `resident` in the first."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = as_matrix(batch)
-            planes = np.random.default_rng(0).standard_normal((tables, matrix.shape[1], bits))
-            codes = np.column_stack([(matrix @ own > 0) @ (1 << np.arange(bits)) for own in planes])
-            buckets = codes + (np.arange(tables) << bits)
-            yield batch.append_column("bucket", pa.array(list(buckets), pa.list_(pa.int64())))
+        for rows, closeness in with_closeness(batches, centres):
+            nearest = np.argpartition(-closeness, [0, min(probes, len(centres)) - 1], axis=1)[:, :probes]
+            yield rows.append_column("cells", pa.array(list(nearest), pa.list_(pa.int32())))
 
-    assigned = vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, bucket array<bigint>")
-    return materialize(assigned).withColumn("bucket", F.explode("bucket"))
+    assigned = materialize(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cells array<int>"))
+    probing = assigned.select(*vectors.columns, F.posexplode("cells").alias("place", "bucket"))
+    return probing.withColumn("resident", F.col("place") == 0).drop("place")
 
 
 def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
@@ -67,20 +52,19 @@ def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
     )
 
 
-def nearest_neighbours(
-    vectors: DataFrame, count: int, min_similarity: float, recall: float, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, count: int, probes: int = PROBES, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Up to `count` rows per `id`: a `neighbour`, its `ranking` from 1, and the pair's true `similarity`.
 
-    A true neighbour whose similarity reaches `min_similarity` is found with at least probability `recall`;
-    weaker ones may be replaced by others. `vectors` has a text `id` and a `vector`, and should be a written table.
+    A true neighbour is found if it resides in one of the `probes` nearest cells, and is otherwise replaced by a
+    weaker one. `vectors` has a text `id` and a `vector`, and should be a written table.
     """
     # Equal vectors are searched once, and only the first few of them can be anyone's neighbours.
     with_self = count + 1
     leading = top_rows(vectors, Window.partitionBy("vector").orderBy("id"), with_self)
     distinct = materialize(leading.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")))
 
-    members = _hash_buckets(distinct.drop("ids"), min_similarity, recall, tile_rows).withColumn("resident", F.lit(True))
+    # Half a tile for the average cell leaves most cells in one column of tiles.
+    members = _probe_cells(distinct.drop("ids"), fit_centres(distinct, max(tile_rows // 2, 1)), probes)
     matches = (
         tile_buckets(members, tile_rows)
         .applyInArrow(lambda tile: _best_in_tile(tile, with_self), "searched string, match string, similarity double")
@@ -89,9 +73,10 @@ def nearest_neighbours(
         .transform(top_rows, Window.partitionBy("searched").orderBy(F.desc("similarity"), "match"), with_self)
         .join(distinct.select(F.col("id").alias("match"), F.explode("ids").alias("neighbour")), "match")
     )
+    by_vector = distinct.select("vector", F.col("id").alias("searched")).join(matches, "searched")
     return (
-        vectors.join(distinct.select("vector", F.col("id").alias("searched")), "vector")
-        .join(matches, "searched")
+        HotKeys.of(vectors.groupBy("vector").count(), "vector", "count")
+        .join(vectors, by_vector, F.col("id"))
         .where(F.col("id") != F.col("neighbour"))
         .transform(top_rows, Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour"), count, "ranking")
         .select("id", "neighbour", "ranking", "similarity")

@@ -31,11 +31,11 @@ def check_downloads(observations: DataFrame) -> DataFrame:
     )
 
 
-def absent_series(observations: DataFrame, expected: Iterable[str]) -> DataFrame:
-    """A failed check for each expected indicator of which an entity has no rows."""
+def absent_series(checks: DataFrame, expected: Iterable[str]) -> DataFrame:
+    """A failed check for each expected indicator of which an entity has no download."""
     missing = [F.when(~F.bool_or(F.col("indicador") == name), name) for name in expected]
     names = F.array_compact(F.array(*missing).cast("array<string>"))
-    entities = observations.groupBy("entity").agg(names.alias("missing"))
+    entities = checks.groupBy("entity").agg(names.alias("missing"))
     counts = [F.lit(0).cast("bigint").alias(name) for name in ("n_rows", "null_dates", "future_dates")]
     return entities.select("entity", F.explode("missing").alias("indicador"), *counts, F.lit(False).alias("passed"))
 

@@ -31,31 +31,34 @@ def as_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.list_flatten(rows["vector"])).reshape(rows.num_rows, -1)
 
 
-def tile_buckets(members: DataFrame, tile_rows: int) -> GroupedData:
+def tile_buckets(members: DataFrame, tile_rows: int, triangular: bool = False) -> GroupedData:
     """Tiles in which each member of a `bucket`, as a probe, meets each of its `resident` members once.
 
-    Members are hashed by `id`: as probes to one row of the bucket's grid, and as targets to one column.
+    Members are hashed by `id`: as probes to one row of the bucket's grid, and as targets to one column. In a
+    `triangular` grid a resident probes only its own column (`diagonal`) and later ones. There must be few
+    buckets, such as the cells of `fit_centres`, since their sizes are broadcast.
     """
 
     def blocks_for(count: Column) -> Column:
         return F.greatest(F.ceil(count / tile_rows), F.lit(1))
 
     def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(blocks))
-
-    def every(blocks: str) -> Column:
-        return F.sequence(F.lit(0), F.col(blocks) - 1)
+        return F.pmod(F.xxhash64("id", F.lit(blocks)), F.col(blocks))
 
     def seat(row: Column, column: Column, probe: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(probe).alias("probe"))
+        diagonal = (F.col("resident") & (column == own("columns"))).alias("diagonal")
+        return F.struct(row.alias("row"), column.alias("column"), F.lit(probe).alias("probe"), diagonal)
 
     grids = members.groupBy("bucket").agg(
         blocks_for(F.count("*")).alias("rows"), blocks_for(F.count_if("resident")).alias("columns")
     )
-    as_probe = F.transform(every("columns"), lambda column: seat(own("rows"), column, probe=True))
-    as_target = F.transform(every("rows"), lambda row: seat(row, own("columns"), probe=False))
+    first = F.when(F.col("resident") & F.lit(triangular), own("columns")).otherwise(0)
+    probed = F.sequence(first, F.col("columns") - 1)
+    as_probe = F.transform(probed, lambda column: seat(own("rows"), column, probe=True))
+    as_target = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: seat(row, own("columns"), probe=False))
     seats = F.when(F.col("resident"), F.concat(as_probe, as_target)).otherwise(as_probe)
-    return members.join(grids, "bucket").select(*members.columns, F.inline(seats)).groupBy("bucket", "row", "column")
+    seated = members.join(F.broadcast(grids), "bucket").select(*members.columns, F.inline(seats))
+    return seated.groupBy("bucket", "row", "column")
 
 
 def compare(tile: pa.Table) -> Comparison:

@@ -13,7 +13,7 @@ from macroledger.functions.numbers import clamp, sorted_median
 from macroledger.operators.latest import by_date, monthly_values
 from macroledger.operators.vectors import complete_years, dot, gram_matrix
 from macroledger.operators.windows import so_far
-from macroledger.settings import IMACEC, IPC, REPORTING_DATE
+from macroledger.settings import IMACEC, IPC, today
 from macroledger.sources.files import materialize
 from macroledger.sources.inputs import read_observations
 
@@ -92,13 +92,13 @@ def forecast_inflation(rates: DataFrame, test_year: int) -> DataFrame:
     return tested.select("entity", "fecha", "actual", "naive", predicted.alias("predicted"))
 
 
-def forecast_activity(index: DataFrame, test_year: int) -> DataFrame:
-    """Predict all months of the test year for each entity with positive values throughout the three years before.
+def forecast_activity(index: DataFrame, test_year: int, years: int = SEASONAL_YEARS) -> DataFrame:
+    """Predict all months of the test year for each entity with positive values throughout the `years` before.
 
     In logarithms, a forecast is the month's usual place above the trend line, plus the latest months' distance
     from theirs, plus damped growth. Every estimate is a median, so that a wrong value does not carry over.
     """
-    months = 12 * SEASONAL_YEARS
+    months = 12 * years
     logs, growth, level, usual, month = (F.col(name) for name in ("logs", "growth", "level", "usual", "month"))
 
     def median(values: Column) -> Column:
@@ -114,7 +114,7 @@ def forecast_activity(index: DataFrame, test_year: int) -> DataFrame:
     actuals = F.map_from_entries(F.collect_list(tested)).alias("actuals")
     months_of_growth = months - 1 + GROWTH_DAMPING * (1 - F.pow(GROWTH_DAMPING, month)) / (1 - GROWTH_DAMPING)
     return (
-        complete_years(index.where(F.col("valor") > 0), range(test_year - SEASONAL_YEARS, test_year), actuals)
+        complete_years(index.where(F.col("valor") > 0), range(test_year - years, test_year), actuals)
         .withColumn("logs", F.transform("vector", lambda value: F.log(value)))
         .withColumn("growth", median(differences(F.slice(logs, 13, months), F.slice(logs, 1, months - 12))) / 12)
         .withColumn("level", F.transform(logs, lambda value, position: value - growth * position))
@@ -131,12 +131,18 @@ def forecast_activity(index: DataFrame, test_year: int) -> DataFrame:
     )
 
 
-def inflation_forecast(spark: SparkSession, data_dir: str, test_year: int = REPORTING_DATE.year) -> DataFrame:
-    """Learn from all entities to predict next month's inflation, and test the model on a held-out year."""
-    return forecast_inflation(monthly_values(read_observations(spark, data_dir, IPC)), test_year)
+def inflation_forecast(spark: SparkSession, data_dir: str, test_year: int | None = None) -> DataFrame:
+    """Learn from all entities to predict next month's inflation, and test the model on a year, by default this one."""
+    return forecast_inflation(monthly_values(read_observations(spark, data_dir, IPC)), test_year or today().year)
 
 
-def imacec_forecast(spark: SparkSession, data_dir: str, test_year: int = REPORTING_DATE.year) -> DataFrame:
-    """Forecast each activity index twelve months ahead from its own trend and seasonal pattern."""
-    recent = read_observations(spark, data_dir, IMACEC).where(F.col("fecha") >= date(test_year - SEASONAL_YEARS, 1, 1))
-    return forecast_activity(monthly_values(recent), test_year)
+def imacec_forecast(
+    spark: SparkSession, data_dir: str, test_year: int | None = None, look_back_years: int = SEASONAL_YEARS
+) -> DataFrame:
+    """Forecast each activity index twelve months ahead from its own trend and seasonal pattern.
+
+    Both are learnt from the `look_back_years`, at least two, before the test year, which is by default this one.
+    """
+    test_year = test_year or today().year
+    recent = read_observations(spark, data_dir, IMACEC).where(F.col("fecha") >= date(test_year - look_back_years, 1, 1))
+    return forecast_activity(monthly_values(recent), test_year, look_back_years)

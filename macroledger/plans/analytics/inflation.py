@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.functions.dates import calendar_parts
-from macroledger.functions.numbers import exact, exact_sum
+from macroledger.functions.numbers import exact_sum, joint_sum, summands
+from macroledger.operators.hot_keys import HotKeys
 from macroledger.operators.latest import (
     by_date,
     by_month,
@@ -14,9 +15,10 @@ from macroledger.operators.latest import (
     with_month_number,
 )
 from macroledger.operators.measures import pct_change, rolling_sum
-from macroledger.operators.windows import Windows, over_groups, so_far
+from macroledger.operators.windows import SplitWindows, Windows, over_groups, so_far
 from macroledger.settings import IMACEC, IPC, IPC_INDEX, UNEMPLOYMENT
 from macroledger.sources.files import materialize
+from macroledger.sources.files import materialize
 from macroledger.sources.inputs import read_observations
 
 
@@ -52,16 +54,10 @@ def compound(rates: DataFrame) -> DataFrame:
 def twelve_month_sums(rates: DataFrame) -> DataFrame:
     """The exact sum of each 12 consecutive calendar months, for the months that end such a run."""
     twelve_months = by_month("entity").rangeBetween(-11, 0)
-    amount = exact(F.col("valor"))
-    total = F.when(F.count(amount).over(twelve_months) == 12, F.sum(amount).over(twelve_months).cast("double"))
+    total = joint_sum(*(F.sum(part).over(twelve_months) for part in summands(F.col("valor"))))
     return (
         with_month_number(rates)
-        .withColumns(
-            {
-                "months": F.count("*").over(twelve_months),
-                "inflacion_12m": total.otherwise(F.sum("valor").over(twelve_months)),
-            }
-        )
+        .withColumns({"months": F.count("*").over(twelve_months), "inflacion_12m": total})
         .where(F.col("months") == 12)
         .select("fecha", "entity", "inflacion_12m")
     )
@@ -86,7 +82,13 @@ def rank_within_month(sums: DataFrame) -> DataFrame:
             .transform(windows.overall, {"n_entities": F.sum(entities)})
             .transform(windows.overall, middle)
         )
-        return months.join(ladder, ["fecha", "inflacion_12m"])
+        if not isinstance(windows, SplitWindows):
+            return months.join(ladder, ["fecha", "inflacion_12m"])
+        # In a month too large for one task, so may be the entities that tie.
+        rung = F.struct("fecha", "inflacion_12m")
+        rungs = materialize(ladder.withColumn("rung", rung).drop("fecha", "inflacion_12m"))
+        ties = HotKeys.of(rungs, "rung", "entities")
+        return ties.join(months.withColumn("rung", rung), rungs, F.col("entity")).drop("rung")
 
     ranking = (total - through + 1).alias("ranking")
     median = ((F.col("lower") + F.col("upper")) / 2).alias("median_12m")

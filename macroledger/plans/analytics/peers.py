@@ -5,45 +5,51 @@ from datetime import date
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macroledger.functions.numbers import clamp
+from macroledger.operators.hot_keys import HotKeys
 from macroledger.operators.latest import monthly_values
 from macroledger.operators.links import linked_groups
 from macroledger.operators.neighbours import nearest_neighbours
+from macroledger.operators.tiles import TILE_ROWS
 from macroledger.operators.vectors import complete_years, gram_matrix, standardize
-from macroledger.settings import IPC, REPORTING_DATE
+from macroledger.settings import IPC, today
 from macroledger.sources.files import materialize
 from macroledger.sources.inputs import read_observations
 
-# Economies are compared over the three full years before the reporting year.
-COMPARISON_YEARS = range(REPORTING_DATE.year - 3, REPORTING_DATE.year)
-
+COMPARED_YEARS = 3
 REGIME_FEATURES = ("mean_rate", "sd_rate")
 
 
-def inflation_paths(observations: DataFrame, years: range = COMPARISON_YEARS) -> DataFrame:
+def compared_years(as_of: date | None = None) -> range:
+    """The full years before `as_of`, by default today, over which economies are compared."""
+    year = (as_of or today()).year
+    return range(year - COMPARED_YEARS, year)
+
+
+def inflation_paths(observations: DataFrame, years: range) -> DataFrame:
     """The standardized `vector` of monthly rates of each entity (`id`) that has all months of the years."""
     in_years = F.col("fecha").between(date(years[0], 1, 1), date(years[-1], 12, 31))
     rates = monthly_values(observations.where((F.col("indicador") == IPC) & in_years))
     return standardize(complete_years(rates, years), "vector").withColumnRenamed("entity", "id")
 
 
-def peer_groups(paths: DataFrame, min_correlation: float = 0.9) -> DataFrame:
+def peer_groups(paths: DataFrame, min_correlation: float = 0.9, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Group the entities that are linked by chains of high correlations. A group bears its first member's name."""
-    members = materialize(linked_groups(materialize(paths), min_correlation))
+    members = materialize(linked_groups(materialize(paths), min_correlation, tile_rows))
     groups = members.groupBy("component").agg(F.min("id").alias("group_name"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").select(F.col("id").alias("entity"), "group_name", "group_size", "n_links")
+    named = HotKeys.of(groups, "component", "group_size").join(members, groups, F.col("id"))
+    return named.select(F.col("id").alias("entity"), "group_name", "group_size", "n_links")
 
 
-def most_similar(paths: DataFrame, count: int = 3) -> DataFrame:
+def most_similar(paths: DataFrame, count: int = 3, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Each entity's most correlated others. Nearly all that correlate by 0.8 or more are found."""
-    neighbours = nearest_neighbours(materialize(paths), count, min_similarity=0.8, recall=0.97)
+    neighbours = nearest_neighbours(materialize(paths), count, tile_rows=tile_rows)
     return neighbours.withColumnsRenamed({"id": "entity", "similarity": "correlation"})
 
 
-def common_factor(paths: DataFrame, years: range = COMPARISON_YEARS) -> DataFrame:
+def common_factor(paths: DataFrame, years: range) -> DataFrame:
     """The first principal direction of the paths, month by month, and the share of their movement it explains."""
     gram, entities = gram_matrix(paths, "vector", 12 * len(years))
     strengths, directions = np.linalg.eigh(gram)
@@ -61,36 +67,46 @@ def common_factor(paths: DataFrame, years: range = COMPARISON_YEARS) -> DataFram
 
 def regimes(rates: DataFrame, clusters: int = 4, min_months: int = 24) -> DataFrame:
     """Cluster entities by the mean and the standard deviation of their rates, both scaled to unit spread."""
-    described = rates.groupBy("entity").agg(
-        F.count("*").alias("months"), F.avg("valor").alias("mean_rate"), F.stddev_samp("valor").alias("sd_rate")
+    # Statistics are taken in a unit of the entity's own, a power of two, so that an absurd rate overflows nothing.
+    magnitude = F.max(F.abs("valor")).over(Window.partitionBy("entity"))
+    unit = F.pow(2.0, F.floor(F.log2(F.greatest(magnitude, F.lit(2.0)))) - 1)
+    value = F.col("valor") / F.col("unit")
+    described = rates.withColumn("unit", unit).groupBy("entity", "unit").agg(
+        F.count("*").alias("months"), F.avg(value).alias("mean_rate"), F.stddev_samp(value).alias("sd_rate")
     )
     entities = materialize(described.where(F.col("months") >= min_months).drop("months"))
-    # An absurd rate may have overflowed its entity's statistics, which must not stop the others being clustered.
-    features = [clamp(F.col(name), 1e100) for name in REGIME_FEATURES]
-    count, *spreads = entities.agg(F.count("*"), *map(F.stddev_pop, features)).first()
+    statistics = [(F.col(name) * F.col("unit")).alias(name) for name in REGIME_FEATURES]
+    count, largest_unit = entities.agg(F.count("*"), F.max("unit")).first()
     if count < 2:
-        return entities.withColumn("cluster_id", F.lit(0))
+        return entities.select("entity", *statistics, F.lit(0).alias("cluster_id"))
 
+    features = [F.col(name) * (F.col("unit") / largest_unit) for name in REGIME_FEATURES]
+    spreads = entities.agg(*map(F.stddev_pop, features)).first()
     scaled = [feature / (spread or 1.0) for feature, spread in zip(features, spreads)]
     points = entities.withColumn("features", array_to_vector(F.array(*scaled)))
     # Each seeding step reaches at least one more distinct point, so that no cluster starts out empty.
     k_means = KMeans(k=clusters, predictionCol="cluster_id", initSteps=clusters, maxIter=100, tol=1e-3, seed=1)
-    return k_means.fit(points).transform(points).drop("features")
+    return k_means.fit(points).transform(points).select("entity", *statistics, "cluster_id")
 
 
-def inflation_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def inflation_peer_groups(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Group the entities whose monthly inflation moves together, directly or through a chain of others."""
-    return peer_groups(inflation_paths(read_observations(spark, data_dir)))
+    return peer_groups(inflation_paths(read_observations(spark, data_dir), compared_years(as_of)), tile_rows=tile_rows)
 
 
-def approx_similar_economies(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_economies(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """For each entity, find the three others whose monthly inflation moved most alike."""
-    return most_similar(inflation_paths(read_observations(spark, data_dir)))
+    return most_similar(inflation_paths(read_observations(spark, data_dir), compared_years(as_of)), tile_rows=tile_rows)
 
 
-def common_inflation_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_inflation_factor(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Find the monthly inflation pattern that all entities share most."""
-    return common_factor(inflation_paths(read_observations(spark, data_dir)))
+    years = compared_years(as_of)
+    return common_factor(inflation_paths(read_observations(spark, data_dir), years), years)
 
 
 def cluster_economies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from macroledger.catalog import Catalog, lookup
 from macroledger.operators.latest import by_date, current_values, drop_invalid, is_usable, newest_first, top_rows
 from macroledger.operators.marks import high_water_marks
 from macroledger.operators.windows import Windows, so_far
-from macroledger.settings import HISTORY_START, POINT, REPORTING_DATE, SERIES
+from macroledger.settings import HISTORY_START, POINT, SERIES, today
 from macroledger.sources.inputs import read_earlier_loads, read_observations, read_stored_values
 
 
@@ -124,14 +124,14 @@ def skipped_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return unloadable_series(read_observations(spark, data_dir), Catalog.read(spark, data_dir))
 
 
-def high_water_mark(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def high_water_mark(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Show the latest stored date of every expected series, and how far it lags behind."""
-    return series_lag(read_earlier_loads(spark, data_dir), Catalog.read(spark, data_dir), as_of)
+    return series_lag(read_earlier_loads(spark, data_dir), Catalog.read(spark, data_dir), as_of or today())
 
 
-def plan_next_requests(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def plan_next_requests(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Plan the shortest sufficient download per series, instead of refetching its whole history."""
-    return shortest_requests(read_stored_values(spark, data_dir), Catalog.read(spark, data_dir), as_of)
+    return shortest_requests(read_stored_values(spark, data_dir), Catalog.read(spark, data_dir), as_of or today())
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from macroledger.functions.dates import utc_day
 from macroledger.operators.latest import drop_invalid
 from macroledger.operators.windows import Windows, over_groups, so_far
 from macroledger.plans.etl.upkeep import merge_revisions
-from macroledger.settings import POINT, REPORTING_DATE, RUN_DAY_OF_MONTH, SERIES
+from macroledger.settings import POINT, RUN_DAY_OF_MONTH, SERIES, today
 from macroledger.sources.inputs import read_observations, read_stored_values
 
 
@@ -127,9 +127,9 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_versions(read_observations(spark, data_dir))
 
 
-def kpis_as_known(spark: SparkSession, data_dir: str, year: int = REPORTING_DATE.year) -> DataFrame:
-    """Reconstruct every series' latest value as it was known on each monthly run day of a year."""
-    run_days = [date(year, month, RUN_DAY_OF_MONTH) for month in range(1, 13)]
+def kpis_as_known(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Reconstruct every series' latest value as it was known on each monthly run day of a year, by default this one."""
+    run_days = [date(year or today().year, month, RUN_DAY_OF_MONTH) for month in range(1, 13)]
     return latest_as_known(read_observations(spark, data_dir), run_days)
 
 

@@ -1,8 +1,15 @@
-WITH files AS (
-    SELECT entity, indicador, run_stamp, blob_name, max(fecha) AS last_date FROM {{replayed_archives}} GROUP BY ALL
+WITH valid AS (
+    SELECT * FROM {{replayed_archives}}
+    WHERE blob_name IN (
+        SELECT blob_name FROM {{archive_records}} GROUP BY blob_name, run_stamp
+        HAVING max(fecha) <= try_strptime(run_stamp[:8], '%Y%m%d')
+    )
+),
+files AS (
+    SELECT entity, indicador, run_stamp, blob_name, max(fecha) AS last_date FROM valid GROUP BY ALL
 )
 SELECT * EXCLUDE (blob_name, indicador, run_stamp)
-FROM {{replayed_archives}} r
+FROM valid r
 WHERE table_name IS NOT NULL AND NOT EXISTS (
     SELECT 1
     FROM files f

@@ -5,17 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from macroledger.catalog import Catalog
-from macroledger.settings import HISTORY_START, REPORTING_DATE
+from macroledger.session import use_all_cores
+from macroledger.settings import HISTORY_START, today
 from macroledger.sources.fetching import LANDED_SCHEMA, land, recorded_source
-from macroledger.sources.files import materialize, work_folder
+from macroledger.sources.files import keeps_files, materialize, work_folder
 from macroledger.sources.inputs import read_input
-from macroledger.sources.responses import (
-    classify,
-    distinct_payloads,
-    explode_observations,
-    invalid_elements,
-    response_statuses,
-)
+from macroledger.sources.responses import explode_observations, invalid_elements, parse_responses, response_statuses
 from macroledger.sources.tables import Table
 
 
@@ -23,14 +18,10 @@ def extract_observations(
     payloads: DataFrame, date_start: date | None = None, date_end: date | None = None
 ) -> DataFrame:
     """The valid dated values of each distinct response, within an inclusive range."""
-    return explode_observations(classify(distinct_payloads(payloads)), date_start, date_end)
-
-
-def extract_catalog_series(payloads: DataFrame, catalog: Catalog, date_start: date, date_end: date) -> DataFrame:
-    """The observations of the codes that the catalog lists, each with its `indicador`."""
-    return catalog.label(extract_observations(catalog.listed(payloads), date_start, date_end))
+    return explode_observations(parse_responses(use_all_cores(payloads, "request_id"), date_start, date_end))
 
 
+@keeps_files
 def fetch_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land one row per request: its response body, or the way in which it failed.
 
@@ -53,20 +44,22 @@ def extract_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the response elements that extraction drops, with the offending text and the reason."""
-    return invalid_elements(classify(distinct_payloads(read_input(spark, data_dir, "payloads"))))
+    return invalid_elements(use_all_cores(read_input(spark, data_dir, "payloads"), "request_id"))
 
 
+@keeps_files
 def extract_all(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     date_start: date = HISTORY_START,
-    date_end: date = REPORTING_DATE,
+    date_end: date | None = None,
 ) -> DataFrame:
-    """Extract every catalog series over a date range, labelled with its indicator.
+    """Extract every catalog series over a date range, by default until today, labelled with its indicator.
 
-    The table `response_statuses` in the job's folder tells the status of each response, failed ones included.
+    The table `responses` in the job's folder tells the `status` of each response, failed ones included.
     """
-    payloads = read_input(spark, data_dir, "payloads")
-    materialize(response_statuses(payloads), work_folder(spark, output_dir) / "response_statuses")
-    return extract_catalog_series(payloads, Catalog.read(spark, data_dir), date_start, date_end)
+    payloads = use_all_cores(read_input(spark, data_dir, "payloads"), "request_id")
+    parsed = parse_responses(payloads, date_start, date_end or today())
+    responses = materialize(parsed, work_folder(spark, output_dir) / "responses")
+    return Catalog.read(spark, data_dir).label(explode_observations(responses))

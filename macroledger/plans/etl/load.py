@@ -18,7 +18,7 @@ from macroledger.plans.etl.transform import TransformStage
 from macroledger.profiles import STANDARD_MEASURES
 from macroledger.session import SideBySide
 from macroledger.settings import POINT, ROW_ORDER, SERIES
-from macroledger.sources.files import Folder, materialize, work_folder
+from macroledger.sources.files import Folder, keeps_files, materialize, work_folder
 from macroledger.sources.inputs import SCHEMAS, read_earlier_loads, read_observations
 from macroledger.sources.snapshots import run_stamp, write_snapshot
 from macroledger.sources.tables import Table
@@ -51,13 +51,20 @@ class Downloads:
 
     `accepted` has one row for each: its series, the `order` columns that tell a series' downloads apart,
     `n_rows` and `last_date`. `rows` holds their rows. If it holds others too, `checks` must list all
-    downloads, as `check_downloads` does.
+    downloads, as `check_downloads` does. Rows that are `enriched` already are stored as they are.
     """
 
     rows: DataFrame
     accepted: DataFrame
     order: Sequence[str]
     checks: DataFrame | None = None
+    enriched: bool = False
+
+    @classmethod
+    def of(cls, stage: TransformStage, enriched: bool = False) -> "Downloads":
+        """The downloads that a transform stage accepts."""
+        accepted = stage.accepted().withColumn("last_date", F.col("last_usable_date"))
+        return cls(stage.candidates, accepted, ["descargado_en"], stage.checks, enriched)
 
     @property
     def keys(self) -> list[str]:
@@ -81,7 +88,14 @@ class LoadPlan:
         self.warehouse = warehouse
         self.state = warehouse.loads()
         routed = downloads.accepted.where(F.col("indicador").isin(*warehouse.catalog.loadable))
-        self.appending = materialize(appending_downloads(routed, warehouse.read(self.state), downloads.order))
+        self.buckets = warehouse.buckets_of(routed) if any(self.state.values()) else []
+        stored = warehouse.read(self.state, self.buckets)
+        self.appending = materialize(appending_downloads(routed, stored, downloads.order))
+
+    def stored_rows(self, table: CuratedTable) -> DataFrame:
+        """What a table holds of the series that get new rows. Only their entities' buckets are read."""
+        growing = table.share_of(self.appending).select(*SERIES)
+        return table.read_buckets(self.state[table.name], self.buckets).join(growing, list(SERIES), "left_semi")
 
     def with_marks(self, rows: DataFrame, per_download: Windows) -> DataFrame:
         """Those of the rows whose download appends something, new or not, with the `mark` that it meets."""
@@ -132,7 +146,8 @@ def load_downloads(
 
     def new_rows(table: CuratedTable) -> DataFrame:
         def enrich_and_trim(rows: DataFrame, windows: Windows) -> DataFrame:
-            return enrich(plan.with_marks(rows, windows), windows, table.profiles).where(is_after_mark())
+            marked = plan.with_marks(rows, windows)
+            return (marked if downloads.enriched else enrich(marked, windows, table.profiles)).where(is_after_mark())
 
         rows, sizes = table.share_of(downloads.rows), table.share_of(downloads.sizes())
         return over_groups(rows, downloads.keys, ROW_ORDER, enrich_and_trim, sizes)
@@ -152,10 +167,10 @@ def load_observations(observations: DataFrame, warehouse: Warehouse, stamp: str
     """Take downloaded rows through both stages. The warehouse keeps a report with every download's status."""
     catalog = warehouse.catalog
     stage = TransformStage(observations, catalog.profiles, warehouse.new_report(), catalog.unroutable)
-    accepted = stage.accepted().withColumn("last_date", F.col("last_usable_date"))
-    return load_downloads(Downloads(stage.candidates, accepted, ["descargado_en"], stage.checks), warehouse, stamp)
+    return load_downloads(Downloads.of(stage), warehouse, stamp)
 
 
+@keeps_files
 def load_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Snapshot every valid download, append its new dates to its table, and return the tables.
 
@@ -166,6 +181,7 @@ def load_all(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return warehouse.read().select(*TABLE_ROW_COLUMNS)
 
 
+@keeps_files
 def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extend the stored series by the current values after each one's latest date, and return them all."""
     target = Table(work_folder(spark, output_dir) / "series_values", SCHEMAS["stored_values"])

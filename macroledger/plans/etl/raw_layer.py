@@ -1,7 +1,7 @@
 """Jobs on the raw layer: keeping a batch, reprocessing archived snapshots and comparing them."""
 
 from collections.abc import Iterable, Mapping
-from datetime import UTC, date, datetime, time
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -10,23 +10,33 @@ from macroledger.catalog import Catalog
 from macroledger.functions.numbers import is_finite
 from macroledger.functions.parsing import bind, parsed_once
 from macroledger.operators.enrichment import enrich, with_standard_measures
+from macroledger.operators.hot_keys import HotKeys
 from macroledger.operators.latest import drop_invalid
 from macroledger.operators.windows import Windows, over_groups
 from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, Downloads, load_downloads, open_warehouse
+from macroledger.plans.etl.transform import PROVENANCE_SCHEMA, TransformStage, together
 from macroledger.profiles import STANDARD_MEASURES, Profile
 from macroledger.session import use_all_cores
-from macroledger.settings import REPORTING_DATE, ROW_ORDER, SERIES
-from macroledger.sources.files import Folder, materialize, work_folder
-from macroledger.sources.inputs import read_input, read_observations
-from macroledger.sources.snapshots import name_archives, parse_archives, read_snapshots, run_stamp, write_snapshot
+from macroledger.settings import POINT, ROW_ORDER, SERIES, today
+from macroledger.sources.files import Folder, keeps_files, materialize, work_folder
+from macroledger.sources.inputs import read_input, read_observations, read_stored_values
+from macroledger.sources.snapshots import (
+    day_of_run,
+    name_archives,
+    parse_archives,
+    read_records,
+    read_snapshots,
+    run_stamp,
+    write_enriched,
+    write_snapshot,
+)
 from macroledger.sources.warehouse import Loads, Warehouse
 
-END_OF_REPORTING_DATE = datetime.combine(REPORTING_DATE, time(23, 59, 59), UTC)
 ARCHIVE_ORDER = ("run_stamp", "blob_name")
 CHANGES = ("added", "dropped", "changed", "same")
 
 
-def valid_archives(files: DataFrame, indicators: Iterable[str], as_of: date, stamp: str | None = None) -> DataFrame:
+def valid_archives(files: DataFrame, indicators: Iterable[str], as_of: Column, stamp: str | None = None) -> DataFrame:
     """The parsed snapshots of the indicators that pass as downloads made on `as_of`, or only those of one run."""
     named = name_archives(files).where(F.col("indicador").isin(*indicators))
     if stamp:
@@ -39,15 +49,15 @@ def replay_archives(
     files: DataFrame, profiles: Mapping[str, Profile], as_of: date, stamp: str | None = None
 ) -> DataFrame:
     """Enrich each of the `valid_archives` on its own."""
-    valid = valid_archives(files, profiles, as_of, stamp)
+    valid = valid_archives(files, profiles, F.lit(as_of), stamp)
     rows = drop_invalid(valid.select("blob_name", *SERIES, "run_stamp", F.inline("points")))
     # The rows of a file came out of a single row, so they always fit one task.
     return enrich(rows, Windows(("blob_name",), ROW_ORDER), profiles).drop("blob_name")
 
 
-def load_archives(files: DataFrame, warehouse: Warehouse, as_of: date) -> Loads:
-    """Load the `valid_archives` in the order of their runs, and return the loads that were added."""
-    valid = valid_archives(files, warehouse.catalog.loadable, as_of)
+def load_archives(files: DataFrame, warehouse: Warehouse) -> Loads:
+    """Load the archives that were valid on the day of their run, in order, and return the loads that were added."""
+    valid = valid_archives(files, warehouse.catalog.loadable, day_of_run())
     archives = materialize(valid.withColumn("points", F.filter("points", lambda point: is_finite(point["valor"]))))
     rows = archives.select(*SERIES, *ARCHIVE_ORDER, F.inline("points"))
     extents = archives.withColumns({"n_rows": F.array_size("points"), "last_date": F.array_max("points.fecha")})
@@ -107,33 +117,90 @@ def compare_archives(files: DataFrame) -> DataFrame:
     return over_groups(name_archives(files), SERIES, ARCHIVE_ORDER, compare)
 
 
+def trace_values(stored: DataFrame, files: DataFrame) -> DataFrame:
+    """For each usable stored row, how many archived snapshots hold it, the first of them, and a `status`.
+
+    That is 'archived', 'other_value' if the series' snapshots have its date with other values only, or 'not_archived'.
+    """
+    archives = parse_archives(use_all_cores(name_archives(files), "blob_name"))
+    # Adding zero makes a negative zero equal to a plain one.
+    points = F.array_distinct(F.transform("points", lambda point: point.withField("valor", point["valor"] + 0.0)))
+    records = drop_invalid(archives.select(*SERIES, F.struct(*ARCHIVE_ORDER).alias("file"), F.inline(points)))
+    # One aggregate takes both sides, so copies of a stored row are counted rather than shuffled.
+    values = records.unionByName(drop_invalid(stored), allowMissingColumns=True).groupBy(*POINT, "valor").agg(
+        F.count("file").alias("n_snapshots"),
+        F.min("file")["blob_name"].alias("first_blob"),
+        F.count_if(F.col("file").isNull()).alias("copies"),
+    )
+    values = materialize(values.withColumn("point", F.struct(*POINT)))
+    dates = values.groupBy("point").agg(F.max("n_snapshots").alias("most"), F.count("*").alias("n_values"))
+    traced = HotKeys.of(dates, "point", "n_values").join(values.where(F.col("copies") > 0), dates, F.col("valor"))
+    status = F.when(F.col("n_snapshots") > 0, "archived").when(F.col("most") > 0, "other_value")
+    traced = traced.withColumn("status", status.otherwise("not_archived"))
+    return _repeated(traced, F.col("copies")).select(*POINT, "valor", "status", "n_snapshots", "first_blob")
+
+
+def _repeated(rows: DataFrame, copies: Column, block: int = 10_000) -> DataFrame:
+    """Each row `copies` times, unfolded in two steps so that no array grows with that number."""
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(block).cast("long"))))
+    return blocks.withColumn("_copy", F.explode(F.sequence("_first", F.least(F.col("_first") + block - 1, copies))))
+
+
+@keeps_files
 def json_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = END_OF_REPORTING_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime | None = None
 ) -> DataFrame:
-    """Keep all downloaded rows as JSON in the raw layer, and return them as read back from there."""
-    raw, stamp = work_folder(spark, output_dir) / "raw", run_stamp(run_at)
-    write_snapshot(read_observations(spark, data_dir), raw, stamp)
-    return read_snapshots(raw, stamp).drop("request_id")
+    """Keep all downloaded rows as JSON in the raw layer, and return them as read back from there.
+
+    The result's attribute `location` is the snapshot's folder.
+    """
+    observations, stamp = read_observations(spark, data_dir), run_stamp(run_at)
+    snapshot = write_snapshot(observations, work_folder(spark, output_dir) / "raw", stamp)
+    result = read_records(snapshot).select(*observations.columns, F.lit(stamp).alias("run_stamp"))
+    result.location = snapshot.path
+    return result
+
+
+@keeps_files
+def enriched_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime | None = None
+) -> DataFrame:
+    """Keep all validated, enriched rows that have a table as JSON in their own columns, and return them as read back.
+
+    The result's attribute `locations` has each indicator's folder.
+    """
+    folder, stamp, profiles = work_folder(spark, output_dir), run_stamp(run_at), Catalog.read(spark, data_dir).loadable
+    stage = TransformStage(read_observations(spark, data_dir), profiles)
+    kept = write_enriched(stage.by_indicator(), folder / "enriched_snapshots", stamp)
+    records = {name: read_records(kept[name], f"{PROVENANCE_SCHEMA}, {own.schema}") for name, own in profiles.items()}
+    rows = together(spark, records, profiles)
+    result = rows.select("indicador", F.lit(stamp).alias("run_stamp"), *rows.columns[1:])
+    result.locations = {name: location.path for name, location in kept.items()}
+    return result
 
 
 def snapshot_replay(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, stamp: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date | None = None, stamp: str | None = None
 ) -> DataFrame:
     """Enrich and validate the archived snapshots again, without calling the source."""
     files = read_input(spark, data_dir, "snapshot_files")
-    rows = replay_archives(files, Catalog.read(spark, data_dir).profiles, as_of, stamp)
+    rows = replay_archives(files, Catalog.read(spark, data_dir).profiles, as_of or today(), stamp)
     return with_standard_measures(rows).select(*SERIES, "run_stamp", *ROW_ORDER, *STANDARD_MEASURES)
 
 
-def restore_from_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
-) -> DataFrame:
+@keeps_files
+def restore_from_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild lost curated tables from the archived snapshots alone, as their runs would have loaded them."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    load_archives(read_input(spark, data_dir, "snapshot_files"), warehouse, as_of)
+    load_archives(read_input(spark, data_dir, "snapshot_files"), warehouse)
     return warehouse.read().select(*TABLE_ROW_COLUMNS)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each archived snapshot added, dropped or changed."""
     return compare_archives(read_input(spark, data_dir, "snapshot_files"))
+
+
+def trace_stored_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every stored value to the archived file that first held it, and show which have no copy there."""
+    return trace_values(read_stored_values(spark, data_dir), read_input(spark, data_dir, "snapshot_files"))

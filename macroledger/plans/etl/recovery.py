@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from macroledger.plans.etl.load import TableHook, warehouse_with_history
 from macroledger.plans.etl.runs import RunResult, run_pipeline
-from macroledger.settings import REPORTING_DATE
+from macroledger.sources.files import keeps_files
 from macroledger.sources.inputs import read_input
 from macroledger.sources.warehouse import Loads, Warehouse, load_position
 
@@ -45,11 +45,12 @@ def count_rows_by_state(warehouse: Warehouse, states: dict[str, Loads]) -> DataF
     return rows.groupBy("table_name", "entity").agg(*counts, F.max("fecha").alias("last_date"))
 
 
+@keeps_files
 def resume_failed_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    date_end: date = REPORTING_DATE,
+    date_end: date | None = None,
     stop_at: str = "dolar_diario",
 ) -> DataFrame:
     """Stop a run before one table and restart it, and count each table's rows at every step."""

@@ -18,10 +18,10 @@ from macroledger.plans.etl.load import (
     warehouse_with_history,
 )
 from macroledger.session import use_all_cores
-from macroledger.settings import HISTORY_START, INITIAL_LOAD_START, REPORTING_DATE, SERIES, today
-from macroledger.sources.files import materialize
+from macroledger.settings import HISTORY_START, INITIAL_LOAD_START, SERIES, today
+from macroledger.sources.files import keeps_files, materialize
 from macroledger.sources.inputs import read_input
-from macroledger.sources.responses import FAILED_STATUSES, classify, distinct_payloads, with_points
+from macroledger.sources.responses import FAILED_STATUSES, classify, with_points
 from macroledger.sources.snapshots import run_stamp
 from macroledger.sources.warehouse import Warehouse
 
@@ -85,6 +85,11 @@ def assess_responses(payloads: DataFrame, catalog: Catalog, date_start: date, da
     return responses.withColumns(extent).withColumn("status", status)
 
 
+def without_copies(assessed: DataFrame) -> DataFrame:
+    """Each assessed response once, however often it landed."""
+    return assessed.dropDuplicates(["request_id", "indicador", "status"])
+
+
 def accepted_responses(assessed: DataFrame) -> Downloads:
     """The responses that may be loaded, each as one download."""
     accepted = assessed.where(F.col("status") == "ok")
@@ -111,8 +116,9 @@ def run_pipeline(
     date_start, date_end = date_start or HISTORY_START, date_end or today()
     stamp, catalog = run_stamp(run_at), warehouse.catalog
     try:
-        chosen = distinct_payloads(payloads) if every_response else newest_payloads(payloads)
-        assessed = materialize(assess_responses(chosen, catalog, date_start, date_end))
+        chosen = use_all_cores(payloads, "request_id") if every_response else newest_payloads(payloads)
+        assessed = assess_responses(chosen, catalog, date_start, date_end)
+        assessed = materialize(without_copies(assessed) if every_response else assessed)
         added = load_downloads(accepted_responses(assessed), warehouse, stamp, before_table)
     except Exception as failure:
         log.error("Run %s stopped: %s", stamp, failure)
@@ -121,24 +127,26 @@ def run_pipeline(
     return RunResult("ok", message, outcomes=assessed.drop("points"), appended=warehouse.read(added))
 
 
+@keeps_files
 def full_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     date_start: date = HISTORY_START,
-    date_end: date = REPORTING_DATE,
+    date_end: date | None = None,
 ) -> DataFrame:
     """Bring the stored series up to date from their newest responses, and report each one's outcome."""
     warehouse = warehouse_with_history(spark, data_dir, output_dir)
     return run_pipeline(read_input(spark, data_dir, "payloads"), warehouse, date_start, date_end).summary()
 
 
+@keeps_files
 def initial_load(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     date_start: date = INITIAL_LOAD_START,
-    date_end: date = REPORTING_DATE,
+    date_end: date | None = None,
 ) -> DataFrame:
     """Load the history since 2020 into a new warehouse, and return its tables."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
@@ -146,8 +154,9 @@ def initial_load(
     return warehouse.read().drop("indicador")
 
 
+@keeps_files
 def scheduled_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_end: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_end: date | None = None
 ) -> DataFrame:
     """Work through all landed responses as successive append-only runs, and return the appended rows."""
     warehouse = warehouse_with_history(spark, data_dir, output_dir)

@@ -1,20 +1,27 @@
 """The transform stage: validates each download and enriches it by its indicator's profile."""
 
 from collections.abc import Collection, Mapping
-from urllib.parse import quote
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
-from macroledger.operators.enrichment import enrich, enrich_groups, with_standard_measures
+from macroledger.operators.enrichment import enrich, enrich_groups
 from macroledger.operators.latest import drop_invalid
 from macroledger.operators.measures import difference
 from macroledger.operators.quality import absent_series, check_downloads, quality_gate
 from macroledger.profiles import DAILY_PRICE, DAILY_UNIT, MONTHLY_INDEX, MONTHLY_RATE, STANDARD_MEASURES, Profile
+from macroledger.session import SideBySide, concurrently
 from macroledger.settings import DOLAR, DOWNLOAD, IMACEC, IPC, ROW_ORDER, UF, UNEMPLOYMENT
-from macroledger.sources.files import Folder, materialize, work_folder
+from macroledger.sources.files import Folder, keeps_files, materialize, materialize_by, work_folder
 from macroledger.sources.inputs import read_observations
+from macroledger.sources.snapshots import indicator_folder
+from macroledger.sources.tables import no_rows
+from macroledger.sources.warehouse import COMMON_LAYOUT
+
+# What an enriched row has before its profile's own columns.
+PROVENANCE_SCHEMA = "entity string, descargado_en timestamp"
 
 QUARTERLY_UNEMPLOYMENT = Profile(
     value_column="tasa_desempleo",
@@ -28,6 +35,7 @@ class TransformStage:
 
     All downloads are checked at once, and the checks are kept as a table in `report`. Its `status` is 'ok',
     'no_transform', 'rejected', or 'no_table' for the indicators that the caller names as `unroutable`.
+    Beside that, the usable rows are staged by indicator, so that no later step reads the input again.
     """
 
     def __init__(
@@ -42,8 +50,11 @@ class TransformStage:
             F.when(~known, "no_transform").when(~F.col("passed"), "rejected").when(no_table, "no_table").otherwise("ok")
         )
         self.profiles = profiles
-        self.checks = materialize(check_downloads(observations).withColumn("status", status), report)
-        self.candidates = drop_invalid(observations).where(known & ~no_table)
+        with SideBySide(observations.sparkSession) as pool:
+            wanted = [name for name in profiles if name not in unroutable]
+            staging = pool.submit(materialize_by, drop_invalid(observations), "indicador", wanted)
+            self.checks = materialize(check_downloads(observations).withColumn("status", status), report)
+        self.candidates = staging.result()
 
     def accepted(self) -> DataFrame:
         """The checks of the downloads that are kept."""
@@ -59,13 +70,31 @@ class TransformStage:
 
     def by_indicator(self) -> dict[str, DataFrame]:
         """The same rows as one result per indicator, in its profile's own columns."""
-        rows = self.rows()
-        return {name: _own_columns(rows, name, profile) for name, profile in self.profiles.items()}
+        return {name: self._rows_of(name) for name in self.profiles}
+
+    def deliver(self, folder: Folder) -> dict[str, DataFrame]:
+        """Write each indicator's result as a table of its own, and return the tables. Each row is enriched once."""
+
+        def write(name: str) -> DataFrame:
+            return materialize(self._rows_of(name), indicator_folder(folder, name))
+
+        return dict(zip(self.profiles, concurrently(folder.spark, write, self.profiles)))
+
+    def _rows_of(self, indicator: str) -> DataFrame:
+        own, profiles = F.col("indicador") == indicator, {indicator: self.profiles[indicator]}
+        candidates, checks = self.candidates.where(own), self.checks.where(own)
+        enriched = quality_gate(candidates, checks, lambda rows, windows: enrich(rows, windows, profiles))
+        return _own_columns(enriched, indicator, profiles[indicator])
+
 
-    def deliver(self, folder: Folder) -> None:
-        """Write each indicator's result as a table of its own."""
-        for name, rows in self.by_indicator().items():
-            rows.write.parquet((folder / f"indicador={quote(name, safe='')}").path)
+def together(spark: SparkSession, tables: Mapping[str, DataFrame], profiles: Mapping[str, Profile]) -> DataFrame:
+    """Results in their profiles' own columns as one, with `indicador`, `valor` and all standard columns."""
+    parts = (
+        rows.withColumnRenamed(profiles[name].value_column, "valor").withColumn("indicador", F.lit(name))
+        for name, rows in tables.items()
+    )
+    nothing = no_rows(spark, f"indicador string, {PROVENANCE_SCHEMA}, {COMMON_LAYOUT.schema}")
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts, nothing)
 
 
 def _own_columns(enriched: DataFrame, indicator: str, profile: Profile) -> DataFrame:
@@ -98,17 +127,17 @@ def transform_imacec(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_indicator(read_observations(spark, data_dir), IMACEC, MONTHLY_INDEX)
 
 
+@keeps_files
 def transform_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich every valid download by its indicator's profile.
 
-    The table `download_checks` in the job's folder tells which downloads were skipped or rejected. With an
-    `output_dir`, each indicator's rows are also delivered there in its profile's own columns.
+    In the job's folder, `enriched` has a table for each indicator in its profile's own columns, and
+    `download_checks` tells which downloads were skipped or rejected.
     """
     folder, profiles = work_folder(spark, output_dir), Catalog.read(spark, data_dir).profiles
     stage = TransformStage(read_observations(spark, data_dir), profiles, folder / "download_checks")
-    if output_dir:
-        stage.deliver(folder / "enriched")
-    return with_standard_measures(stage.rows()).select(*DOWNLOAD, *ROW_ORDER, *STANDARD_MEASURES)
+    delivered = together(spark, stage.deliver(folder / "enriched"), profiles)
+    return delivered.select(*DOWNLOAD, *ROW_ORDER, *STANDARD_MEASURES)
 
 
 def add_unemployment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +148,5 @@ def add_unemployment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the checks of every download, and a failure for each expected series that has no rows."""
-    observations = read_observations(spark, data_dir)
-    absent = absent_series(observations, Catalog.read(spark, data_dir).complete)
-    return check_downloads(observations).drop("last_usable_date").unionByName(absent, allowMissingColumns=True)
+    checks = materialize(check_downloads(read_observations(spark, data_dir)).drop("last_usable_date"))
+    return checks.unionByName(absent_series(checks, Catalog.read(spark, data_dir).complete), allowMissingColumns=True)

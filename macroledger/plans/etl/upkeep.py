@@ -14,7 +14,7 @@ from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, load_observations, ope
 from macroledger.plans.etl.transform import TransformStage
 from macroledger.session import concurrently
 from macroledger.settings import POINT
-from macroledger.sources.files import work_folder
+from macroledger.sources.files import keeps_files, work_folder
 from macroledger.sources.inputs import SCHEMAS, read_observations, read_stored_values
 from macroledger.sources.tables import Table
 from macroledger.sources.warehouse import CuratedTable, Warehouse
@@ -49,6 +49,12 @@ def upsert(observations: DataFrame, target: Table, initial: DataFrame) -> None:
     target.replace(merge_revisions(stored, observations).drop("downloaded"), based_on=loads)
 
 
+def _set_aside(stored: DataFrame, quarantine: Table) -> None:
+    """Keep the rows without a date or a finite value. Leaving out those already there makes a restart harmless."""
+    incomplete = stored.where(~is_usable())
+    quarantine.append(incomplete.exceptAll(quarantine.read()) if quarantine.loads() else incomplete)
+
+
 def compact(target: Table, quarantine: Table, initial: DataFrame) -> None:
     """Rewrite the target with one row per date. A target without loads starts from `initial`.
 
@@ -56,9 +62,7 @@ def compact(target: Table, quarantine: Table, initial: DataFrame) -> None:
     """
     loads = target.loads()
     stored = (target.read_loads(loads) if loads else initial).select(*POINT, "valor")
-    # Leaving out what the quarantine already holds makes a restart harmless.
-    set_aside = stored.where(~is_usable())
-    quarantine.append(set_aside.exceptAll(quarantine.read()) if quarantine.loads() else set_aside)
+    _set_aside(stored, quarantine)
     compacted = drop_invalid(stored).groupBy(*POINT).agg(
         F.max("valor").alias("valor"),
         F.count("*").alias("n_copies"),
@@ -95,8 +99,11 @@ def repair(warehouse: Warehouse) -> None:
 def revise(warehouse: Warehouse, observations: DataFrame) -> None:
     """Leave every table with one row per date: the newest value of any valid download, and fresh measures.
 
-    Stored rows without a date or a finite value remain in the table's earlier version only.
+    Stored rows without a date or a finite value go to the warehouse's table `quarantine` first.
     """
+    quarantine = Table(warehouse.root / "quarantine", SCHEMAS["stored_values"])
+    rewritten = {name: table.loads() for name, table in warehouse.tables.items() if table.profiles}
+    _set_aside(warehouse.read(rewritten).select(*POINT, "valor"), quarantine)
     stage = TransformStage(observations, warehouse.catalog.profiles, warehouse.new_report())
     valid = quality_gate(stage.candidates, stage.checks)
 
@@ -107,6 +114,7 @@ def revise(warehouse: Warehouse, observations: DataFrame) -> None:
     _rewrite_tables(warehouse, revised)
 
 
+@keeps_files
 def upsert_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newest known values into the stored series, revisions and backfills included."""
     observations = read_observations(spark, data_dir)
@@ -116,6 +124,7 @@ def upsert_revisions(spark: SparkSession, data_dir: str, output_dir: str | None
     return target.read()
 
 
+@keeps_files
 def compact_stored_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the stored series with one row per date, and set incomplete rows aside in a quarantine."""
     folder = work_folder(spark, output_dir)
@@ -125,6 +134,7 @@ def compact_stored_values(spark: SparkSession, data_dir: str, output_dir: str |
     return target.read()
 
 
+@keeps_files
 def repair_derived_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all downloads, then clear the stale flags and needless nulls that appending left behind."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
@@ -133,6 +143,7 @@ def repair_derived_columns(spark: SparkSession, data_dir: str, output_dir: str |
     return warehouse.read().select(*TABLE_ROW_COLUMNS)
 
 
+@keeps_files
 def revise_curated_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring revisions and backfills into the curated tables themselves, and recompute their measures."""
     warehouse = warehouse_with_history(spark, data_dir, output_dir)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.functions.dates import month_start
-from macroledger.functions.numbers import exact, percent_change
+from macroledger.functions.numbers import joint_sum, percent_change, summands
 from macroledger.operators.latest import by_month, months_ago, one_per_date, with_month_number
 from macroledger.plans.reports.definitions import report
-from macroledger.settings import DAILY_INDICATORS, REPORTING_DATE, SERIES, today
+from macroledger.settings import DAILY_INDICATORS, SERIES, today
 from macroledger.sources.inputs import read_stored_values
 
 GRAINS = ("month", "quarter", "year")
@@ -29,6 +29,7 @@ def period_stats(stored: DataFrame) -> DataFrame:
     periods = [
         F.struct(F.lit(grain).alias("grain"), F.trunc("month", grain).alias("period_start")) for grain in GRAINS
     ]
+    amount, huge = summands(F.col("valor"))
     # Months are summed up first, so only they, and not all days, are repeated for each grain.
     months = one_per_date(stored).groupBy(*SERIES, month_start().alias("month")).agg(
         F.count("*").alias("n_obs"),
@@ -36,11 +37,10 @@ def period_stats(stored: DataFrame) -> DataFrame:
         F.max_by("valor", "fecha").alias("closing"),
         F.min("valor").alias("minimum"),
         F.max("valor").alias("maximum"),
-        F.sum(exact(F.col("valor"))).alias("exact_total"),
-        F.sum("valor").alias("floating_total"),
+        F.sum(amount).alias("exact_total"),
+        F.sum(huge).alias("huge_total"),
     )
-    all_fit = exact(F.min("minimum")).isNotNull() & exact(F.max("maximum")).isNotNull()
-    total = F.when(all_fit, F.sum("exact_total").cast("double")).otherwise(F.sum("floating_total"))
+    total = joint_sum(F.sum("exact_total"), F.sum("huge_total"))
     return (
         months.select("*", F.inline(F.array(*periods)))
         .groupBy(*SERIES, "grain", "period_start")
@@ -60,8 +60,8 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return report("vw_resumen_mensual", read_stored_values(spark, data_dir))
 
 
-def last_13_months(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
-    """The monthly summary for the month of `as_of` and the twelve before it, newest first."""
+def last_13_months(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """The monthly summary for the month of `as_of`, by default today, and the twelve before it, newest first."""
     return trailing_months(read_stored_values(spark, data_dir), as_of)
 
 

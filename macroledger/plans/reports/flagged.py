@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macroledger.functions.dates import calendar_parts
 from macroledger.plans.etl.load import load_observations, open_warehouse
+from macroledger.sources.files import keeps_files
 from macroledger.sources.inputs import read_observations
 
 ENTITY_MONTH = ["entity", "anio", "mes"]
@@ -54,6 +55,7 @@ def summary_from_stored_flags(tables: DataFrame) -> DataFrame:
     )
 
 
+@keeps_files
 def monthly_summary_flagged(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all downloads, then build the monthly summary trusting the flags that the loads stored."""
     warehouse = open_warehouse(spark, data_dir, output_dir)

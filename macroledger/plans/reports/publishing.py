@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from macroledger.catalog import DASHBOARD_CATALOG
 from macroledger.plans.reports.definitions import publish
-from macroledger.settings import REPORTING_DATE
-from macroledger.sources.files import materialize, work_folder
+from macroledger.settings import today
+from macroledger.sources.files import keeps_files, materialize, work_folder
 from macroledger.sources.inputs import read_stored_values
 from macroledger.sources.warehouse import Warehouse
 
 MAIN_VIEWS = ("vw_resumen_mensual", "vw_uf_anual", "vw_ipc_acumulado_anual", "vw_ultimos_13_meses")
-SECOND_HALF_YEAR = REPORTING_DATE.replace(month=7, day=1)
 
 
 def view_coverage(warehouse: Warehouse) -> DataFrame:
@@ -31,19 +30,22 @@ def view_coverage(warehouse: Warehouse) -> DataFrame:
     )
 
 
+@keeps_files
 def publish_views(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: date = REPORTING_DATE,
-    publish_at: date = SECOND_HALF_YEAR,
+    as_of: date | None = None,
+    publish_at: date | None = None,
     database: str | None = None,
 ) -> DataFrame:
     """Publish the views over a new warehouse halfway through its import, and count their rows before and after.
 
-    The stored values dated before `publish_at` are loaded first, and the rest once the views exist.
-    Without a `database`, its name is derived from the warehouse's location.
+    The stored values dated before `publish_at`, by default the middle of this year, are loaded first, and the rest
+    once the views exist. Without a `database`, its name is derived from the warehouse's location.
     """
+    as_of = as_of or today()
+    publish_at = publish_at or as_of.replace(month=7, day=1)
     root = work_folder(spark, output_dir)
     database = database or f"dashboard_{hashlib.sha256(root.uri.encode()).hexdigest()[:12]}"
     warehouse = Warehouse(root, DASHBOARD_CATALOG, database)

@@ -31,7 +31,11 @@ with_other_indicators AS (
     WINDOW so_far AS (PARTITION BY entity ORDER BY day)
 ),
 with_annual_sum AS (
-    SELECT *, count(rate) OVER twelve_rates AS n_rates, double(sum(rate) OVER twelve_rates) AS rate_sum
+    -- Rates too large for a decimal are summed on their own.
+    SELECT
+        *,
+        count(*) OVER twelve_rates AS n_rates,
+        double(coalesce(sum(rate) OVER twelve_rates, 0)) + sum(IF(rate IS NULL, ipc, 0)) OVER twelve_rates AS rate_sum
     FROM with_other_indicators
     WHERE ipc IS NOT NULL
     WINDOW twelve_rates AS (PARTITION BY entity ORDER BY day ROWS 11 PRECEDING)

@@ -1,6 +1,7 @@
 """Names, keys and dates that all jobs share."""
 
-from datetime import UTC, date, datetime
+import os
+from datetime import UTC, date, datetime, time
 
 # The indicators that reports and analyses address by name.
 IPC = "ipc_variacion_mensual"
@@ -22,13 +23,19 @@ ROW_ORDER = ("fecha", "valor")
 HISTORY_START = date(2015, 1, 1)
 INITIAL_LOAD_START = date(2020, 1, 1)
 
-# The closing date that the ready-made jobs report on unless they are given another.
-REPORTING_DATE = date(2024, 12, 31)
+# An ISO date in this environment variable stands in for today, so that a past run can be repeated.
+TODAY_VARIABLE = "MACROLEDGER_TODAY"
 
 RUN_DAY_OF_MONTH = 5
 REQUEST_TIMEOUT_SECONDS = 30
 
 
+def now() -> datetime:
+    """The current time in UTC, or the last second of the day that stands in for today."""
+    fixed = os.environ.get(TODAY_VARIABLE)
+    return datetime.combine(date.fromisoformat(fixed), time(23, 59, 59), UTC) if fixed else datetime.now(UTC)
+
+
 def today() -> date:
-    """The current day in UTC."""
-    return datetime.now(UTC).date()
+    """The day of `now`, on which every job's date range ends unless it is given another."""
+    return now().date()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from macroledger.functions.dates import utc_day
 from macroledger.settings import HISTORY_START, REQUEST_TIMEOUT_SECONDS
-from macroledger.sources.responses import FIRST_ERROR_STATUS, distinct_payloads
+from macroledger.sources.responses import FIRST_ERROR_STATUS
 from macroledger.sources.tables import Table
 
 REQUEST_COLUMNS = ("request_id", "entity", "serie_id", "date_start", "date_end")
@@ -40,7 +40,7 @@ def recorded_source(payloads: DataFrame) -> Source:
     """A source that answers from a log of responses."""
 
     def answer(requests: DataFrame) -> DataFrame:
-        responses = distinct_payloads(payloads.select("request_id", "descargado_en", "http_status", "body"))
+        responses = payloads.select("request_id", "descargado_en", "http_status", "body").dropDuplicates(["request_id"])
         waited = F.unix_micros("descargado_en") - F.unix_micros("requested_at")
         timed_out = F.coalesce(waited > REQUEST_TIMEOUT_SECONDS * 1_000_000, F.lit(True))
         gave_up_at = F.timestamp_add("SECOND", F.lit(REQUEST_TIMEOUT_SECONDS), "requested_at")

@@ -1,12 +1,18 @@
 """Folders on any file system that Spark can reach, and the shared place for intermediate tables."""
 
+import hashlib
+import logging
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache, cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -56,6 +62,10 @@ class Folder:
         """The bytes in all files below the folder."""
         return self._file_system.getContentSummary(self._location).getLength()
 
+    def has_file(self, name: str) -> bool:
+        """Whether the folder has a file of this name."""
+        return self._file_system.isFile((self / name)._location)
+
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         stream = self._file_system.open((self / name)._location)
@@ -86,6 +96,14 @@ class Folder:
         return target
 
 
+def storage_name(name: str) -> str:
+    """A name that any file system and SQL catalog accepts: the name itself, or else its plain part and a hash."""
+    if re.fullmatch(r"[a-z][a-z0-9_]{0,99}", name):
+        return name
+    plain = re.sub(r"[^a-z0-9]+", "_", name.lower()).lstrip("_0123456789")[:80]
+    return f"{plain or 'x'}_{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+
+
 @cache
 def _local_shared_dir() -> str:
     return tempfile.mkdtemp(prefix="macroledger-")
@@ -95,7 +113,7 @@ def _shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return _local_shared_dir()
     raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
 
@@ -105,8 +123,36 @@ def work_folder(spark: SparkSession, path: str | None = None) -> Folder:
     return Folder(spark, path or f"{_shared_dir(spark)}/macroledger-{uuid.uuid4().hex}")
 
 
+def keeps_files(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give a job a new shared folder unless its caller names one, and tell the caller which it was.
+
+    The folder is logged, and the job's result has it as the attribute `output_dir`.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str, output_dir: str | None = None, *args, **options) -> DataFrame:
+        path = work_folder(spark, output_dir).path
+        log.info("%s keeps its files in %s", job.__name__, path)
+        result = job(spark, data_dir, path, *args, **options)
+        result.output_dir = path
+        return result
+
+    return run
+
+
 def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write rows to a new shared folder and read them back: computed once, and safe from executor loss."""
     path = (folder or work_folder(rows.sparkSession)).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_by(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
+    """Like `materialize` for the rows with these texts in a column, so that a filter on it reads only their files."""
+    texts = F.lit(list(values)).cast("array<string>")
+    # Folders are numbered, since not every text can name one.
+    numbered = rows.withColumn("_number", F.array_position(texts, F.col(column)).cast("int")).drop(column)
+    path = work_folder(rows.sparkSession).path
+    numbered.where(F.col("_number") > 0).write.partitionBy("_number").parquet(path)
+    written = rows.sparkSession.read.schema(numbered.schema).parquet(path)
+    return written.withColumn(column, F.get(texts, F.col("_number") - 1)).select(*rows.columns)

@@ -61,20 +61,17 @@ def _of_indicators(rows: DataFrame, indicators: tuple[str, ...]) -> DataFrame:
     return wanted.withColumn("indicador", F.lit(indicators[0])) if len(indicators) == 1 else wanted
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, *, order_matters: bool = False
-) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream of the files that land in it, oldest first.
 
-    Without `files_per_batch`, a backlog is cut into batches that suit the size of the cluster. If
-    `order_matters`, it is taken as one batch instead, since its files need not have been written in order.
+    Without `files_per_batch`, a backlog is cut into batches that suit the size of the cluster.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     # By default Spark ignores a file that is a week older than the newest, which would lose late deliveries.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    elif not order_matters:
+    else:
         reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
     path = input_path(data_dir, name)
     # A file stream takes a folder or a pattern, so a table of one file is named by a pattern.

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroledger.functions.parsing import parse_array_at, parse_dates, parse_document, parse_values, parsed_once
+from macroledger.functions.parsing import parse_array_at, parse_dates, parse_values, parsed_once, quote_numbers
 from macroledger.session import use_all_cores
 
 ELEMENT_SCHEMA = "struct<indexDateString: string, value: string>"
@@ -19,11 +19,6 @@ STATUSES = ("ok", "no_data", "bad_body", "http_error")
 FAILED_STATUSES = ("bad_body", "http_error")
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Each response once, however often it landed."""
-    return payloads.dropDuplicates(["request_id"])
-
-
 def classify(payloads: DataFrame, element_schema: str = ELEMENT_SCHEMA) -> DataFrame:
     """Replace `http_status` and `body` with the response's `status`, its `elements` and their number `n_obs`.
 
@@ -32,9 +27,7 @@ def classify(payloads: DataFrame, element_schema: str = ELEMENT_SCHEMA) -> DataF
     """
     body, elements = F.col("body"), F.col("elements")
     delivered = F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
-    # Only the few bodies that do not fit the declared schema get the second, slower reading.
-    regular = parse_document(body, f"struct<Series: struct<Obs: array<{element_schema}>>>")["Series"]["Obs"]
-    irregular = parse_array_at(body, "Series.Obs", element_schema)
+    parsed = parse_array_at(body, "Series", "Obs", element_schema)
     status = (
         F.when(~delivered, "http_error")
         .when(elements.isNull(), "bad_body")
@@ -42,7 +35,7 @@ def classify(payloads: DataFrame, element_schema: str = ELEMENT_SCHEMA) -> DataF
         .otherwise("ok")
     )
     return (
-        payloads.withColumn("elements", parsed_once(F.when(delivered, F.coalesce(regular, irregular))))
+        payloads.withColumn("elements", parsed_once(F.when(delivered, parsed)))
         .withColumns({"status": status, "n_obs": F.array_size(elements).cast("bigint")})
         .drop("http_status", "body")
     )
@@ -79,26 +72,27 @@ def with_points(responses: DataFrame, date_start: date | None = None, date_end:
     return responses.withColumn("points", parsed_once(points)).drop("elements")
 
 
-def explode_elements(responses: DataFrame) -> DataFrame:
-    """One row per `element`, with the `point` read from it. A response without any keeps one row of nulls."""
-    elements = responses.select("*", F.posexplode_outer("elements").alias("position", "element")).drop("elements")
-    return elements.withColumn("point", parsed_once(_as_point(F.col("element"), F.col("position"))))
+def parse_responses(payloads: DataFrame, date_start: date | None = None, date_end: date | None = None) -> DataFrame:
+    """Each response once, with its status and wanted `points`. No body is shuffled, since copies go after parsing.
+
+    On a stream a copy may come at any time, so the state keeps every id and has no watermark.
+    """
+    return with_points(classify(payloads), date_start, date_end).dropDuplicates(["request_id"])
 
 
-def explode_observations(
-    responses: DataFrame, date_start: date | None = None, date_end: date | None = None
-) -> DataFrame:
-    """One row per valid element in the date range, with the provenance of its response."""
-    wanted = explode_elements(responses).where(is_wanted(F.col("point"), date_start, date_end))
-    return wanted.select("*", "point.*").select(*OBSERVATION_COLUMNS)
+def explode_observations(responses: DataFrame) -> DataFrame:
+    """One row for each of the `points`, with the provenance of its response."""
+    return responses.select("*", F.inline("points")).select(*OBSERVATION_COLUMNS)
 
 
-def invalid_elements(responses: DataFrame) -> DataFrame:
+def invalid_elements(payloads: DataFrame) -> DataFrame:
     """One row per element that yields no observation, with the reason and the offending text as sent."""
     bad_date, bad_value = F.col("point.fecha").isNull(), F.col("point.valor").isNull()
     reason = F.when(bad_date & bad_value, "bad_both").when(bad_date, "bad_date").otherwise("bad_value")
     return (
-        explode_elements(responses.where(F.col("status") == "ok"))
+        classify(payloads.withColumn("body", quote_numbers(F.col("body"), "indexDateString", "value")))
+        .select("*", F.posexplode("elements").alias("position", "element"))
+        .withColumn("point", parsed_once(_as_point(F.col("element"), F.col("position"))))
         .where(bad_date | bad_value)
         .select(
             "request_id",
@@ -109,4 +103,5 @@ def invalid_elements(responses: DataFrame) -> DataFrame:
             F.when(bad_date, F.col("element.indexDateString")).alias("date_text"),
             F.when(bad_value, F.col("element.value")).alias("value_text"),
         )
+        .distinct()
     )

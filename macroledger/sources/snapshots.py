@@ -5,15 +5,19 @@ one JSON array per series and run at ``<entity>/raw/<indicator>/<UTC time>.json`
 """
 
 import logging
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
+from functools import cache
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from macroledger.functions.numbers import is_finite
 from macroledger.functions.parsing import parse_document, parse_iso_dates, parsed_once
-from macroledger.session import use_all_cores
-from macroledger.sources.files import Folder
+from macroledger.session import concurrently, use_all_cores
+from macroledger.settings import now
+from macroledger.sources.files import Folder, storage_name
 from macroledger.sources.inputs import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -27,32 +31,89 @@ JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 MAX_FOLDER_NAME = 120
+CHECKSUM_FILE = "_checksum"
 ARCHIVE_NAME = r"/raw/([^/]+)/([0-9]{8}_[0-9]{6})\.json\z"
 
 
 def run_stamp(run_at: datetime | None = None) -> str:
     """The name of a run: its UTC time, by default now. A time without a zone counts as UTC."""
-    run_at = run_at or datetime.now(UTC)
+    run_at = run_at or now()
     return (run_at.astimezone(UTC) if run_at.tzinfo else run_at).strftime(STAMP_FORMAT)
 
 
+def day_of_run() -> Column:
+    """The UTC day in a row's `run_stamp`; null if that is no date."""
+    return F.try_to_date(F.substring("run_stamp", 1, 8), "yyyyMMdd")
+
+
+def _folder_name(indicator: Column) -> Column:
+    """A name that suits any file system: URL-encoded and, if too long, cut and given a hash of the whole."""
+    encoded = F.url_encode(indicator)
+    shortened = F.concat(F.substring(encoded, 1, MAX_FOLDER_NAME - 65), F.lit("-"), F.sha2(indicator, 256))
+    return F.when(F.length(encoded) < MAX_FOLDER_NAME, encoded).otherwise(shortened)
+
+
+def _as_json(rows: DataFrame) -> DataFrame:
+    """JSON has no NaN or infinity, so such values become null."""
+    numbers = [name for name, dtype in rows.dtypes if dtype == "double"]
+    return rows.withColumns({name: F.when(is_finite(name), F.col(name)) for name in numbers})
+
+
+def _batch_names(stamp: str) -> Iterator[str]:
+    """The folder names for the batches of one stamp, in an order that sorting keeps."""
+    yield f"run_stamp={stamp}"
+    yield from (f"run_stamp={stamp}_{number:06d}" for number in count(2))
+
+
 def write_snapshot(observations: DataFrame, raw: Folder, stamp: str) -> Folder:
-    """Keep a run's rows, and return where. A run that already has its snapshot is not written again.
+    """Keep a batch of rows, and return where. Each record has its request, where that is known.
 
-    JSON has no NaN or infinity, so such values become null. Folder names are URL-encoded and shortened to
-    suit any file system; each record holds the indicator's exact name, and its request where that is known.
+    A further batch under the same stamp gets a numbered folder of its own. Only one whose number of rows and
+    checksum show that it is already there is not written again.
     """
-    name = f"run_stamp={stamp}"
-    if (raw / name).exists():
-        log.warning("Run %s already has a snapshot, which is kept", stamp)
-        return raw / name
     kept = [column for column in RECORD_COLUMNS if column in observations.columns]
-    folder_name = F.substring(F.url_encode("indicador"), 1, MAX_FOLDER_NAME)
-    records = use_all_cores(observations.select(*kept), "entity", "fecha").withColumns(
-        {"valor": F.when(is_finite("valor"), F.col("valor")), "indicator": folder_name}
-    )
-    writer = records.write.partitionBy("indicator").options(**JSON_OPTIONS)
-    return raw.publish(name, lambda draft: writer.json(draft.path))
+    records = _as_json(use_all_cores(observations.select(*kept), "entity", "fecha"))
+    checksum = F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64(*kept).cast("decimal(20,0)"))).alias("checksum")
+
+    own_checksum = cache(lambda: records.agg(checksum).first().checksum)
+    for name in _batch_names(stamp):
+        if not (raw / name).exists():
+            break
+        if (raw / name).has_file(CHECKSUM_FILE) and (raw / name).read_text(CHECKSUM_FILE) == own_checksum():
+            log.info("This batch is already kept in %s", (raw / name).path)
+            return raw / name
+
+    def write(draft: Folder) -> None:
+        written = Observation()
+        named = records.observe(written, checksum).withColumn("indicator", _folder_name(F.col("indicador")))
+        named.write.partitionBy("indicator").options(**JSON_OPTIONS).json(draft.path)
+        draft.write_text(CHECKSUM_FILE, written.get["checksum"] if draft.names("indicator=") else "0")
+
+    return raw.publish(name, write)
+
+
+def write_enriched(tables: Mapping[str, DataFrame], archive: Folder, stamp: str) -> dict[str, Folder]:
+    """Keep each indicator's enriched rows in their own columns, and return where. Nothing earlier is touched."""
+
+    def write(draft: Folder) -> None:
+        def keep(indicator: str) -> None:
+            _as_json(tables[indicator]).write.options(**JSON_OPTIONS).json(indicator_folder(draft, indicator).path)
+
+        draft.create()
+        concurrently(archive.spark, keep, tables)
+
+    run = archive.publish(next(name for name in _batch_names(stamp) if not (archive / name).exists()), write)
+    return {indicator: indicator_folder(run, indicator) for indicator in tables}
+
+
+def indicator_folder(parent: Folder, indicator: str) -> Folder:
+    """The folder for one configured indicator's rows."""
+    return parent / f"indicador={storage_name(indicator)}"
+
+
+def read_records(folder: Folder, schema: str = SNAPSHOT_SCHEMA) -> DataFrame:
+    """The JSON records in a folder, under a declared schema."""
+    return folder.spark.read.schema(schema).options(mode="FAILFAST", lineSep="\n").json(folder.path)
 
 
 def read_snapshots(raw: Folder, stamp: str | None = None) -> DataFrame:

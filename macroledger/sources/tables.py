@@ -70,7 +70,7 @@ class Table:
         """The rows of some loads."""
         if not loads:
             return no_rows(self.spark, self.ddl)
-        return self.spark.read.schema(self.schema).parquet(*(load.path for load in loads))
+        return self.spark.read.schema(self.schema).parquet(*(load.path for load in loads), recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, based_on: list[Folder] | None = None, after: Future | None = None) -> Folder:
         """Add rows as one load, creating the table if need be, and return the load's folder.
@@ -84,7 +84,7 @@ class Table:
         expected = self.loads() if based_on is None else based_on
 
         def write(draft: Folder) -> None:
-            rows.write.parquet(draft.path)
+            self._write(rows, draft)
             if after:
                 after.result()
             self._check_unchanged(expected)
@@ -101,7 +101,7 @@ class Table:
         latest = max((int(name[1:]) for name in self.folder.names("v")), default=0)
 
         def write(draft: Folder) -> None:
-            rows.write.parquet((draft / _load_name(1)).path)
+            self._write(rows, draft / _load_name(1))
             draft.write_text(SCHEMA_FILE, self.ddl)
             self._check_unchanged(expected)
 
@@ -112,6 +112,9 @@ class Table:
         self._check(rows.schema)
         return rows.select(*self.schema.names)
 
+    def _write(self, rows: DataFrame, load: Folder) -> None:
+        rows.write.parquet(load.path)
+
     def _check(self, other: StructType) -> None:
         def columns(schema: StructType) -> list[str]:
             return sorted(field.simpleString() for field in schema)

@@ -2,17 +2,19 @@
 
 import re
 import uuid
+from collections.abc import Collection
 from concurrent.futures import Future
 from dataclasses import replace
+from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
 from macroledger.profiles import STANDARD_MEASURES, Profile
 from macroledger.session import concurrently
-from macroledger.sources.files import Folder
+from macroledger.sources.files import Folder, materialize_by, storage_name
 from macroledger.sources.snapshots import run_stamp
 from macroledger.sources.tables import Table, no_rows
 
@@ -23,6 +25,11 @@ LOAD_ORDER = ("ipc_mensual", "uf_diario", "dolar_diario", "imacec_mensual")
 COMMON_LAYOUT = Profile("valor", STANDARD_MEASURES, calendar=("anio", "mes", "mes_nombre"))
 COMMON_SCHEMA = f"table_name string, entity string, indicador string, {COMMON_LAYOUT.schema}"
 
+# Each load is cut into this many folders by a hash of the entity. A warehouse keeps the number it was created with.
+ENTITY_BUCKETS = "spark.macroledger.entityBuckets"
+DEFAULT_ENTITY_BUCKETS = 8
+BUCKETS_FILE = "_buckets"
+
 # Load folders by table name.
 Loads = dict[str, list[Folder]]
 
@@ -32,9 +39,14 @@ def load_position(table_name: str) -> tuple[int, str]:
     return LOAD_ORDER.index(table_name) if table_name in LOAD_ORDER else len(LOAD_ORDER), table_name
 
 
+def entity_bucket(buckets: int) -> Column:
+    """The number of the folder that holds a row's entity in each load."""
+    return F.pmod(F.xxhash64("entity"), F.lit(buckets))
+
+
 def _checked(name: str) -> str:
     if not re.fullmatch(r"\w+", name):
-        raise ValueError(f"{name!r} cannot name a table or a database")
+        raise ValueError(f"{name!r} cannot name a database")
     return name
 
 
@@ -49,7 +61,8 @@ class CuratedTable(Table):
     A table that several indicators share also stores `indicador`, and the measures of all their profiles.
     """
 
-    def __init__(self, folder: Folder, name: str, profiles: dict[str, Profile | None]):
+    def __init__(self, folder: Folder, name: str, profiles: dict[str, Profile | None], buckets: int):
+        self.buckets = buckets
         self.profiles = {indicator: profile for indicator, profile in profiles.items() if profile}
         known = list(self.profiles.values()) or [Profile("valor")]
         measures = {column: measure for profile in known for column, measure in profile.measures.items()}
@@ -64,13 +77,12 @@ class CuratedTable(Table):
         return rows.where(F.col("indicador").isin(self.indicators))
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
-        """This table's share of the rows in its columns, sorted so that Parquet statistics prune well."""
+        """This table's share of the rows in its columns."""
         missing = {name: measure for name, measure in self.layout.measures.items() if name not in rows.columns}
         return (
             self.share_of(rows)
             .withColumns({name: F.lit(None).cast(measure.dtype) for name, measure in missing.items()})
             .select(*self.keys, *self.layout.columns())
-            .sortWithinPartitions(*self.keys, "fecha")
         )
 
     def as_series(self, stored: DataFrame) -> DataFrame:
@@ -80,9 +92,23 @@ class CuratedTable(Table):
             labels["indicador"] = F.lit(self.indicators[0])
         return stored.withColumnRenamed(self.layout.value_column, "valor").withColumns(labels)
 
+    def read_buckets(self, loads: list[Folder], buckets: Collection[int] | None) -> DataFrame:
+        """The rows of some loads `as_series`. If `buckets` are named, the files of the others are never opened."""
+        rows = self.read_loads(loads)
+        if loads and buckets is not None and len(buckets) < self.buckets:
+            bucket = F.regexp_extract("_metadata.file_path", r"/bucket=([0-9]+)/[^/]+$", 1)
+            # A load that is not cut into buckets may hold any entity.
+            rows = rows.where(bucket.isin("", *map(str, buckets)))
+        return self.as_series(rows)
+
+    def _write(self, rows: DataFrame, load: Folder) -> None:
+        """Write by bucket, sorted so that Parquet statistics prune well."""
+        bucketed = rows.withColumn("bucket", entity_bucket(self.buckets))
+        bucketed.sortWithinPartitions("bucket", *self.keys, "fecha").write.partitionBy("bucket").parquet(load.path)
+
 
 class Warehouse:
-    """The tables under one root folder. With a `database`, SQL can address them by name too."""
+    """The tables under one root folder. With a `database`, SQL can address each by its `storage_name`."""
 
     def __init__(self, root: Folder, catalog: Catalog, database: str | None = None):
         self.spark = root.spark
@@ -91,19 +117,25 @@ class Warehouse:
         self.curated = root / "curated"
         self.catalog = catalog
         self.database = database and _checked(database)
+        stored = root.has_file(BUCKETS_FILE) and root.read_text(BUCKETS_FILE)
+        self.buckets = int(stored or self.spark.conf.get(ENTITY_BUCKETS, str(DEFAULT_ENTITY_BUCKETS)))
 
         profiles = catalog.profiles
         members: dict[str, dict[str, Profile | None]] = {}
         for indicator, name in catalog.tables.items():
-            members.setdefault(_checked(name), {})[indicator] = profiles.get(indicator)
+            members.setdefault(name, {})[indicator] = profiles.get(indicator)
         names = sorted(members, key=load_position)
-        self.tables = {name: CuratedTable(self.curated / name, name, members[name]) for name in names}
+        self.tables = {
+            name: CuratedTable(self.curated / storage_name(name), name, members[name], self.buckets) for name in names
+        }
 
     def create(self) -> None:
         """Create whatever is missing of the dataset and its tables.
 
         A table without a profile has no layout yet, so it is only created if values are imported into it.
         """
+        if not self.root.has_file(BUCKETS_FILE):
+            self.root.write_text(BUCKETS_FILE, str(self.buckets))
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.curated.uri)}")
         for table in self.tables.values():
@@ -113,7 +145,7 @@ class Warehouse:
 
     def new_report(self) -> Folder:
         """A place for the report of one load, named so that reports sort by time."""
-        return self.root / "reports" / f"{run_stamp()}-{uuid.uuid4().hex[:8]}"
+        return self.root / "reports" / f"{run_stamp(datetime.now(UTC))}-{uuid.uuid4().hex[:8]}"
 
     def values_sql(self) -> str:
         """A query for the `entity`, `indicador`, `fecha` and `valor` of all tables, by their SQL names."""
@@ -121,7 +153,7 @@ class Warehouse:
         def values_of(table: CuratedTable) -> str:
             indicator = "indicador" if "indicador" in table.keys else _quoted(table.indicators[0])
             columns = f"entity, {indicator} AS indicador, fecha, {table.layout.value_column} AS valor"
-            return f"SELECT {columns} FROM {self.database}.{table.name}"
+            return f"SELECT {columns} FROM {self.database}.{storage_name(table.name)}"
 
         return " UNION ALL ".join(values_of(table) for table in self.tables.values() if table.exists())
 
@@ -129,11 +161,11 @@ class Warehouse:
         """The present state of the warehouse: the loads of each table."""
         return {name: table.loads() for name, table in self.tables.items()}
 
-    def read(self, loads: Loads | None = None) -> DataFrame:
-        """All tables together, or just some of their loads, with null where a table lacks a column."""
+    def read(self, loads: Loads | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """All tables together, or just some of their loads or buckets, with null where a table lacks a column."""
         loads = self.loads() if loads is None else loads
         filled = [(self.tables[name], folders) for name, folders in loads.items() if folders]
-        parts = [table.as_series(table.read_loads(folders)) for table, folders in filled]
+        parts = [table.read_buckets(folders, buckets) for table, folders in filled]
         nothing = no_rows(self.spark, COMMON_SCHEMA)
         return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts, nothing)
 
@@ -155,20 +187,28 @@ class Warehouse:
 
         With `only_once`, tables that have ever been loaded are left alone, so the call can be repeated.
         """
+        self.create()
+        state = self.loads()
+        tables = [table for name, table in self.tables.items() if not (only_once and state[name])]
+        if not tables:
+            return
+        staged = materialize_by(stored, "indicador", (name for table in tables for name in table.indicators))
 
         def fill(table: CuratedTable) -> None:
-            loads = table.loads()
-            if not (only_once and loads) and (table.profiles or not table.share_of(stored).isEmpty()):
-                self.append(table, stored, based_on=loads)
+            if table.profiles or not table.share_of(staged).isEmpty():
+                self.append(table, staged, based_on=state[table.name])
 
-        self.create()
-        concurrently(self.spark, fill, self.tables.values())
+        concurrently(self.spark, fill, tables)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets of the rows' entities."""
+        return [bucket for (bucket,) in rows.select(entity_bucket(self.buckets)).distinct().collect()]
 
     def _register(self, table: CuratedTable) -> None:
         """Point the table's SQL name at its current version. Doing so also makes Spark list its files afresh."""
         if not self.database:
             return
-        name, location = f"{self.database}.{table.name}", _quoted(table.location().uri)
+        name, location = f"{self.database}.{storage_name(table.name)}", _quoted(table.location().uri)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:

@@ -1,11 +1,12 @@
 """Runs streams into file sinks, and hands their micro-batches to ordinary batch code."""
 
+import json
 import threading
+from bisect import bisect
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from macroledger.session import default_settings
@@ -13,6 +14,10 @@ from macroledger.sources.files import Folder
 
 POLL_SECONDS = 5
 
+# A file sink lists each batch's files by the batch's number, until it merges these lists after this many batches.
+COMPACTION_INTERVAL = "spark.sql.streaming.fileSink.log.compactInterval"
+MAX_BATCHES = 2**31 - 1
+
 # State that grows with the data belongs on disk, not on the heap. A session's own choice takes precedence.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,9 +31,11 @@ _starting = threading.Lock()
 
 
 @contextmanager
-def running(writer: DataStreamWriter, folder: Folder) -> Iterator[StreamingQuery]:
+def running(
+    writer: DataStreamWriter, folder: Folder, settings: dict[str, str] | None = None
+) -> Iterator[StreamingQuery]:
     """Start a query that takes what has landed since its checkpoint in the folder, and stop it after the block."""
-    spark, defaults = folder.spark, dict(STATE_DEFAULTS)
+    spark, defaults = folder.spark, STATE_DEFAULTS | (settings or {})
     if spark.sparkContext.master.partition("[")[0] == "local":
         # Every partition commits its own state, and Spark's 200 are far too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -55,25 +62,32 @@ def drain(stream: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
     return _committed(stream, folder)
 
 
+def _batch_files(journal: Folder, batch: int) -> list[str] | None:
+    """The files that a file sink has committed for one batch; None if it has not got that far."""
+    log = journal / "_spark_metadata"
+    if not log.has_file(str(batch)):
+        return None
+    _version, *entries = log.read_text(str(batch)).splitlines()
+    return [(journal / json.loads(entry)["path"].rpartition("/")[2]).path for entry in entries]
+
+
 def for_each_batch(stream: DataFrame, folder: Folder, apply: Callable[[DataFrame, int], None]) -> None:
-    """Drain the stream, calling `apply` with each micro-batch's rows and id, its start in epoch milliseconds.
+    """Drain the stream, calling `apply` with each micro-batch that has rows and its number in order of commit.
 
     Unlike Spark's `foreachBatch`, this needs no callback port in the Python process: batches pass
     through a journal in the folder, where they can also be read repeatedly at no extra cost. A batch that
     was interrupted is handed over again on the next start, so `apply` must tolerate a repeat.
     """
-    # Within a stream, the current time is the batch's own, and stays the same when the batch is replayed.
-    stamped = stream.withColumn("batch", F.unix_millis(F.current_timestamp()))
-    applied = folder / "applied"
-    with running(_to_table(stamped, folder, "batch"), folder) as query:
+    spark, applied = stream.sparkSession, folder / "applied"
+    if spark.conf.get(COMPACTION_INTERVAL, str(MAX_BATCHES)) != str(MAX_BATCHES):
+        raise ValueError(f"leave {COMPACTION_INTERVAL} unset, or the journal cannot tell its batches apart")
+    batch = bisect(range(MAX_BATCHES), False, key=lambda number: not applied.has_file(str(number)))
+    with running(_to_table(stream, folder), folder, {COMPACTION_INTERVAL: str(MAX_BATCHES)}) as query:
         drained = False
         while not drained:
             drained = query.awaitTermination(POLL_SECONDS)
-            begun = {name.removeprefix("batch=") for name in (folder / "rows").names("batch=")}
-            for batch in sorted(map(int, begun.difference(applied.names()))):
-                rows = _committed(stamped, folder).where(F.col("batch") == batch).drop("batch")
-                # A batch shows no rows until Spark has committed it.
-                if rows.isEmpty():
-                    break
-                apply(rows, batch)
+            while (files := _batch_files(folder / "rows", batch)) is not None:
+                if files and not (rows := spark.read.schema(stream.schema).parquet(*files)).isEmpty():
+                    apply(rows, batch)
                 applied.write_text(str(batch), "")
+                batch += 1

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,17 +14,16 @@ from macroledger.operators.marks import is_after_mark
 from macroledger.operators.measures import Measure
 from macroledger.operators.windows import Windows
 from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, LoadPlan, warehouse_with_history
-from macroledger.plans.etl.runs import accepted_responses, assess_responses
+from macroledger.plans.etl.runs import accepted_responses, assess_responses, without_copies
 from macroledger.profiles import Profile
 from macroledger.session import use_all_cores
-from macroledger.settings import HISTORY_START, POINT, REPORTING_DATE, ROW_ORDER, SERIES
-from macroledger.sources.files import Folder, work_folder
+from macroledger.settings import HISTORY_START, POINT, ROW_ORDER, SERIES, today
+from macroledger.sources.files import Folder, keeps_files, work_folder
 from macroledger.sources.inputs import read_input, stream_input
-from macroledger.sources.responses import FAILED_STATUSES, OBSERVATION_COLUMNS, classify, explode_elements, is_wanted
+from macroledger.sources.responses import FAILED_STATUSES, OBSERVATION_COLUMNS, parse_responses
 from macroledger.sources.snapshots import run_stamp, write_snapshot
 from macroledger.sources.warehouse import CuratedTable, Warehouse
 from macroledger.streaming.batches import drain, for_each_batch
-from macroledger.streaming.stateful import first_deliveries
 
 
 def extract_stream(
@@ -40,12 +39,10 @@ def extract_stream(
     """
     failed = F.col("status").isin(*FAILED_STATUSES)
     rows = (
-        classify(first_deliveries(payloads))
+        parse_responses(payloads, date_start, date_end)
         .withColumn("indicador", F.explode_outer(F.when(~failed, catalog.indicators_of_code())))
-        .where(failed | F.col("indicador").isNotNull())
-        .transform(explode_elements)
-        .where(failed | is_wanted(F.col("point"), date_start, date_end))
-        .select("*", "point.*")
+        .where(failed | (F.col("indicador").isNotNull() & (F.array_size("points") > 0)))
+        .select("*", F.inline_outer("points"))
         .select(*OBSERVATION_COLUMNS, "indicador", "status")
     )
     written = drain(rows, folder, "status")
@@ -77,7 +74,7 @@ def continue_series(plan: LoadPlan, table: CuratedTable) -> DataFrame:
         new_rows = enrich(new_rows, per_response, leading)
 
     sizes = table.share_of(plan.downloads.sizes()).groupBy(*SERIES).agg(F.sum("n_rows").alias("n_rows"))
-    stored = drop_invalid(table.as_series(table.read_loads(plan.state[table.name]))).select(*POINT, "valor")
+    stored = drop_invalid(plan.stored_rows(table)).select(*POINT, "valor")
     newest_first = Window.partitionBy(*SERIES).orderBy(*(F.desc(name) for name in ROW_ORDER))
     history = top_rows(stored, newest_first, max(profile.history_rows for profile in trailing.values()), "age")
 
@@ -90,15 +87,13 @@ def incremental_refresh(
 ) -> None:
     """Validate and snapshot a stream of responses, append their new dates to the curated tables, and stop.
 
-    Each batch is measured against the marks in the tables, so a repeated batch appends nothing twice.
+    Each batch is measured against the marks in the tables, so a repeated batch appends nothing twice. It reads
+    only the buckets of its own entities. Files must land in order of time, since a backlog is cut into batches.
     """
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        responses = accepted_responses(batch.dropDuplicates(["request_id", "indicador", "status"]))
-        # Several batches may start within one second, so their stamps carry the milliseconds.
-        seconds, milliseconds = divmod(batch_id, 1000)
-        stamp = f"{run_stamp(datetime.fromtimestamp(seconds, UTC))}_{milliseconds:03d}"
-        write_snapshot(responses.rows, warehouse.raw, stamp)
+    def load(batch: DataFrame, _: int) -> None:
+        responses = accepted_responses(without_copies(batch))
+        write_snapshot(responses.rows, warehouse.raw, run_stamp())
         plan = LoadPlan(responses, warehouse)
         plan.execute(lambda table: continue_series(plan, table))
 
@@ -107,31 +102,34 @@ def incremental_refresh(
     for_each_batch(assessed, warehouse.root / "refresh", load)
 
 
+@keeps_files
 def stream_extract(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    date_end: date | None = REPORTING_DATE,
+    date_end: date | None = None,
 ) -> DataFrame:
     """Turn landing responses into a table of clean, labelled observations, each exactly once."""
     payloads = stream_input(spark, data_dir, "payloads", files_per_batch)
+    payloads = use_all_cores(payloads, sized_like=read_input(spark, data_dir, "payloads"))
     folder = work_folder(spark, output_dir) / "extracted"
-    observations, _ = extract_stream(payloads, Catalog.read(spark, data_dir), folder, date_end=date_end)
+    observations, _ = extract_stream(payloads, Catalog.read(spark, data_dir), folder, date_end=date_end or today())
     return observations
 
 
+@keeps_files
 def stream_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    date_end: date | None = REPORTING_DATE,
+    date_end: date | None = None,
 ) -> DataFrame:
     """Process newly landed responses into the curated tables, and return all rows added to the stored values."""
     warehouse = warehouse_with_history(spark, data_dir, output_dir)
-    payloads = stream_input(spark, data_dir, "payloads", files_per_batch, order_matters=True)
+    payloads = stream_input(spark, data_dir, "payloads", files_per_batch)
     payloads = use_all_cores(payloads, sized_like=read_input(spark, data_dir, "payloads"))
-    incremental_refresh(payloads, warehouse, date_end=date_end)
+    incremental_refresh(payloads, warehouse, date_end=date_end or today())
     # The first load of each table holds the stored values.
     return warehouse.read({name: loads[1:] for name, loads in warehouse.loads().items()}).select(*TABLE_ROW_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macroledger.functions.numbers import percent_change
 from macroledger.operators.latest import current_values, newest_first, top_rows
 from macroledger.settings import DAILY_INDICATORS, SERIES
-from macroledger.sources.files import Folder, work_folder
+from macroledger.sources.files import Folder, keeps_files, work_folder
 from macroledger.sources.inputs import stream_input
 from macroledger.streaming.batches import for_each_batch
 from macroledger.streaming.keyed_table import KeyedTable, latest_batch_wins, with_batch
@@ -77,6 +77,7 @@ def track_months(observations: DataFrame, folder: Folder) -> DataFrame:
     return table.read().drop("batch")
 
 
+@keeps_files
 def stream_current_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -85,6 +86,7 @@ def stream_current_values(
     return track_current_values(observations, work_folder(spark, output_dir) / "current_values")
 
 
+@keeps_files
 def stream_latest_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -93,6 +95,7 @@ def stream_latest_kpis(
     return track_cards(observations, work_folder(spark, output_dir) / "latest_kpis")
 
 
+@keeps_files
 def stream_monthly_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from macroledger.functions.dates import utc_hour
 from macroledger.settings import REQUEST_TIMEOUT_SECONDS
-from macroledger.sources.files import Folder, work_folder
-from macroledger.sources.inputs import read_input, stream_input
+from macroledger.sources.files import Folder, keeps_files, materialize, work_folder
+from macroledger.sources.inputs import stream_input
 from macroledger.sources.responses import STATUSES, statuses_only
+from macroledger.sources.tables import Table
 from macroledger.streaming.batches import drain, for_each_batch
 from macroledger.streaming.keyed_table import KeyedTable, latest_batch_wins, with_batch
-from macroledger.streaming.stateful import first_deliveries, thin_copies
 
 HEALTH_KEYS = ["hour_start", "serie_id"]
 HEALTH_COUNTS = [*(f"n_{status}" for status in STATUSES), "n_obs"]
@@ -22,9 +22,10 @@ HEALTH_SCHEMA = (
 )
 
 TIMEOUT = timedelta(seconds=REQUEST_TIMEOUT_SECONDS)
+TIMEOUT_SCHEMA = "request_id bigint, entity string, serie_id string, requested_at timestamp"
 
-# For timeouts to be judged, requests and responses must each land in order of time, give or take this much.
-LATENESS_SECONDS = 600
+# A report is final, so responses must land in order of time, give or take this much.
+LATENESS = timedelta(minutes=10)
 
 
 def track_health(payloads: DataFrame, folder: Folder) -> DataFrame:
@@ -43,44 +44,43 @@ def track_health(payloads: DataFrame, folder: Folder) -> DataFrame:
         table.upsert(with_batch(uncounted.select(*HEALTH_KEYS, *totals), batch))
 
     responses = statuses_only(payloads).withColumn("hour_start", utc_hour("descargado_en"))
-    for_each_batch(first_deliveries(responses.select("request_id", *HEALTH_KEYS, "status", "n_obs")), folder, add)
+    # A copy may come at any time, so the state keeps every id and has no watermark.
+    first_deliveries = responses.select("request_id", *HEALTH_KEYS, "status", "n_obs").dropDuplicates(["request_id"])
+    for_each_batch(first_deliveries, folder, add)
     return table.read().drop("batch")
 
 
 def _unanswered(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    answers = responses.withColumnRenamed("request_id", "answered_id")
+    """The requests without a response in time. Only the responses of the requests' own period are read."""
+    sent = F.unix_micros("requested_at")
+    first, last = (F.timestamp_micros(F.lit(end or 0)) for end in requests.agg(F.min(sent), F.max(sent)).first())
+    answers = responses.where(F.col("descargado_en").between(first, last + F.lit(TIMEOUT))).distinct()
     in_time = F.col("descargado_en").between(F.col("requested_at"), F.col("requested_at") + F.lit(TIMEOUT))
-    matched = requests.join(answers, (F.col("request_id") == F.col("answered_id")) & in_time, "left")
-    return matched.where(F.col("answered_id").isNull()).select("request_id", "entity", "serie_id", "requested_at")
+    return requests.join(answers, (F.col("request_id") == F.col("answered_id")) & in_time, "left_anti")
 
 
-def track_timeouts(requests: DataFrame, payloads: DataFrame, folder: Folder) -> DataFrame:
-    """Report once each request that gets no response within the timeout, and return all reports so far.
+def track_timeouts(requests: DataFrame, payloads: DataFrame, folder: Folder) -> tuple[DataFrame, DataFrame]:
+    """Report once each request that gets no response within the timeout. Return all reports, and the open requests.
 
-    A request is reported, and leaves the state, when both streams have moved past its deadline.
+    Each new request is matched with the responses so far, so it is judged however late it is logged. If none
+    answers it, it stays open until the responses have moved past its deadline, and is then reported for good.
     """
-    delay = f"{LATENESS_SECONDS} seconds"
-    responses = thin_copies(payloads.select("request_id", "descargado_en")).withWatermark("descargado_en", delay)
-    return drain(_unanswered(requests.withWatermark("requested_at", delay), responses), folder)
-
-
-def open_requests(requests: DataFrame, payloads: DataFrame, reported: DataFrame) -> DataFrame:
-    """The unanswered requests at the end of the landed tables, which the streams have not yet moved past.
-
-    They are not written down as reports, since a file that lands later may still answer them.
-    """
-    responses = payloads.select("request_id", "descargado_en")
-    ends = [
-        requests.agg(F.max(F.unix_seconds("requested_at"))).first()[0],
-        responses.agg(F.max(F.unix_seconds("descargado_en"))).first()[0],
-    ]
-    if None not in ends:
-        settled = F.timestamp_seconds(F.lit(min(ends) - LATENESS_SECONDS - REQUEST_TIMEOUT_SECONDS - 1))
-        requests = requests.where(F.col("requested_at") >= settled)
-        responses = responses.where(F.col("descargado_en") >= settled)
-    return _unanswered(requests, responses.distinct()).join(reported, ["request_id", "requested_at"], "left_anti")
-
-
+    reports, waiting = (Table(folder / name, TIMEOUT_SCHEMA) for name in ("reports", "open"))
+    responses = drain(payloads.select(F.col("request_id").alias("answered_id"), "descargado_en"), folder / "responses")
+    logged = requests.select(*waiting.schema.names)
+    for_each_batch(logged, folder / "requests", lambda batch, _: waiting.append(_unanswered(batch, responses)))
+
+    # After a stop, a request may be waiting twice, or be reported already.
+    unreported = waiting.read().distinct().join(reports.read(), "request_id", "left_anti")
+    unanswered = materialize(_unanswered(unreported, responses))
+    passed = responses.agg(F.max("descargado_en") - F.lit(TIMEOUT + LATENESS)).scalar()
+    settled = (F.col("requested_at") < passed).eqNullSafe(True)
+    reports.append(unanswered.where(settled))
+    waiting.replace(unanswered.where(~settled))
+    return reports.read(), waiting.read()
+
+
+@keeps_files
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -89,6 +89,7 @@ def stream_fetch_health(
     return track_health(payloads, work_folder(spark, output_dir) / "fetch_health")
 
 
+@keeps_files
 def stream_unanswered_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -96,9 +97,6 @@ def stream_unanswered_requests(
 
     The list holds the final reports, and the requests that are still unanswered where the streams end.
     """
-    names = ("fetch_requests", "payloads")
-    # The tables are listed first, so that they hold no file that the streams have not seen.
-    landed = [read_input(spark, data_dir, name) for name in names]
-    streams = [stream_input(spark, data_dir, name, files_per_batch, order_matters=True) for name in names]
-    reported = track_timeouts(*streams, work_folder(spark, output_dir) / "unanswered_requests")
-    return reported.unionByName(open_requests(*landed, reported))
+    streams = [stream_input(spark, data_dir, name, files_per_batch) for name in ("fetch_requests", "payloads")]
+    reported, still_open = track_timeouts(*streams, work_folder(spark, output_dir) / "unanswered_requests")
+    return reported.unionByName(still_open)

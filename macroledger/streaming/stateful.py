@@ -25,24 +25,6 @@ POINT_TYPE = np.dtype([("day", "<i4"), ("downloaded", "<i8"), ("valor", "<f8")])
 BATCHES_IN_MEMORY = 100
 
 
-def thin_copies(payloads: DataFrame) -> DataFrame:
-    """Drop the copies of a response that one task reads. Copies that other tasks read remain."""
-
-    def unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            fresh = {key: row for row, key in enumerate(batch["request_id"].to_pylist()) if key not in seen}
-            seen.update(fresh)
-            yield batch.take(pa.array(fresh.values(), pa.int64()))
-
-    return payloads.mapInArrow(unseen, payloads.schema)
-
-
-def first_deliveries(payloads: DataFrame) -> DataFrame:
-    """Each response once. A copy may come at any time, so the state keeps every id and has no watermark."""
-    return thin_copies(payloads).dropDuplicates(["request_id"])
-
-
 def _last_of_runs(*sorted_keys: np.ndarray, count: int = 1) -> np.ndarray:
     """Which rows are among the last `count` with their keys."""
     keep = np.ones(len(sorted_keys[0]), dtype=bool)

@@ -3,10 +3,24 @@ import os
 import pytest
 
 from macroledger.session import build_session
+from macroledger.settings import TODAY_VARIABLE
 from macroledger.sources.files import CHECKPOINT_DIR, Folder
 from tests.awkward import write_awkward_tables
 
 
+@pytest.fixture(scope="session", autouse=True)
+def last_day_of_the_data():
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setenv(TODAY_VARIABLE, "2024-12-31")
+        yield
+
+
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -26,12 +40,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from macroledger.cli import main
+from macroledger.settings import TODAY_VARIABLE
 from tests.support import CATALOG, assert_as_stated, at, body, day, deliver
 
 
@@ -42,3 +43,12 @@ def test_jobs_can_be_listed_and_saved(spark, small_dir, tmp_path, capsys):
     assert "latest_kpis" in capsys.readouterr().out
     assert main(["job", "latest_kpis", "--data", small_dir, "--save", str(tmp_path / "result")]) == 0
     assert_as_stated(spark.read.parquet(str(tmp_path / "result")), "latest_kpis", small_dir)
+
+
+@pytest.mark.parametrize(("dates", "new_rows"), [([], 2), (["--end", "2024-12-31"], 1)])
+def test_a_job_loads_until_today_unless_told_otherwise(spark, tmp_path, monkeypatch, dates, new_rows):
+    monkeypatch.delenv(TODAY_VARIABLE)
+    payloads = [(1, "A", "UF", at("2025-03-05"), 200, body([(day("2024-12-31"), 1.0), (day("2025-03-01"), 2.0)]))]
+    data_dir = deliver(tmp_path / "data", series_catalog=CATALOG, payloads=payloads)
+    assert main(["job", "full_run", "--data", data_dir, "--save", str(tmp_path / "result"), *dates]) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).first().new_rows == new_rows

@@ -9,7 +9,7 @@ from macroledger.jobs import all_jobs
 from macroledger.plans.etl.upkeep import repair
 from macroledger.plans.reports.dashboard import trailing_months
 from macroledger.plans.reports.definitions import VIEWS, publish, report
-from macroledger.settings import IPC, REPORTING_DATE, today
+from macroledger.settings import IPC, today
 from macroledger.sources.inputs import read_stored_values
 from macroledger.sources.warehouse import Warehouse
 from tests.support import arrow_table, assert_as_stated, day, rows_of
@@ -70,7 +70,7 @@ def test_views_follow_loads_and_rewrites_and_can_be_replaced(spark, small_dir, f
     warehouse.import_values(stored.where("fecha >= '2023-01-01'"))
     assert_as_stated(spark.table("following.vw_ultimos_13_meses"), "monthly_summary", small_dir)
 
-    publish(warehouse, as_of=REPORTING_DATE)
+    publish(warehouse, as_of=today())
     for view, name in VIEW_STATEMENTS.items():
         assert_as_stated(spark.sql(f"SELECT * FROM following.{view}"), name, small_dir)
     assert {entry.name for entry in spark.catalog.listTables("following") if entry.tableType == "VIEW"} == set(VIEWS)

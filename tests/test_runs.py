@@ -7,14 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from macroledger.catalog import Catalog, Indicator
+from macroledger.jobs import all_jobs
 from macroledger.plans.audits.coverage import high_water_mark
 from macroledger.plans.etl.load import load_all
+from macroledger.plans.etl.own_transforms import load_with_transforms, strict_exchange_rate
 from macroledger.plans.etl.raw_layer import json_snapshot, load_snapshots, snapshot_replay
 from macroledger.plans.etl.runs import full_run, run_pipeline
 from macroledger.plans.etl.transform import QUARTERLY_UNEMPLOYMENT
 from macroledger.plans.etl.upkeep import compact_stored_values, repair, upsert_revisions
 from macroledger.plans.reports.flagged import summary_from_stored_flags
 from macroledger.profiles import BUILT_IN_PROFILES
+from macroledger.settings import DOLAR, IMACEC, UF
 from macroledger.sources.inputs import SCHEMAS, read_input
 from macroledger.sources.snapshots import read_snapshots
 from macroledger.sources.tables import Table
@@ -62,7 +65,8 @@ def test_a_run_leaves_declared_tables_and_a_snapshot(spark, warehouse):
         ("uf_diario", "ok", 3, 3),
     ]
     (load,) = warehouse.tables["uf_diario"].loads()
-    assert [f"{field.name} {field.type}" for field in pq.read_table(load.path).schema] == [
+    (file,) = Path(load.path).rglob("*.parquet")
+    assert [f"{field.name} {field.type}" for field in pq.read_schema(file)] == [
         "entity string",
         "fecha date32[day]",
         "anio int64",
@@ -119,9 +123,66 @@ def test_a_callers_profile_can_be_added_to_an_existing_warehouse(spark, folder,
         catalog.with_profile("desempleo_trimestral", "monthly_rate", QUARTERLY_UNEMPLOYMENT)
 
 
-def test_a_table_name_cannot_lead_out_of_the_warehouse(folder):
-    with pytest.raises(ValueError, match="cannot name"):
-        Warehouse(folder, Catalog.of(Indicator("x", "X", "daily_unit", "../elsewhere")))
+def test_any_table_name_loads_and_none_leads_out_of_the_warehouse(spark, folder):
+    names = {"A": "../elsewhere", "B": "tasa-paro", "C": "Tasa paro", "D": ""}
+    catalog = Catalog.of(*(Indicator(code.lower(), code, "daily_unit", name) for code, name in names.items()))
+    warehouse = Warehouse(folder, catalog, database="odd_names")
+    run_pipeline(responses(spark, **dict.fromkeys(names, UF_POINTS)), warehouse).or_raise()
+    parents = {Path(table.folder.path).resolve().parent for table in warehouse.tables.values()}
+    assert parents == {Path(folder.path, "curated")}
+    assert rows_of(warehouse.read().groupBy("table_name").count()) == [(name, 3) for name in sorted(names.values())]
+    assert spark.sql(warehouse.values_sql()).count() == 12
+
+
+def test_two_batches_under_one_stamp_both_restore_and_a_repeat_is_kept_once(spark, folder, catalog):
+    original, restored = (Warehouse(folder / name, catalog) for name in ("lost", "new"))
+    for points in (UF_POINTS[:1], UF_POINTS[1:2], UF_POINTS[:1]):
+        run_pipeline(responses(spark, UF=points), original, run_at=at("2024-03-05 08:00")).or_raise()
+    assert original.raw.names() == ["run_stamp=20240305_080000", "run_stamp=20240305_080000_000002"]
+    load_snapshots(original.raw, restored)
+    assert rows_of(restored.read(), "fecha", "valor") == UF_POINTS[:2]
+
+
+def test_a_snapshot_returns_its_own_batch_and_long_names_get_separate_folders(spark, tmp_path, folder):
+    for count, ending in enumerate("ab", 1):
+        data_dir = deliver(tmp_path / "data", observations=download("A", "é" * 40 + ending, "2024-01-05", UF_POINTS))
+        snapshot = json_snapshot(spark, data_dir, folder.path)
+        assert snapshot.count() == 3 * count
+        assert len(list(Path(snapshot.location).glob("indicator=*"))) == count
+
+
+def test_a_broken_transform_is_reported_while_the_other_indicators_load(spark, warehouse):
+    def mistyped(rows):
+        return rows.withColumn("valor", rows.valor.cast("string"))
+
+    rows = [row for name in (UF, DOLAR, IMACEC) for row in download("A", name, "2024-03-05", UF_POINTS)]
+    rows += download("B", DOLAR, "2024-03-05", [(day("2024-03-01"), 0.0)])
+    observations = spark.createDataFrame(arrow_table("observations", rows))
+    outcome = load_with_transforms(observations, warehouse, {DOLAR: strict_exchange_rate, IMACEC: mistyped}, "stamp")
+    assert "an exchange rate is zero" in outcome.errors[DOLAR] and "declared as" in outcome.errors[IMACEC]
+    assert rows_of(outcome.statuses) == [
+        ("A", DOLAR, "failed"),
+        ("A", IMACEC, "failed"),
+        ("A", UF, "ok"),
+        ("B", DOLAR, "failed"),
+    ]
+    assert rows_of(warehouse.read(), "indicador") == [(UF,)] * 3
+
+
+@pytest.mark.parametrize(
+    ("name", "outputs"),
+    [
+        ("transform_all", ["download_checks", "enriched/indicador=uf_diario", "enriched/indicador=ipc_indice"]),
+        ("extract_all", ["responses"]),
+        ("json_snapshot", ["raw/run_stamp=20241231_235959/indicator=uf_diario"]),
+        ("enriched_snapshot", ["enriched_snapshots/run_stamp=20241231_235959/indicador=uf_diario"]),
+        ("compact_stored_values", ["quarantine"]),
+        ("stream_extract", ["extracted/rows/status=http_error"]),
+    ],
+)
+def test_a_job_without_arguments_says_where_its_outputs_are(spark, small_dir, name, outputs):
+    folder = Path(all_jobs()[name](spark, small_dir).output_dir)
+    assert all(any((folder / output).rglob("part-*")) for output in outputs)
 
 
 def test_running_again_appends_nothing(spark, small_dir, folder):

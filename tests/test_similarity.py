@@ -69,9 +69,9 @@ def test_linked_groups_are_exact_in_any_tiling(cloud, tile_rows):
     assert actual == brute_force_groups(ids, vectors, 0.9)
 
 
-def test_hashed_search_finds_nearly_all_strong_neighbours(cloud):
+def test_probing_a_few_cells_finds_nearly_all_strong_neighbours(cloud):
     ids, vectors, rows = cloud
-    assert_good_neighbours(rows_of(nearest_neighbours(rows, 3, 0.8, recall=0.97, tile_rows=24)), ids, vectors)
+    assert_good_neighbours(rows_of(nearest_neighbours(rows, 3, tile_rows=24)), ids, vectors)
 
 
 def test_contraction_handles_long_chains_hubs_and_loners(spark):
@@ -101,12 +101,15 @@ def data_dir(request, medium_dir, tmp_path):
     return deliver(tmp_path, observations=rows * 2 + spoilt)
 
 
-def test_peer_groups(spark, data_dir):
-    assert rows_of(inflation_peer_groups(spark, data_dir)) == brute_force_groups(*paths_of(data_dir), 0.9)
+@pytest.mark.parametrize("tile_rows", [2048, 3])
+def test_peer_groups(spark, data_dir, tile_rows):
+    found = rows_of(inflation_peer_groups(spark, data_dir, tile_rows=tile_rows))
+    assert found == brute_force_groups(*paths_of(data_dir), 0.9)
 
 
-def test_similar_economies(spark, data_dir):
-    assert_good_neighbours(rows_of(approx_similar_economies(spark, data_dir)), *paths_of(data_dir))
+@pytest.mark.parametrize("tile_rows", [2048, 3])
+def test_similar_economies(spark, data_dir, tile_rows):
+    assert_good_neighbours(rows_of(approx_similar_economies(spark, data_dir, tile_rows=tile_rows)), *paths_of(data_dir))
 
 
 def test_common_factor_is_the_first_singular_vector(spark, data_dir):

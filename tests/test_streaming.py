@@ -1,20 +1,26 @@
 """Streams end with the same tables however their input is batched, stopped and restarted."""
 
+import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from macroledger.catalog import Catalog
 from macroledger.expected import statement
 from macroledger.jobs import all_jobs
+from macroledger.plans.etl.load import warehouse_with_history
 from macroledger.plans.etl.raw_layer import load_snapshots
 from macroledger.sources.files import Folder
-from macroledger.sources.inputs import stream_input
+from macroledger.sources.inputs import read_input, stream_input
+from macroledger.sources.tables import Table
 from macroledger.sources.warehouse import Warehouse
+from macroledger.streaming import ingest
+from macroledger.streaming.batches import drain, for_each_batch
 from macroledger.streaming.ingest import extract_stream, incremental_refresh
 from macroledger.streaming.live_tables import stream_monthly_stats
-from macroledger.streaming.monitors import stream_unanswered_requests
-from tests.support import assert_as_stated, assert_same_rows, at, day, deliver, download, query, rows_of
+from macroledger.streaming.monitors import TIMEOUT_SCHEMA, stream_unanswered_requests
+from tests.support import CATALOG, assert_as_stated, assert_same_rows, at, body, day, deliver, download, query, rows_of
 
 JOBS = all_jobs()
 
@@ -105,4 +111,54 @@ def test_a_request_is_listed_while_open_and_reported_for_good_once_the_streams_m
     assert rows_of(stream_unanswered_requests(spark, str(landing), folder.path), "request_id") == [(0,), (1,)]
     deliver(landing, fetch_requests=requests(2, 3), payloads=responses(1, 2))
     assert rows_of(stream_unanswered_requests(spark, str(landing), folder.path), "request_id") == [(0,), (3,)]
-    assert rows_of(spark.read.parquet(f"{folder.path}/unanswered_requests/rows"), "request_id") == [(0,)]
+    reports = Table(folder / "unanswered_requests" / "reports", TIMEOUT_SCHEMA)
+    assert rows_of(reports.read(), "request_id") == [(0,)]
+
+    # These are logged hours late, and only one of them has a response.
+    deliver(landing, fetch_requests=requests(-3, -4), payloads=responses(-4))
+    for _ in range(2):
+        listed = stream_unanswered_requests(spark, str(landing), folder.path)
+        assert rows_of(listed, "request_id") == [(-3,), (0,), (3,)]
+        assert rows_of(reports.read(), "request_id") == [(-3,), (0,)]
+
+
+def test_batches_are_numbered_in_order_of_commit_whatever_the_clock_says(spark, landing, folder):
+    seen = []
+
+    def note(rows, batch):
+        seen.append((batch, rows.first().valor))
+
+    for values in (range(11), range(11, 13)):
+        for value in values:
+            deliver(landing, observations=download("A", "uf_diario", "2024-02-02", [(None, float(value))]))
+        for_each_batch(stream_input(spark, str(landing), "observations", files_per_batch=1), folder, note)
+    assert seen == [(number, number) for number in range(13)]
+
+
+def test_a_refresh_reads_only_the_buckets_of_its_entities(spark, tmp_path, folder):
+    stored = [(f"entity {number}", "uf_diario", day("2024-01-01"), 100.0) for number in range(40)]
+    payloads = [(1, "entity 7", "UF", at("2024-01-03"), 200, body([(day("2024-01-02"), 101.0)]))]
+    data_dir = deliver(tmp_path / "data", series_catalog=CATALOG, stored_values=stored, payloads=payloads)
+    warehouse = warehouse_with_history(spark, data_dir, folder.path)
+
+    (own,) = warehouse.buckets_of(read_input(spark, data_dir, "payloads"))
+    others = [file for file in Path(folder.path).glob("curated/**/*.parquet") if file.parent.name != f"bucket={own}"]
+    assert len(others) >= warehouse.buckets - 1
+    for file in others:
+        file.write_text("damaged on purpose, so that reading it fails")
+
+    incremental_refresh(stream_input(spark, data_dir, "payloads"), warehouse)
+    added = warehouse.read({"uf_diario": warehouse.loads()["uf_diario"][1:]})
+    assert rows_of(added, "entity", "valor", "variacion_diaria_pct") == [("entity 7", 101, 1)]
+
+
+def test_no_body_passes_through_python(spark, small_dir, folder, monkeypatch):
+    plans = []
+
+    def note_plan(stream, *args):
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+        return drain(stream, *args)
+
+    monkeypatch.setattr(ingest, "drain", note_plan)
+    ingest.stream_extract(spark, small_dir, folder.path)
+    assert plans and not re.search("Python|InArrow|InPandas", plans[0])

@@ -23,9 +23,11 @@ def test_twelve_row_sum_waits_for_twelve_rows(spark):
     assert enriched(spark, MONTHLY_RATE, points, "variacion_anual") == [None] * 11 + [6, 6]
 
 
-def test_a_value_too_large_to_sum_affects_only_its_own_frames(spark):
+def test_a_huge_value_is_summed_and_leaves_no_trace_in_later_frames(spark):
     points = zip(months(2022, 14), [1e300] + [1.0] * 13)
-    assert enriched(spark, MONTHLY_RATE, points, "variacion_anual")[-3:] == [None, 12, 12]
+    assert enriched(spark, MONTHLY_RATE, points, "variacion_anual")[-3:] == [1e300, 12, 12]
+    points = zip(days("2024-01-01", 32), [3e22, -3e22] + [3.0] * 30)
+    assert enriched(spark, DAILY_PRICE, points, "promedio_30d")[-3:] == [2.8, pytest.approx(-1e21), 3]
 
 
 def test_annual_change_counts_rows_so_a_gap_shifts_it(spark):
