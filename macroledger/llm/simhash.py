@@ -33,7 +33,8 @@ CODE_BITS = 31
 COVERING_RADIUS = 1
 MAX_DISTANCE = 7
 
-COPY = np.dtype([("fingerprint", "<u8"), ("anchor", "<u4"), ("at_home", "?")])
+# A copy holds its fingerprint as the difference from its anchor, in which half of the bits are nearly all zero.
+COPY = np.dtype([("difference", "<u8"), ("anchor", "<u4"), ("at_home", "?")])
 
 
 def _shingles(text: bytes, size: int) -> list[bytes]:
@@ -69,6 +70,16 @@ def _syndromes(words: np.ndarray) -> np.ndarray:
     return syndromes
 
 
+def _in_place(anchors: np.ndarray) -> np.ndarray:
+    """Each anchor's code word in the half of a fingerprint that its highest bit names."""
+    return (anchors & (2**CODE_BITS - 1)).astype(np.uint64) << (anchors >> CODE_BITS) * 32
+
+
+def fingerprints_of(copies: np.ndarray) -> np.ndarray:
+    """The fingerprint that each `COPY` holds."""
+    return copies["difference"] ^ _in_place(copies["anchor"])
+
+
 @dataclass(frozen=True)
 class Covering:
     """For one half of the fingerprints and each syndrome, the bits to flip to reach each anchor in range."""
@@ -91,8 +102,8 @@ class Covering:
         counts = self.flips.sizes[syndromes]
         flips = self.flips.values[ranges(self.flips.starts[syndromes], counts)]
         copies = np.empty(len(flips), COPY)
-        copies["fingerprint"] = np.repeat(fingerprints, counts)
         copies["anchor"] = np.repeat(words | (self.half << CODE_BITS), counts) ^ flips
+        copies["difference"] = np.repeat(fingerprints, counts) ^ _in_place(copies["anchor"])
         copies["at_home"] = np.bitwise_count(flips) <= COVERING_RADIUS
         return copies
 
@@ -101,7 +112,7 @@ def _copy_to_anchors(nodes: pa.RecordBatch, coverings: list[Covering], at_once:
     fingerprints = nodes["node"].to_numpy().view(np.uint64)
     for start in range(0, len(fingerprints), at_once):
         copies = np.concatenate([covering.copies(fingerprints[start : start + at_once]) for covering in coverings])
-        yield Records(copies["anchor"], copies["fingerprint"], copies)
+        yield Records(copies["anchor"], copies["difference"], copies)
 
 
 def _link_at_anchors(rows: pa.Table, max_distance: int) -> pa.Table:
@@ -111,7 +122,7 @@ def _link_at_anchors(rows: pa.Table, max_distance: int) -> pa.Table:
     homes = homes[np.argsort(homes["anchor"])]
     firsts, lasts = (np.searchsorted(homes["anchor"], copies["anchor"], side) for side in ("left", "right"))
     met = firsts < lasts
-    visitors, residents = copies["fingerprint"][met], homes["fingerprint"].copy()
+    visitors, residents = fingerprints_of(copies[met]), fingerprints_of(homes)
     nodes, visitor_nodes = np.unique(visitors, return_inverse=True)
     resident_nodes, roots = np.searchsorted(nodes, residents), np.arange(len(nodes))
     for visitor, resident in range_blocks(firsts[met], (lasts - firsts)[met]):

@@ -9,7 +9,13 @@ import xxhash
 
 from macroledger.llm import jobs
 from macroledger.llm.frames import save
-from macroledger.llm.simhash import Covering, drop_near_duplicates, group_near_duplicates, link_fingerprints
+from macroledger.llm.simhash import (
+    Covering,
+    drop_near_duplicates,
+    fingerprints_of,
+    group_near_duplicates,
+    link_fingerprints,
+)
 from tests.llm.support import assert_other_columns_kept, documents, odd_documents, prose, with_clashing_columns
 
 
@@ -46,11 +52,13 @@ def test_a_fingerprint_has_one_home_and_reaches_the_home_of_each_close_one():
     nearby = np.array([value ^ (1 << first) ^ (1 << second) for first, second in combinations(range(33), 2)], np.uint64)
     copies = covering.copies(nearby)
     homes = copies[copies["at_home"]]
-    assert list(homes["fingerprint"]) == list(nearby)
+    assert list(fingerprints_of(homes)) == list(nearby)
     assert set(homes["anchor"]) <= set(covering.copies(np.array([value], np.uint64))["anchor"])
 
 
-@pytest.mark.parametrize(("distance", "bucket_bytes"), [(4, 1 << 20), (4, 1_500), (3, 1 << 20), (1, 1 << 20), (6, 1 << 20)])
+@pytest.mark.parametrize(
+    ("distance", "bucket_bytes"), [(4, 1 << 20), (4, 1_500), (3, 1 << 20), (1, 1 << 20), (6, 1 << 20)]
+)
 def test_links_connect_what_all_pairs_connect(spark, distance, bucket_bytes):
     rng, unsigned = random.Random(distance), set()
     for centre, members in [(0, 150), *((rng.getrandbits(64), 4) for _ in range(100))]:
@@ -63,7 +71,8 @@ def test_links_connect_what_all_pairs_connect(spark, distance, bucket_bytes):
 def test_odd_rows_near_copies_and_a_hot_group_match_brute_force(spark):
     base = prose(9, 600)
     near = [(20 + number, f"{base} {prose(number, number)}".upper()) for number in range(12)]
-    rows = [*odd_documents(), *near, (40, "a b c"), (41, "A\x0bb  C"), (42, "a\xa0b c"), *((100 + n, "hot") for n in range(600))]
+    rows = [*odd_documents(), *near, (40, "a b c"), (41, "A\x0bb  C"), (42, "a\xa0b c")]
+    rows += [(100 + number, "hot") for number in range(600)]
     found = group_near_duplicates(with_clashing_columns(documents(spark, rows))).collect()
     assert Counter((doc_id, value % 2**64, first) for doc_id, value, first in found) == brute_force(rows)
     assert sum(row.component_id == 20 for row in found) > 3
