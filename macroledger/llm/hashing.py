@@ -1,9 +1,11 @@
 """Vectorised 64-bit hashing."""
 
 import numpy as np
+import xxhash
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, MIX_1, MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -20,12 +22,24 @@ def overlapping(data: np.ndarray, dtype: str, beyond: int = 0) -> np.ndarray:
     return np.ndarray(len(data) + beyond, dtype, padded, strides=(1,))
 
 
+def slice_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each of many slices. Those of up to 16 bytes, as most words are, are hashed all at once."""
+    words = overlapping(data, "<u8", beyond=8)
+    head = words[starts] & _LOW_BYTES.take(sizes, mode="clip")
+    tail = words[starts + 8] & _LOW_BYTES.take(sizes - 8, mode="clip")
+    hashes = mix((mix(head) + sizes.astype(np.uint64) * GOLDEN) ^ tail)
+    longer, text = np.flatnonzero(sizes > 16), data.tobytes()
+    slices = zip(starts[longer].tolist(), sizes[longer].tolist())
+    hashes[longer] = [xxhash.xxh3_64_intdigest(text[start : start + size]) for start, size in slices]
+    return hashes
+
+
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive bytes. Its high bits are the well mixed ones."""
     count = max(len(data) - width + 1, 0)
     words = overlapping(data, "<u8").copy()
     if width < 8:
-        words &= np.uint64(256**width - 1)
+        words &= _LOW_BYTES[width]
     hashes = words[:count] * GOLDEN
     for covered in range(8, width, 8):
         hashes ^= words[min(covered, width - 8) :][:count]

@@ -18,18 +18,21 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroledger.llm.buckets import Buckets, Records, is_split, unpack_fields
 from macroledger.llm.frames import compact_document_key, look_up, might_be_in, or_empty, save
-from macroledger.llm.hashing import mix
+from macroledger.llm.hashing import mix, slice_hashes
 from macroledger.llm.ragged import Ragged, offsets_of, range_blocks, ranges, run_heads
-from macroledger.llm.texts import CHUNK_BYTES, WHITE_SPACE, lower_ascii, over_texts, plain_words, record
+from macroledger.llm.texts import CHUNK_BYTES, WHITE_SPACE, lower_ascii, over_texts, plain_letters, record, word_bounds
 from macroledger.operators.hot_keys import HotKeys
 
 RARITY_CELLS = 1 << 20
+# Counts are shuffled with this many cells to a row.
+_USES = [f"uses_{column}" for column in range(16)]
+# Small enough for the arrays of a chunk's words to stay in the processor's cache.
+WORD_CHUNK_BYTES = 1 << 18
 BITMAP_WORDS = 4
 BUCKET_BYTES = 16 << 20
 QUOTA_GROWTH = 64
@@ -54,18 +57,25 @@ CANDIDATES = ", ".join(f"{name} struct<id: long, variant: long, number: int>" fo
 REBUILT = "kept string, n_lines long, removed_lines array<int>"
 
 
-def _word_hashes(vocabulary: Ragged) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_binary().to_numpy(False)), np.uint64)
+def _word_hashes(texts: Ragged) -> Ragged:
+    """Each text as the hashes of its words."""
+    lowered, in_word = plain_letters(texts)
+    starts, sizes = word_bounds(lowered, in_word)
+    return Ragged(slice_hashes(lowered.values, starts, sizes), np.searchsorted(starts, texts.offsets))
+
+
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (RARITY_CELLS - 1)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     uses = np.zeros(RARITY_CELLS, np.int64)
     for batch in batches:
-        for _, texts in Ragged.from_binary(batch["text"]).chunks(CHUNK_BYTES):
-            vocabulary, words, _ = plain_words(texts)
-            np.add.at(uses, _word_hashes(vocabulary) % RARITY_CELLS, np.bincount(words.values))
-    cells = np.flatnonzero(uses)
-    yield pa.record_batch({"cell": cells.astype(np.int32), "uses": uses[cells]})
+        for _, texts in Ragged.from_binary(batch["text"]).chunks(WORD_CHUNK_BYTES):
+            np.add.at(uses, _cells(_word_hashes(texts).values), 1)
+    table = uses.reshape(-1, len(_USES))
+    rows = np.flatnonzero(table.any(axis=1))
+    yield pa.record_batch({"row": rows} | dict(zip(_USES, table[rows].T.copy())))
 
 
 def _word_frequencies(texts: DataFrame) -> np.ndarray:
@@ -73,10 +83,10 @@ def _word_frequencies(texts: DataFrame) -> np.ndarray:
 
     Any order of the words gives the same result, so a shared cell can cost time but never a match.
     """
-    counts = texts.select("text").mapInArrow(_count_words, "cell int, uses long").groupBy("cell")
-    collected = counts.agg(F.sum("uses").cast("float").alias("uses")).toArrow()
+    counts = texts.select("text").mapInArrow(_count_words, ", ".join(f"{name} long" for name in ("row", *_USES)))
+    rows, *uses = counts.groupBy("row").agg(*(F.sum(name).cast("float") for name in _USES)).toArrow().columns
     frequencies = np.zeros(RARITY_CELLS, np.float32)
-    frequencies[collected["cell"].to_numpy()] = collected["uses"].to_numpy()
+    frequencies.reshape(-1, len(_USES))[rows.to_numpy()] = np.column_stack(uses)
     return frequencies
 
 
@@ -85,10 +95,15 @@ def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 def _signatures(lines: Ragged, frequencies: np.ndarray, threshold: Fraction) -> pa.Array:
-    vocabulary, words, _ = plain_words(lines)
-    hashes, count = _word_hashes(vocabulary), max(len(vocabulary), 1)
-    rarest_first = np.lexsort((hashes, frequencies[hashes % RARITY_CELLS]))
-    keys = np.sort(words.owners() * count + np.argsort(rarest_first)[words.values])
+    words = _word_hashes(lines)
+    distinct = pa.array(words.values).dictionary_encode()
+    hashes, count = distinct.dictionary.to_numpy(), max(len(distinct.dictionary), 1)
+    # The bits of a positive float sort as it does. Its leading ones, followed by the hash, give the order.
+    magnitudes = frequencies[_cells(hashes)].view(np.uint32).astype(np.uint64) >> 21
+    rarest_first = np.argsort((magnitudes << 54) | (hashes >> 10))
+    ranks = np.empty_like(rarest_first)
+    ranks[rarest_first] = np.arange(len(hashes))
+    keys = np.sort(words.owners() * count + ranks[distinct.indices.to_numpy()])
     keys = keys[run_heads(keys)]
     sets = Ragged(hashes[rarest_first][keys % count], np.searchsorted(keys, np.arange(len(lines) + 1) * count))
 
@@ -107,7 +122,8 @@ def _signatures(lines: Ragged, frequencies: np.ndarray, threshold: Fraction) ->
 
 def _first_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The first `line` with each distinct set of words, and its signature. Sets are told apart by a 128-bit hash."""
-    sign = over_texts(partial(_signatures, frequencies=_word_frequencies(texts), threshold=threshold), SIGNATURE)
+    signatures = partial(_signatures, frequencies=_word_frequencies(texts), threshold=threshold)
+    sign = over_texts(signatures, SIGNATURE, WORD_CHUNK_BYTES)
     lines = texts.select("key.*", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     signed = lines.select(F.struct(*LINE).alias("line"), sign(F.col("text")).alias("signature"))
     sets = signed.select("line", "signature.*").groupBy("word_set")
@@ -249,7 +265,8 @@ class _SimilarityJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Each `line` whose words reach the threshold with those of an `earlier` candidate."""
         ends = pairs.select(F.inline(F.array("line", "earlier"))).distinct()
-        wanted = save(ends.groupBy(F.struct("id", "variant").alias("key")).agg(F.collect_list("number").alias("numbers")))
+        by_document = ends.groupBy(F.struct("id", "variant").alias("key"))
+        wanted = save(by_document.agg(F.collect_list("number").alias("numbers")))
         texts = self.texts.where(might_be_in(wanted, "key")(F.col("key"))).join(wanted, "key")
         numbered = texts.withColumn("lines", F.split("text", "\n")).withColumn("number", F.explode("numbers"))
         line = F.struct("key.id", "key.variant", "number")

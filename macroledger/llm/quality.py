@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from macroledger.llm.frames import might_be_in, or_empty, save, with_fields
 from macroledger.llm.ragged import Ragged, run_heads
-from macroledger.llm.texts import character_kinds, code_points, over_texts, plain_words
+from macroledger.llm.texts import character_kinds, code_points, over_texts, plain_letters, split_words
 
 # The kinds of character whose shares are measured. What fits none, such as `|` or `$`, is a symbol.
 CHARACTER_KINDS = {
@@ -33,7 +33,7 @@ def text_statistics(texts: Ragged, kinds: np.ndarray) -> np.ndarray:
     cells = np.repeat(np.arange(len(texts)) * width, characters.sizes) + kinds[characters.values]
     by_kind = np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
 
-    vocabulary, words, _ = plain_words(texts)
+    vocabulary, words, _ = split_words(*plain_letters(texts))
     lengths = vocabulary.sizes[words.values]
     in_text = words.owners() * len(vocabulary) + words.values
     following = np.roll(words.values, -1)

@@ -18,16 +18,18 @@ CHUNK_BYTES = 2 << 20
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 
-def over_texts(function: Callable[[Ragged], pa.Array], result_type: str) -> Callable[[Column], Column]:
+def over_texts(
+    function: Callable[[Ragged], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[[Column], Column]:
     """Turn a function of the UTF-8 bytes of many texts into a function of a column.
 
-    It gets whole texts, a few megabytes at a time, so its memory does not depend on the size of a batch.
+    It gets whole texts, about `chunk_bytes` at a time, so its memory does not depend on the size of a batch.
     A null arrives as an empty text.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for _, texts in Ragged.from_binary(batch).chunks(CHUNK_BYTES):
+            for _, texts in Ragged.from_binary(batch).chunks(chunk_bytes):
                 yield function(texts)
 
     return F.arrow_udf(apply, result_type)
@@ -93,18 +95,23 @@ class Words(NamedTuple):
     starts: np.ndarray
 
 
-def split_words(texts: Ragged, kinds: np.ndarray) -> Words:
-    """Take as words the longest runs of one kind. `kinds` has an entry for each value, 0 for those between words."""
+def word_bounds(texts: Ragged, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the longest runs of one kind. `kinds` has an entry for each value, 0 between words."""
     edges = np.append(run_heads(kinds), True)
     edges[texts.offsets] = True
     cuts = np.flatnonzero(edges)
-    is_word = kinds[cuts[:-1]] != 0
-    starts = cuts[:-1][is_word]
-    vocabulary, numbers = Ragged(texts.values[kinds != 0], offsets_of(np.diff(cuts)[is_word])).distinct()
+    words = np.flatnonzero(kinds[cuts[:-1]])
+    return cuts[words], np.diff(cuts)[words]
+
+
+def split_words(texts: Ragged, kinds: np.ndarray) -> Words:
+    """The words within the `word_bounds`."""
+    starts, sizes = word_bounds(texts, kinds)
+    vocabulary, numbers = Ragged(texts.values[kinds != 0], offsets_of(sizes)).distinct()
     return Words(vocabulary, Ragged(numbers, np.searchsorted(starts, texts.offsets)), starts)
 
 
-def plain_words(texts: Ragged) -> Words:
-    """The words between ASCII white space in UTF-8 texts, with A to Z in lower case."""
+def plain_letters(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """UTF-8 texts with A to Z in lower case, and which of their bytes are not ASCII white space."""
     data = np.frombuffer(texts.values.tobytes().lower(), np.uint8)
-    return split_words(Ragged(data, texts.offsets), (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+    return Ragged(data, texts.offsets), (data != 0x20) & ((data < 0x09) | (data > 0x0D))
