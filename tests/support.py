@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import threading
 import time
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -156,3 +157,23 @@ def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, losses: int = 12) -> Iterator[None]:
+    """Forget all shuffle output again and again, as happens when an executor is lost."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def keep_losing_output() -> None:
+        for _ in range(losses):
+            if finished.wait(0.7):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=keep_losing_output)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()

@@ -1,32 +1,17 @@
 """Jobs give the same results when shuffle output vanishes under them, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from macroledger.jobs import all_jobs
 from macroledger.session import MAX_TASK_ROWS
-from tests.support import assert_as_stated, configured
-
-LOSSES = 12
+from tests.support import assert_as_stated, configured, losing_shuffle_output
 
 
 @pytest.fixture
 def unreliable_spark(spark):
-    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def keep_losing_output():
-        for _ in range(LOSSES):
-            if finished.wait(0.7):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=keep_losing_output)
-    saboteur.start()
-    with configured(spark, {MAX_TASK_ROWS: 20, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    settings = {MAX_TASK_ROWS: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with losing_shuffle_output(spark), configured(spark, settings):
         yield spark
-    finished.set()
-    saboteur.join()
 
 
 @pytest.mark.parametrize("name", ["load_all", "stream_incremental_refresh"])
