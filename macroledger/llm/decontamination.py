@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from macroledger.llm.frames import document_key, look_up, or_empty, save, without
 from macroledger.llm.hashing import window_hashes
-from macroledger.llm.ragged import Ragged, range_blocks, ranges, run_heads, run_offsets
+from macroledger.llm.ragged import Ragged, range_blocks, ranges, run_heads
 from macroledger.llm.texts import character_kinds, code_points, lower_case, over_texts
 from macroledger.sources.tables import no_rows
 
@@ -131,7 +131,8 @@ class PassageIndex:
         places = diagonals - self.strip + np.arange(sizes.max() + len(band))[:, None]
         inside = (places >= texts.starts[owners]) & (places < texts.ends[owners])
         regions = np.where(inside, texts.values.take(places, mode="clip"), 0)
-        letters = self.passages.values.take(self.passages.starts[passages] + np.arange(sizes.max())[:, None], mode="clip")
+        in_passages = self.passages.starts[passages] + np.arange(sizes.max())[:, None]
+        letters = self.passages.values.take(in_passages, mode="clip")
 
         edits = np.zeros((len(band), len(passages)), np.int32)
         for row, letter in enumerate(letters):
@@ -220,7 +221,8 @@ def flag_contaminated(
     """
 
     def verdict(entry: Column) -> Column:
-        return F.struct(entry.isNotNull().alias("contaminated"), F.coalesce(entry["matches"], F.array()).alias("matches"))
+        matches = F.coalesce(entry["matches"], F.array())
+        return F.struct(entry.isNotNull().alias("contaminated"), matches.alias("matches"))
 
     key = document_key(id_column, text)
     return look_up(docs, key, _matches_by_document(docs, key, text, benchmark, rule), verdict)

@@ -76,8 +76,8 @@ class Element(NamedTuple):
             furniture = roles[0] if roles else ""
             if not furniture and not CONTENT_WORDS.isdisjoint(words):
                 mark = max(mark, BY_CLASS)
-        block = name if name in BLOCKS else self.block
-        return Element(name, block, furniture, mark, self.linked or name == "a", self.unseen or unseen or name in UNSEEN)
+        block, linked = name if name in BLOCKS else self.block, self.linked or name == "a"
+        return Element(name, block, furniture, mark, linked, self.unseen or unseen or name in UNSEEN)
 
     @property
     def skipped(self) -> bool:

@@ -49,8 +49,9 @@ def test_long_words_and_runs_encode_as_in_the_library(tokenizer, library):
 def test_character_classes_are_those_of_the_library(tokenizer):
     everything = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
     for number, members in enumerate((r"\s", r"\p{L}", r"\p{N}"), 1):
-        runs = tokenizers.pre_tokenizers.Split(tokenizers.Regex(f"[^{members}]+"), "removed").pre_tokenize_str(everything)
-        assert [ord(character) for run, _ in runs for character in run] == list((tokenizer.classes == number).nonzero()[0])
+        splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(f"[^{members}]+"), "removed")
+        codes = [ord(character) for run, _ in splitter.pre_tokenize_str(everything) for character in run]
+        assert codes == list((tokenizer.classes == number).nonzero()[0])
 
 
 def test_odd_rows_round_trip(spark, tokenizer, library):

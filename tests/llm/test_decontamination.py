@@ -6,7 +6,15 @@ from macroledger.llm import decontamination, jobs
 from macroledger.llm import ragged as ragged_arrays
 from macroledger.llm.decontamination import MatchRule, PassageIndex, drop_contaminated, flag_contaminated
 from macroledger.llm.texts import code_points
-from tests.llm.support import assert_other_columns_kept, bag, documents, odd_documents, prose, ragged, with_clashing_columns
+from tests.llm.support import (
+    assert_other_columns_kept,
+    bag,
+    documents,
+    odd_documents,
+    prose,
+    ragged,
+    with_clashing_columns,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -42,7 +50,9 @@ def test_the_filter_and_the_bands_find_what_full_alignment_finds(seed, monkeypat
     for matches in index.matches(code_points(ragged(texts))):
         for passage, text, edits, _ in zip(*matches):
             found[passage, text] = min(edits, found.get((passage, text), edits))
-    distances = {(i, j): fewest_edits(passage, text) for i, passage in enumerate(passages) for j, text in enumerate(texts)}
+    distances = {
+        (i, j): fewest_edits(passage, text) for i, passage in enumerate(passages) for j, text in enumerate(texts)
+    }
     assert found == {pair: edits for pair, edits in distances.items() if edits <= index.budgets[pair[0]]}
 
 
@@ -68,14 +78,16 @@ def test_planted_passages_are_found(spark, monkeypatch, passages_per_pass):
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
     leaked = prose(1, 40)
-    docs, benchmark = with_clashing_columns(documents(spark, odd_documents())), documents(spark, [(None, leaked)], ITEMS)
+    docs = with_clashing_columns(documents(spark, odd_documents()))
+    benchmark = documents(spark, [(None, leaked)], ITEMS)
     rows = flag_contaminated(docs, with_clashing_columns(benchmark)).collect()
     assert len(rows) == len(odd_documents())
     assert all(row.contaminated == (leaked in (row.text or "")) for row in rows)
     assert_other_columns_kept(rows, "matches")
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
-    assert bag(clean.collect(), "doc_id", "text") == bag([row for row in rows if not row.contaminated], "doc_id", "text")
+    unflagged = [row for row in rows if not row.contaminated]
+    assert bag(clean.collect(), "doc_id", "text") == bag(unflagged, "doc_id", "text")
 
 
 def test_empty_tables(spark):

@@ -23,6 +23,7 @@ from tests.llm.support import assert_other_columns_kept, documents, prose, with_
 PAGES = "page_id long, html string"
 FIRST, SECOND, OTHER = prose(1, 40), prose(2, 30), prose(3, 90)
 LINKS = "<ul>" + "<li><a href='/a?b>c'>More news</a></li>" * 6 + "</ul>"
+FRAGMENTS = ["<p>", "</p>", "<li>", "<a x='", "<!--", "<![", "</", "<svg/>", "&#", "9" * 5000, ">", "w "]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Title</h1>By me</header>
@@ -32,7 +33,8 @@ LAYOUTS = {
     "classes": f"""<body class="no-comments"><div class="cookie-notice">{OTHER}</div><div class="has-sidebar"><div
         class="post-body"><h1>Title</h1><p>{FIRST}</p><p hidden>x</p><p>{SECOND}</p><p>End.</p></div>
         <div id=sidebar>{OTHER}</div></div>""",
-    "bare": f"<div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p></div><div>{LINKS}Imprint</div>",
+    "bare": f"""<div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p></div>
+        <div>{LINKS}Imprint</div>""",
     "wrapped in a form": f"<form>Search<ARTICLE><H1>Title</H1>{FIRST}<hr>{SECOND}<p>End.</ARTICLE></form>",
 }
 
@@ -61,29 +63,31 @@ def test_words_score_positive_and_tags_negative(learnt):
 
 
 def test_markup_references_and_white_space(learnt):
-    page = """<title>T</title><article><p> a&amp;b &lt;p&gt;\n caf&#233; 1 < 2<script>x="</p>"</script><!-- <p>no --> un<b>broken
+    page = """<title>T</title><article><p> a&amp;b &lt;p&gt;\n caf&#233; 1 < 2<script>x="</p>"</script><!--
+        <p>no --> un<b>broken
         </b>one<br>two <a href=x>link</a></p><ul><li>x<li>y</ul><table><tr><td>1<td>2</table></article>"""
     assert main_text(page, learnt) == "a&b <p> café 1 < 2 unbroken one two link\nx\ny\n1\n2"
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<li>", "<a x='", "<!--", "<![", "</", "<svg/>", "&#", "9" * 5000, ">", "w "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
     assert "\n\n" not in main_text("".join(pieces), TokenWeights())
 
 
 def test_labels_teach_what_priors_cannot_know(spark):
     def page(seed):
-        return f"<p>{prose(seed, 30)}</p><blockquote>{prose(-seed, 20)}</blockquote>"
+        return f"<p>{prose(seed, 30)}</p><blockquote>{prose(seed + 1000, 20)}</blockquote>"
 
-    labelled = [(page(seed + 100).replace("<blockquote>", "<blockquote>Quote "), prose(seed + 100, 30)) for seed in range(60)]
-    weights = fit_token_weights(documents(spark, [*labelled, (None, "x"), ("x", None)], "html string, main_text string"))
+    labelled = [(page(seed), prose(seed, 30)) for seed in range(100, 160)] + [(None, "x"), ("x", None)]
+    weights = fit_token_weights(documents(spark, labelled, "html string, main_text string"))
     assert main_text(page(7), weights) == prose(7, 30) != main_text(page(7), TokenWeights())
 
 
 def test_odd_rows(spark):
     long = "<article>" + f"<p><b>{FIRST}" * 5_000
-    cases = [(None, ""), ("", ""), ("<nav>Home</nav>", ""), ("plain", "plain"), ("plain", "plain"), (long, "\n".join([FIRST] * 5_000))]
+    cases = [(None, ""), ("", ""), ("<nav>Home</nav>", ""), ("plain", "plain"), ("plain", "plain")]
+    cases.append((long, "\n".join([FIRST] * 5_000)))
     pages = with_clashing_columns(documents(spark, [(None, page) for page, _ in cases], PAGES))
     rows = extract_main_text(pages, fit_token_weights(label_by_markup(pages))).collect()
     assert [row.text for row in rows] == [text for _, text in cases]
@@ -97,7 +101,8 @@ def test_an_empty_table_has_no_texts(spark):
 
 def test_the_job_returns_each_whole_article(spark, medium_dir):
     def article(page):
-        blocks = re.split(r"</?(?:p|h1)>", re.sub("<b>|<br>", " ", page.partition("<article>")[2].partition("</article>")[0]))
+        inside = page.partition("<article>")[2].partition("</article>")[0]
+        blocks = re.split(r"</?(?:p|h1)>", re.sub("<b>|<br>", " ", inside))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = jobs.read_table(spark, medium_dir, "pages").collect()

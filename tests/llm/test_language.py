@@ -41,7 +41,8 @@ def test_paths_score_as_high_as_the_best_of_all(sizes, penalty, seed):
         return sum(scores[at, lang] for at, lang in enumerate(path, start)) - penalty * np.count_nonzero(np.diff(path))
 
     for start, end in pairwise(texts.offsets):
-        assert total(start, found[start:end]) == max(total(start, path) for path in product(range(3), repeat=end - start))
+        best = max(total(start, path) for path in product(range(3), repeat=end - start))
+        assert total(start, found[start:end]) == best
 
 
 def test_only_languages_with_words_are_learnt(model):

@@ -37,7 +37,8 @@ def test_statistics_of_a_hand_worked_text():
     shares = dict(zip(SHARES, np.sin(measured) ** 2))
     by_character = {"symbol": 1, "space": 5, "upper": 1, "lower": 8, "digit": 2, "exclamation": 1, "punctuation": 0}
     by_word = {"short words": 5, "doubled words": 2, "repeated word pairs": 1, "commonest word": 2}
-    assert shares == pytest.approx({name: n / 18 for name, n in by_character.items()} | {name: n / 6 for name, n in by_word.items()})
+    expected = {name: n / 18 for name, n in by_character.items()} | {name: n / 6 for name, n in by_word.items()}
+    assert shares == pytest.approx(expected)
     assert np.expm1(measured[-2:]) == pytest.approx([13 / 6, 6])
 
 

@@ -14,6 +14,8 @@ from macroledger.llm.substring_dedup import remove_repeated_substrings
 from macroledger.llm.suffix_array import COVER, PERIOD, sorted_buckets
 from tests.llm.support import assert_other_columns_kept, documents, odd_documents, prose, with_clashing_columns
 
+FRAGMENTS = [b"\0", b"\xff", b"ab" * 20, b"a" * 45, b"\0" * 30]
+
 
 def brute_force(rows, length):
     texts = [(doc_id, math.inf if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows]
@@ -41,7 +43,7 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"\xff", b"ab" * 20, b"a" * 45, b"\0" * 30]) | st.binary(), min_size=1).map(b"".join))
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.binary(), min_size=1).map(b"".join))
 def test_buckets_form_the_suffix_array(text):
     buckets = sorted_buckets(np.frombuffer(text, np.uint8), np.arange(len(text)), size=16)
     assert [at for bucket in buckets for at in bucket] == sorted(range(len(text)), key=lambda at: text[at:])
@@ -49,7 +51,8 @@ def test_buckets_form_the_suffix_array(text):
 
 def test_matches_need_the_full_length_and_never_cross_documents(spark):
     text = prose(1, 60)
-    rows = [(1, text[:100]), (2, text[100:200]), (3, f"%{text[:49]}%"), (4, f"#{text[:50]}#"), (5, text[70:130]), (6, text[200:260] * 3)]
+    texts = [text[:100], text[100:200], f"%{text[:49]}%", f"#{text[:50]}#", text[70:130], text[200:260] * 3]
+    rows = list(enumerate(texts))
     found = sorted(remove_repeated_substrings(documents(spark, rows)).collect())
     assert [row.n_removed for row in found] == [0, 0, 0, 50, 0, 0]
     assert (bytes(found[3].kept), found[3].spans) == (b"##", [(1, 51)])

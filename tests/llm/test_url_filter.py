@@ -60,7 +60,8 @@ def test_many_rules_and_a_hot_host_match_brute_force(spark, max_blocks):
 
 
 def test_odd_rules(spark):
-    rules = [("allow", "A.org", None), ("block", "a.org", ""), ("block", None, "/"), ("block", "", ""), (None, "b.org", "/")]
+    rules = [("allow", "A.org", None), ("block", "a.org", ""), ("block", None, "/")]
+    rules += [("block", "", ""), (None, "b.org", "/")]
     pages = documents(spark, [(1, "http://a.org"), (2, "http://b.org/"), (3, None)], PAGES)
     rows = sorted(judge_urls(pages, documents(spark, rules, RULES)).collect())
     assert [(row.rule, row.verdict) for row in rows] == [("a.org", "block"), (None, "allow"), (None, "allow")]
