@@ -122,7 +122,7 @@ def test_a_request_is_listed_while_open_and_reported_for_good_once_the_streams_m
         assert rows_of(reports.read(), "request_id") == [(-3,), (0,)]
 
 
-def test_batches_are_numbered_in_order_of_commit_whatever_the_clock_says(spark, landing, folder):
+def test_batches_are_numbered_in_order_of_commit_across_a_restart(spark, landing, folder):
     seen = []
 
     def note(rows, batch):
