@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroledger.llm.bpe import Tokenizer, encode_texts
+from macroledger.llm.bpe import Tokenizer, encode_texts, read_tokenizer
 from macroledger.llm.decontamination import flag_contaminated
 from macroledger.llm.exact_dedup import ExactDeduplicator
 from macroledger.llm.html_extraction import extract_main_text, fit_token_weights, label_by_markup
@@ -46,7 +46,7 @@ def _held_out() -> Column:
 
 def load_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
     """The production tokenizer, from the given folder or else the one that `TOKENIZER_DIR` names."""
-    return Tokenizer.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def learn_quality(spark: SparkSession, data_dir: str) -> QualityModel:

@@ -58,12 +58,6 @@ class Alphabet:
     letters: np.ndarray
     lower: np.ndarray
 
-    @classmethod
-    def of_unicode(cls) -> "Alphabet":
-        """Words are made of letters and of the marks of their scripts."""
-        classes = (rf"[\p{{{script}}}&&[\p{{L}}\p{{M}}]]" for script in SCRIPTS)
-        return cls(character_kinds(*classes, r"\p{L}"), character_kinds(r"\p{L}") > 0, lower_case())
-
     def words(self, characters: Ragged) -> tuple[Words, np.ndarray]:
         """The runs of one script in lower case, and the script of each word of their vocabulary."""
         vocabulary, texts, starts = split_words(characters, self.scripts[characters.values])
@@ -71,6 +65,12 @@ class Alphabet:
         return Words(lowered, texts, starts), self.scripts[vocabulary.values[vocabulary.starts]]
 
 
+def unicode_alphabet() -> Alphabet:
+    """Words are made of letters and of the marks of their scripts."""
+    classes = (rf"[\p{{{script}}}&&[\p{{L}}\p{{M}}]]" for script in SCRIPTS)
+    return Alphabet(character_kinds(*classes, r"\p{L}"), character_kinds(r"\p{L}") > 0, lower_case())
+
+
 def _gram_cells(vocabulary: Ragged) -> Iterator[Ragged]:
     """For each order, the cells of the n-grams that end at each letter of a word and at the blank after it."""
     offsets = vocabulary.offsets + np.arange(len(vocabulary) + 1)
@@ -185,7 +185,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
     languages = sorted(row.lang for row in examples.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{language} has more than {MAX_LANGUAGES} values")
-    alphabet = Alphabet.of_unicode()
+    alphabet = unicode_alphabet()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((CELLS, len(languages)))

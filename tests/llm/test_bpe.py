@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from macroledger.llm import jobs
-from macroledger.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from macroledger.llm.bpe import decode_tokens, encode_texts, read_tokenizer
 from tests.llm.support import assert_other_columns_kept, documents, odd_documents, ragged, with_clashing_columns
 
 FRAGMENTS = ["'", "s", "re", "ll", "a", " ", "  ", "\n", "\xa0", "\x1c", "7", ".", "é", "漢", "🙂", "<|endoftext|>", "<|"]
@@ -76,7 +76,7 @@ def test_an_empty_table_has_no_tokens(spark, tokenizer):
 
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 def test_the_job_reports_digests_of_ids_and_texts(spark, small_dir, library):
