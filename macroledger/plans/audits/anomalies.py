@@ -139,8 +139,8 @@ def score_values(observations: DataFrame, since: datetime | None = None) -> Data
         .where(~F.col("valor").eqNullSafe(F.col("known")))
         .withColumns(context)
         .withColumn("error_score", 1 - 1 / (1 + _error_odds()))
-        .select(*POINT, "valor", "descargado_en", "known", "expected", "deviation", "error_score")
         .withColumn("verdict", verdict)
+        .select(*POINT, "valor", "descargado_en", "known", "expected", "deviation", "error_score", "verdict")
     )
 
 
