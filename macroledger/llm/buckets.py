@@ -90,7 +90,7 @@ def _pack(records: Records, count: int, split: np.ndarray) -> pa.RecordBatch:
     compress = zstandard.ZstdCompressor(level=1).compress
     # Like bytes of like fields compress best next to each other, hence the transposition.
     matrix = records.fields.view(np.uint8).reshape(len(order), -1).take(order, axis=0)
-    fields = [compress(matrix[start:end].T.tobytes()) for start, end in pairwise(offsets)]
+    fields = [compress(matrix[start:end].T.copy()) for start, end in pairwise(offsets)]
     sizes, payloads = np.diff(offsets) * records.fields.itemsize, [None] * len(firsts)
     if records.payloads is not None:
         ordered = records.payloads.take(order)
@@ -116,7 +116,7 @@ def _decompressed(column: pa.ChunkedArray) -> list[np.ndarray]:
 def unpack_fields(rows: pa.Table, dtype: np.dtype) -> np.ndarray:
     """The fields of the records in some packed rows."""
     matrices = [data.reshape(dtype.itemsize, -1).T for data in _decompressed(rows["fields"])]
-    return np.frombuffer(b"".join(matrix.tobytes() for matrix in matrices), dtype)
+    return np.concatenate([matrix.copy() for matrix in matrices], axis=None).view(dtype)
 
 
 def unpack_payloads(rows: pa.Table) -> np.ndarray:

@@ -25,7 +25,7 @@ from macroledger.llm.buckets import Buckets, Records, is_split, unpack_fields
 from macroledger.llm.frames import compact_document_key, look_up, might_be_in, or_empty, save
 from macroledger.llm.hashing import mix, slice_hashes
 from macroledger.llm.ragged import Ragged, offsets_of, range_blocks, ranges, run_heads
-from macroledger.llm.texts import CHUNK_BYTES, WHITE_SPACE, lower_ascii, over_texts, plain_letters, record, word_bounds
+from macroledger.llm.texts import CHUNK_BYTES, WHITE_SPACE, lower_ascii, plain_letters, record, word_bounds
 from macroledger.operators.hot_keys import HotKeys
 
 RARITY_CELLS = 1 << 20
@@ -37,8 +37,8 @@ BITMAP_WORDS = 4
 BUCKET_BYTES = 16 << 20
 QUOTA_GROWTH = 64
 
-SIGNATURE = "word_set struct<first: long, second: long>, size int, bitmap binary, prefix array<int>"
 LINE = ("id", "variant", "number")
+SIGNED_LINES = "id long, variant long, number int, high long, low long, size int, bitmap binary, prefix array<int>"
 POSTING = np.dtype(
     [
         ("id", "<i8"),
@@ -94,10 +94,11 @@ def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return -(-sizes * threshold.numerator // threshold.denominator)
 
 
-def _signatures(lines: Ragged, frequencies: np.ndarray, threshold: Fraction) -> pa.Array:
+def _signatures(lines: Ragged, frequencies: np.ndarray, threshold: Fraction) -> dict[str, np.ndarray | pa.Array]:
+    """For each line's set of words, the `high` and `low` half of a hash, its `size`, its `bitmap` and its `prefix`."""
     words = _word_hashes(lines)
     distinct = pa.array(words.values).dictionary_encode()
-    hashes, count = distinct.dictionary.to_numpy(), max(len(distinct.dictionary), 1)
+    hashes, count = distinct.dictionary.to_numpy(), 1 << len(distinct.dictionary).bit_length()
     # The bits of a positive float sort as it does. Its leading ones, followed by the hash, give the order.
     magnitudes = frequencies[_cells(hashes)].view(np.uint32).astype(np.uint64) >> 21
     rarest_first = np.argsort((magnitudes << 54) | (hashes >> 10))
@@ -105,43 +106,61 @@ def _signatures(lines: Ragged, frequencies: np.ndarray, threshold: Fraction) ->
     ranks[rarest_first] = np.arange(len(hashes))
     keys = np.sort(words.owners() * count + ranks[distinct.indices.to_numpy()])
     keys = keys[run_heads(keys)]
-    sets = Ragged(hashes[rarest_first][keys % count], np.searchsorted(keys, np.arange(len(lines) + 1) * count))
+    sets = Ragged(hashes[rarest_first][keys & (count - 1)], np.searchsorted(keys, np.arange(len(lines) + 1) * count))
 
-    bits, slots = np.uint64(1) << ((sets.values >> 20) & 63), (sets.values >> 26) % BITMAP_WORDS
-    bitmaps = np.column_stack([sets.reduce(bits * (slots == slot), np.bitwise_xor) for slot in range(BITMAP_WORDS)])
+    slots = sets.owners() * BITMAP_WORDS + ((sets.values.view(np.int64) >> 26) & (BITMAP_WORDS - 1))
+    bitmaps = np.zeros(len(lines) * BITMAP_WORDS, np.uint64)
+    np.bitwise_xor.at(bitmaps, slots, np.uint64(1) << ((sets.values >> 20) & 63))
     prefix_sizes = np.minimum(sets.sizes - _least_overlap(sets.sizes, threshold) + 1, sets.sizes)
     prefixes = (sets.values[ranges(sets.starts, prefix_sizes)] >> 32).astype(np.int32)
-    first, second = (sets.reduce(values).view(np.int64) for values in (sets.values, mix(sets.values)))
-    return record(
-        word_set=record(first=first, second=second),
-        size=sets.sizes.astype(np.int32),
-        bitmap=Ragged(bitmaps.ravel(), np.arange(len(lines) + 1) * BITMAP_WORDS).to_binary().cast(pa.binary()),
-        prefix=Ragged(prefixes, offsets_of(prefix_sizes)).to_lists(),
-    )
+    return {
+        "high": sets.reduce(sets.values).view(np.int64),
+        "low": sets.reduce(mix(sets.values)).view(np.int64),
+        "size": sets.sizes.astype(np.int32),
+        "bitmap": Ragged(bitmaps, np.arange(len(lines) + 1) * BITMAP_WORDS).to_binary().cast(pa.binary()),
+        "prefix": Ragged(prefixes, offsets_of(prefix_sizes)).to_lists(),
+    }
+
+
+def _split_lines(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The lines of all texts, with their line feeds, and how many each text has."""
+    feeds = np.flatnonzero(texts.values == ord("\n"))
+    lines = Ragged(texts.values, np.sort(np.concatenate([texts.offsets, feeds + 1])))
+    return lines, np.diff(np.searchsorted(feeds, texts.offsets)) + 1
+
+
+def _sign_lines(
+    batches: Iterator[pa.RecordBatch], frequencies: np.ndarray, threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        signed = []
+        for rows, texts in Ragged.from_binary(batch["text"]).chunks(WORD_CHUNK_BYTES):
+            lines, counts = _split_lines(texts)
+            names = {name: np.repeat(batch[name][rows].to_numpy(), counts) for name in ("id", "variant")}
+            names["number"] = ranges(0, counts).astype(np.int32)
+            signed.append(pa.record_batch(names | _signatures(lines, frequencies, threshold)))
+        yield pa.concat_batches(signed)
 
 
 def _first_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The first `line` with each distinct set of words, and its signature. Sets are told apart by a 128-bit hash."""
-    signatures = partial(_signatures, frequencies=_word_frequencies(texts), threshold=threshold)
-    sign = over_texts(signatures, SIGNATURE, WORD_CHUNK_BYTES)
-    lines = texts.select("key.*", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    signed = lines.select(F.struct(*LINE).alias("line"), sign(F.col("text")).alias("signature"))
-    sets = signed.select("line", "signature.*").groupBy("word_set")
-    firsts = sets.agg(F.min(F.struct("line", "size", "bitmap", "prefix")).alias("first")).select("first.*")
-    return firsts.where(F.col("size") > 0)
+    sign = partial(_sign_lines, frequencies=_word_frequencies(texts), threshold=threshold)
+    signed = texts.select("key.*", F.make_valid_utf8("text").alias("text")).mapInArrow(sign, SIGNED_LINES)
+    first = F.min(F.struct(F.struct(*LINE).alias("line"), "size", "bitmap", "prefix"))
+    # Spark sorts for this aggregate, and does that much faster by plain numbers than by a struct of them.
+    return signed.where(F.col("size") > 0).groupBy("high", "low").agg(first.alias("first")).select("first.*")
 
 
 def _postings(lines: pa.RecordBatch, roles: int) -> Iterator[Records]:
-    """A posting for each word of each prefix that has not been set to null."""
-    sizes, words = lines["prefix"].value_lengths().to_numpy(), lines["prefix"].flatten()
-    present = np.asarray(words.is_valid())
-    owners = np.repeat(np.arange(len(lines)), sizes)[present]
-    postings = np.empty(len(owners), POSTING)
+    """A posting for each word of each `prefix`, whose first word stands at `position` in its line's order."""
+    sizes, templates = lines["prefix"].value_lengths().to_numpy(), np.zeros(len(lines), POSTING)
     for name in LINE:
-        postings[name] = lines["line"].field(name).to_numpy()[owners]
-    postings["word"], postings["position"] = words.drop_null().to_numpy(), ranges(0, sizes)[present]
-    postings["size"], postings["roles"] = lines["size"].to_numpy()[owners], roles
-    postings["bitmap"] = Ragged.from_binary(lines["bitmap"], np.uint64).values.reshape(-1, BITMAP_WORDS)[owners]
+        templates[name] = lines["line"].field(name).to_numpy()
+    templates["size"], templates["roles"] = lines["size"].to_numpy(), roles
+    templates["bitmap"] = Ragged.from_binary(lines["bitmap"], np.uint64).values.reshape(-1, BITMAP_WORDS)
+    postings = np.repeat(templates, sizes)
+    postings["word"] = lines["prefix"].flatten().to_numpy()
+    postings["position"] = ranges(lines["position"].to_numpy(), sizes)
     yield Records(postings["word"], postings["id"] + postings["variant"] + postings["number"], postings)
 
 
@@ -207,11 +226,26 @@ def _name_candidates(rows: pa.Table, threshold: Fraction, quota: int) -> pa.Tabl
 
 
 def _posting_volume(lines: DataFrame) -> int:
-    return (lines.agg(F.sum(F.size(F.array_compact("prefix")))).first()[0] or 0) * POSTING.itemsize
+    return (lines.agg(F.sum(F.size("prefix"))).first()[0] or 0) * POSTING.itemsize
 
 
-def _word_set(line: str) -> Column:
-    return F.array_distinct(F.array_remove(F.split(lower_ascii(F.col(line)), f"[{WHITE_SPACE}]+"), ""))
+def _by_document(lines: DataFrame) -> DataFrame:
+    """A saved table of each document's `key` and the `numbers` of its lines among these."""
+    numbers = lines.groupBy("id", "variant").agg(F.collect_list("number").alias("numbers"))
+    return save(numbers.select(F.struct("id", "variant").alias("key"), "numbers"))
+
+
+def _are_similar(line: Column, other: Column, threshold: Fraction) -> Column:
+    """Whether the words of two lines, compared as they are and not by their hashes, reach the threshold."""
+
+    def reach(first: bytes, second: bytes) -> bool:
+        words, others = set(first.lower().split()), set(second.lower().split())
+        return len(words & others) * threshold.denominator >= len(words | others) * threshold.numerator
+
+    def compare(lines: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(map(reach, lines.to_pylist(), others.to_pylist()), pa.bool_())
+
+    return F.arrow_udf(compare, "boolean")(line.cast("binary"), other.cast("binary"))
 
 
 @dataclass(frozen=True)
@@ -226,7 +260,7 @@ class _SimilarityJoin:
         """Of lines with distinct sets of words, each `line` that is similar to an earlier one."""
         # The most that a set can resemble another is by lacking one of its words.
         large_enough = F.col("size") * self.threshold.denominator >= (F.col("size") + 1) * self.threshold.numerator
-        listed, quota, matches = lines.where(large_enough), 1, []
+        listed, quota, matches = lines.where(large_enough).withColumn("position", F.lit(0)), 1, []
         tiles = self._first_tiles(listed)
         while True:
             candidates = save(self._candidates(tiles, quota))
@@ -264,9 +298,7 @@ class _SimilarityJoin:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Each `line` whose words reach the threshold with those of an `earlier` candidate."""
-        ends = pairs.select(F.inline(F.array("line", "earlier"))).distinct()
-        by_document = ends.groupBy(F.struct("id", "variant").alias("key"))
-        wanted = save(by_document.agg(F.collect_list("number").alias("numbers")))
+        wanted = _by_document(pairs.select(F.inline(F.array("line", "earlier"))).distinct())
         texts = self.texts.where(might_be_in(wanted, "key")(F.col("key"))).join(wanted, "key")
         numbered = texts.withColumn("lines", F.split("text", "\n")).withColumn("number", F.explode("numbers"))
         line = F.struct("key.id", "key.variant", "number")
@@ -274,18 +306,15 @@ class _SimilarityJoin:
 
         hot = HotKeys.of(pairs.groupBy("earlier").count(), "earlier", "count")
         both = hot.join(pairs, lines.toDF("earlier", "earlier_text"), F.col("line")).join(lines, "line")
-        sets = both.select("line", _word_set("text").alias("words"), _word_set("earlier_text").alias("earlier_words"))
-        shared, share = F.size(F.array_intersect("words", "earlier_words")), self.threshold / (1 + self.threshold)
-        together = (F.size("words") + F.size("earlier_words")).cast("long")
-        similar = F.bool_or(shared.cast("long") * share.denominator >= together * share.numerator)
-        return sets.groupBy("line").agg(similar.alias("similar")).where("similar").select("line")
+        return both.where(_are_similar(F.col("text"), F.col("earlier_text"), self.threshold)).select("line").distinct()
 
 
 def _posted_under(lines: DataFrame, probing: DataFrame) -> DataFrame:
-    """The lines whose prefix may share a word with that of a probing line, with its other words set to null."""
+    """The words of the lines' prefixes that a probing line may have too, each as a `prefix` in a row of its own."""
     is_probed = might_be_in(save(probing.select(F.explode("prefix").alias("word")).distinct()), "word")
-    posted = lines.where(F.exists("prefix", is_probed))
-    return posted.withColumn("prefix", F.transform("prefix", lambda word: F.when(is_probed(word), word)))
+    words = lines.select("*", F.posexplode("prefix").alias("place", "word")).where(is_probed(F.col("word")))
+    alone = {"prefix": F.array("word"), "position": F.col("position") + F.col("place")}
+    return words.withColumns(alone).select(*lines.columns)
 
 
 def _rebuild(texts: pa.Array, survivors: pa.ListArray) -> pa.Array:
@@ -332,7 +361,6 @@ def remove_similar_lines(
     texts = docs.select(key.alias("key"), or_empty(text).alias("text"))
     firsts = save(_first_lines(texts, exact))
     matches = _SimilarityJoin(texts, exact, bucket_bytes).later_matches(firsts)
-    by_document = firsts.join(matches, "line", "anti").groupBy(F.struct("line.id", "line.variant").alias("key"))
-    survivors = save(by_document.agg(F.collect_list("line.number").alias("numbers")))
+    survivors = _by_document(firsts.select("line.*").join(matches.select("line.*"), list(LINE), "anti"))
     rebuild = F.arrow_udf(_rebuild_all, REBUILT)
     return look_up(docs, key, survivors, lambda entry: rebuild(content, entry["numbers"]), selective=False)

@@ -35,6 +35,12 @@ def test_hand_worked_lines(spark):
     }
 
 
+def test_line_feeds_at_the_edges_of_neighbouring_texts(spark):
+    rows = list(enumerate(["a b", "c d\n", "", "\n", "\nc d", "a b\r\nb\x0ba\n\n", "a", "b"]))
+    found = remove_similar_lines(documents(spark, rows).coalesce(1))
+    assert results(found.collect()) == brute_force(rows, 0.8)
+
+
 @pytest.mark.parametrize(("threshold", "bucket_bytes"), [(0.8, 1 << 20), (0.8, 4_000), (0.5, 1 << 20)])
 def test_crowded_groups_of_similar_lines_match_brute_force(spark, threshold, bucket_bytes):
     rng, vocabulary = random.Random(0), [f"w{number}" for number in range(60)]
