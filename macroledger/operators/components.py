@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroledger.operators.hot_keys import HotKeys
 from macroledger.session import max_task_rows
 from macroledger.sources.files import materialize
 
@@ -34,15 +35,17 @@ def _name_components(edges: pa.Table) -> pa.Table:
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node (`old`), which of it and its neighbours a hash ranks first (`new`)."""
+    """For each node (`old`), its `degree`, and which of it and its neighbours a hash ranks first (`new`)."""
     ranked = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("name")) for end in ENDS]
     ends = edges.select(F.explode(F.array(*ENDS)).alias("old"), F.least(*ranked).alias("first"))
-    return ends.groupBy("old").agg(F.min("first")["name"].alias("new"))
+    return ends.groupBy("old").agg(F.min("first")["name"].alias("new"), F.count("*").alias("degree"))
 
 
-def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    joined = rows.join(names.withColumnRenamed("old", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+def _rename(rows: DataFrame, column: str, names: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
+    """Replace the `old` names in a column by the `new` ones, spreading the rows of the `hubs` over tasks."""
+    table = names.select(F.col("old").alias(column), F.col("new").alias("renamed"))
+    joined = HotKeys(column, hubs.salts if hubs else {}).join(rows, table, F.struct(*rows.columns), "left")
+    return joined.withColumn(column, F.coalesce("renamed", column)).drop("renamed")
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
@@ -50,22 +53,34 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     return proper.select(F.least(*ENDS).alias("node"), F.greatest(*ENDS).alias("other"))
 
 
+def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """The edges that are left between the new names."""
+    hubs = HotKeys.of(names, "old", "degree")
+    return _without_loops(_rename(_rename(edges, "node", names, hubs), "other", names, hubs)).distinct()
+
+
+def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """One renaming with the effect of two in turn."""
+    hubs = HotKeys.of(earlier.groupBy("new").count(), "new", "count")
+    return _rename(earlier.select("old", "new"), "new", later, hubs)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to the rows of `nodes` a `component` that is equal exactly where their `node` is connected.
+    """Add to distinct `nodes` a `component` that is equal exactly where their `node` is connected.
 
     `edges` pairs `node` with `other` and should come from a written table. Each step merges every node
     into a neighbour chosen by a fresh hash, which shrinks any graph by a constant share, long chains
-    included. Hubs are safe because the choice is an aggregate. The steps end once a count shows that the
-    remaining edges fit one task.
+    included. Hubs are safe because the choice is an aggregate and their joins are salted. The steps end once
+    a count shows that the remaining edges fit one task. Their renamings are then chained from the last to the
+    first, so each costs what was left of the graph at its step, and all nodes are joined only once.
     """
-    labelled = nodes.withColumn("component", F.col("node"))
-    edges, step = _without_loops(edges), 0
+    edges, steps = _without_loops(edges), []
     while edges.count() > max_task_rows(edges.sparkSession):
-        names = materialize(_first_neighbours(edges, seed=step))
-        edges = materialize(_without_loops(_rename(_rename(edges, "node", names), "other", names)).distinct())
-        labelled = materialize(_rename(labelled, "component", names))
-        step += 1
+        steps.append(materialize(_first_neighbours(edges, seed=len(steps))))
+        edges = materialize(_contract(edges, steps[-1]))
 
     node_type = edges.schema["node"].dataType.simpleString()
     names = edges.groupBy().applyInArrow(_name_components, f"old {node_type}, new {node_type}")
-    return _rename(labelled, "component", names)
+    for earlier in reversed(steps):
+        names = materialize(_follow(earlier, names))
+    return _rename(nodes.withColumn("component", F.col("node")), "component", names)

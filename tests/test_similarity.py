@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macroledger.operators.components import connected_components
+from macroledger.operators.hot_keys import HotKeys
 from macroledger.operators.links import linked_groups
 from macroledger.operators.neighbours import nearest_neighbours
 from macroledger.plans.analytics.peers import approx_similar_economies, common_inflation_factor, inflation_peer_groups
@@ -84,6 +85,24 @@ def test_contraction_handles_long_chains_hubs_and_loners(spark):
     assert spans == [(0, 61), *((loner, 1) for loner in range(61, 70)), (70, 130)]
 
 
+def test_hubs_are_salted_at_either_end_of_their_edges(spark, monkeypatch):
+    salted, join = set(), HotKeys.join
+
+    def noting_salts(hot, *arguments):
+        salted.update([hot.key] if hot.salts else [])
+        return join(hot, *arguments)
+
+    monkeypatch.setattr(HotKeys, "join", noting_salts)
+    node = F.col("id")
+    other = F.when(node < 30_000, 0).when(node >= 60_000, 89_999).otherwise(node - node % 2)
+    edges = materialize(spark.range(90_000).select(node.alias("node"), other.alias("other")))
+    with configured(spark, {MAX_TASK_ROWS: 20_000}):
+        components = connected_components(edges.select("node"), edges)
+    spans = rows_of(components.groupBy("component").agg(F.min("node"), F.count("*")).drop("component"))
+    assert spans == [(0, 30_000), *((first, 2) for first in range(30_000, 60_000, 2)), (60_000, 30_000)]
+    assert salted == {"node", "other", "new"}
+
+
 def paths_of(data_dir):
     rates = monthly_table(data_dir, IPC).reindex(columns=months(2021, 36)).dropna()
     rates = rates[rates.nunique(axis=1) > 1]
