@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from macroledger.operators.enrichment import enrich_groups
 from macroledger.operators.quality import quality_gate
 from macroledger.plans.etl.load import Downloads, load_downloads
 from macroledger.plans.etl.transform import TransformStage
-from macroledger.profiles import DAILY_PRICE, Profile
+from macroledger.profiles import BUILT_IN_PROFILES, DAILY_PRICE, Profile
 from macroledger.settings import DOLAR, DOWNLOAD, SERIES, UNEMPLOYMENT
 from macroledger.sources.files import keeps_files, materialize, work_folder
 from macroledger.sources.inputs import read_observations
@@ -37,6 +37,15 @@ class TransformedLoad:
     errors: dict[str, str]
 
 
+def _as_transforms(profiles: Mapping[str, Profile]) -> dict[str, Transform]:
+    """The profiles that a caller has added, as transforms, so that a measure that raises stops only its indicator."""
+    return {
+        indicator: partial(enrich_groups, keys=DOWNLOAD, profiles={indicator: profile})
+        for indicator, profile in profiles.items()
+        if profile.measures and profile not in BUILT_IN_PROFILES.values()
+    }
+
+
 def _applied(indicator: str, transform: Transform, stage: TransformStage, warehouse: Warehouse) -> TransformStage:
     """Run a transform to its end, before any table is touched, and validate what it returned."""
     own = F.col("indicador") == indicator
@@ -53,12 +62,13 @@ def load_with_transforms(
     """Load as `load_observations` does, with the given indicators enriched by the caller's transforms.
 
     Such an indicator needs a profile only to declare its table's columns. If its transform raises or returns other
-    types, nothing of it is stored. A series' status is the first that applies of 'no_transform', 'failed',
-    'rejected' (no download leaves rows), 'no_table' and 'ok'.
+    types, nothing of it is stored. The same holds if a measure of a caller's profile raises. A series' status is the
+    first that applies of 'no_transform', 'failed', 'rejected' (no download leaves rows), 'no_table' and 'ok'.
     """
     catalog, name = warehouse.catalog, F.col("indicador")
     if undeclared := (transforms.keys() & catalog.tables.keys()) - catalog.profiles.keys():
         raise ValueError(f"no profile declares the tables of {sorted(undeclared)}")
+    transforms = {**_as_transforms(catalog.profiles), **transforms}
     profiles = dict.fromkeys(transforms, Profile("valor")) | catalog.profiles
     stage = TransformStage(observations, profiles, warehouse.new_report())
 

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog, Indicator
 from macroledger.jobs import all_jobs
+from macroledger.operators.measures import Measure
 from macroledger.plans.audits.coverage import high_water_mark
 from macroledger.plans.etl.load import load_all
 from macroledger.plans.etl.own_transforms import load_with_transforms, strict_exchange_rate
@@ -16,8 +18,8 @@ from macroledger.plans.etl.runs import full_run, run_pipeline
 from macroledger.plans.etl.transform import QUARTERLY_UNEMPLOYMENT
 from macroledger.plans.etl.upkeep import compact_stored_values, repair, upsert_revisions
 from macroledger.plans.reports.flagged import summary_from_stored_flags
-from macroledger.profiles import BUILT_IN_PROFILES
-from macroledger.settings import DOLAR, IMACEC, UF
+from macroledger.profiles import BUILT_IN_PROFILES, Profile
+from macroledger.settings import DOLAR, IMACEC, UF, UNEMPLOYMENT
 from macroledger.sources.inputs import SCHEMAS, read_input
 from macroledger.sources.snapshots import read_snapshots
 from macroledger.sources.tables import Table
@@ -169,6 +171,18 @@ def test_a_broken_transform_is_reported_while_the_other_indicators_load(spark, w
     assert rows_of(warehouse.read(), "indicador") == [(UF,)] * 3
 
 
+def test_a_raising_measure_stops_only_the_indicator_of_its_profile(spark, folder, catalog):
+    broken = Profile("indice", {"ratio": Measure(lambda value, window: F.raise_error("no ratio"))})
+    catalog = catalog.with_profile(IMACEC, "broken", broken).with_profile(UNEMPLOYMENT, "own", QUARTERLY_UNEMPLOYMENT)
+    warehouse, points = Warehouse(folder, catalog), list(zip(months(2023, 13)[::3], [7.0, 7.5, 8.0, 8.5, 9.0]))
+    rows = [row for name in (UF, IMACEC, UNEMPLOYMENT) for row in download("A", name, "2024-03-05", points)]
+    outcome = load_with_transforms(spark.createDataFrame(arrow_table("observations", rows)), warehouse, {}, "stamp")
+    assert list(outcome.errors) == [IMACEC] and "no ratio" in outcome.errors[IMACEC]
+    assert rows_of(outcome.statuses) == [("A", UNEMPLOYMENT, "ok"), ("A", IMACEC, "failed"), ("A", UF, "ok")]
+    stored = rows_of(warehouse.read(), "indicador", "variacion_anual_pp")
+    assert stored == [(UNEMPLOYMENT, None)] * 4 + [(UNEMPLOYMENT, 2.0)] + [(UF, None)] * 5
+
+
 @pytest.mark.parametrize(
     ("name", "outputs"),
     [
