@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.functions.dates import calendar_parts
+from macroledger.operators.copies import COPIES, count_copies, join_counted, restore_copies
 from macroledger.plans.etl.load import load_observations, open_warehouse
 from macroledger.sources.files import keeps_files
 from macroledger.sources.inputs import read_observations
@@ -12,15 +13,15 @@ ENTITY_MONTH = ["entity", "anio", "mes"]
 
 
 def join_on_date(spine: DataFrame, monthly: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Attach columns of a monthly table, under new names, to the rows of exactly the same date."""
+    """Attach columns of a monthly table, under new names, to the counted rows of exactly the same date."""
     attached = monthly.select("entity", "fecha", *(F.col(old).alias(new) for old, new in columns.items()))
-    return spine.join(attached, ["entity", "fecha"], "left")
+    return join_counted(spine, attached, ["entity", "fecha"])
 
 
 def join_flagged_month_end(spine: DataFrame, daily: DataFrame, name: str) -> DataFrame:
-    """Attach each of the month's daily values that is flagged as its end. Several flags repeat the row."""
+    """Attach to counted rows each daily value that is flagged as their month's end. Several flags repeat the row."""
     month_ends = daily.where("es_fin_de_mes").select(*ENTITY_MONTH, F.col("valor").alias(name))
-    return spine.join(month_ends, ENTITY_MONTH, "left")
+    return join_counted(spine, month_ends, ENTITY_MONTH)
 
 
 def join_latest_in_month(spine: DataFrame, daily: DataFrame, name: str) -> DataFrame:
@@ -47,11 +48,12 @@ def summary_from_stored_flags(tables: DataFrame) -> DataFrame:
     )
     activity = {"valor": "indice_imacec", "variacion_anual_pct": "imacec_variacion_anual"}
     return (
-        rows.transform(join_on_date, table("imacec_mensual"), activity)
+        count_copies(rows)
+        .transform(join_on_date, table("imacec_mensual"), activity)
         .transform(join_flagged_month_end, table("uf_diario"), "uf_fin_mes")
         .transform(join_latest_in_month, table("dolar_diario"), "dolar_fin_mes")
-        .select(*rows.columns, *activity.values(), "uf_fin_mes", "dolar_fin_mes")
-        .orderBy("entity", "fecha")
+        .select(*rows.columns, *activity.values(), "uf_fin_mes", "dolar_fin_mes", COPIES)
+        .transform(restore_copies, "entity", "fecha")
     )
 
 
