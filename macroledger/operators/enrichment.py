@@ -1,5 +1,6 @@
 """Adds the measures of all profiles in one window pass."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from macroledger.operators.measures import Measure
 from macroledger.operators.windows import Windows, over_groups
-from macroledger.profiles import STANDARD_MEASURES, Profile
+from macroledger.profiles import STANDARD_MEASURES, Profile, own_profiles
 from macroledger.settings import ROW_ORDER
 
+log = logging.getLogger(__name__)
+
 
 def enrich(rows: DataFrame, windows: Windows, profiles: Mapping[str, Profile]) -> DataFrame:
     """Add one column per measure, filled on the rows whose indicator's profile has that measure."""
@@ -46,6 +49,31 @@ def enrich_groups(
     return over_groups(rows, keys, order, lambda groups, windows: enrich(groups, windows, profiles), sizes)
 
 
+def failing_profiles(
+    rows: DataFrame, keys: Sequence[str], profiles: Mapping[str, Profile], sizes: DataFrame
+) -> dict[str, str]:
+    """Try each of a caller's own profiles on all its indicator's rows, and return the message of each that raises.
+
+    Nothing is stored, so a job can leave those indicators out before it shares a pass among the others.
+    """
+    errors = {}
+    for indicator, profile in own_profiles(profiles).items():
+        own = F.col("indicador") == indicator
+        try:
+            enriched = enrich_groups(rows.where(own), keys, {indicator: profile}, sizes.where(own))
+            enriched.write.format("noop").mode("append").save()
+        except Exception as failure:
+            log.error("The profile of %s failed: %s", indicator, failure)
+            errors[indicator] = str(failure)
+    return errors
+
+
+def mark_failed(outcomes: DataFrame, errors: Mapping[str, str]) -> DataFrame:
+    """Turn the `status` 'ok' into 'failed' for the indicators that have an error."""
+    failed = (F.col("status") == "ok") & F.col("indicador").isin(*errors)
+    return outcomes.withColumn("status", F.when(failed, "failed").otherwise(F.col("status"))) if errors else outcomes
+
+
 def with_standard_measures(rows: DataFrame) -> DataFrame:
     """Add a null column for each standard measure that the rows lack."""
     missing = {name: measure for name, measure in STANDARD_MEASURES.items() if name not in rows.columns}

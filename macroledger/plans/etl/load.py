@@ -91,6 +91,7 @@ class LoadPlan:
         self.buckets = warehouse.buckets_of(routed) if any(self.state.values()) else []
         stored = warehouse.read(self.state, self.buckets)
         self.appending = materialize(appending_downloads(routed, stored, downloads.order))
+        self.indicators = {row.indicador for row in self.appending.select("indicador").distinct().collect()}
 
     def stored_rows(self, table: CuratedTable) -> DataFrame:
         """What a table holds of the series that get new rows. Only their entities' buckets are read."""
@@ -106,7 +107,6 @@ class LoadPlan:
 
         The tables are prepared side by side but take effect in order, so the first failure stops the rest.
         """
-        with_news = {row.indicador for row in self.appending.select("indicador").distinct().collect()}
 
         def load(table: CuratedTable, previous: Future | None) -> list[Folder]:
             added = self.warehouse.append(table, new_rows(table), self.state[table.name], after=previous)
@@ -118,7 +118,7 @@ class LoadPlan:
             for name, table in self.warehouse.tables.items():
                 if before_table:
                     before_table(name)
-                if with_news.intersection(table.indicators):
+                if self.indicators.intersection(table.indicators):
                     loading[name] = previous = pool.submit(load, table, previous)
         return {name: outcome.result() for name, outcome in loading.items()}
 
@@ -145,9 +145,11 @@ def load_downloads(
     plan = planning.result()
 
     def new_rows(table: CuratedTable) -> DataFrame:
+        profiles = {name: profile for name, profile in table.profiles.items() if name in plan.indicators}
+
         def enrich_and_trim(rows: DataFrame, windows: Windows) -> DataFrame:
             marked = plan.with_marks(rows, windows)
-            return (marked if downloads.enriched else enrich(marked, windows, table.profiles)).where(is_after_mark())
+            return (marked if downloads.enriched else enrich(marked, windows, profiles)).where(is_after_mark())
 
         rows, sizes = table.share_of(downloads.rows), table.share_of(downloads.sizes())
         return over_groups(rows, downloads.keys, ROW_ORDER, enrich_and_trim, sizes)

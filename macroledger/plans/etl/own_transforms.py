@@ -13,7 +13,7 @@ from macroledger.operators.enrichment import enrich_groups
 from macroledger.operators.quality import quality_gate
 from macroledger.plans.etl.load import Downloads, load_downloads
 from macroledger.plans.etl.transform import TransformStage
-from macroledger.profiles import BUILT_IN_PROFILES, DAILY_PRICE, Profile
+from macroledger.profiles import DAILY_PRICE, Profile, own_profiles
 from macroledger.settings import DOLAR, DOWNLOAD, SERIES, UNEMPLOYMENT
 from macroledger.sources.files import keeps_files, materialize, work_folder
 from macroledger.sources.inputs import read_observations
@@ -41,8 +41,7 @@ def _as_transforms(profiles: Mapping[str, Profile]) -> dict[str, Transform]:
     """The profiles that a caller has added, as transforms, so that a measure that raises stops only its indicator."""
     return {
         indicator: partial(enrich_groups, keys=DOWNLOAD, profiles={indicator: profile})
-        for indicator, profile in profiles.items()
-        if profile.measures and profile not in BUILT_IN_PROFILES.values()
+        for indicator, profile in own_profiles(profiles).items()
     }
 
 
@@ -53,7 +52,7 @@ def _applied(indicator: str, transform: Transform, stage: TransformStage, wareho
     rows = rows.withColumn("indicador", F.lit(indicator))
     if table := warehouse.tables.get(warehouse.catalog.tables.get(indicator)):
         table.conform(table.laid_out(rows))
-    return TransformStage(materialize(rows), {indicator: stage.profiles[indicator]})
+    return TransformStage(materialize(rows), {indicator: stage.profiles[indicator]}, isolate=False)
 
 
 def load_with_transforms(
@@ -70,7 +69,7 @@ def load_with_transforms(
         raise ValueError(f"no profile declares the tables of {sorted(undeclared)}")
     transforms = {**_as_transforms(catalog.profiles), **transforms}
     profiles = dict.fromkeys(transforms, Profile("valor")) | catalog.profiles
-    stage = TransformStage(observations, profiles, warehouse.new_report())
+    stage = TransformStage(observations, profiles, warehouse.new_report(), isolate=False)
 
     results, errors = [], {}
     for indicator, transform in transforms.items():

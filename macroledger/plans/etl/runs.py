@@ -1,7 +1,7 @@
 """Whole runs: from landed responses to the curated tables, with an outcome for every response."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
 from macroledger.functions.dates import utc_day
+from macroledger.operators.enrichment import failing_profiles, mark_failed
 from macroledger.plans.etl.load import (
     TABLE_ROW_COLUMNS,
     Downloads,
@@ -32,13 +33,17 @@ RESPONSE_ORDER = ("descargado_en", "request_id")
 
 @dataclass(frozen=True)
 class RunResult:
-    """How a run ended: `status` is 'ok' or 'error'. Only a run that ended well has the two tables."""
+    """How a run ended: `status` is 'ok' or 'error'. Only a run that ended well has the two tables.
+
+    `errors` has the message of each indicator that was skipped because its profile raised.
+    """
 
     status: str
     message: str
     outcomes: DataFrame | None = None
     appended: DataFrame | None = None
     failure: Exception | None = None
+    errors: dict[str, str] = field(default_factory=dict)
 
     def or_raise(self) -> "RunResult":
         """This result, for callers who would rather get the exception of a failed run."""
@@ -112,6 +117,7 @@ def run_pipeline(
     A run takes the newest response of each series. With `every_response`, it leaves the tables as one
     run per response would, in order of arrival. A bad series is skipped and shows in the outcomes; a
     failed write ends the run with an error. Running again finishes what is missing and repeats nothing.
+    If a caller's own profile raises, its indicator's responses are 'failed' and the other indicators load.
     """
     date_start, date_end = date_start or HISTORY_START, date_end or today()
     stamp, catalog = run_stamp(run_at), warehouse.catalog
@@ -119,12 +125,15 @@ def run_pipeline(
         chosen = use_all_cores(payloads, "request_id") if every_response else newest_payloads(payloads)
         assessed = assess_responses(chosen, catalog, date_start, date_end)
         assessed = materialize(without_copies(assessed) if every_response else assessed)
+        valid = accepted_responses(assessed)
+        errors = failing_profiles(valid.rows, valid.keys, catalog.loadable, valid.sizes())
+        assessed = mark_failed(assessed, errors)
         added = load_downloads(accepted_responses(assessed), warehouse, stamp, before_table)
     except Exception as failure:
         log.error("Run %s stopped: %s", stamp, failure)
         return RunResult("error", str(failure), failure=failure)
     message = f"run {stamp} loaded {date_start} to {date_end}"
-    return RunResult("ok", message, outcomes=assessed.drop("points"), appended=warehouse.read(added))
+    return RunResult("ok", message, outcomes=assessed.drop("points"), appended=warehouse.read(added), errors=errors)
 
 
 @keeps_files

@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
-from macroledger.operators.enrichment import enrich, enrich_groups
+from macroledger.operators.enrichment import enrich, enrich_groups, failing_profiles, mark_failed
 from macroledger.operators.latest import drop_invalid
 from macroledger.operators.measures import difference
 from macroledger.operators.quality import absent_series, check_downloads, quality_gate
-from macroledger.profiles import DAILY_PRICE, DAILY_UNIT, MONTHLY_INDEX, MONTHLY_RATE, STANDARD_MEASURES, Profile
+from macroledger.profiles import (
+    DAILY_PRICE,
+    DAILY_UNIT,
+    MONTHLY_INDEX,
+    MONTHLY_RATE,
+    STANDARD_MEASURES,
+    Profile,
+    own_profiles,
+)
 from macroledger.session import SideBySide, concurrently
 from macroledger.settings import DOLAR, DOWNLOAD, IMACEC, IPC, ROW_ORDER, UF, UNEMPLOYMENT
 from macroledger.sources.files import Folder, keeps_files, materialize, materialize_by, work_folder
@@ -36,6 +44,9 @@ class TransformStage:
     All downloads are checked at once, and the checks are kept as a table in `report`. Its `status` is 'ok',
     'no_transform', 'rejected', or 'no_table' for the indicators that the caller names as `unroutable`.
     Beside that, the usable rows are staged by indicator, so that no later step reads the input again.
+
+    Unless `isolate` is off, a caller's own profiles are tried first. One that raises is dropped from `profiles`,
+    its downloads have the status 'failed', and `errors` has its message.
     """
 
     def __init__(
@@ -44,17 +55,24 @@ class TransformStage:
         profiles: Mapping[str, Profile],
         report: Folder | None = None,
         unroutable: Collection[str] = (),
+        isolate: bool = True,
     ):
         known, no_table = F.col("indicador").isin(*profiles), F.col("indicador").isin(*unroutable)
         status = (
             F.when(~known, "no_transform").when(~F.col("passed"), "rejected").when(no_table, "no_table").otherwise("ok")
         )
-        self.profiles = profiles
+        on_trial = isolate and bool(own_profiles(profiles))
         with SideBySide(observations.sparkSession) as pool:
             wanted = [name for name in profiles if name not in unroutable]
             staging = pool.submit(materialize_by, drop_invalid(observations), "indicador", wanted)
-            self.checks = materialize(check_downloads(observations).withColumn("status", status), report)
-        self.candidates = staging.result()
+            checks = check_downloads(observations).withColumn("status", status)
+            checks = materialize(checks, None if on_trial else report)
+        staged = staging.result()
+
+        self.errors = failing_profiles(quality_gate(staged, checks), DOWNLOAD, profiles, checks) if on_trial else {}
+        self.profiles = {name: profile for name, profile in profiles.items() if name not in self.errors}
+        self.checks = materialize(mark_failed(checks, self.errors), report) if on_trial else checks
+        self.candidates = staged.where(~F.col("indicador").isin(*self.errors))
 
     def accepted(self) -> DataFrame:
         """The checks of the downloads that are kept."""
@@ -142,7 +160,8 @@ def transform_all(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def add_unemployment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich quarterly unemployment through a profile handed to the stage, under the usual validation."""
-    stage = TransformStage(read_observations(spark, data_dir, UNEMPLOYMENT), {UNEMPLOYMENT: QUARTERLY_UNEMPLOYMENT})
+    observations = read_observations(spark, data_dir, UNEMPLOYMENT)
+    stage = TransformStage(observations, {UNEMPLOYMENT: QUARTERLY_UNEMPLOYMENT}, isolate=False)
     return stage.by_indicator()[UNEMPLOYMENT]
 
 

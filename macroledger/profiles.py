@@ -92,3 +92,9 @@ BUILT_IN_PROFILES = MappingProxyType(
 STANDARD_MEASURES = MappingProxyType(
     {name: measure for profile in BUILT_IN_PROFILES.values() for name, measure in profile.measures.items()}
 )
+
+
+def own_profiles(profiles: Mapping[str, Profile]) -> dict[str, Profile]:
+    """Those of the indicators' profiles that bring a caller's measures, which unlike the built-in ones may raise."""
+    built_in = BUILT_IN_PROFILES.values()
+    return {name: profile for name, profile in profiles.items() if profile.measures and profile not in built_in}

@@ -11,11 +11,11 @@ from macroledger.catalog import Catalog, Indicator
 from macroledger.jobs import all_jobs
 from macroledger.operators.measures import Measure
 from macroledger.plans.audits.coverage import high_water_mark
-from macroledger.plans.etl.load import load_all
+from macroledger.plans.etl.load import load_all, load_observations
 from macroledger.plans.etl.own_transforms import load_with_transforms, strict_exchange_rate
 from macroledger.plans.etl.raw_layer import json_snapshot, load_snapshots, snapshot_replay
 from macroledger.plans.etl.runs import full_run, run_pipeline
-from macroledger.plans.etl.transform import QUARTERLY_UNEMPLOYMENT
+from macroledger.plans.etl.transform import QUARTERLY_UNEMPLOYMENT, TransformStage
 from macroledger.plans.etl.upkeep import compact_stored_values, repair, upsert_revisions
 from macroledger.plans.reports.flagged import summary_from_stored_flags
 from macroledger.profiles import BUILT_IN_PROFILES, Profile
@@ -183,6 +183,57 @@ def test_a_raising_measure_stops_only_the_indicator_of_its_profile(spark, folder
     assert stored == [(UNEMPLOYMENT, None)] * 4 + [(UNEMPLOYMENT, 2.0)] + [(UF, None)] * 5
 
 
+def refuse_large_values(value, _window):
+    return F.when(value > 102, F.raise_error("no ratio")).otherwise(value)
+
+
+def refuse_to_plan(_value, _window):
+    raise ValueError("no ratio")
+
+
+def with_ratio(catalog, compute):
+    return catalog.with_profile(IMACEC, "own", Profile("indice", {"ratio": Measure(compute)}))
+
+
+@pytest.mark.parametrize("compute", [refuse_large_values, refuse_to_plan])
+def test_a_run_skips_a_raising_profile_and_catches_up_once_it_is_mended(spark, folder, catalog, compute):
+    payloads = responses(spark, UF=UF_POINTS, ACT=UF_POINTS)
+    result = run_pipeline(payloads, Warehouse(folder, with_ratio(catalog, compute)))
+    assert rows_of(result.summary(), "indicador", "status", "new_rows") == [(IMACEC, "failed", 0), (UF, "ok", 3)]
+    assert list(result.errors) == [IMACEC] and "no ratio" in result.errors[IMACEC]
+
+    mended = run_pipeline(payloads, Warehouse(folder, with_ratio(catalog, lambda value, _window: value)))
+    assert rows_of(mended.summary(), "indicador", "status", "new_rows") == [(IMACEC, "ok", 3), (UF, "ok", 0)]
+
+
+def test_a_raising_profile_spares_an_indicator_that_shares_its_table(spark, folder):
+    catalog = Catalog.of(Indicator(UF, "UF", "daily_unit", "shared"), Indicator(IMACEC, "ACT", None, "shared"))
+    warehouse = Warehouse(folder, with_ratio(catalog, refuse_to_plan))
+    run_pipeline(responses(spark, UF=UF_POINTS, ACT=UF_POINTS), warehouse).or_raise()
+    assert rows_of(warehouse.read(), "indicador", "ratio") == [(UF, None)] * 3
+
+
+def test_both_stages_report_a_raising_profile_and_go_on(spark, folder, catalog):
+    rows = [row for name in (UF, IMACEC) for row in download("A", name, "2024-03-05", UF_POINTS)]
+    observations = spark.createDataFrame(arrow_table("observations", rows))
+    warehouse = Warehouse(folder, with_ratio(catalog, refuse_large_values))
+    stage = TransformStage(observations, warehouse.catalog.profiles)
+    delivered = stage.deliver(folder / "enriched")
+    assert list(stage.errors) == [IMACEC] and IMACEC not in delivered and delivered[UF].count() == 3
+
+    load_observations(observations, warehouse, "stamp")
+    (report,) = Path(folder.path, "reports").iterdir()
+    assert rows_of(pq.read_table(report), "indicador", "status") == [(IMACEC, "failed"), (UF, "ok")]
+    assert rows_of(warehouse.read(), "indicador") == [(UF,)] * 3
+
+
+def test_a_rejected_download_cannot_fail_a_profile(spark, catalog):
+    rows = download("A", IMACEC, "2024-02-06", UF_POINTS) + download("B", IMACEC, "2024-02-06", UF_POINTS[:2])
+    observations = spark.createDataFrame(arrow_table("observations", rows))
+    stage = TransformStage(observations, with_ratio(catalog, refuse_large_values).profiles)
+    assert not stage.errors and rows_of(stage.rows(), "entity", "ratio") == [("B", 101), ("B", 102)]
+
+
 @pytest.mark.parametrize(
     ("name", "outputs"),
     [
