@@ -1,5 +1,6 @@
 """Streams end with the same tables however their input is batched, stopped and restarted."""
 
+import os
 import re
 from datetime import timedelta
 from pathlib import Path
@@ -135,6 +136,20 @@ def test_batches_are_numbered_in_order_of_commit_across_a_restart(spark, landing
     assert seen == [(number, number) for number in range(13)]
 
 
+def test_a_later_batch_wins_though_its_files_bear_an_earlier_time(spark, landing, folder):
+    def revise(when, value):
+        deliver(landing, observations=download("A", "uf_diario", when, [(day("2024-02-01"), value)]))
+        return stream_monthly_stats(spark, str(landing), folder.path)
+
+    first = rows_of(revise("2024-02-02", 1.0))
+    # As if the first run's host had been an hour ahead.
+    for path in Path(folder.path).rglob("*"):
+        os.utime(path, (path.stat().st_mtime + 3_600,) * 2)
+    second = revise("2024-02-03", 2.0)
+    assert rows_of(second) != first
+    assert_as_stated(second, "stream_monthly_stats", str(landing))
+
+
 def test_a_refresh_reads_only_the_buckets_of_its_entities(spark, tmp_path, folder):
     stored = [(f"entity {number}", "uf_diario", day("2024-01-01"), 100.0) for number in range(40)]
     payloads = [(1, "entity 7", "UF", at("2024-01-03"), 200, body([(day("2024-01-02"), 101.0)]))]
