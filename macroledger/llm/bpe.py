@@ -91,6 +91,7 @@ class Tokenizer:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    neighbours: np.ndarray
     added_ids: dict[bytes, int]
     classes: np.ndarray
 
@@ -145,7 +146,9 @@ class Tokenizer:
         """Apply the merges to words of at least one symbol. A word leaves the arrays once it is finished."""
         symbols, places = words.values.copy(), np.arange(len(words.values))
         finished = np.full(len(symbols), -1, np.int32)
-        heads = np.zeros(len(symbols), bool)
+        # No merge joins two bytes that are neighbours in no token, so a long word falls into short ones there.
+        letters = self.tokens.values[self.tokens.starts[symbols]]
+        heads = ~self.neighbours[np.roll(letters, 1), letters]
         heads[words.starts] = True
         ranks = self._ranks(symbols, heads, places)
         while len(symbols):
@@ -170,6 +173,13 @@ class Tokenizer:
         return Ragged(finished, words.offsets).where(finished >= 0)
 
 
+def _neighbours(tokens: Ragged) -> np.ndarray:
+    """For any two bytes, whether some token has the second right after the first."""
+    firsts, table = ranges(tokens.starts, np.maximum(tokens.sizes - 1, 0)), np.zeros((256, 256), bool)
+    table[tokens.values[firsts], tokens.values[firsts + 1]] = True
+    return table
+
+
 def read_tokenizer(path: str) -> Tokenizer:
     """Read a tokenizer file. Its settings for truncation, padding and post-processing are not used."""
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
@@ -185,13 +195,14 @@ def read_tokenizer(path: str) -> Tokenizer:
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
     # The key past all pairs ends every binary search.
     keys = np.array([*(ids[left] * len(tokens) + ids[right] for left, right in merges), len(tokens) ** 2])
-    by_key = np.argsort(keys)
+    by_key, spellings = np.argsort(keys), Ragged.from_binary(pa.array(tokens))
     return Tokenizer(
-        tokens=Ragged.from_binary(pa.array(tokens)),
+        tokens=spellings,
         byte_ids=np.array([ids[chr(code)] for code in sorted(alphabet, key=alphabet.get)], np.int32),
         pair_keys=keys[by_key],
         pair_ranks=by_key.astype(np.int32),
         merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
+        neighbours=_neighbours(spellings),
         added_ids=added_ids,
         classes=_character_classes(),
     )

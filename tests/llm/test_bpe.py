@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import string
 import sys
 
 import pytest
@@ -46,6 +47,14 @@ def test_long_words_and_runs_encode_as_in_the_library(tokenizer, library):
     assert_as_the_library(tokenizer, library, [letters, "a" * 9_999, "=" * 1_001, " " * 500 + "x", "ab" * 777])
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, string.punctuation, "漢字のテスト語", "éñüßжыq"])
+def test_words_that_fall_apart_encode_as_in_the_library(tokenizer, library, alphabet):
+    word = "".join(random.Random(1).choices(alphabet, k=50_000))
+    letters = ragged([word]).values
+    assert not tokenizer.neighbours[letters[:-1], letters[1:]].all()
+    assert_as_the_library(tokenizer, library, [word, f"{word[:99]}<|endoftext|>{word[:99]}"])
+
+
 def test_character_classes_are_those_of_the_library(tokenizer):
     everything = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
     for number, members in enumerate((r"\s", r"\p{L}", r"\p{N}"), 1):
