@@ -5,7 +5,7 @@ it under each of those. The Viterbi algorithm then labels a text's words with th
 at a penalty for every switch.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from macroledger.llm.frames import or_empty, with_fields
 from macroledger.llm.hashing import GOLDEN
-from macroledger.llm.ragged import Ragged, run_heads, run_offsets
+from macroledger.llm.ragged import Ragged, ranges, run_heads, run_offsets
 from macroledger.llm.texts import (
     CHUNK_BYTES,
     Words,
@@ -46,6 +46,7 @@ GRAM_CELLS = 1 << GRAM_BITS
 CELLS = GRAM_CELLS + len(SCRIPTS) + 2
 BACKGROUND_SHARE = 0.01
 MAX_LANGUAGES = 256
+SEGMENT_WORDS = 512
 
 RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
@@ -83,31 +84,54 @@ def _gram_cells(vocabulary: Ragged) -> Iterator[Ragged]:
         before[offsets[:-1]] = order << 32
 
 
+def _sweep(
+    texts: Ragged, initial: np.ndarray, advance: Callable[[np.ndarray, np.ndarray], np.ndarray], direction: int
+) -> None:
+    """Carry a state through the words of each text, forwards (1) or backwards (-1), with `advance(states, places)`.
+
+    Texts are cut into segments that all advance together, each at first from the `initial` state. A segment runs
+    again whenever the one before it ends in another state than it began with, so the outcome is that of a
+    single run. States soon forget their past, and two passes are usually enough (Maleki et al., 2014).
+    """
+    counts = -(-texts.sizes // SEGMENT_WORDS)
+    skipped = ranges(0, counts) * SEGMENT_WORDS
+    remaining = np.repeat(texts.sizes, counts) - skipped
+    origins = np.repeat(texts.starts if direction > 0 else texts.ends - 1, counts) + direction * skipped
+    entries, stale = np.tile(initial, (len(origins), 1)), np.argsort(-remaining, kind="stable")
+    while len(stale):
+        states, starts, sizes = entries[stale], origins[stale], np.minimum(remaining[stale], SEGMENT_WORDS)
+        for step, going in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0])).tolist()):
+            states[:going] = advance(states[:going], starts[:going] + direction * step)
+        continued = remaining[stale] > SEGMENT_WORDS
+        following, states = stale[continued] + 1, states[continued]
+        stale = following[(entries[following] != states).any(axis=1)]
+        entries[following] = states
+
+
 def best_paths(scores: np.ndarray, texts: Ragged, penalty: float) -> np.ndarray:
     """Each word's language on the best path through its text, given a row of `scores` for each distinct word.
 
-    All texts advance together, one word at a step. Ties go to staying, and then to the first language.
+    Ties go to staying, and then to the first language.
     """
-    longest_first = np.argsort(-texts.sizes, kind="stable")
-    starts, sizes = texts.starts[longest_first], texts.sizes[longest_first]
-    going = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0))).tolist()
-    leaders = np.zeros(len(texts.values), np.int64)
+    leaders, path = np.zeros((2, len(texts.values)), np.int64)
     overtaken = np.zeros((len(texts.values), scores.shape[1]), bool)
 
-    # How far the best path into each language lies behind the best of all. A switch caps that at the penalty.
-    behind, rows = np.zeros((len(texts), scores.shape[1]), scores.dtype), np.arange(len(texts))
-    for step, count in enumerate(going):
-        at = starts[:count] + step
-        behind = np.maximum(behind[:count], -penalty) + scores[texts.values[at]]
+    def extend(behind: np.ndarray, at: np.ndarray) -> np.ndarray:
+        # How far the best path into each language lies behind the best of all. A switch caps that at the penalty.
+        behind = behind + scores.take(texts.values[at], axis=0)
         leaders[at] = leader = behind.argmax(axis=1)
-        behind -= behind[rows[:count], leader][:, None]
+        behind -= behind[np.arange(len(at)), leader][:, None]
         overtaken[at] = behind < -penalty
+        return np.maximum(behind, -penalty)
+
+    def trace_back(later: np.ndarray, at: np.ndarray) -> np.ndarray:
+        later = later[:, 0]
+        path[at] = chosen = np.where((later < 0) | overtaken[at, later], leaders[at], later)
+        return chosen[:, None]
 
-    for step in range(len(going) - 1, 0, -1):
-        at = starts[: going[step]] + (step - 1)
-        later = leaders[at + 1]
-        leaders[at] = np.where(overtaken[at, later], leaders[at], later)
-    return leaders
+    _sweep(texts, np.zeros(scores.shape[1], scores.dtype), extend, direction=1)
+    _sweep(texts, np.array([-1]), trace_back, direction=-1)
+    return path
 
 
 @dataclass(frozen=True)

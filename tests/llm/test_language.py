@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from macroledger.llm import jobs
+from macroledger.llm import jobs, language
 from macroledger.llm.language import best_paths, fit_language_model, identify_languages
 from macroledger.llm.ragged import Ragged, offsets_of
 from tests.llm.support import assert_other_columns_kept, documents, odd_documents, with_clashing_columns
@@ -45,6 +45,25 @@ def test_paths_score_as_high_as_the_best_of_all(sizes, penalty, seed):
         assert total(start, found[start:end]) == best
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 40), min_size=1, max_size=4), st.integers(0, 40), st.integers(1, 7), st.integers(0, 99))
+def test_paths_do_not_depend_on_how_texts_are_cut_into_segments(sizes, penalty, segment_words, seed):
+    rng = np.random.default_rng(seed)
+    # Half of the words favour no language, so that evidence must be carried through whole segments.
+    scores = (rng.uniform(-9, 0, (sum(sizes), 3)) * rng.integers(0, 2, (sum(sizes), 1))).astype(np.float32)
+    texts = Ragged(np.arange(sum(sizes)), offsets_of(sizes))
+    uncut = best_paths(scores, texts, penalty)
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(language, "SEGMENT_WORDS", segment_words)
+        assert list(best_paths(scores, texts, penalty)) == list(uncut)
+
+
+def test_one_telling_word_decides_a_long_text_in_both_directions():
+    scores, words = np.array([[0, 0], [-3, 0]], np.float32), np.zeros(5 * language.SEGMENT_WORDS, int)
+    words[len(words) // 2] = 1
+    assert set(best_paths(scores, Ragged(words, offsets_of([len(words)])), 25.0)) == {1}
+
+
 def test_only_languages_with_words_are_learnt(model):
     assert model.languages == ("en", "es", "ru")
 
