@@ -1,8 +1,9 @@
 """Finds benchmark passages in documents, also with some edits, by q-gram filtering (Rasmussen et al., 2006).
 
 An alignment of a passage of m characters with at most e edits leaves at least m + 1 - q(e + 1) of its q-grams
-intact, on at most e + 1 neighbouring diagonals. Shared q-grams are therefore counted in overlapping bands of
-diagonals, and only the bands that reach this bound are aligned. The filter loses no match.
+intact, on at most e + 1 neighbouring diagonals. The q-grams that a text shares with an item are therefore gathered in
+overlapping bands of diagonals. A window slides along each band, and only the passages that reach this bound in it
+are aligned. The filter loses no match.
 """
 
 import math
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from macroledger.llm.frames import document_key, look_up, or_empty, save, without
 from macroledger.llm.hashing import window_hashes
-from macroledger.llm.ragged import Ragged, range_blocks, ranges, run_heads
+from macroledger.llm.ragged import Ragged, offsets_of, range_blocks, ranges, run_heads, run_offsets
 from macroledger.llm.texts import character_kinds, code_points, lower_case, over_texts
 from macroledger.sources.tables import no_rows
 
 BLANK = ord(" ")
 MIN_SHARED_GRAMS = 4
+# How much of the benchmark is indexed at a time, and how far apart the pieces of a long item start, in passage lengths.
 PASSAGES_PER_PASS = 20_000
+PASSAGES_PER_PIECE = 4
 TABLE_BITS = 21
 # Bytes of text that are filtered at a time, and bands that are aligned at a time.
 FILTERED_BYTES = 1 << 20
@@ -36,20 +39,23 @@ MATCHES = "id long, variant long, item_id long, end long, edits int"
 class MatchRule:
     """What counts as contamination.
 
-    Texts are compared in lower case, with one blank for all that stands between letters and digits. An item is cut
-    into passages of `passage_chars` that overlap by half. A shorter one is a single passage, unless it has fewer
-    than `min_chars` and so proves nothing. A document is contaminated if some part of it lies within the edit
-    budget of a passage.
+    Texts are compared in lower case, with one blank for all that stands between letters and digits. An item's
+    passages are all its runs of `passage_chars` characters, at every offset, and all shorter runs of `passage_words`
+    words. An item of fewer than `passage_chars` is also a passage as a whole. Fewer than `min_chars` prove nothing,
+    and are no passage. A document is contaminated if some part of it lies within the edit budget of a passage.
     """
 
     passage_chars: int = 100
     min_chars: int = 20
     edit_rate: float = 0.1
     gram_chars: int = 8
+    passage_words: int = 13
 
     def __post_init__(self) -> None:
         if not self.gram_chars + MIN_SHARED_GRAMS - 1 <= self.min_chars <= self.passage_chars:
             raise ValueError(f"a passage must have at least {MIN_SHARED_GRAMS} q-grams")
+        if self.passage_words < 1:
+            raise ValueError("a passage must have at least one word")
 
     def edit_budgets(self, sizes: np.ndarray) -> np.ndarray:
         """`edit_rate` of a passage's length, or less if it is so short that too few q-grams would stay intact."""
@@ -76,49 +82,116 @@ def _gram_cells(texts: Ragged, size: int) -> np.ndarray:
     return (window_hashes(texts.values.astype(np.uint8), size) >> (64 - TABLE_BITS)).view(np.int64)
 
 
+def _character_runs(items: Ragged, rule: MatchRule) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the passages of full length, and of the items that are shorter."""
+    sizes = np.minimum(items.sizes, rule.passage_chars)
+    counts = items.sizes - sizes + 1
+    starts = ranges(items.starts, counts)
+    return starts, starts + np.repeat(sizes, counts)
+
+
+def _word_runs(
+    items: Ragged, rule: MatchRule, cut_before: np.ndarray | bool, cut_after: np.ndarray | bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the passages that are counted in words. What touches a cut may be no whole word."""
+    blank = items.values == BLANK
+    opens, closes = np.roll(blank, 1), np.roll(blank, -1)
+    opens[items.starts], closes[items.ends - 1] = np.logical_not(cut_before), np.logical_not(cut_after)
+    starts, ends = np.flatnonzero(opens & ~blank), np.flatnonzero(closes & ~blank) + 1
+    lasts = np.searchsorted(ends, starts, "right") + rule.passage_words - 1
+    starts, ends = starts[lasts < len(ends)], ends[lasts[lasts < len(ends)]]
+    sizes = ends - starts
+    wanted = (ends <= items.ends[items.owners(starts)]) & (sizes >= rule.min_chars) & (sizes < rule.passage_chars)
+    return starts[wanted], ends[wanted]
+
+
 class PassageIndex:
-    """Some passages, and the places of their q-grams by table cell."""
+    """Some items, their passages, and the places of their q-grams by table cell.
 
-    def __init__(self, passages: Ragged, rule: MatchRule):
-        self.passages, self.rule = passages, rule
-        self.budgets, self.bounds = rule.edit_budgets(passages.sizes), rule.intact_grams(passages.sizes)
+    `cut_before` and `cut_after` tell which of them are pieces of an item that goes on at that end.
+    """
+
+    def __init__(
+        self,
+        items: Ragged,
+        rule: MatchRule,
+        cut_before: np.ndarray | bool = False,
+        cut_after: np.ndarray | bool = False,
+    ):
+        self.items, self.rule = items, rule
+        runs = _character_runs(items, rule), _word_runs(items, rule, cut_before, cut_after)
+        self.starts, self.ends = np.hstack(runs)
+        sizes = self.ends - self.starts
+        self.budgets, self.bounds = rule.edit_budgets(sizes), rule.intact_grams(sizes)
         # A band is two neighbouring strips of this many diagonals, so every alignment's q-grams lie within one.
         self.strip = int(self.budgets.max()) + 1
+        self.longest = int(items.sizes.max())
+
+        # Passages of one kind are in order of both start and end. Each item has a lowest bound for each kind.
+        self.kinds = slice(0, len(runs[0][0])), slice(len(runs[0][0]), len(sizes))
+        self.lowest_bounds = np.full((len(self.kinds), len(items)), self.longest)
+        for lowest, kind in zip(self.lowest_bounds, self.kinds):
+            np.minimum.at(lowest, items.owners(self.starts[kind]), self.bounds[kind])
 
-        places = ranges(passages.starts, passages.sizes - rule.gram_chars + 1)
-        cells = _gram_cells(passages, rule.gram_chars)[places]
+        places = ranges(items.starts, items.sizes - rule.gram_chars + 1)
+        cells = _gram_cells(items, rule.gram_chars)[places]
         places = places[np.argsort(cells)]
-        self.gram_passages = passages.owners(places)
-        self.gram_offsets = places - passages.starts[self.gram_passages]
+        self.gram_items = items.owners(places)
+        self.gram_offsets = places - items.starts[self.gram_items]
         self.cell_sizes = np.bincount(cells, minlength=1 << TABLE_BITS).astype(np.int32)
         self.cell_starts = np.cumsum(self.cell_sizes, dtype=np.int32) - self.cell_sizes
         self.cell_used = self.cell_sizes > 0
 
-    def promising_bands(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The passage, the text and the first diagonal of each band that reaches the lemma's bound."""
+    def _slide(self, items: np.ndarray, offsets: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The bands and passages that reach the lemma's bound, given each band's item and its q-grams' offsets."""
+        marks = np.sort(offsets.owners() * self.longest + offsets.values)
+        shifts = np.arange(len(items)) * self.longest - self.items.starts[items]
+        totals = offsets.sizes
+        for lowest, kind in zip(self.lowest_bounds[:, items], self.kinds):
+            rich = np.flatnonzero(totals >= lowest)
+            first_end = marks[offsets.starts[rich] + lowest[rich] - 1] - shifts[rich] + self.rule.gram_chars
+            last_start = marks[offsets.ends[rich] - lowest[rich]] - shifts[rich]
+            firsts = np.searchsorted(self.ends[kind], first_end)
+            counts = np.maximum(np.searchsorted(self.starts[kind], last_start, "right") - firsts, 0)
+            for numbers, passages in range_blocks(kind.start + firsts, counts):
+                possible = totals[rich[numbers]] >= self.bounds[passages]
+                bands, passages = rich[numbers[possible]], passages[possible]
+                before = np.searchsorted(marks, shifts[bands] + self.starts[passages])
+                through = np.searchsorted(marks, shifts[bands] + self.ends[passages] - self.rule.gram_chars, "right")
+                reached = through - before >= self.bounds[passages]
+                yield bands[reached], passages[reached]
+
+    def promising_bands(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The passage, the text and the first diagonal of each band that reaches the lemma's bound, in blocks."""
         cells = _gram_cells(texts, self.rule.gram_chars)
         shared = np.flatnonzero(self.cell_used[cells])
         cells = cells[shared]
         # Texts are set so far apart that no band touches two of them.
-        gap = self.rule.passage_chars + 2 * self.strip
+        gap = self.longest + 2 * self.strip
         spaced = shared + gap * (Ragged(shared, np.searchsorted(shared, texts.offsets)).owners() + 1)
         limits = texts.ends + gap * np.arange(1, len(texts) + 1)
         strips = limits[-1] // self.strip + 2
 
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        bands = [keys]
+        # A shared q-gram is one number, made of its item, its strip and its offset in the item.
+        grams, lowest = np.zeros(0, np.int64), self.lowest_bounds.min(axis=0)
         for hit, gram in range_blocks(self.cell_starts[cells], self.cell_sizes[cells]):
-            fresh = self.gram_passages[gram] * strips + (spaced[hit] - self.gram_offsets[gram]) // self.strip
-            keys, counts = np.unique(np.concatenate([np.repeat(keys, counts), fresh]), return_counts=True)
+            offsets = self.gram_offsets[gram]
+            fresh = self.gram_items[gram] * strips + (spaced[hit] - offsets) // self.strip
+            grams = np.sort(np.concatenate([grams, fresh * self.longest + offsets]))
+            runs = run_offsets(run_heads(grams // self.longest))
+            keys, counts = grams[runs[:-1]] // self.longest, np.diff(runs)
             in_band = counts + np.append(counts[1:] * (np.diff(keys) == 1), 0)
-            bands.append(keys[in_band >= self.bounds[keys // strips]])
-            # Later q-grams can still add to the bands that start within a gap of this block's end.
-            unfinished = keys % strips >= (spaced[hit[-1]] - gap) // self.strip
-            keys, counts = keys[unfinished], counts[unfinished]
 
-        passages, strip_numbers = np.divmod(np.unique(np.concatenate(bands)), strips)
-        owners = np.searchsorted(limits, strip_numbers * self.strip, "right")
-        return passages, owners, strip_numbers * self.strip - gap * (owners + 1)
+            rich = np.flatnonzero(in_band >= lowest[keys // strips])
+            items, strip_numbers = np.divmod(keys[rich], strips)
+            by_band = Ragged(grams[ranges(runs[rich], in_band[rich])] % self.longest, offsets_of(in_band[rich]))
+            for bands, passages in self._slide(items, by_band):
+                diagonals = strip_numbers[bands] * self.strip
+                owners = np.searchsorted(limits, diagonals, "right")
+                skipped = self.starts[passages] - self.items.starts[items[bands]]
+                yield passages, owners, diagonals + skipped - gap * (owners + 1)
+            # Later q-grams can still add to the bands that start within a gap of this block's end.
+            grams = grams[np.repeat(keys % strips >= (spaced[hit[-1]] - gap) // self.strip, counts)]
 
     def align(
         self, texts: Ragged, passages: np.ndarray, owners: np.ndarray, diagonals: np.ndarray
@@ -126,33 +199,51 @@ class PassageIndex:
         """The fewest edits that turn each passage into a part of its text near its band, and where that part ends.
 
         Edits before the first shared q-gram or after the last can lead a strip further, so four strips are searched.
+        An alignment is given up once it is over budget, and then gets some number of edits above the budget.
         """
-        sizes, band = self.passages.sizes[passages], np.arange(4 * self.strip, dtype=np.int32)[:, None]
-        places = diagonals - self.strip + np.arange(sizes.max() + len(band))[:, None]
+        sizes, width = self.ends[passages] - self.starts[passages], 4 * self.strip
+        places = diagonals - self.strip + np.arange(sizes.max() + width)[:, None]
         inside = (places >= texts.starts[owners]) & (places < texts.ends[owners])
         regions = np.where(inside, texts.values.take(places, mode="clip"), 0)
-        in_passages = self.passages.starts[passages] + np.arange(sizes.max())[:, None]
-        letters = self.passages.values.take(in_passages, mode="clip")
-
-        edits = np.zeros((len(band), len(passages)), np.int32)
-        for row, letter in enumerate(letters):
-            reached = edits + (regions[row : row + len(band)] != letter)
-            np.minimum(reached[:-1], edits[1:] + 1, out=reached[:-1])
-            edits = np.where(row < sizes, np.minimum.accumulate(reached - band) + band, edits)
-        ends = places[0] + sizes + edits.argmin(axis=0)
-        return edits.min(axis=0), np.minimum(ends, texts.ends[owners])
+        letters = self.items.values.take(self.starts[passages] + np.arange(sizes.max())[:, None], mode="clip")
+
+        edits = np.zeros((width, len(passages)), np.min_scalar_type(len(places)))
+        final, running, budgets = np.full_like(edits, len(places)), np.arange(len(passages)), self.budgets[passages]
+        steps = [1 << power for power in range((width - 1).bit_length())]
+        for row in range(len(letters)):
+            above, edits = edits, edits + (regions[row : row + width] != letters[row]).view(np.uint8)
+            np.minimum(edits[:-1], above[1:] + 1, out=edits[:-1])
+            # Any number of insertions in a row is a sum of these steps.
+            for step in steps:
+                np.minimum(edits[step:], edits[:-step] + step, out=edits[step:])
+            left = sizes[running] - row - 1
+            final[:, running[left == 0]] = edits[:, left == 0]
+            hopeful = np.flatnonzero((left > 0) & (edits.min(axis=0) <= budgets[running]))
+            if not len(hopeful):
+                break
+            if 2 * len(hopeful) <= len(running):
+                running, edits, regions, letters = (
+                    by_band.take(hopeful, axis=-1) for by_band in (running, edits, regions, letters)
+                )
+        ends = places[0] + sizes + final.argmin(axis=0)
+        return final.min(axis=0).astype(np.int32), np.minimum(ends, texts.ends[owners])
 
     def matches(self, texts: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
-        """The passages, texts, edits and ends of the alignments within budget. Overlapping bands may repeat one."""
-        bands = self.promising_bands(texts)
-        for start in range(0, len(bands[0]), ALIGNED_BANDS):
-            passages, owners, diagonals = (column[start : start + ALIGNED_BANDS] for column in bands)
-            edits, ends = self.align(texts, passages, owners, diagonals)
-            if (within := edits <= self.budgets[passages]).any():
-                yield passages[within], owners[within], edits[within], ends[within]
-
-
-def _passages(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+        """The items, texts, edits and ends of the best alignments within budget. Other blocks may repeat a pair."""
+        for bands in self.promising_bands(texts):
+            for start in range(0, len(bands[0]), ALIGNED_BANDS):
+                passages, owners, diagonals = (column[start : start + ALIGNED_BANDS] for column in bands)
+                edits, ends = self.align(texts, passages, owners, diagonals)
+                if (within := edits <= self.budgets[passages]).any():
+                    items = self.items.owners(self.starts[passages])
+                    order = np.lexsort((ends, edits, owners, items))
+                    order = order[within[order]]
+                    best = order[run_heads(items[order]) | run_heads(owners[order])]
+                    yield items[best], owners[best], edits[best], ends[best]
+
+
+def _pieces(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """The folded items. Long ones come in pieces that overlap by a full passage, so each passage is whole in one."""
     folding = _folding()
 
     def fold(texts: Ragged) -> pa.Array:
@@ -161,19 +252,28 @@ def _passages(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
 
     items = benchmark.select(F.col("item_id").cast("long"), over_texts(fold, "string")(or_empty("text")).alias("text"))
     last = F.greatest(F.length("text") - rule.passage_chars, F.lit(0))
-    starts = F.array_append(F.sequence(F.lit(0), last, F.lit(rule.passage_chars // 2)), last)
-    cut = F.transform(starts, lambda start: F.substring("text", start + 1, rule.passage_chars))
-    passages = items.select("item_id", F.explode(cut).alias("passage"))
-    return passages.where(F.length("passage") >= rule.min_chars).distinct()
+    step = PASSAGES_PER_PIECE * rule.passage_chars
+
+    def piece(start: Column) -> Column:
+        return F.struct(
+            F.substring("text", start + 1, step + rule.passage_chars).alias("piece"),
+            (start > 0).alias("cut_before"),
+            (start + step < F.col("last")).alias("cut_after"),
+        )
+
+    starts = F.sequence(F.lit(0), "last", F.lit(step))
+    pieces = items.withColumn("last", last).select("item_id", F.inline(F.transform(starts, piece)))
+    return pieces.where(F.length("piece") >= rule.min_chars).distinct()
 
 
 def _search(texts: DataFrame, block: pa.Table, rule: MatchRule) -> DataFrame:
-    """The `MATCHES` of a block of passages in all texts."""
-    passages = code_points(Ragged.from_binary(block["passage"].combine_chunks()))
+    """The `MATCHES` of a block of pieces in all texts."""
+    pieces = code_points(Ragged.from_binary(block["piece"].combine_chunks()))
+    cuts = block["cut_before"].to_numpy(), block["cut_after"].to_numpy()
     item_ids, folding = block["item_id"].combine_chunks(), _folding()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(passages, rule)
+        index = PassageIndex(pieces, rule, *cuts)
         for batch in batches:
             for rows, some in Ragged.from_binary(batch["text"]).chunks(FILTERED_BYTES):
                 characters = code_points(some)
@@ -189,11 +289,12 @@ def _search(texts: DataFrame, block: pa.Table, rule: MatchRule) -> DataFrame:
 def _matches_by_document(docs: DataFrame, key: Column, text: str, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     """A saved table of the `key` of each contaminated document and the best of its `matches` with each item."""
     texts = docs.select(key.alias("key"), or_empty(text).alias("text")).select("key.*", "text")
-    passages = save(_passages(benchmark, rule))
-    passes = math.ceil(passages.count() / PASSAGES_PER_PASS)
+    pieces = save(_pieces(benchmark, rule))
+    lengths = pieces.agg(F.sum(F.ceil(F.length("piece") / rule.passage_chars))).first()[0] or 0
+    passes = math.ceil(lengths / PASSAGES_PER_PASS)
     found = [no_rows(docs.sparkSession, MATCHES)]
     for number in range(passes):
-        block = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(passes)) == number).toArrow()
+        block = pieces.where(F.pmod(F.xxhash64("item_id", "piece"), F.lit(passes)) == number).toArrow()
         if len(block):
             found.append(save(_search(texts, block, rule)))
     by_item = reduce(DataFrame.unionByName, found).groupBy(F.struct("id", "variant").alias("key"), "item_id")
@@ -212,8 +313,8 @@ def flag_contaminated(
     """Add whether each whole text is `contaminated` by the benchmark (`item_id`, `text`), and its `matches`.
 
     There is one match for each item found: its `item_id`, the fewest `edits` to one of its passages, and the
-    first `end` of such an alignment in the text, in code points. The passages go to the tasks in blocks of about
-    20,000, with one pass over the documents for each block.
+    first `end` of such an alignment in the text, in code points. The items go to the tasks in blocks of about
+    20,000 passage lengths, with one pass over the documents for each block.
 
     A null or empty text is clean, as is every text if the benchmark is empty. A null item is ignored, and a repeated
     one counts once. Ids may be null or repeated on both sides. Every row stays, with its other columns. One that

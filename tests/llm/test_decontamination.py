@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from macroledger.llm import decontamination, jobs
@@ -76,6 +77,53 @@ def test_planted_passages_are_found(spark, monkeypatch, passages_per_pass):
     assert texts[0][: rows[0].matches[0].end] == f"Él:  {short}"
 
 
+def test_excerpts_are_found_at_every_offset(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASSAGES_PER_PASS", 5)
+    item = prose(60, 200).replace(".", "")
+    words = item.split()
+    excerpts = [item[start : start + 100] for start in range(len(item) - 99)]
+    excerpts += [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    texts = [f"{prose(100 + number, number % 9)} {excerpt} {prose(7, 9)}" for number, excerpt in enumerate(excerpts)]
+    rows = flag_contaminated(documents(spark, list(enumerate(texts))), documents(spark, [(1, item)], ITEMS)).collect()
+    assert [[(match.item_id, match.edits) for match in row.matches] for row in rows] == [[(1, 0)]] * len(texts)
+
+
+def all_passages(item, rule):
+    words = item.split()
+    runs = [" ".join(words[at : at + rule.passage_words]) for at in range(len(words) - rule.passage_words + 1)]
+    windows = {item[at : at + rule.passage_chars] for at in range(max(len(item) - rule.passage_chars, 0) + 1)}
+    return windows | {run for run in runs if rule.min_chars <= len(run) < rule.passage_chars}
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_edited_excerpts_are_judged_as_by_aligning_every_passage(spark, monkeypatch, seed):
+    monkeypatch.setattr(ragged_arrays, "BLOCK_SIZE", 97 if seed % 2 else 1 << 19)
+    rng = random.Random(seed)
+    rule = MatchRule(passage_chars=24, min_chars=12, edit_rate=0.15, gram_chars=4, passage_words=4)
+
+    # The items and their corrupted excerpts are made up for the test.
+    def words(count):
+        return " ".join("".join(rng.choices("abcñ", k=rng.randint(1, 8))) for _ in range(count))
+
+    items, texts = [words(45), words(25), words(4) + "abcabc", "ab" * 70], []
+    for item in items * 12:
+        start = rng.randrange(len(item) - 12)
+        excerpt = edited(rng, item[start : start + rng.randint(14, 45)], rng.randint(0, 6))
+        texts.append(" ".join(f"{words(rng.randint(0, 2))}{excerpt}{words(rng.randint(0, 2))}".split()))
+
+    expected = {}
+    for item_id, item in enumerate(items):
+        for passage in all_passages(item, rule):
+            budget = rule.edit_budgets(np.array(len(passage)))
+            for doc_id, text in enumerate(texts):
+                if (edits := fewest_edits(passage, text)) <= budget:
+                    expected[doc_id, item_id] = min(edits, expected.get((doc_id, item_id), edits))
+    docs, benchmark = documents(spark, list(enumerate(texts))), documents(spark, list(enumerate(items)), ITEMS)
+    rows = flag_contaminated(docs, benchmark, rule).collect()
+    assert {(row.doc_id, match.item_id): match.edits for row in rows for match in row.matches} == expected
+    assert len(set(expected.values())) > 2
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     leaked = prose(1, 40)
     docs = with_clashing_columns(documents(spark, odd_documents()))
