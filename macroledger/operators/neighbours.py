@@ -1,7 +1,8 @@
-"""Approximate nearest neighbours of unit vectors, by an inverted file (Jégou, Douze and Schmid, 2011).
+"""Nearest neighbours of unit vectors, by an inverted file (Jégou, Douze and Schmid, 2011).
 
-Each vector resides in its nearest cell and probes a fixed number of cells, so it is shuffled equally often
-however many vectors there are.
+Each vector resides in its nearest cell and first probes a few cells around it. It then probes every other cell
+whose border is close enough to hide a strong neighbour that beats those found, so no strong neighbour is lost.
+Where the vectors do not separate, that is most cells: the work is then quadratic, but still spread over tiles.
 """
 
 from collections.abc import Iterator
@@ -18,19 +19,43 @@ from macroledger.operators.tiles import PLACES, TILE_ROWS, compare, tile_buckets
 from macroledger.sources.files import materialize
 
 PROBES = 12
+STRONG_SIMILARITY = 0.8
 
+# Bounds are loosened by this much, so that rounding cannot hide a neighbour.
+_MARGIN = 1e-7
 
-def _probe_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    """One row per vector and each of its nearest cells (`bucket`). It is `resident` in the first."""
+
+def _nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
+    """Each vector with its nearest `cells`. It resides in the first."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, closeness in with_closeness(batches, centres):
             nearest = np.argpartition(-closeness, [0, min(probes, len(centres)) - 1], axis=1)[:, :probes]
             yield rows.append_column("cells", pa.array(list(nearest), pa.list_(pa.int32())))
 
-    assigned = materialize(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cells array<int>"))
-    probing = assigned.select(*vectors.columns, F.posexplode("cells").alias("place", "bucket"))
-    return probing.withColumn("resident", F.col("place") == 0).drop("place")
+    return materialize(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cells array<int>"))
+
+
+def _further_cells(probed: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Replace the `cells` after each vector's own by the unprobed ones in which a match could reach its `to_beat`.
+
+    A cell's residents lie beyond the plane between its centre and the vector's own. At a distance d from that
+    plane, the vector's similarity to them is at most the root of 1 - d².
+    """
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, closeness in with_closeness(batches, centres):
+            done = np.asarray(rows["cells"].flatten()).reshape(rows.num_rows, -1)
+            homes = done[:, :1]
+            lead = np.take_along_axis(closeness, homes, axis=1) - closeness
+            apart = np.sqrt(np.maximum(2 - 2 * centres[homes.ravel()] @ centres.T, 0))
+            reach = np.sqrt(np.maximum(1 - (np.asarray(rows["to_beat"]) - _MARGIN) ** 2, 0))
+            visits = lead <= apart * reach[:, None] + _MARGIN
+            np.put_along_axis(visits, done, False, axis=1)
+            cells = pa.array(map(np.append, homes, map(np.flatnonzero, visits)), pa.list_(pa.int32()))
+            yield rows.select(["id", "vector"]).append_column("cells", cells)
+
+    return materialize(probed.mapInArrow(assign, probed.select("id", "vector", "cells").schema))
 
 
 def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
@@ -52,27 +77,54 @@ def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
     )
 
 
+def _members(assigned: DataFrame) -> DataFrame:
+    """One row per vector and each of its `cells` (`bucket`). It is `resident` in the first."""
+    probing = assigned.select("id", "vector", F.posexplode("cells").alias("place", "bucket"))
+    return probing.withColumn("resident", F.col("place") == 0).drop("place")
+
+
+def _best_matches(vectors: DataFrame, count: int, probes: int, tile_rows: int) -> DataFrame:
+    """Up to `count` rows per `searched` vector, each with a `match` and its `similarity`. It may match itself."""
+
+    def search(members: DataFrame) -> DataFrame:
+        return tile_buckets(members, tile_rows).applyInArrow(
+            lambda tile: _best_in_tile(tile, count), "searched string, match string, similarity double"
+        )
+
+    def best(found: DataFrame) -> DataFrame:
+        pairs = found.groupBy("searched", "match").agg(F.max("similarity").alias("similarity"))
+        return top_rows(pairs, Window.partitionBy("searched").orderBy(F.desc("similarity"), "match"), count)
+
+    # Half a tile for the average cell leaves most cells in one column of tiles.
+    centres = fit_centres(vectors, max(tile_rows // 2, 1))
+    probed = _nearest_cells(vectors, centres, probes)
+    near = best(search(_members(probed)))
+    if len(centres) <= probes:
+        return near
+
+    near = materialize(near)
+    weakest = near.where(F.col("rank") == count).select(F.col("searched").alias("id"), "similarity")
+    to_beat = F.greatest("similarity", F.lit(STRONG_SIMILARITY))
+    members = _members(_further_cells(probed.join(weakest, "id", "left").withColumn("to_beat", to_beat), centres))
+    visited = members.where(~F.col("resident")).select("bucket").distinct()
+    further = search(members.join(F.broadcast(visited), "bucket", "left_semi"))
+    return best(near.drop("rank").unionByName(further))
+
+
 def nearest_neighbours(vectors: DataFrame, count: int, probes: int = PROBES, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Up to `count` rows per `id`: a `neighbour`, its `ranking` from 1, and the pair's true `similarity`.
 
-    A true neighbour is found if it resides in one of the `probes` nearest cells, and is otherwise replaced by a
-    weaker one. `vectors` has a text `id` and a `vector`, and should be a written table.
+    Every true neighbour with a similarity of 0.8 or more is found. A weaker one is found if it resides in a probed
+    cell, such as the `probes` nearest, and is otherwise replaced. `vectors` has a text `id` and a `vector`, and
+    should be a written table.
     """
     # Equal vectors are searched once, and only the first few of them can be anyone's neighbours.
     with_self = count + 1
     leading = top_rows(vectors, Window.partitionBy("vector").orderBy("id"), with_self)
     distinct = materialize(leading.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")))
 
-    # Half a tile for the average cell leaves most cells in one column of tiles.
-    members = _probe_cells(distinct.drop("ids"), fit_centres(distinct, max(tile_rows // 2, 1)), probes)
-    matches = (
-        tile_buckets(members, tile_rows)
-        .applyInArrow(lambda tile: _best_in_tile(tile, with_self), "searched string, match string, similarity double")
-        .groupBy("searched", "match")
-        .agg(F.max("similarity").alias("similarity"))
-        .transform(top_rows, Window.partitionBy("searched").orderBy(F.desc("similarity"), "match"), with_self)
-        .join(distinct.select(F.col("id").alias("match"), F.explode("ids").alias("neighbour")), "match")
-    )
+    copies = distinct.select(F.col("id").alias("match"), F.explode("ids").alias("neighbour"))
+    matches = _best_matches(distinct.drop("ids"), with_self, probes, tile_rows).join(copies, "match")
     by_vector = distinct.select("vector", F.col("id").alias("searched")).join(matches, "searched")
     return (
         HotKeys.of(vectors.groupBy("vector").count(), "vector", "count")

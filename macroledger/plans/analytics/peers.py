@@ -44,7 +44,7 @@ def peer_groups(paths: DataFrame, min_correlation: float = 0.9, tile_rows: int =
 
 
 def most_similar(paths: DataFrame, count: int = 3, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Each entity's most correlated others. Nearly all that correlate by 0.8 or more are found."""
+    """Each entity's most correlated others. Of these, all that correlate by 0.8 or more are found."""
     neighbours = nearest_neighbours(materialize(paths), count, tile_rows=tile_rows)
     return neighbours.withColumnsRenamed({"id": "entity", "similarity": "correlation"})
 

@@ -75,6 +75,21 @@ def test_probing_a_few_cells_finds_nearly_all_strong_neighbours(cloud):
     assert_good_neighbours(rows_of(nearest_neighbours(rows, 3, tile_rows=24)), ids, vectors)
 
 
+@pytest.mark.parametrize("options", [{}, {"probes": 1}], ids=["default", "one probe"])
+def test_no_strong_neighbour_is_lost_beyond_the_nearest_cells(spark, options):
+    # Vectors without clusters, whose best matches lie on both sides of 0.8 and are scattered over many cells.
+    vectors = unit(np.random.default_rng(5).normal(size=(1500, 36)) + 1.35)
+    ids = [f"{number:04d}" for number in range(len(vectors))]
+    rows = materialize(spark.createDataFrame(zip(ids, vectors.tolist()), "id string, vector array<double>"))
+    similarity = np.round(vectors @ vectors.T, 12)
+    np.fill_diagonal(similarity, -np.inf)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :3]
+    strong = {(ids[i], ids[j], place + 1) for (i, place), j in np.ndenumerate(best) if similarity[i, j] >= 0.8}
+    assert 0 < len(strong) < best.size
+    found = rows_of(nearest_neighbours(rows, 3, tile_rows=32, **options))
+    assert {(name, other, ranking) for name, other, ranking, score in found if score >= 0.8} == strong
+
+
 def test_contraction_handles_long_chains_hubs_and_loners(spark):
     node = F.col("id")
     other = F.when(node < 60, node + 1).when(node > 70, 70).otherwise(node)
