@@ -71,7 +71,9 @@ def _batch_files(journal: Folder, batch: int) -> list[str] | None:
     return [(journal / json.loads(entry)["path"].rpartition("/")[2]).path for entry in entries]
 
 
-def for_each_batch(stream: DataFrame, folder: Folder, apply: Callable[[DataFrame, int], None]) -> None:
+def for_each_batch(
+    stream: DataFrame, folder: Folder, apply: Callable[[DataFrame, int], None], settings: dict[str, str] | None = None
+) -> None:
     """Drain the stream, calling `apply` with each micro-batch that has rows and its number in order of commit.
 
     Unlike Spark's `foreachBatch`, this needs no callback port in the Python process: batches pass
@@ -82,7 +84,8 @@ def for_each_batch(stream: DataFrame, folder: Folder, apply: Callable[[DataFrame
     if spark.conf.get(COMPACTION_INTERVAL, str(MAX_BATCHES)) != str(MAX_BATCHES):
         raise ValueError(f"leave {COMPACTION_INTERVAL} unset, or the journal cannot tell its batches apart")
     batch = bisect(range(MAX_BATCHES), False, key=lambda number: not applied.has_file(str(number)))
-    with running(_to_table(stream, folder), folder, {COMPACTION_INTERVAL: str(MAX_BATCHES)}) as query:
+    settings = (settings or {}) | {COMPACTION_INTERVAL: str(MAX_BATCHES)}
+    with running(_to_table(stream, folder), folder, settings) as query:
         drained = False
         while not drained:
             drained = query.awaitTermination(POLL_SECONDS)

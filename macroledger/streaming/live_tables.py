@@ -10,7 +10,7 @@ from macroledger.sources.files import Folder, keeps_files, work_folder
 from macroledger.sources.inputs import stream_input
 from macroledger.streaming.batches import for_each_batch
 from macroledger.streaming.keyed_table import KeyedTable, latest_batch_wins, with_batch
-from macroledger.streaming.stateful import month_statistics, thin_revisions
+from macroledger.streaming.stateful import PACKED_ROW_SETTINGS, month_statistics, thin_revisions
 
 POINTS_SCHEMA = "entity string, indicador string, fecha date, valor double, descargado_en timestamp"
 CARDS_SCHEMA = (
@@ -73,7 +73,8 @@ def track_cards(observations: DataFrame, folder: Folder) -> DataFrame:
 def track_months(observations: DataFrame, folder: Folder) -> DataFrame:
     """Update the statistics of the months that each batch of observations touches, and return all months."""
     table = months_table(folder)
-    for_each_batch(month_statistics(observations), folder, lambda rows, batch: table.upsert(with_batch(rows, batch)))
+    updates = month_statistics(observations)
+    for_each_batch(updates, folder, lambda rows, batch: table.upsert(with_batch(rows, batch)), PACKED_ROW_SETTINGS)
     return table.read().drop("batch")
 
 

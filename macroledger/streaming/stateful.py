@@ -5,7 +5,6 @@ thins the rows within the task that read them, so that a hot key arrives already
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -21,8 +20,11 @@ from macroledger.settings import POINT, SERIES
 # A point in packed form: days and microseconds since 1970, and the value.
 POINT_TYPE = np.dtype([("day", "<i4"), ("downloaded", "<i8"), ("valor", "<f8")])
 
-# How many Arrow batches a task thins at a time.
-BATCHES_IN_MEMORY = 100
+# About how many rows a task thins at a time.
+ROWS_IN_MEMORY = 200_000
+
+# A packed decade takes up to 73 kB, and so does its state. Spark would hand Python 10,000 of each at once.
+PACKED_ROW_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}
 
 
 def _last_of_runs(*sorted_keys: np.ndarray, count: int = 1) -> np.ndarray:
@@ -36,10 +38,22 @@ def _points(observations: DataFrame) -> DataFrame:
     return drop_invalid(observations).select(*POINT, "valor", "descargado_en")
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches joined into tables of about `ROWS_IN_MEMORY` rows, whatever their own size."""
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += batch.num_rows
+        if n_rows >= ROWS_IN_MEMORY:
+            chunk, held, n_rows = pa.Table.from_batches(held).combine_chunks(), [], 0
+            yield chunk
+    if n_rows:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def _current_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Chunk by chunk, the newest row of each series and date in that order, and a number for each row's series."""
-    for chunk in batched(batches, BATCHES_IN_MEMORY):
-        rows = pa.Table.from_batches(chunk).combine_chunks()
+    for rows in _chunks(batches):
         entity, indicator = (rows[name].chunk(0).dictionary_encode().indices.to_numpy() for name in SERIES)
         series, day = entity.astype(np.int64) << 32 | indicator, rows["fecha"].cast(pa.int32()).to_numpy()
         order = np.lexsort((rows["valor"], rows["descargado_en"].cast(pa.int64()), day, series))
@@ -103,6 +117,7 @@ def month_statistics(observations: DataFrame) -> DataFrame:
     """For each series and month that a batch touches, the count, mean and extremes of its current values.
 
     A revision may replace an extreme, so the state holds the values themselves, one entry per series and decade.
+    Run the stream with `PACKED_ROW_SETTINGS`, which bound how many entries Python holds at a time.
     """
     packed = _points(observations).mapInArrow(
         _pack_decades, "entity string, indicador string, decade int, points binary"
