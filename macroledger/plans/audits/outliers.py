@@ -7,6 +7,7 @@ from macroledger.functions.numbers import sorted_median
 from macroledger.operators.latest import by_date, current_values
 from macroledger.operators.windows import Windows, so_far
 from macroledger.settings import DAILY_INDICATORS, POINT, SERIES
+from macroledger.sources.files import in_small_tasks
 from macroledger.sources.inputs import read_observations
 
 
@@ -40,6 +41,9 @@ def standstills(values: DataFrame, min_rows: int) -> DataFrame:
         .overall(values, {"series_rows": F.count("*"), "series_end": F.max("fecha")})
         .withColumn("moved", F.col("valor") != F.lag("valor").over(in_order))
         .withColumn("run", F.count_if("moved").over(so_far(in_order)))
+        # Most rows are a run of their own, and would each take an entry in the aggregate.
+        .withColumn("alone", F.col("moved") & (F.col("valor") != F.lead("valor").over(in_order)))
+        .where(~F.col("alone").eqNullSafe(True) | F.lit(min_rows <= 1))
         .groupBy(*SERIES, "run")
         .agg(
             F.min("fecha").alias("first_date"),
@@ -61,4 +65,5 @@ def value_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_values(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
     """Find stretches in which a daily series repeats one value, as a source does when it stops updating."""
-    return standstills(current_values(read_observations(spark, data_dir, *DAILY_INDICATORS)), min_rows)
+    values = current_values(read_observations(spark, data_dir, *DAILY_INDICATORS))
+    return in_small_tasks(standstills(values, min_rows))

@@ -1,5 +1,6 @@
 """Session set-up, and helpers that fit work to the cluster it runs on."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_TASK_ROWS = "spark.macroledger.maxTaskRows"
 DEFAULT_MAX_TASK_ROWS = 500_000
 
+# A row of a series takes about 4 bytes in Parquet, so this is about a million rows.
+TASK_INPUT_BYTES = "spark.macroledger.taskInputBytes"
+DEFAULT_TASK_INPUT_BYTES = 4 * 1024 * 1024
+
+_UNKNOWN_SIZE = 2**63 - 1
 _WORTH_SPREADING_BYTES = 256 * 1024
 _BYTES_PER_CORE = 2 * 1024 * 1024
 
@@ -50,6 +56,36 @@ def max_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_TASK_ROWS, str(DEFAULT_MAX_TASK_ROWS)))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that the rows come from, as far as Spark knows it. No row is read."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[bool]:
+    """Give the block's actions a number of tasks that grows with the rows' sources, and tell if that was needed.
+
+    Spark sizes tasks by compressed bytes, and series compress so well that a task would sort or aggregate
+    gigabytes. Input that makes at most one task per core is left alone. A session's own settings take precedence,
+    as do those of an enclosing block.
+    """
+    spark = rows.sparkSession
+    task_bytes = int(spark.conf.get(TASK_INPUT_BYTES, str(DEFAULT_TASK_INPUT_BYTES)))
+    tasks = math.ceil(source_bytes(rows) / task_bytes)
+    partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        # A shuffled row takes at least twice the bytes of a stored one.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * task_bytes),
+    }
+    needed = tasks > spark.sparkContext.defaultParallelism
+    with default_settings(spark, settings if needed else {}):
+        yield needed
+
+
 def use_all_cores(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Spread rows that come from a few small files over the cluster, ahead of costly per-row work.
 

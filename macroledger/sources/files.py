@@ -12,6 +12,8 @@ from functools import cache, cached_property, wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroledger.session import small_tasks
+
 log = logging.getLogger(__name__)
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -147,6 +149,12 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_small_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows. If their input needs `small_tasks` they are computed now, since a later action would lack them."""
+    with small_tasks(rows) as needed:
+        return materialize(rows) if needed else rows
+
+
 def materialize_by(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     """Like `materialize` for the rows with these texts in a column, so that a filter on it reads only their files."""
     texts = F.lit(list(values)).cast("array<string>")
