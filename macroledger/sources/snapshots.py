@@ -2,6 +2,7 @@
 
 Runs write JSON lines under ``run_stamp=<UTC time>/indicator=<name>/``. Archives in the older layout,
 one JSON array per series and run at ``<entity>/raw/<indicator>/<UTC time>.json``, can still be read.
+The files of a large batch are compressed with gzip. Readers take both kinds, also side by side.
 """
 
 import logging
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from macroledger.functions.numbers import is_finite
 from macroledger.functions.parsing import parse_document, parse_iso_dates, parsed_once
-from macroledger.session import concurrently, use_all_cores
+from macroledger.session import concurrently, max_task_rows, source_bytes, use_all_cores
 from macroledger.settings import now
 from macroledger.sources.files import Folder, storage_name
 from macroledger.sources.inputs import SCHEMAS
@@ -34,6 +35,10 @@ MAX_FOLDER_NAME = 120
 CHECKSUM_FILE = "_checksum"
 ARCHIVE_NAME = r"/raw/([^/]+)/([0-9]{8}_[0-9]{6})\.json\z"
 
+# JSON takes some 40 times the space of Parquet, so a batch from tables of this size or more is compressed.
+COMPRESS_FROM_BYTES = "spark.macroledger.compressSnapshotsFromBytes"
+DEFAULT_COMPRESS_FROM_BYTES = 1024 * 1024
+
 
 def run_stamp(run_at: datetime | None = None) -> str:
     """The name of a run: its UTC time, by default now. A time without a zone counts as UTC."""
@@ -59,6 +64,15 @@ def _as_json(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(is_finite(name), F.col(name)) for name in numbers})
 
 
+def _file_options(rows: DataFrame) -> dict[str, str]:
+    """How to write a batch. A compressed file can only be read by one task, so it holds no more than suits one."""
+    spark = rows.sparkSession
+    if source_bytes(rows) < int(spark.conf.get(COMPRESS_FROM_BYTES, str(DEFAULT_COMPRESS_FROM_BYTES))):
+        return JSON_OPTIONS
+    compressed = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+    return JSON_OPTIONS | compressed | {"maxRecordsPerFile": str(max_task_rows(spark))}
+
+
 def _batch_names(stamp: str) -> Iterator[str]:
     """The folder names for the batches of one stamp, in an order that sorting keeps."""
     yield f"run_stamp={stamp}"
@@ -86,7 +100,7 @@ def write_snapshot(observations: DataFrame, raw: Folder, stamp: str) -> Folder:
     def write(draft: Folder) -> None:
         written = Observation()
         named = records.observe(written, checksum).withColumn("indicator", _folder_name(F.col("indicador")))
-        named.write.partitionBy("indicator").options(**JSON_OPTIONS).json(draft.path)
+        named.write.partitionBy("indicator").options(**_file_options(records)).json(draft.path)
         draft.write_text(CHECKSUM_FILE, written.get["checksum"] if draft.names("indicator=") else "0")
 
     return raw.publish(name, write)
