@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from macroledger.functions.numbers import is_finite
 from macroledger.functions.parsing import parse_document, parse_iso_dates, parsed_once
-from macroledger.session import concurrently, max_task_rows, source_bytes, use_all_cores
+from macroledger.session import concurrently, max_task_rows, small_tasks, source_bytes, use_all_cores
 from macroledger.settings import now
 from macroledger.sources.files import Folder, storage_name
 from macroledger.sources.inputs import SCHEMAS
@@ -103,7 +103,8 @@ def write_snapshot(observations: DataFrame, raw: Folder, stamp: str) -> Folder:
         named.write.partitionBy("indicator").options(**_file_options(records)).json(draft.path)
         draft.write_text(CHECKSUM_FILE, written.get["checksum"] if draft.names("indicator=") else "0")
 
-    return raw.publish(name, write)
+    with small_tasks(records):
+        return raw.publish(name, write)
 
 
 def write_enriched(tables: Mapping[str, DataFrame], archive: Folder, stamp: str) -> dict[str, Folder]:

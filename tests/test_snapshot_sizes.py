@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 
 from macroledger.jobs import all_jobs
+from macroledger.session import MAX_TASK_ROWS
 from macroledger.settings import UF
-from tests.support import CATALOG, assert_as_stated, at, body, days, deliver, download
+from macroledger.sources.snapshots import COMPRESS_FROM_BYTES, read_snapshots
+from tests.support import CATALOG, assert_as_stated, at, body, configured, days, deliver, download, rows_of
 
 JOBS = all_jobs()
 ENTITIES, DAYS = 50, 3_000
@@ -41,3 +43,22 @@ def assert_keeps_all_rows_compressed(spark, name, data_dir, layer="raw"):
 
 def test_a_large_load_compresses_its_snapshot(spark, large_dir):
     assert_keeps_all_rows_compressed(spark, "load_all", large_dir)
+
+
+def test_a_large_batch_is_read_back_from_compressed_files(spark, large_dir):
+    assert_keeps_all_rows_compressed(spark, "json_snapshot", large_dir)
+
+
+def test_compressed_files_are_bounded_and_hold_the_same_lines_as_plain_ones(spark, tmp_path, folder):
+    points = zip([None, *days("2024-01-01", 4)], [1.0, None, float("nan"), 2.5, 3.0])
+    data_dir = deliver(tmp_path / "data", observations=download("Ñandú", "dólar", "2024-01-05 10:00:00.000001", points))
+    plain = JOBS["json_snapshot"](spark, data_dir, folder.path, run_at=at("2024-01-05"))
+    with configured(spark, {COMPRESS_FROM_BYTES: 0, MAX_TASK_ROWS: 2}):
+        compressed = JOBS["json_snapshot"](spark, data_dir, folder.path, run_at=at("2024-02-05"))
+
+    (plain_file,) = Path(plain.location).rglob("*.json")
+    parts = [gzip.decompress(file.read_bytes()).splitlines() for file in Path(compressed.location).rglob("*.json.gz")]
+    assert sorted(map(len, parts)) == [1, 2, 2]
+    assert sorted(line for part in parts for line in part) == sorted(plain_file.read_bytes().splitlines())
+    runs = read_snapshots(folder / "raw").groupBy("run_stamp").count()
+    assert rows_of(runs) == [("20240105_000000", 5), ("20240205_000000", 5)]

@@ -71,3 +71,10 @@ def test_the_shortest_standstills_are_kept(spark, tmp_path, min_rows, runs):
     rows = download("A", UF, "2024-02-01", zip(days("2024-01-01", 5), [1.0, 2.0, 3.0, 3.0, 4.0]))
     found = JOBS["frozen_values"](spark, deliver(tmp_path, observations=rows), min_rows)
     assert rows_of(found, "valor", "n_rows") == runs
+
+
+def test_a_snapshot_is_written_in_small_tasks(spark, many_files):
+    with wide_stages(spark) as stages:
+        kept = JOBS["json_snapshot"](spark, many_files)
+    assert stages
+    assert_as_stated(kept, "json_snapshot", many_files)
