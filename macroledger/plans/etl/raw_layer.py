@@ -16,7 +16,7 @@ from macroledger.operators.windows import Windows, over_groups
 from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, Downloads, load_downloads, open_warehouse
 from macroledger.plans.etl.transform import PROVENANCE_SCHEMA, TransformStage, together
 from macroledger.profiles import STANDARD_MEASURES, Profile
-from macroledger.session import use_all_cores
+from macroledger.session import small_tasks, use_all_cores
 from macroledger.settings import POINT, ROW_ORDER, SERIES, today
 from macroledger.sources.files import Folder, keeps_files, materialize, work_folder
 from macroledger.sources.inputs import read_input, read_observations, read_stored_values
@@ -171,7 +171,8 @@ def enriched_snapshot(
     """
     folder, stamp, profiles = work_folder(spark, output_dir), run_stamp(run_at), Catalog.read(spark, data_dir).loadable
     stage = TransformStage(read_observations(spark, data_dir), profiles)
-    kept = write_enriched(stage.by_indicator(), folder / "enriched_snapshots", stamp)
+    with small_tasks(stage.candidates):
+        kept = write_enriched(stage.by_indicator(), folder / "enriched_snapshots", stamp)
     records = {name: read_records(kept[name], f"{PROVENANCE_SCHEMA}, {own.schema}") for name, own in profiles.items()}
     rows = together(spark, records, profiles)
     result = rows.select("indicador", F.lit(stamp).alias("run_stamp"), *rows.columns[1:])

@@ -20,7 +20,7 @@ from macroledger.profiles import (
     Profile,
     own_profiles,
 )
-from macroledger.session import SideBySide, concurrently
+from macroledger.session import SideBySide, concurrently, small_tasks
 from macroledger.settings import DOLAR, DOWNLOAD, IMACEC, IPC, ROW_ORDER, UF, UNEMPLOYMENT
 from macroledger.sources.files import Folder, keeps_files, materialize, materialize_by, work_folder
 from macroledger.sources.inputs import read_observations
@@ -96,7 +96,8 @@ class TransformStage:
         def write(name: str) -> DataFrame:
             return materialize(self._rows_of(name), indicator_folder(folder, name))
 
-        return dict(zip(self.profiles, concurrently(folder.spark, write, self.profiles)))
+        with small_tasks(self.candidates):
+            return dict(zip(self.profiles, concurrently(folder.spark, write, self.profiles)))
 
     def _rows_of(self, indicator: str) -> DataFrame:
         own, profiles = F.col("indicador") == indicator, {indicator: self.profiles[indicator]}

@@ -109,10 +109,11 @@ def write_snapshot(observations: DataFrame, raw: Folder, stamp: str) -> Folder:
 
 def write_enriched(tables: Mapping[str, DataFrame], archive: Folder, stamp: str) -> dict[str, Folder]:
     """Keep each indicator's enriched rows in their own columns, and return where. Nothing earlier is touched."""
+    options = _file_options(max(tables.values(), key=source_bytes)) if tables else JSON_OPTIONS
 
     def write(draft: Folder) -> None:
         def keep(indicator: str) -> None:
-            _as_json(tables[indicator]).write.options(**JSON_OPTIONS).json(indicator_folder(draft, indicator).path)
+            _as_json(tables[indicator]).write.options(**options).json(indicator_folder(draft, indicator).path)
 
         draft.create()
         concurrently(archive.spark, keep, tables)

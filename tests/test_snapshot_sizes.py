@@ -62,3 +62,7 @@ def test_compressed_files_are_bounded_and_hold_the_same_lines_as_plain_ones(spar
     assert sorted(line for part in parts for line in part) == sorted(plain_file.read_bytes().splitlines())
     runs = read_snapshots(folder / "raw").groupBy("run_stamp").count()
     assert rows_of(runs) == [("20240105_000000", 5), ("20240205_000000", 5)]
+
+
+def test_a_large_enriched_snapshot_is_compressed(spark, large_dir):
+    assert_keeps_all_rows_compressed(spark, "enriched_snapshot", large_dir, "enriched_snapshots")
