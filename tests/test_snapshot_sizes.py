@@ -66,3 +66,7 @@ def test_compressed_files_are_bounded_and_hold_the_same_lines_as_plain_ones(spar
 
 def test_a_large_enriched_snapshot_is_compressed(spark, large_dir):
     assert_keeps_all_rows_compressed(spark, "enriched_snapshot", large_dir, "enriched_snapshots")
+
+
+def test_a_large_load_with_own_transforms_compresses_its_snapshots(spark, large_dir):
+    assert_keeps_all_rows_compressed(spark, "isolate_failing_transform", large_dir)
