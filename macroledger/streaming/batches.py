@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from macroledger.session import default_settings
+from macroledger.session import default_settings, max_task_rows
 from macroledger.sources.files import Folder
 
 POLL_SECONDS = 5
@@ -85,7 +85,9 @@ def for_each_batch(
         raise ValueError(f"leave {COMPACTION_INTERVAL} unset, or the journal cannot tell its batches apart")
     batch = bisect(range(MAX_BATCHES), False, key=lambda number: not applied.has_file(str(number)))
     settings = (settings or {}) | {COMPACTION_INTERVAL: str(MAX_BATCHES)}
-    with running(_to_table(stream, folder), folder, settings) as query:
+    # Tasks cannot share a Parquet row group, which may hold tens of millions of these rows.
+    journal = _to_table(stream, folder).option("maxRecordsPerFile", max_task_rows(spark))
+    with running(journal, folder, settings) as query:
         drained = False
         while not drained:
             drained = query.awaitTermination(POLL_SECONDS)

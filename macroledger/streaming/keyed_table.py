@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroledger.session import small_tasks
 from macroledger.sources.files import Folder
 from macroledger.sources.tables import Table
 
@@ -33,9 +34,11 @@ class KeyedTable:
         loads = self.table.loads()
         sizes = [load.size() for load in loads]
         if loads and (len(loads) >= MAX_LOADS or sum(sizes[1:]) >= sizes[0]):
-            self.table.replace(self.merge(self.table.read_loads(loads).unionByName(rows)), based_on=loads)
+            write, rows = self.table.replace, self.table.read_loads(loads).unionByName(rows)
         else:
-            self.table.append(self.merge(rows), based_on=loads)
+            write = self.table.append
+        with small_tasks(rows):
+            write(self.merge(rows), based_on=loads)
 
 
 def with_batch(rows: DataFrame, batch: int) -> DataFrame:

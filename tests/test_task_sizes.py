@@ -6,9 +6,11 @@ from contextlib import contextmanager
 import pytest
 
 from macroledger.jobs import all_jobs
-from macroledger.session import TASK_INPUT_BYTES, small_tasks, source_bytes
+from macroledger.session import MAX_TASK_ROWS, TASK_INPUT_BYTES, small_tasks, source_bytes
 from macroledger.settings import UF
-from macroledger.sources.inputs import read_observations
+from macroledger.sources.inputs import read_observations, stream_input
+from macroledger.streaming.batches import for_each_batch
+from macroledger.streaming.live_tables import current_values_table
 from tests.support import CATALOG, assert_as_stated, configured, days, deliver, download, rows_of
 
 JOBS = all_jobs()
@@ -78,3 +80,24 @@ def test_a_snapshot_is_written_in_small_tasks(spark, many_files):
         kept = JOBS["json_snapshot"](spark, many_files)
     assert stages
     assert_as_stated(kept, "json_snapshot", many_files)
+
+
+def test_a_batch_is_handed_over_in_files_that_suit_a_task(spark, tmp_path, folder):
+    rows, sizes = download("A", UF, "2024-02-01", [(fecha, 1.0) for fecha in days("2024-01-01", 25)]), []
+
+    def note(batch, _):
+        sizes.extend(rows_of(batch.select("_metadata.file_path").groupBy("file_path").count(), "count"))
+
+    with configured(spark, {MAX_TASK_ROWS: 10}):
+        for_each_batch(stream_input(spark, deliver(tmp_path / "data", observations=rows), "observations"), folder, note)
+    assert sizes == [(5,), (10,), (10,)]
+
+
+def test_batches_are_upserted_in_small_tasks(spark, many_files, folder):
+    table = current_values_table(folder)
+    # The first upserts are appended, and a later one rewrites the table.
+    for _ in range(3):
+        with wide_stages(spark) as stages:
+            table.upsert(read_observations(spark, many_files).drop("serie_id"))
+        assert len(stages) >= 2
+    assert_as_stated(table.read(), "stream_current_values", many_files)
