@@ -16,7 +16,7 @@ from macroledger.operators.quality import quality_gate
 from macroledger.operators.windows import Windows, over_groups
 from macroledger.plans.etl.transform import TransformStage
 from macroledger.profiles import STANDARD_MEASURES
-from macroledger.session import SideBySide
+from macroledger.session import SideBySide, small_tasks
 from macroledger.settings import POINT, ROW_ORDER, SERIES
 from macroledger.sources.files import Folder, keeps_files, materialize, work_folder
 from macroledger.sources.inputs import SCHEMAS, read_earlier_loads, read_observations
@@ -114,7 +114,7 @@ class LoadPlan:
             return [added]
 
         loading, previous = {}, None
-        with SideBySide(self.warehouse.spark) as pool:
+        with small_tasks(self.downloads.rows), SideBySide(self.warehouse.spark) as pool:
             for name, table in self.warehouse.tables.items():
                 if before_table:
                     before_table(name)
@@ -136,7 +136,7 @@ def load_downloads(
         log.warning("Skipping %s, which has no table", indicator)
 
     warehouse.create()
-    with SideBySide(warehouse.spark) as pool:
+    with small_tasks(downloads.rows), SideBySide(warehouse.spark) as pool:
         planning = pool.submit(LoadPlan, downloads, warehouse)
         if stamp:
             routed = downloads.accepted_rows().where(F.col("indicador").isin(*catalog.loadable))

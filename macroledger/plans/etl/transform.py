@@ -62,7 +62,7 @@ class TransformStage:
             F.when(~known, "no_transform").when(~F.col("passed"), "rejected").when(no_table, "no_table").otherwise("ok")
         )
         on_trial = isolate and bool(own_profiles(profiles))
-        with SideBySide(observations.sparkSession) as pool:
+        with small_tasks(observations), SideBySide(observations.sparkSession) as pool:
             wanted = [name for name in profiles if name not in unroutable]
             staging = pool.submit(materialize_by, drop_invalid(observations), "indicador", wanted)
             checks = check_downloads(observations).withColumn("status", status)

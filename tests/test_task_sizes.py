@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from macroledger.jobs import all_jobs
+from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, load_observations, open_warehouse
 from macroledger.session import MAX_TASK_ROWS, TASK_INPUT_BYTES, small_tasks, source_bytes
 from macroledger.settings import UF
 from macroledger.sources.inputs import read_observations, stream_input
@@ -101,3 +102,11 @@ def test_batches_are_upserted_in_small_tasks(spark, many_files, folder):
             table.upsert(read_observations(spark, many_files).drop("serie_id"))
         assert len(stages) >= 2
     assert_as_stated(table.read(), "stream_current_values", many_files)
+
+
+def test_downloads_are_staged_and_loaded_in_small_tasks(spark, many_files):
+    warehouse = open_warehouse(spark, many_files)
+    with wide_stages(spark) as stages:
+        load_observations(read_observations(spark, many_files), warehouse, stamp=None)
+    assert len(stages) >= 4
+    assert_as_stated(warehouse.read().select(*TABLE_ROW_COLUMNS), "load_all", many_files)
