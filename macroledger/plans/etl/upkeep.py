@@ -12,7 +12,7 @@ from macroledger.operators.quality import quality_gate
 from macroledger.operators.windows import Windows
 from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, load_observations, open_warehouse, warehouse_with_history
 from macroledger.plans.etl.transform import TransformStage
-from macroledger.session import concurrently
+from macroledger.session import concurrently, small_tasks
 from macroledger.settings import POINT
 from macroledger.sources.files import keeps_files, work_folder
 from macroledger.sources.inputs import SCHEMAS, read_observations, read_stored_values
@@ -80,7 +80,8 @@ def _rewrite_tables(warehouse: Warehouse, rewritten: Callable[[CuratedTable, Dat
         warehouse.replace(table, rewritten(table, stored), based_on=loads)
 
     warehouse.create()
-    concurrently(warehouse.spark, rewrite, [table for table in warehouse.tables.values() if table.profiles])
+    with small_tasks(warehouse.read()):
+        concurrently(warehouse.spark, rewrite, [table for table in warehouse.tables.values() if table.profiles])
 
 
 def repair(warehouse: Warehouse) -> None:

@@ -7,9 +7,10 @@ import pytest
 
 from macroledger.jobs import all_jobs
 from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, load_observations, open_warehouse
+from macroledger.plans.etl.upkeep import repair
 from macroledger.session import MAX_TASK_ROWS, TASK_INPUT_BYTES, small_tasks, source_bytes
 from macroledger.settings import UF
-from macroledger.sources.inputs import read_observations, stream_input
+from macroledger.sources.inputs import read_observations, read_stored_values, stream_input
 from macroledger.streaming.batches import for_each_batch
 from macroledger.streaming.live_tables import current_values_table
 from tests.support import CATALOG, assert_as_stated, configured, days, deliver, download, rows_of
@@ -110,3 +111,12 @@ def test_downloads_are_staged_and_loaded_in_small_tasks(spark, many_files):
         load_observations(read_observations(spark, many_files), warehouse, stamp=None)
     assert len(stages) >= 4
     assert_as_stated(warehouse.read().select(*TABLE_ROW_COLUMNS), "load_all", many_files)
+
+
+def test_tables_are_repaired_in_small_tasks(spark, many_files):
+    warehouse = open_warehouse(spark, many_files)
+    warehouse.import_values(read_stored_values(spark, many_files))
+    with wide_stages(spark) as stages:
+        repair(warehouse)
+    assert len(stages) >= 3
+    assert_as_stated(warehouse.read().select(*TABLE_ROW_COLUMNS), "repair_derived_columns", many_files)
