@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
 from macroledger.profiles import STANDARD_MEASURES, Profile
-from macroledger.session import concurrently
+from macroledger.session import concurrently, small_tasks
 from macroledger.sources.files import Folder, materialize_by, storage_name
 from macroledger.sources.snapshots import run_stamp
 from macroledger.sources.tables import Table, no_rows
@@ -192,13 +192,14 @@ class Warehouse:
         tables = [table for name, table in self.tables.items() if not (only_once and state[name])]
         if not tables:
             return
-        staged = materialize_by(stored, "indicador", (name for table in tables for name in table.indicators))
 
         def fill(table: CuratedTable) -> None:
             if table.profiles or not table.share_of(staged).isEmpty():
                 self.append(table, staged, based_on=state[table.name])
 
-        concurrently(self.spark, fill, tables)
+        with small_tasks(stored):
+            staged = materialize_by(stored, "indicador", (name for table in tables for name in table.indicators))
+            concurrently(self.spark, fill, tables)
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets of the rows' entities."""

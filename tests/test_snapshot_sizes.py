@@ -70,3 +70,7 @@ def test_a_large_enriched_snapshot_is_compressed(spark, large_dir):
 
 def test_a_large_load_with_own_transforms_compresses_its_snapshots(spark, large_dir):
     assert_keeps_all_rows_compressed(spark, "isolate_failing_transform", large_dir)
+
+
+def test_a_large_refresh_compresses_its_snapshot(spark, large_dir):
+    assert_keeps_all_rows_compressed(spark, "stream_incremental_refresh", large_dir)
