@@ -11,6 +11,7 @@ from macroledger.operators.latest import by_date, current_values, drop_invalid,
 from macroledger.operators.marks import high_water_marks
 from macroledger.operators.windows import Windows, so_far
 from macroledger.settings import HISTORY_START, POINT, SERIES, today
+from macroledger.sources.files import in_small_tasks
 from macroledger.sources.inputs import read_earlier_loads, read_observations, read_stored_values
 
 
@@ -131,7 +132,8 @@ def high_water_mark(spark: SparkSession, data_dir: str, as_of: date | None = Non
 
 def plan_next_requests(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Plan the shortest sufficient download per series, instead of refetching its whole history."""
-    return shortest_requests(read_stored_values(spark, data_dir), Catalog.read(spark, data_dir), as_of or today())
+    stored, catalog = read_stored_values(spark, data_dir), Catalog.read(spark, data_dir)
+    return in_small_tasks(shortest_requests(stored, catalog, as_of or today()))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

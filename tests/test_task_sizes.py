@@ -120,3 +120,9 @@ def test_tables_are_repaired_in_small_tasks(spark, many_files):
         repair(warehouse)
     assert len(stages) >= 3
     assert_as_stated(warehouse.read().select(*TABLE_ROW_COLUMNS), "repair_derived_columns", many_files)
+
+
+def test_requests_are_planned_in_small_tasks(spark, many_files):
+    with wide_stages(spark) as stages:
+        assert_as_stated(JOBS["plan_next_requests"](spark, many_files), "plan_next_requests", many_files)
+    assert len(stages) >= 3
