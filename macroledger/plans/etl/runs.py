@@ -18,7 +18,7 @@ from macroledger.plans.etl.load import (
     open_warehouse,
     warehouse_with_history,
 )
-from macroledger.session import use_all_cores
+from macroledger.session import small_tasks, use_all_cores
 from macroledger.settings import HISTORY_START, INITIAL_LOAD_START, SERIES, today
 from macroledger.sources.files import keeps_files, materialize
 from macroledger.sources.inputs import read_input
@@ -124,7 +124,8 @@ def run_pipeline(
     try:
         chosen = use_all_cores(payloads, "request_id") if every_response else newest_payloads(payloads)
         assessed = assess_responses(chosen, catalog, date_start, date_end)
-        assessed = materialize(without_copies(assessed) if every_response else assessed)
+        with small_tasks(payloads):
+            assessed = materialize(without_copies(assessed) if every_response else assessed)
         valid = accepted_responses(assessed)
         errors = failing_profiles(valid.rows, valid.keys, catalog.loadable, valid.sizes())
         assessed = mark_failed(assessed, errors)

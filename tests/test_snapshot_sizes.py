@@ -74,3 +74,7 @@ def test_a_large_load_with_own_transforms_compresses_its_snapshots(spark, large_
 
 def test_a_large_refresh_compresses_its_snapshot(spark, large_dir):
     assert_keeps_all_rows_compressed(spark, "stream_incremental_refresh", large_dir)
+
+
+def test_a_large_backlog_of_runs_compresses_its_snapshot(spark, large_dir):
+    assert_keeps_all_rows_compressed(spark, "scheduled_runs", large_dir)
