@@ -16,8 +16,9 @@ from macroledger.functions.parsing import bind
 from macroledger.operators.latest import by_date, drop_invalid
 from macroledger.operators.windows import Windows, over_groups, so_far
 from macroledger.plans.audits.outliers import sorted_neighbours
+from macroledger.session import small_tasks
 from macroledger.settings import POINT, ROW_ORDER, SERIES
-from macroledger.sources.files import materialize
+from macroledger.sources.files import in_small_tasks, materialize
 from macroledger.sources.inputs import read_observations
 
 # A value this many usual deviations away from both of its sides has even odds of being an error.
@@ -92,17 +93,43 @@ def _error_odds() -> Column:
     return F.pow(by_size, STEEPNESS) + F.when(F.col("one_sided"), 0.0).otherwise(F.pow(apart, STEEPNESS))
 
 
-def _mark_new(observations: DataFrame, since: datetime | None) -> DataFrame:
+def _distinct_values(observations: DataFrame, since: datetime | None) -> DataFrame:
+    """Per date, the `latest` row of each `new_value`, and under a null one that of the earlier downloads."""
+
+    def reduced(rows: DataFrame, is_new: Column) -> DataFrame:
+        new_value = F.when(is_new, F.col("valor")).alias("new_value")
+        return rows.groupBy(*POINT, new_value).agg(F.max(F.struct("descargado_en", "valor")).alias("latest"))
+
     usable = drop_invalid(observations).select(*POINT, "valor", "descargado_en")
     if since:
-        return usable.withColumn("is_new", F.col("descargado_en") >= since)
+        return reduced(usable, F.col("descargado_en") >= since)
     extent = F.max("descargado_en").alias("newest"), F.count("*").alias("n_rows")
     newest = materialize(usable.groupBy(*SERIES).agg(*extent))
 
-    def mark(rows: DataFrame, series: Windows) -> DataFrame:
-        return series.join(rows, newest).withColumn("is_new", F.col("descargado_en") == F.col("newest"))
+    def by_newest(rows: DataFrame, series: Windows) -> DataFrame:
+        # Reducing here shares the join's shuffle, where it has one.
+        return reduced(series.join(rows, newest), F.col("descargado_en") == F.col("newest"))
+
+    return over_groups(usable, SERIES, ROW_ORDER, by_newest, sizes=newest)
 
-    return over_groups(usable, SERIES, ROW_ORDER, mark, sizes=newest)
+
+def _one_per_date(values: DataFrame) -> DataFrame:
+    """Each date's `known` value, its present `valor`, and whether any new value has `changed` it.
+
+    With the new values reduced first, a date has at most two rows. One shuffle by series can then serve both
+    this aggregate and the windows that follow.
+    """
+    is_new, n_new = F.col("new_value").isNotNull(), F.col("n_new")
+    earlier = values.where(~is_new).select(*POINT, "latest", F.lit(0).alias("n_new"))
+    arrived = values.where(is_new).groupBy(*POINT).agg(F.max("latest").alias("latest"), F.count("*").alias("n_new"))
+    known, new_value = (F.max(F.when(side, F.col("latest.valor"))) for side in (n_new == 0, n_new > 0))
+    changed = new_value.isNotNull() & ((F.max(n_new) > 1) | ~new_value.eqNullSafe(known))
+    return (
+        earlier.unionByName(arrived)
+        .repartition(*SERIES)
+        .groupBy(*POINT)
+        .agg(known.alias("known"), F.max("latest")["valor"].alias("valor"), changed.alias("changed"))
+    )
 
 
 def score_values(observations: DataFrame, since: datetime | None = None) -> DataFrame:
@@ -112,11 +139,9 @@ def score_values(observations: DataFrame, since: datetime | None = None) -> Data
     `error_score` ranks values from 0 to 1, but is not a calibrated probability. The `verdict` is 'error', 'normal',
     'shock', 'unconfirmed' for a plausible jump at the end of a series, or 'no_history', without a score.
     """
-    new_value = F.when(F.col("is_new"), F.col("valor")).alias("new_value")
-    latest = F.max(F.struct("descargado_en", "valor")).alias("latest")
-    values = materialize(_mark_new(observations, since).groupBy(*POINT, new_value).agg(latest))
-    known = F.max(F.when(F.col("new_value").isNull(), F.col("latest")))["valor"]
-    dates = values.groupBy(*POINT).agg(known.alias("known"), F.max("latest")["valor"].alias("valor"))
+    with small_tasks(observations):
+        values = materialize(_distinct_values(observations, since))
+    dates = _one_per_date(values)
     sides = dates.withColumns({"before": sorted_neighbours(range(-3, 0)), "after": sorted_neighbours(range(1, 4))})
     behaviour = normal_behaviour(sides.withColumns({side: sorted_median(F.col(side)) for side in ("before", "after")}))
 
@@ -132,10 +157,10 @@ def score_values(observations: DataFrame, since: datetime | None = None) -> Data
         .when(F.col("one_sided"), "unconfirmed")
         .otherwise("shock")
     )
-    return (
+    return in_small_tasks(
         values.where(F.col("new_value").isNotNull())
         .select(*POINT, "latest.*")
-        .join(behaviour.drop("valor"), list(POINT))
+        .join(behaviour.where("changed").drop("valor"), list(POINT))
         .where(~F.col("valor").eqNullSafe(F.col("known")))
         .withColumns(context)
         .withColumn("error_score", 1 - 1 / (1 + _error_odds()))
