@@ -3,6 +3,7 @@
 No machine holds the suffix array of a corpus, so it is built in shards. Each window of the minimum length
 goes to the shard of its anchor, the short substring in it with the least hash. Equal windows have equal
 anchors and always meet. Neighbouring windows mostly share theirs, and travel together as one segment.
+A shard's suffix array holds each distinct piece of its segments once, however common the passage.
 
 A shard that frequent anchors overfill is split. Each part removes what it can, and deals its surviving
 windows out again under longer anchors, until the anchor is the whole window.
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroledger.llm.buckets import Buckets, Records, is_split, unpack_fields, unpack_payloads
-from macroledger.llm.frames import compact_document_key, look_up, or_empty, save
+from macroledger.llm.frames import LAST_ID, compact_document_key, look_up, or_empty, save
 from macroledger.llm.hashing import mix, overlapping, sliding_minimum, window_hashes
 from macroledger.llm.ragged import Ragged, offsets_of, ranges, run_heads, run_offsets
 from macroledger.llm.suffix_array import sorted_buckets
@@ -48,6 +49,13 @@ def _anchor_changes(text: np.ndarray, low: int, high: int, length: int, anchor:
     return np.concatenate(positions), np.concatenate(hashes)
 
 
+def _slices(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Ragged:
+    """Copies of some slices of a text, which may overlap."""
+    data = text.tobytes()
+    content = b"".join([data[at : at + size] for at, size in zip(starts.tolist(), sizes.tolist())])
+    return Ragged(np.frombuffer(content, np.uint8), offsets_of(sizes))
+
+
 def _segments(stretches: pa.RecordBatch, length: int, anchor: int) -> Iterator[Records]:
     """Cut stretches of at least one window into the runs of windows that share an anchor."""
     texts = Ragged.from_binary(stretches["content"])
@@ -65,9 +73,7 @@ def _segments(stretches: pa.RecordBatch, length: int, anchor: int) -> Iterator[R
         fields["id"], fields["variant"] = (stretches[name].to_numpy()[owners] for name in ("id", "variant"))
         fields["start"] = stretches["start"].to_numpy()[owners] + starts - texts.starts[owners]
         fields["size"] = sizes
-        data = texts.values[low : high + length].tobytes()
-        content = b"".join([data[at : at + size] for at, size in zip((starts - low).tolist(), sizes.tolist())])
-        payloads = Ragged(np.frombuffer(content, np.uint8), offsets_of(sizes))
+        payloads = _slices(texts.values[low : high + length], starts - low, sizes)
         keys = hashes[np.searchsorted(changes, starts, "right") - 1]
         yield Records(keys, fields["id"] + fields["variant"] + fields["start"], fields, payloads)
 
@@ -107,6 +113,33 @@ def _repeated_windows(segments: Ragged, ids: np.ndarray, windows: np.ndarray, le
     return repeated
 
 
+def _distinct_pieces(segments: Ragged, length: int) -> tuple[Ragged, Ragged]:
+    """Cut segments into pieces of up to `length` windows. Returns the distinct ones, and their numbers by segment.
+
+    Text with a short period never changes its anchor. Its segments have any length, but only a few distinct pieces.
+    """
+    counts = segments.sizes // length
+    starts = np.repeat(segments.starts, counts) + ranges(0, counts) * length
+    sizes = np.minimum(np.repeat(segments.ends, counts) - starts, 2 * length - 1)
+    pieces, numbers = _slices(segments.values, starts, sizes).distinct()
+    return pieces, Ragged(numbers, offsets_of(counts))
+
+
+def _judge_windows(segments: Ragged, ids: np.ndarray, length: int) -> np.ndarray:
+    """For the segments' windows in order, whether a smaller id also has them.
+
+    Equal pieces are sorted once, under their smallest id. Under any larger id, all of their windows are repeated.
+    """
+    pieces, numbers = _distinct_pieces(segments, length)
+    ids, first_ids = np.repeat(ids, numbers.sizes), np.full(len(pieces), LAST_ID)
+    np.minimum.at(first_ids, numbers.values, ids)
+    counts = pieces.sizes - length + 1
+    windows = ranges(pieces.starts, counts)
+    repeated = _repeated_windows(pieces, first_ids, windows, length)
+    verdicts = Ragged(repeated[windows], offsets_of(counts)).take(numbers.values)
+    return verdicts.values | np.repeat(ids > first_ids[numbers.values], verdicts.sizes)
+
+
 def _stretches(marked: np.ndarray, segments: Ragged, fields: np.ndarray, length: int, with_content: bool) -> pa.Table:
     """The runs of marked windows as stretches of their documents."""
     starts, stops = np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2).T
@@ -131,11 +164,12 @@ def _compare_shard(rows: pa.Table, length: int, anchor: int) -> pa.Table:
     if not is_split(rows):
         wanted = _may_repeat(segments, fields["id"], length, anchor)
         fields, segments = fields[wanted], segments.take(wanted)
+    verdicts = _judge_windows(segments, fields["id"], length)
     windows = ranges(segments.starts, segments.sizes - length + 1)
-    repeated = _repeated_windows(segments, fields["id"], windows, length)
-    undecided = np.zeros_like(repeated)
+    repeated, undecided = np.zeros((2, len(segments.values)), bool)
+    repeated[windows] = verdicts
     if is_split(rows):
-        undecided[windows] = ~repeated[windows]
+        undecided[windows] = ~verdicts
     removed = _stretches(repeated, segments, fields, length, with_content=False)
     return pa.concat_tables([removed, _stretches(undecided, segments, fields, length, with_content=True)])
 

@@ -74,6 +74,22 @@ def test_overlapping_hot_and_periodic_passages_match_brute_force(spark, monkeypa
     assert results(found.collect()) == brute_force(rows, length)
 
 
+@pytest.mark.parametrize("passage", [lambda _: prose(0, 300), lambda number: "-=+ " * (500 + number)])
+def test_copies_and_periodic_text_are_sorted_once(spark, monkeypatch, passage):
+    sorted_suffixes = spark.sparkContext.accumulator(0)
+
+    def counting(text, suffixes):
+        sorted_suffixes.add(len(suffixes))
+        return sorted_buckets(text, suffixes)
+
+    monkeypatch.setattr(substring_dedup, "sorted_buckets", counting)
+    ids = [None, None, -1, -1, *range(100)]
+    rows = [(doc_id, f"{passage(number)} {number}") for number, doc_id in enumerate(ids)] + [(-2, None), (-3, "")]
+    found = remove_repeated_substrings(documents(spark, rows)).collect()
+    assert results(found) == brute_force(rows, 50)
+    assert 0 < sorted_suffixes.value < sum(row.n_bytes for row in found) / 10
+
+
 def test_odd_rows_match_brute_force(spark):
     rows = remove_repeated_substrings(with_clashing_columns(documents(spark, odd_documents()))).collect()
     assert results(rows) == brute_force(odd_documents(), 50)
