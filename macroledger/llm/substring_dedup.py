repeated_substrings (op8): deal shards to tasks in turn

Symptom: Even without a hot passage, some sorting tasks took twice as long as the median.
Evidence: A hash spreads ten or so shards a task unevenly. On 0.5 GB the fullest task read 71 MB against a median of 32 MB, and took 10.0 s against 4.8 s.
Fix: Shards are dealt out in turn with repartitionById, still in one shuffle. The number of tasks grows with the data, so that each has up to about 16 shards.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 761 -> 571 s, shuffle 2.97 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 6151 -> 4822 s, shuffle 33.80 -> 33.86 GB, spill 0.93 -> 0.00 GB, read 32.09 -> 32.10 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 203 -> 541 MB; with hot keys, at 0.6 GB of input CPU 490 -> 349 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.96 GB, longest task 43 -> 3 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -26,6 +26,8 @@ from macroledger.llm.suffix_array import sorted_buckets
 from macroledger.llm.texts import record
 
 SHARD_BYTES = 8 << 20
+# At the default size of a shard, this is the 128 MB that Spark gives a task that reads files.
+MAX_SHARDS_PER_TASK = 16
 SHORTEST_ANCHOR = 8
 # Bytes of text that are hashed at a time, and that are packed together.
 HASHED_BYTES = 1 << 16
@@ -174,12 +176,24 @@ def _compare_shard(rows: pa.Table, length: int, anchor: int) -> pa.Table:
     return pa.concat_tables([removed, _stretches(undecided, segments, fields, length, with_content=True)])
 
 
+def _in_even_tasks(packed: DataFrame, shards: Buckets) -> DataFrame:
+    """Shuffle packed rows by `task`, dealing the shards out in turn. They are too few for a hash to even them out."""
+    spark, bucket, part = packed.sparkSession, F.col("bucket"), F.col("part")
+    further_parts = sum(parts - 1 for parts in shards.split.values())
+    total = shards.count + further_parts
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = math.ceil(total / min(math.ceil(total / partitions), MAX_SHARDS_PER_TASK))
+    # The further parts of split shards take their turns after all first parts.
+    turn = F.when(part == 0, bucket).otherwise(shards.count + (bucket + part) % max(further_parts, 1))
+    return packed.withColumn("task", (turn % tasks).cast("int")).repartitionById(tasks, "task")
+
+
 def _compare(stretches: DataFrame, length: int, anchor: int, volume: float, capacity: int, split: bool) -> DataFrame:
     to_records = partial(_segments, length=length, anchor=anchor)
     shards = Buckets.for_volume(stretches.sparkSession, volume, capacity)
     if split:
         shards = shards.fitted_to(stretches, to_records, volume)
-    groups = shards.deal(stretches, to_records).groupBy("bucket", "part")
+    groups = _in_even_tasks(shards.deal(stretches, to_records), shards).groupBy("task", "bucket", "part")
     return save(groups.applyInArrow(lambda rows: _compare_shard(rows, length, anchor), STRETCHES))
 
 

@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 
 from macroledger.llm import jobs, substring_dedup
 from macroledger.llm.substring_dedup import remove_repeated_substrings
@@ -90,6 +92,25 @@ def test_copies_and_periodic_text_are_sorted_once(spark, monkeypatch, passage):
     assert 0 < sorted_suffixes.value < sum(row.n_bytes for row in found) / 10
 
 
+@pytest.mark.parametrize("common", ["", "=" * 600], ids=["even", "hot"])
+def test_tasks_get_equal_and_bounded_numbers_of_shards(spark, monkeypatch, common):
+    shards = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+
+    def counting(text, suffixes):
+        task = TaskContext.get()
+        shards.add(Counter([(task.stageId(), task.partitionId())]))
+        return sorted_buckets(text, suffixes)
+
+    monkeypatch.setattr(substring_dedup, "sorted_buckets", counting)
+    rows = [(number, prose(number % 250, 150)) for number in range(300)] + [(-number, common) for number in range(200)]
+    found = remove_repeated_substrings(documents(spark, rows), shard_bytes=10_000)
+    assert results(found.collect()) == brute_force(rows, 50)
+    first_stage, _ = min(shards.value)
+    loads = [count for (stage, _), count in shards.value.items() if stage == first_stage]
+    assert len(loads) > 1 and max(loads) - min(loads) <= 1
+    assert max(loads) <= substring_dedup.MAX_SHARDS_PER_TASK
+
+
 def test_odd_rows_match_brute_force(spark):
     rows = remove_repeated_substrings(with_clashing_columns(documents(spark, odd_documents()))).collect()
     assert results(rows) == brute_force(odd_documents(), 50)
