stream_incremental_refresh: drop a batch's copies once

Symptom: A refresh shuffled the same responses again for the snapshot, the load plan and every table.
Evidence: The removal of copies was lazy, so each action repeated it: 11 times for a batch of 7,187 responses, in a run of 61 stages and 34 MB of shuffle.
Fix: The accepted responses are written once without their copies, as batch runs already do, and all later steps read that table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1345 -> 1202 s, shuffle 3.57 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 2.23 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 5955 -> 4856 s, shuffle 33.69 -> 11.42 GB, spill 0.41 -> 0.46 GB, read 28.07 -> 13.12 GB, longest task 70 -> 56 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 1274 -> 1172 s, shuffle 3.54 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.20 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -16,9 +16,9 @@ from macroledger.operators.windows import Windows
 from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, LoadPlan, warehouse_with_history
 from macroledger.plans.etl.runs import accepted_responses, assess_responses, without_copies
 from macroledger.profiles import Profile
-from macroledger.session import use_all_cores
+from macroledger.session import small_tasks, use_all_cores
 from macroledger.settings import HISTORY_START, POINT, ROW_ORDER, SERIES, today
-from macroledger.sources.files import Folder, keeps_files, work_folder
+from macroledger.sources.files import Folder, keeps_files, materialize, work_folder
 from macroledger.sources.inputs import read_input, stream_input
 from macroledger.sources.responses import FAILED_STATUSES, OBSERVATION_COLUMNS, parse_responses
 from macroledger.sources.snapshots import run_stamp, write_snapshot
@@ -92,8 +92,10 @@ def incremental_refresh(
     """
 
     def load(batch: DataFrame, _: int) -> None:
-        responses = accepted_responses(without_copies(batch))
-        write_snapshot(responses.rows, warehouse.raw, run_stamp())
+        with small_tasks(batch):
+            # The snapshot, the plan and every table draw on these, and each would otherwise drop the copies anew.
+            responses = accepted_responses(materialize(without_copies(batch.where(F.col("status") == "ok"))))
+            write_snapshot(responses.rows, warehouse.raw, run_stamp())
         plan = LoadPlan(responses, warehouse)
         plan.execute(lambda table: continue_series(plan, table))
 
