stream_incremental_refresh: scan the stored tables once

Symptom: Each batch read the curated tables for their latest dates, and again for the history that its measures need.
Evidence: Of 20.7 million rows read in a run, 10.3 million came from tables that hold 4.2 million.
Fix: One scan keeps the newest few rows of each series, trimmed before the shuffle and in tasks sized by the tables. The latest dates and the history both come from those rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1345 -> 1202 s, shuffle 3.57 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 2.23 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 5955 -> 4856 s, shuffle 33.69 -> 11.42 GB, spill 0.41 -> 0.46 GB, read 28.07 -> 13.12 GB, longest task 70 -> 56 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 1274 -> 1172 s, shuffle 3.54 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.20 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -1,16 +1,17 @@
 """The load stage: snapshots valid downloads, then appends their new dates to the curated tables."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
 from macroledger.operators.enrichment import enrich
-from macroledger.operators.latest import current_values
+from macroledger.operators.latest import current_values, is_usable, top_rows
 from macroledger.operators.marks import appending_downloads, is_after_mark, newer_than_mark
 from macroledger.operators.quality import quality_gate
 from macroledger.operators.windows import Windows, over_groups
@@ -18,7 +19,7 @@ from macroledger.plans.etl.transform import TransformStage
 from macroledger.profiles import STANDARD_MEASURES
 from macroledger.session import SideBySide, small_tasks
 from macroledger.settings import POINT, ROW_ORDER, SERIES
-from macroledger.sources.files import Folder, keeps_files, materialize, work_folder
+from macroledger.sources.files import Folder, keeps_files, materialize, materialize_by, work_folder
 from macroledger.sources.inputs import SCHEMAS, read_earlier_loads, read_observations
 from macroledger.sources.snapshots import run_stamp, write_snapshot
 from macroledger.sources.tables import Table
@@ -80,23 +81,45 @@ class Downloads:
         return self.accepted if self.checks is None else self.checks
 
 
+def series_ends(stored: DataFrame, tables: Collection[CuratedTable]) -> DataFrame:
+    """Keep the newest rows of each stored series, numbered by `age`: enough for its mark and its table's measures.
+
+    A row without a finite value can set the mark but is no history, so such rows are numbered apart.
+    """
+    rows = stored.select(*POINT, "valor", is_usable().alias("usable"))
+    newest_first = Window.partitionBy(*SERIES, "usable").orderBy(*(F.desc(name) for name in ROW_ORDER))
+
+    def ends_of(table: CuratedTable) -> DataFrame:
+        count = max([1, *(profile.history_rows for profile in table.profiles.values())])
+        return top_rows(table.share_of(rows), newest_first, count, "age").drop("usable")
+
+    ends = reduce(DataFrame.unionByName, map(ends_of, tables))
+    with small_tasks(stored):
+        return materialize_by(ends, "indicador", (name for table in tables for name in table.profiles))
+
+
 class LoadPlan:
-    """Which of some downloads will append to the warehouse as it is now, and after which dates."""
+    """Which of some downloads will append to the warehouse as it is now, and after which dates.
+
+    `with_history` is for loads that need `stored_rows`. One scan of the tables then gives both those and the marks.
+    """
 
-    def __init__(self, downloads: Downloads, warehouse: Warehouse):
+    def __init__(self, downloads: Downloads, warehouse: Warehouse, with_history: bool = False):
         self.downloads = downloads
         self.warehouse = warehouse
         self.state = warehouse.loads()
         routed = downloads.accepted.where(F.col("indicador").isin(*warehouse.catalog.loadable))
         self.buckets = warehouse.buckets_of(routed) if any(self.state.values()) else []
-        stored = warehouse.read(self.state, self.buckets)
-        self.appending = materialize(appending_downloads(routed, stored, downloads.order))
+        self.stored = warehouse.read(self.state, self.buckets)
+        if with_history and (tables := [table for table in warehouse.tables.values() if table.profiles]):
+            self.stored = series_ends(self.stored, tables)
+        self.appending = materialize(appending_downloads(routed, self.stored, downloads.order))
         self.indicators = {row.indicador for row in self.appending.select("indicador").distinct().collect()}
 
     def stored_rows(self, table: CuratedTable) -> DataFrame:
-        """What a table holds of the series that get new rows. Only their entities' buckets are read."""
+        """What a table holds of the series that get new rows; only their `series_ends` if planned `with_history`."""
         growing = table.share_of(self.appending).select(*SERIES)
-        return table.read_buckets(self.state[table.name], self.buckets).join(growing, list(SERIES), "left_semi")
+        return table.share_of(self.stored).join(growing, list(SERIES), "left_semi")
 
     def with_marks(self, rows: DataFrame, per_download: Windows) -> DataFrame:
         """Those of the rows whose download appends something, new or not, with the `mark` that it meets."""

@@ -4,12 +4,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroledger.catalog import Catalog
 from macroledger.operators.enrichment import enrich, enrich_groups
-from macroledger.operators.latest import drop_invalid, top_rows
+from macroledger.operators.latest import drop_invalid
 from macroledger.operators.marks import is_after_mark
 from macroledger.operators.measures import Measure
 from macroledger.operators.windows import Windows
@@ -17,7 +17,7 @@ from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, LoadPlan, warehouse_wi
 from macroledger.plans.etl.runs import accepted_responses, assess_responses, without_copies
 from macroledger.profiles import Profile
 from macroledger.session import small_tasks, use_all_cores
-from macroledger.settings import HISTORY_START, POINT, ROW_ORDER, SERIES, today
+from macroledger.settings import HISTORY_START, ROW_ORDER, SERIES, today
 from macroledger.sources.files import Folder, keeps_files, materialize, work_folder
 from macroledger.sources.inputs import read_input, stream_input
 from macroledger.sources.responses import FAILED_STATUSES, OBSERVATION_COLUMNS, parse_responses
@@ -60,7 +60,8 @@ def _with_measures(profiles: Mapping[str, Profile], wanted: Callable[[Measure],
 def continue_series(plan: LoadPlan, table: CuratedTable) -> DataFrame:
     """The rows that responses add to a table, with measures that draw on its stored history.
 
-    A measure that looks ahead sees only its own response, so the result is the same for any batching.
+    The plan must be made `with_history`. A measure that looks ahead sees only its own response, so the result is
+    the same for any batching.
     """
     leading = _with_measures(table.profiles, lambda measure: measure.after > 0)
     trailing = _with_measures(table.profiles, lambda measure: measure.after == 0)
@@ -74,9 +75,8 @@ def continue_series(plan: LoadPlan, table: CuratedTable) -> DataFrame:
         new_rows = enrich(new_rows, per_response, leading)
 
     sizes = table.share_of(plan.downloads.sizes()).groupBy(*SERIES).agg(F.sum("n_rows").alias("n_rows"))
-    stored = drop_invalid(plan.stored_rows(table)).select(*POINT, "valor")
-    newest_first = Window.partitionBy(*SERIES).orderBy(*(F.desc(name) for name in ROW_ORDER))
-    history = top_rows(stored, newest_first, max(profile.history_rows for profile in trailing.values()), "age")
+    history_rows = max(profile.history_rows for profile in trailing.values())
+    history = drop_invalid(plan.stored_rows(table)).where(F.col("age") <= history_rows)
 
     series = new_rows.unionByName(history, allowMissingColumns=True)
     return enrich_groups(series, SERIES, trailing, sizes, per_response.order).where(F.col("age").isNull())
@@ -96,7 +96,7 @@ def incremental_refresh(
             # The snapshot, the plan and every table draw on these, and each would otherwise drop the copies anew.
             responses = accepted_responses(materialize(without_copies(batch.where(F.col("status") == "ok"))))
             write_snapshot(responses.rows, warehouse.raw, run_stamp())
-        plan = LoadPlan(responses, warehouse)
+        plan = LoadPlan(responses, warehouse, with_history=True)
         plan.execute(lambda table: continue_series(plan, table))
 
     warehouse.create()

@@ -8,7 +8,7 @@ from macroledger.jobs import all_jobs
 from macroledger.settings import DOLAR, IPC, UF
 from macroledger.sources.files import Folder
 from macroledger.sources.snapshots import read_snapshots
-from tests.support import CATALOG, assert_as_stated, at, body, days, deliver, rows_of
+from tests.support import CATALOG, assert_as_stated, at, body, day, days, deliver, rows_of
 
 JOBS = all_jobs()
 
@@ -57,6 +57,34 @@ def test_a_refresh_drops_copies_once(spark, refresh):
     assert rows_of(kept.groupBy("request_id").count()) == [(0, 20), (1, 20), (2, 20)]
 
 
+def test_a_refresh_scans_each_stored_table_once(refresh):
+    _, plans = refresh
+    scans = [line for plan in plans for line in plan.splitlines() if line.startswith("Location:")]
+    for table in ("uf_diario", "dolar_diario", "ipc_mensual"):
+        assert sum(f"/curated/{table}/" in scan for scan in scans) == 1
+
+
+def test_stored_rows_without_a_value_set_the_mark_but_are_no_history(spark, tmp_path):
+    blanks = [(fecha, value) for fecha in days("2024-01-02", 3) for value in (None, float("nan"), float("inf"))]
+    stored = {
+        "blank end": [(day("2024-01-01"), 50.0), (day("2024-01-01"), 52.0), (None, 7.0), *blanks] * 2,
+        "undated": [(None, 7.0)],
+        "up to date": [(day("2024-01-05"), 1.0)],
+    }
+    response = body(rising("2024-01-01", 5)[3:])
+    data_dir = deliver(
+        tmp_path,
+        series_catalog=CATALOG,
+        stored_values=[(entity, UF, *point) for entity, points in stored.items() for point in points],
+        payloads=[(number, entity, "UF", at("2024-03-01"), 200, response) for number, entity in enumerate(stored)],
+    )
+    assert rows_of(JOBS["stream_incremental_refresh"](spark, data_dir), "entity", "valor", "variacion_diaria_pct") == [
+        ("blank end", 104, 100),
+        ("undated", 103, None),
+        ("undated", 104, 0.9709),
+    ]
+
+
 def test_a_refresh_of_failed_responses_appends_nothing(spark, tmp_path):
     data_dir = deliver(tmp_path, series_catalog=CATALOG, payloads=[(1, "A", "UF", at("2024-03-02"), 500, None)])
     assert JOBS["stream_incremental_refresh"](spark, data_dir).isEmpty()
