stream_incremental_refresh: work out new rows once for all tables

Symptom: Every table scanned, unfolded and joined the responses by itself, and twice if one of its series was polled heavily.
Evidence: Refetched dates counted towards a series' size, so one with 110 rows to enrich was split as large, and a join of 2.5 million rows ran twice. A run took 51 scans, 78 stages and 243 MB of shuffle.
Fix: Responses meet their latest stored dates in one join, before they are unfolded. The new rows and their history are staged by indicator, and series are sized by those rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1345 -> 1202 s, shuffle 3.57 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 2.23 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 5955 -> 4856 s, shuffle 33.69 -> 11.42 GB, spill 0.41 -> 0.46 GB, read 28.07 -> 13.12 GB, longest task 70 -> 56 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 1274 -> 1172 s, shuffle 3.54 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.20 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -171,6 +171,12 @@ def so_far(window: WindowSpec, until: int = 0) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, until)
 
 
+def large_sizes(sizes: DataFrame) -> DataFrame:
+    """The `sizes` that matter to `over_groups`. If no group is large, calls that share them need not look again."""
+    large = sizes.where(F.col("n_rows") > max_task_rows(sizes.sparkSession))
+    return large.limit(0) if large.isEmpty() else materialize(large)
+
+
 def over_groups(
     rows: DataFrame,
     keys: Sequence[str],

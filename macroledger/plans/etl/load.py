@@ -116,10 +116,9 @@ class LoadPlan:
         self.appending = materialize(appending_downloads(routed, self.stored, downloads.order))
         self.indicators = {row.indicador for row in self.appending.select("indicador").distinct().collect()}
 
-    def stored_rows(self, table: CuratedTable) -> DataFrame:
-        """What a table holds of the series that get new rows; only their `series_ends` if planned `with_history`."""
-        growing = table.share_of(self.appending).select(*SERIES)
-        return table.share_of(self.stored).join(growing, list(SERIES), "left_semi")
+    def stored_rows(self) -> DataFrame:
+        """What the tables hold of the series that get new rows; only their `series_ends` if planned `with_history`."""
+        return self.stored.join(self.appending.select(*SERIES), list(SERIES), "left_semi")
 
     def with_marks(self, rows: DataFrame, per_download: Windows) -> DataFrame:
         """Those of the rows whose download appends something, new or not, with the `mark` that it meets."""

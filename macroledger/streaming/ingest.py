@@ -12,13 +12,13 @@ from macroledger.operators.enrichment import enrich, enrich_groups
 from macroledger.operators.latest import drop_invalid
 from macroledger.operators.marks import is_after_mark
 from macroledger.operators.measures import Measure
-from macroledger.operators.windows import Windows
+from macroledger.operators.windows import Windows, large_sizes
 from macroledger.plans.etl.load import TABLE_ROW_COLUMNS, LoadPlan, warehouse_with_history
-from macroledger.plans.etl.runs import accepted_responses, assess_responses, without_copies
+from macroledger.plans.etl.runs import RESPONSE_ORDER, accepted_responses, assess_responses, without_copies
 from macroledger.profiles import Profile
 from macroledger.session import small_tasks, use_all_cores
 from macroledger.settings import HISTORY_START, ROW_ORDER, SERIES, today
-from macroledger.sources.files import Folder, keeps_files, materialize, work_folder
+from macroledger.sources.files import Folder, keeps_files, materialize, materialize_by, work_folder
 from macroledger.sources.inputs import read_input, stream_input
 from macroledger.sources.responses import FAILED_STATUSES, OBSERVATION_COLUMNS, parse_responses
 from macroledger.sources.snapshots import run_stamp, write_snapshot
@@ -57,29 +57,39 @@ def _with_measures(profiles: Mapping[str, Profile], wanted: Callable[[Measure],
     }
 
 
-def continue_series(plan: LoadPlan, table: CuratedTable) -> DataFrame:
-    """The rows that responses add to a table, with measures that draw on its stored history.
+def growing_series(plan: LoadPlan) -> DataFrame:
+    """The rows that responses add, and the stored ones that they follow, staged so that each table reads its own.
 
-    The plan must be made `with_history`. A measure that looks ahead sees only its own response, so the result is
-    the same for any batching.
+    The plan must be made `with_history`. Only stored rows have an `age`.
+    """
+    keys = plan.downloads.keys
+    # Responses meet their marks whole, so refetched dates are never shuffled or sorted as rows of their own.
+    responses = plan.downloads.accepted.select(*keys, "points.fecha", "points.valor")
+    marked = plan.with_marks(responses, Windows(keys, ROW_ORDER))
+    points = marked.select(*keys, "mark", F.inline(F.arrays_zip("fecha", "valor")))
+    rows = points.where(is_after_mark()).drop("mark").unionByName(plan.stored_rows(), allowMissingColumns=True)
+    with small_tasks(rows):
+        return materialize_by(rows, "indicador", sorted(plan.indicators))
+
+
+def continue_series(growing: DataFrame, sizes: DataFrame, table: CuratedTable) -> DataFrame:
+    """The rows that `growing_series` add to a table, with measures that draw on its stored history.
+
+    A measure that looks ahead sees only its own response, so the result is the same for any batching.
+    `sizes` is as for `over_groups`.
     """
     leading = _with_measures(table.profiles, lambda measure: measure.after > 0)
     trailing = _with_measures(table.profiles, lambda measure: measure.after == 0)
     # A response came out of a single row, so it fits one task.
-    per_response = Windows(plan.downloads.keys, ROW_ORDER)
-    new_rows = plan.with_marks(table.share_of(plan.downloads.rows), per_response).where(is_after_mark())
+    per_response = Windows((*SERIES, *RESPONSE_ORDER), ROW_ORDER)
+    is_new, history_rows = F.col("age").isNull(), max(profile.history_rows for profile in trailing.values())
+    series = drop_invalid(table.share_of(growing)).where(is_new | (F.col("age") <= history_rows))
     if any(profile.measures for profile in leading.values()):
         # Copies of a row must stand in the same order in both passes.
-        new_rows = per_response.running_total(new_rows, "place", F.lit(1))
+        new_rows = per_response.running_total(series.where(is_new), "place", F.lit(1))
         per_response = replace(per_response, order=(*ROW_ORDER, "place"))
-        new_rows = enrich(new_rows, per_response, leading)
-
-    sizes = table.share_of(plan.downloads.sizes()).groupBy(*SERIES).agg(F.sum("n_rows").alias("n_rows"))
-    history_rows = max(profile.history_rows for profile in trailing.values())
-    history = drop_invalid(plan.stored_rows(table)).where(F.col("age") <= history_rows)
-
-    series = new_rows.unionByName(history, allowMissingColumns=True)
-    return enrich_groups(series, SERIES, trailing, sizes, per_response.order).where(F.col("age").isNull())
+        series = enrich(new_rows, per_response, leading).unionByName(series.where(~is_new), allowMissingColumns=True)
+    return enrich_groups(series, SERIES, trailing, table.share_of(sizes), per_response.order).where(is_new)
 
 
 def incremental_refresh(
@@ -97,7 +107,10 @@ def incremental_refresh(
             responses = accepted_responses(materialize(without_copies(batch.where(F.col("status") == "ok"))))
             write_snapshot(responses.rows, warehouse.raw, run_stamp())
         plan = LoadPlan(responses, warehouse, with_history=True)
-        plan.execute(lambda table: continue_series(plan, table))
+        if plan.indicators:
+            growing = growing_series(plan)
+            sizes = large_sizes(growing.groupBy(*SERIES).agg(F.count("*").alias("n_rows")))
+            plan.execute(lambda table: continue_series(growing, sizes, table))
 
     warehouse.create()
     assessed = assess_responses(payloads, warehouse.catalog, date_start, date_end)

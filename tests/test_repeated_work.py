@@ -5,10 +5,11 @@ from contextlib import contextmanager
 import pytest
 
 from macroledger.jobs import all_jobs
+from macroledger.session import MAX_TASK_ROWS
 from macroledger.settings import DOLAR, IPC, UF
 from macroledger.sources.files import Folder
 from macroledger.sources.snapshots import read_snapshots
-from tests.support import CATALOG, assert_as_stated, at, body, day, days, deliver, rows_of
+from tests.support import CATALOG, assert_as_stated, at, body, configured, day, days, deliver, rows_of
 
 JOBS = all_jobs()
 
@@ -64,6 +65,22 @@ def test_a_refresh_scans_each_stored_table_once(refresh):
         assert sum(f"/curated/{table}/" in scan for scan in scans) == 1
 
 
+def test_a_refresh_unfolds_its_responses_once_for_the_snapshot_and_once_for_all_tables(refresh):
+    _, plans = refresh
+    assert sum("Arguments: inline(" in plan for plan in plans) == 2
+
+
+@pytest.mark.parametrize(("limit", "split"), [(50, False), (20, True)])
+def test_refetched_dates_do_not_make_a_series_large(spark, tmp_path, limit, split):
+    bodies = [body(rising("2024-01-01", 30 + number)) for number in range(10)]
+    payloads = [(number, "A", "UF", at("2024-03-01"), 200, text) for number, text in enumerate(bodies)]
+    data_dir = deliver(tmp_path, series_catalog=CATALOG, stored_values=[], payloads=payloads)
+    with configured(spark, {MAX_TASK_ROWS: limit}), recorded_plans(spark) as plans:
+        result = JOBS["stream_incremental_refresh"](spark, data_dir)
+    assert any("rangepartitioning" in plan for plan in plans) == split
+    assert_as_stated(result, "stream_incremental_refresh", data_dir)
+
+
 def test_stored_rows_without_a_value_set_the_mark_but_are_no_history(spark, tmp_path):
     blanks = [(fecha, value) for fecha in days("2024-01-02", 3) for value in (None, float("nan"), float("inf"))]
     stored = {
