@@ -41,15 +41,19 @@ def absent_series(checks: DataFrame, expected: Iterable[str]) -> DataFrame:
 
 
 def quality_gate(
-    observations: DataFrame, checks: DataFrame, then: Callable[[DataFrame, Windows], DataFrame] | None = None
+    observations: DataFrame,
+    checks: DataFrame,
+    then: Callable[[DataFrame, Windows], DataFrame] | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of the downloads that passed. One bad date rejects its whole download.
 
-    Further work on each download can be given as `then`, to share the gate's shuffle.
+    Further work on each download can be given as `then`, to share the gate's shuffle. `sizes` is as for
+    `over_groups`, and by default comes from the checks.
     """
 
     def gate(rows: DataFrame, downloads: Windows) -> DataFrame:
         passed = downloads.join(rows, checks.where(~F.col("passed")), "left_anti")
         return then(passed, downloads) if then else passed
 
-    return over_groups(observations, DOWNLOAD, ROW_ORDER, gate, sizes=checks)
+    return over_groups(observations, DOWNLOAD, ROW_ORDER, gate, sizes=checks if sizes is None else sizes)

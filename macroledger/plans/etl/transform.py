@@ -11,6 +11,7 @@ from macroledger.operators.enrichment import enrich, enrich_groups, failing_prof
 from macroledger.operators.latest import drop_invalid
 from macroledger.operators.measures import difference
 from macroledger.operators.quality import absent_series, check_downloads, quality_gate
+from macroledger.operators.windows import large_sizes
 from macroledger.profiles import (
     DAILY_PRICE,
     DAILY_UNIT,
@@ -88,21 +89,23 @@ class TransformStage:
 
     def by_indicator(self) -> dict[str, DataFrame]:
         """The same rows as one result per indicator, in its profile's own columns."""
-        return {name: self._rows_of(name) for name in self.profiles}
+        sizes = large_sizes(self.checks)
+        return {name: self._rows_of(name, sizes) for name in self.profiles}
 
     def deliver(self, folder: Folder) -> dict[str, DataFrame]:
         """Write each indicator's result as a table of its own, and return the tables. Each row is enriched once."""
 
         def write(name: str) -> DataFrame:
-            return materialize(self._rows_of(name), indicator_folder(folder, name))
+            return materialize(results[name], indicator_folder(folder, name))
 
         with small_tasks(self.candidates):
+            results = self.by_indicator()
             return dict(zip(self.profiles, concurrently(folder.spark, write, self.profiles)))
 
-    def _rows_of(self, indicator: str) -> DataFrame:
+    def _rows_of(self, indicator: str, sizes: DataFrame) -> DataFrame:
         own, profiles = F.col("indicador") == indicator, {indicator: self.profiles[indicator]}
-        candidates, checks = self.candidates.where(own), self.checks.where(own)
-        enriched = quality_gate(candidates, checks, lambda rows, windows: enrich(rows, windows, profiles))
+        candidates, checks, sizes = self.candidates.where(own), self.checks.where(own), sizes.where(own)
+        enriched = quality_gate(candidates, checks, lambda rows, windows: enrich(rows, windows, profiles), sizes)
         return _own_columns(enriched, indicator, profiles[indicator])
 
 

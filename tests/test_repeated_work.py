@@ -1,5 +1,6 @@
 """Jobs that take several actions do not repeat their scans and shuffles in each."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -9,7 +10,7 @@ from macroledger.session import MAX_TASK_ROWS
 from macroledger.settings import DOLAR, IPC, UF
 from macroledger.sources.files import Folder
 from macroledger.sources.snapshots import read_snapshots
-from tests.support import CATALOG, assert_as_stated, at, body, configured, day, days, deliver, rows_of
+from tests.support import CATALOG, assert_as_stated, at, body, configured, day, days, deliver, download, rows_of
 
 JOBS = all_jobs()
 
@@ -105,3 +106,23 @@ def test_stored_rows_without_a_value_set_the_mark_but_are_no_history(spark, tmp_
 def test_a_refresh_of_failed_responses_appends_nothing(spark, tmp_path):
     data_dir = deliver(tmp_path, series_catalog=CATALOG, payloads=[(1, "A", "UF", at("2024-03-02"), 500, None)])
     assert JOBS["stream_incremental_refresh"](spark, data_dir).isEmpty()
+
+
+# Where some downloads are large, a second scan lists them.
+@pytest.mark.parametrize(("limit", "scans"), [(1_000, 1), (50, 2)])
+def test_indicators_share_one_search_for_large_downloads(spark, tmp_path, limit, scans):
+    points, rows = rising("2024-01-01", 35), []
+    for indicator in (UF, DOLAR, IPC):
+        rows += download("good", indicator, "2024-03-01", [*points, (day("2024-02-20"), None)])
+        rows += download("undated", indicator, "2024-03-01", [*points, (None, None)])
+    rows += download("repeated", UF, "2024-03-01", points * 2)
+    rows += download("future", UF, "2024-03-01", [*points * 2, (day("2024-03-02"), float("nan"))])
+    data_dir = deliver(tmp_path, series_catalog=CATALOG, observations=rows)
+    with configured(spark, {MAX_TASK_ROWS: limit}), recorded_plans(spark) as plans:
+        result = JOBS["enriched_snapshot"](spark, data_dir)
+    assert_as_stated(result, "enriched_snapshot", data_dir)
+    assert rows_of(result.groupBy("entity").count()) == [("good", 105), ("repeated", 70)]
+
+    (checking,) = (plan for plan in plans if "AS null_dates" in plan)
+    checks = re.search(r"macroledger-[0-9a-f]{32}", checking)[0]
+    assert sum(checks in plan and f"GreaterThan(n_rows,{limit})" in plan for plan in plans) == scans
