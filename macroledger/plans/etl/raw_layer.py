@@ -170,7 +170,9 @@ def enriched_snapshot(
     The result's attribute `locations` has each indicator's folder.
     """
     folder, stamp, profiles = work_folder(spark, output_dir), run_stamp(run_at), Catalog.read(spark, data_dir).loadable
-    stage = TransformStage(read_observations(spark, data_dir), profiles)
+    observations = read_observations(spark, data_dir)
+    # Spark cannot prune columns across the stage's write, and no record has the source's code.
+    stage = TransformStage(observations.drop("serie_id"), profiles)
     with small_tasks(stage.candidates):
         kept = write_enriched(stage.by_indicator(), folder / "enriched_snapshots", stamp)
     records = {name: read_records(kept[name], f"{PROVENANCE_SCHEMA}, {own.schema}") for name, own in profiles.items()}

@@ -126,3 +126,10 @@ def test_indicators_share_one_search_for_large_downloads(spark, tmp_path, limit,
     (checking,) = (plan for plan in plans if "AS null_dates" in plan)
     checks = re.search(r"macroledger-[0-9a-f]{32}", checking)[0]
     assert sum(checks in plan and f"GreaterThan(n_rows,{limit})" in plan for plan in plans) == scans
+
+
+def test_an_enriched_snapshot_reads_no_column_that_its_records_lack(spark, small_dir):
+    with recorded_plans(spark) as plans:
+        JOBS["enriched_snapshot"](spark, small_dir)
+    scanning = [plan for plan in plans if "/observations.parquet" in plan]
+    assert scanning and not any("serie_id" in plan for plan in scanning)
